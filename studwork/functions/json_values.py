@@ -1,0 +1,65 @@
+"""Reading and editing JSON of unknown shape, held as Spark variants."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In compact JSON: a string, with the colon after it if it is a key, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+":?|[^"]++'
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of a JSON array; null unless the text is exactly one well-formed array.
+
+    Spark's parser ignores whatever follows the first value. So the text is wrapped in an outer
+    array and followed by its own hash, which is reached only if nothing else comes in between.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    parsed = F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON)
+
+    def unwrap(outer: Column) -> Column:
+        sealed = (F.size(outer) == 2) & (F.get(F.get(outer, 1), 0).try_cast("bigint") == seal)
+        return F.when(sealed, F.get(outer, 0))
+
+    # Going through a lambda gives the parsed value a name, so the text is parsed only once.
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
+def member(value: Column, path: str) -> Column:
+    """The JSON value at a path such as ``$.data``; null if there is none."""
+    return F.try_variant_get(value, path, "variant")
+
+
+def text_at(value: Column, path: str) -> Column:
+    """The text at a path, with its escapes decoded; null if it is absent or JSON null."""
+    return F.try_variant_get(value, path, "string")
+
+
+def integer_at(value: Column, path: str) -> Column:
+    """The integer at a path; null for anything else, including ``"7"``, ``7.5`` and ``true``."""
+    found = member(value, path)
+    return F.when(F.schema_of_variant(found) == "BIGINT", found.cast("bigint"))
+
+
+def replace_member(json_object: Column, name: str, value: Column) -> Column:
+    """The object with a new value for one of its members."""
+    members = json_object.cast("map<string,variant>")
+    return F.to_variant_object(
+        F.transform_values(
+            members, lambda key, old: F.when(key == name, value.cast("variant")).otherwise(old)
+        )
+    )
+
+
+def map_strings(value: Column, change: Callable[[Column], Column]) -> Column:
+    """Apply ``change`` to every string in a JSON value, at any depth. Keys stay as they are."""
+
+    def change_token(token: Column) -> Column:
+        changed = change(F.parse_json(token).cast("string"))
+        return F.when(token.endswith('"'), F.to_json(changed.cast("variant"))).otherwise(token)
+
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_TOKEN), 0)
+    return F.parse_json(F.array_join(F.transform(tokens, change_token), ""))
