@@ -86,9 +86,10 @@ def line_counts(inventories: DataFrame, lines: DataFrame) -> DataFrame:
     return sum_per_set(inventories, without_spares(lines), non_spare_parts=F.count("*"))
 
 
-def figure_totals(inventories: DataFrame, figure_lines: DataFrame) -> DataFrame:
-    """The ``total_figures`` of each set whose current inventories have figure lines."""
-    return sum_per_set(inventories, figure_lines, total_figures=total("quantity"))
+def with_total_figures(sets: DataFrame, inventories: DataFrame, figure_lines: DataFrame) -> DataFrame:
+    """Add to each set the ``total_figures`` of its current inventories; 0 if they list none."""
+    totals = sum_per_set(inventories, figure_lines, total_figures=F.sum("quantity"))
+    return sets.join(totals, "set_num", "left").fillna({"total_figures": 0})
 
 
 def color_transparency(colors: DataFrame) -> DataFrame:

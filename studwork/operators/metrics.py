@@ -155,8 +155,7 @@ def _themed_sets(catalog: Catalog, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_total_figures(sets: DataFrame, catalog: Catalog) -> DataFrame:
-    figures = inventory.figure_totals(catalog["inventories"], catalog["inventory_minifigs"])
-    return sets.join(figures, "set_num", "left").fillna({"total_figures": 0})
+    return inventory.with_total_figures(sets, catalog["inventories"], catalog["inventory_minifigs"])
 
 
 def _certified(

@@ -42,9 +42,10 @@ def color_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def figure_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of figures in each set whose latest inventory lists any."""
+    """The number of figures in each set's latest inventory."""
     catalog = Catalog.from_folder(spark, folder)
-    return inventory.figure_totals(catalog["inventories"], catalog["inventory_minifigs"])
+    sets = inventory.top_versions(catalog["inventories"]).select("set_num")
+    return inventory.with_total_figures(sets, catalog["inventories"], catalog["inventory_minifigs"])
 
 
 def transparent_ratio(spark: SparkSession, folder: str) -> DataFrame:
