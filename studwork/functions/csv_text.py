@@ -24,17 +24,16 @@ def first_line(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the line is misquoted."""
+    """The fields of a line without their quotes; null if the line is misquoted."""
+    in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(in_quotes, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from ``split_fields``; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_integer(text: Column, integer_type: DataType) -> Column:

@@ -28,14 +28,16 @@ def parse_array(text: Column) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def member(value: Column, path: str) -> Column:
-    """The JSON value at a path such as ``$.data``; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
+def member(value: Column, path: str, as_type: str = "variant") -> Column:
+    """The JSON value at a path such as ``$.data.id``; null if there is none."""
+    # Spark is slow to find that a path is absent, but quick to leave a struct's field empty.
+    parent, _, name = path.rpartition(".")
+    return F.try_variant_get(value, parent, f"struct<`{name}`: {as_type}>")[name]
 
 
 def text_at(value: Column, path: str) -> Column:
     """The text at a path, with its escapes decoded; null if it is absent or JSON null."""
-    return F.try_variant_get(value, path, "string")
+    return member(value, path, "string")
 
 
 def integer_at(value: Column, path: str) -> Column:
@@ -54,12 +56,17 @@ def replace_member(json_object: Column, name: str, value: Column) -> Column:
     )
 
 
-def map_strings(value: Column, change: Callable[[Column], Column]) -> Column:
-    """Apply ``change`` to every string in a JSON value, at any depth. Keys stay as they are."""
+def map_strings(
+    value: Column, change: Callable[[Column], Column], only_if: Callable[[Column], Column]
+) -> Column:
+    """Apply ``change`` to the strings in a JSON value, at any depth. Keys stay as they are.
+
+    ``only_if`` sees each string while it is still encoded, and picks those worth decoding.
+    """
 
     def change_token(token: Column) -> Column:
-        changed = change(F.parse_json(token).cast("string"))
-        return F.when(token.endswith('"'), F.to_json(changed.cast("variant"))).otherwise(token)
+        changed = F.to_json(change(F.parse_json(token).cast("string")).cast("variant"))
+        return F.when(token.endswith('"') & only_if(token), changed).otherwise(token)
 
     tokens = F.regexp_extract_all(F.to_json(value), F.lit(_TOKEN), 0)
     return F.parse_json(F.array_join(F.transform(tokens, change_token), ""))

@@ -12,7 +12,7 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 # so finds the same matches, but keeps the search linear on long runs such as inline images.
 _ADDRESS = rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}"
 _TOKEN = r"(?:tok|key)_[A-Za-z0-9]{16,}"
-_CARD_DIGITS = r"[0-9]{4}(?:[ -]?[0-9]{4}){3}"
+_CARD_DIGITS = "[ -]?".join(["[0-9]{4}"] * 4)
 _CARD = rf"(?<![0-9]){_CARD_DIGITS}(?![0-9])"
 
 
@@ -25,4 +25,4 @@ def mask_secrets(text: Column) -> Column:
 
 def may_hold_secret(text: Column) -> Column:
     """A quick test that is true for every text of which ``mask_secrets`` would change a part."""
-    return text.contains("@") | text.rlike(f"{_TOKEN}|{_CARD_DIGITS}")
+    return text.contains("@") | (text.contains("_") & text.rlike(_TOKEN)) | text.rlike(_CARD_DIGITS)

@@ -34,19 +34,19 @@ def backtest(
 
     def examples_of(year: int) -> DataFrame:
         as_of = replace(days, training_day=date(year, 1, 1))
-        return labelled_examples(traits, history, as_of).withColumn("year", F.lit(year))
+        return materialize(labelled_examples(traits, history, as_of)).withColumn("year", F.lit(year))
 
-    years = sorted({*test_years, *(year - lag for year in test_years)})
-    examples = materialize(union_all(map(examples_of, years)))
+    examples = run_for_each(spark, examples_of, {*test_years, *(year - lag for year in test_years)})
 
     def predictions(year: int) -> DataFrame:
-        model = fit_classifier(examples.where(F.col("year") == year - lag))
-        return with_risk(examples.where(F.col("year") == year), model)
+        return with_risk(examples[year], fit_classifier(examples[year - lag]))
 
     scored = union_all(run_for_each(spark, predictions, test_years).values())
     tested = measure_groups(scored, ["year"], total_risk=F.sum("risk"))
-    trained = examples.groupBy((F.col("year") + lag).alias("year")).agg(
-        F.count("*").alias("train_sets"), (F.min("label") < F.max("label")).alias("learnable")
+    trained = (
+        union_all(examples.values())
+        .groupBy((F.col("year") + lag).alias("year"))
+        .agg(F.count("*").alias("train_sets"), (F.min("label") < F.max("label")).alias("learnable"))
     )
     measurable = F.col("learnable") & F.col("auc").isNotNull()
     return (

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from studwork.functions import csv_text
-from studwork.functions.flags import decode_flag, is_misspelled_flag
+from studwork.functions.flags import is_misspelled_flag
 from studwork.operators.frames import with_column_once
+from studwork.sources.catalog import decode_flags
 from studwork.sources.schemas import CATALOG_SCHEMAS, FLAG_COLUMNS
 
 # The tables that the supplier delivers. The first column of each says what a record is about.
@@ -57,8 +58,8 @@ def header_report(files: DataFrame) -> DataFrame:
 def check_records(files: DataFrame, tables: Sequence[str] = FEED_TABLES) -> DataFrame:
     """Parse and validate the records of the files for ``tables``. Bad input never raises.
 
-    Each record gets the typed columns of all those tables, null where they are another table's,
-    and a ``reason``. That is null if it is accepted, or else the first of:
+    Each record gets its ``values``, in the order of its table's columns, and a ``reason``. That
+    is null if the record is accepted, or else the first of:
 
     - ``header``: the header is misquoted, or lacks or repeats one of the table's columns
     - ``shape``: the record is misquoted, or has more or fewer fields than the header
@@ -68,50 +69,25 @@ def check_records(files: DataFrame, tables: Sequence[str] = FEED_TABLES) -> Data
 
     Only rejected records keep their ``record_line``.
     """
-    types = {field.name: field.dataType for table in tables for field in CATALOG_SCHEMAS[table]}
-
-    def place(name: str) -> Column:
-        in_header = F.array_position("header", name).cast("int") - 1
-        return F.when(F.array_contains("expected", name), in_header).alias(name)
-
+    places = F.transform("expected", lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = _with_header(files, tables).select(
-        "file_id",
-        "table_name",
-        "feed_week",
-        "csv_text",
-        "loadable",
-        F.size("header").alias("field_count"),
-        F.struct(*map(place, types)).alias("place"),
-    )
-    records = with_column_once(
-        _records(layouts), "fields", csv_text.split_fields(F.col("record_line"))
-    )
-    picked = [csv_text.unquote(F.get("fields", F.col("place")[name])).alias(name) for name in types]
-    records = with_column_once(records, "text", F.struct(*picked))
-
-    text = {name: F.col("text")[name] for name in types}
-    numbers = [name for name, data_type in types.items() if isinstance(data_type, IntegralType)]
-    flags = [name for name in types if name in FLAG_COLUMNS]
-    typed = {
-        **text,
-        **{name: csv_text.parse_integer(text[name], types[name]) for name in numbers},
-        **{name: decode_flag(text[name]) for name in flags},
-    }
-    records = with_column_once(
-        records, "typed", F.struct(*(value.alias(name) for name, value in typed.items()))
+        *files.columns, "loadable", F.size("header").alias("field_count"), places.alias("places")
     )
-
+    most_columns = max(len(CATALOG_SCHEMAS[table]) for table in tables)
+    picked = [F.expr(f"nullif(get(fields, get(places, {i})), '')") for i in range(most_columns)]
     reason = (
         F.when(~F.col("loadable"), "header")
         .when(~F.array_size("fields").eqNullSafe(F.col("field_count")), "shape")
-        .when(_for_table({table: text[feed_key(table)] for table in tables}).isNull(), "key")
-        .when(_any([text[n].isNotNull() & F.col("typed")[n].isNull() for n in numbers]), "number")
-        .when(_any([is_misspelled_flag(text[name]) for name in flags]), "flag")
+        .when(_value(0).isNull(), "key")
+        .otherwise(_for_table({table: _fault_in_values(table) for table in tables}))
     )
+
+    records = _records(layouts)
+    records = with_column_once(records, "fields", csv_text.split_fields(F.col("record_line")))
+    records = with_column_once(records, "values", F.struct(*picked))
+    records = with_column_once(records, "reason", reason)
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("record_line"))
-    return records.withColumn("reason", reason).select(
-        *_ORIGIN, "reason", rejected_line.alias("record_line"), "typed.*"
-    )
+    return records.select(*_ORIGIN, "reason", rejected_line.alias("record_line"), "values")
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -123,9 +99,12 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 def accepted_records(checked: DataFrame, table: str) -> DataFrame:
     """The sound records for one table, as typed rows with their origin."""
-    return checked.where(F.col("reason").isNull() & (F.col("table_name") == table)).select(
-        "file_id", "line_no", "feed_week", *CATALOG_SCHEMAS[table].names
-    )
+    columns = [
+        _value(i).try_cast(field.dataType).alias(field.name)
+        for i, field in enumerate(CATALOG_SCHEMAS[table])
+    ]
+    sound = checked.where(F.col("reason").isNull() & (F.col("table_name") == table))
+    return decode_flags(sound.select("file_id", "line_no", "feed_week", *columns))
 
 
 def link_part_lines(lines: DataFrame, parts: DataFrame, colors: DataFrame) -> DataFrame:
@@ -153,7 +132,7 @@ def _records(files: DataFrame) -> DataFrame:
 def _with_header(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Add the table's ``expected`` names, those in the ``header`` and the ``known`` ones of them."""
     fields = csv_text.split_fields(F.nullif(csv_text.first_line(F.col("csv_text")), F.lit("")))
-    names = F.coalesce(F.transform(fields, csv_text.unquote), F.array().cast("array<string>"))
+    names = F.coalesce(fields, F.array().cast("array<string>"))
     expected = _for_table({table: F.lit(CATALOG_SCHEMAS[table].names) for table in tables})
     return (
         with_column_once(files.where(F.col("table_name").isin(*tables)), "header", names)
@@ -167,5 +146,19 @@ def _for_table(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("table_name") == name, value) for name, value in values.items()))
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _value(index: int) -> Column:
+    return F.col(f"values.col{index + 1}")
+
+
+def _fault_in_values(table: str) -> Column:
+    fields = list(enumerate(CATALOG_SCHEMAS[table]))
+    bad_numbers = [
+        _value(i).isNotNull() & csv_text.parse_integer(_value(i), field.dataType).isNull()
+        for i, field in fields
+        if isinstance(field.dataType, IntegralType)
+    ]
+    fault = F.when(reduce(or_, bad_numbers), "number")
+    for i, field in fields:
+        if field.name in FLAG_COLUMNS:
+            fault = fault.when(is_misspelled_flag(_value(i)), "flag")
+    return fault

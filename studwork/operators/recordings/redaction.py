@@ -1,6 +1,6 @@
 """Removing secrets from recorded events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studwork.functions.json_values import map_strings, member, replace_member
@@ -12,24 +12,29 @@ from studwork.operators.recordings.events import data_text
 def redact(events: DataFrame) -> DataFrame:
     """Mask typed passwords, and secrets in every other string under each event's ``data``.
 
-    Adds ``text`` and ``href`` as they are afterwards, and whether either of them ``changed``.
-    Most events hold nothing suspicious and are passed on without being taken apart.
+    The ``event`` is replaced by the redacted ``event_json``, its ``text`` and ``href``, and
+    whether either of those ``changed``. Events that hold nothing suspicious, which are most, are
+    not taken apart.
     """
-    data = member(F.col("event"), "$.data")
-    shown = F.struct(data_text("text").alias("text"), data_text("href").alias("href"))
+    event = F.col("event")
+    data = member(event, "$.data")
     is_password = (data_text("inputType") == "password") & data_text("text").isNotNull()
+    without_password = F.when(is_password, replace_member(data, "text", F.lit(PASSWORD_MASK)))
+    masked = map_strings(without_password.otherwise(data), mask_secrets, only_if=may_hold_secret)
+    suspicious = is_password | may_hold_secret(F.col("event_json"))
+    shown = F.struct(data_text("text").alias("text"), data_text("href").alias("href"))
 
-    events = events.withColumn("before", shown)
-    events = _edit_data(events, is_password, replace_member(data, "text", F.lit(PASSWORD_MASK)))
-    events = _edit_data(events, may_hold_secret(F.to_json(data)), map_strings(data, mask_secrets))
+    events = with_column_once(events, "event_json", F.to_json(event))
+    events = with_column_once(events, "edited", F.when(suspicious, replace_member(event, "data", masked)))
     return (
-        events.withColumn("after", shown)
+        events.withColumns(
+            {
+                "before": shown,
+                "event": F.coalesce("edited", "event"),
+                "event_json": F.coalesce(F.to_json("edited"), "event_json"),
+            }
+        )
+        .withColumn("after", shown)
         .select("*", "after.*", (F.col("after") != F.col("before")).alias("changed"))
-        .drop("before", "after")
+        .drop("event", "edited", "before", "after")
     )
-
-
-def _edit_data(events: DataFrame, condition: Column, new_data: Column) -> DataFrame:
-    event = F.col("event")
-    edited = F.when(condition, replace_member(event, "data", new_data)).otherwise(event)
-    return with_column_once(events, "event", edited)

@@ -84,7 +84,7 @@ def metric_quantiles(
 def theme_variety(catalog: Catalog) -> DataFrame:
     """The estimated number of different coloured elements in each theme's subtree.
 
-    Lines are sketched once, under their set's own theme. Only sketches travel up the hierarchy.
+    Lines are sketched per inventory. Only sketches travel to the themes and up the hierarchy.
     """
     inventory_themes = (
         inventory.current_inventories(catalog["inventories"])
@@ -94,9 +94,11 @@ def theme_variety(catalog: Catalog) -> DataFrame:
     own = (
         inventory.without_spares(catalog["inventory_parts"])
         .where("part_num IS NOT NULL AND color_id IS NOT NULL")
+        .groupBy("inventory_id")
+        .agg(F.count("*").alias("lines"), _distinct_sketch("part_num", "color_id").alias("sketch"))
         .join(inventory_themes, "inventory_id")
         .groupBy("id")
-        .agg(F.count("*").alias("lines"), _distinct_sketch("part_num", "color_id").alias("sketch"))
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return (
         own.join(hierarchy.ancestors(catalog["themes"]), "id")

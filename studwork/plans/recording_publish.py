@@ -61,16 +61,17 @@ def _edit(scanned: DataFrame, recordings: DataFrame) -> DataFrame:
     with_clicks = timeline.inject_clicks(scanned, recordings)
     remaining = timeline.with_cut_flag(with_clicks, recordings).where("injected OR NOT is_cut")
     retimed = events.with_seq(timeline.retime(remaining, recordings), *timeline.ORDER_WITH_CLICKS)
-    return redact(retimed).withColumn("offset_ms", F.rint("new_t_ms").cast("bigint"))
+    stamped = replace_member(F.col("event"), "timestamp", F.expr("start_ms + offset_ms"))
+    return redact(
+        retimed.withColumn("offset_ms", F.rint("new_t_ms").cast("bigint")).withColumn("event", stamped)
+    )
 
 
 def _assemble(edited: DataFrame) -> DataFrame:
     """One row per recording again, about as large as the row that it came from."""
-    event = replace_member(F.col("event"), "timestamp", F.expr("start_ms + offset_ms"))
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "json")))["json"]
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "event_json")))["event_json"]
     return (
-        edited.withColumn("json", F.to_json(event))
-        .groupBy("recording_id")
+        edited.groupBy("recording_id")
         .agg(
             F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("events_json"),
             F.sort_array(F.collect_list(F.expr("if(injected, seq, NULL)"))).alias("injected_seqs"),

@@ -1,7 +1,6 @@
 """Tables derived from session recordings. The recordings themselves are never changed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studwork.operators.recordings import events
 from studwork.operators.recordings.annotations import bookmarks
@@ -36,7 +35,7 @@ def write_events(recordings: DataFrame, store: TableStore) -> DataFrame:
 def write_redacted_events(recordings: DataFrame, store: TableStore) -> DataFrame:
     """Store every event as JSON with its secrets masked."""
     redacted = redact(events.scan_events(events.distinct_recordings(recordings))).select(
-        "recording_id", "pos", "text", "href", "changed", F.to_json("event").alias("event_json")
+        "recording_id", "pos", "text", "href", "changed", "event_json"
     )
     return store.replace(REDACTED_EVENTS, redacted)
 

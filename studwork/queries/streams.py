@@ -9,6 +9,7 @@ from studwork.queries.workspace import scratch_store
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table, stream_table
 from studwork.streaming import feed, prices, recordings, scoring
+from studwork.streaming.runner import await_all
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +31,7 @@ def stream_parts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every set's current resale premium up to date from the stream of quotes."""
     store = scratch_store(spark)
-    for stream in prices.start_latest_premiums(stream_table(spark, folder, "set_prices"), store):
-        stream.awaitTermination()
+    await_all(prices.start_latest_premiums(stream_table(spark, folder, "set_prices"), store))
     return prices.live_premiums(store).read()
 
 
@@ -41,7 +41,7 @@ def stream_price_windows(spark: SparkSession, folder: str) -> DataFrame:
     flags = metrics.ip_dependency_flags(Catalog.from_folder(spark, folder))
     quotes = stream_table(spark, folder, "set_prices")
     prices.start_price_weeks(quotes, flags, store).awaitTermination()
-    return store.read(prices.PRICE_WEEKS)
+    return prices.price_weeks(store)
 
 
 def stream_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -38,12 +38,14 @@ def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     are read line by line so that Spark can split their files. Files of one folder must share
     a header; one that differs fails the read instead of shifting its columns.
     """
-    return spark.read.options(
-        **_DIALECT,
-        multiLine="name" in CATALOG_SCHEMAS[table].names,
-        inferSchema=False,
-        enforceSchema=False,
-    ).csv(files.escape_glob(path))
+    pattern = files.escape_glob(path)
+    reader = spark.read.options(**_DIALECT, inferSchema=False, enforceSchema=False)
+    if "name" not in CATALOG_SCHEMAS[table].names:
+        return reader.csv(pattern)
+    # Unless it is told how lines end, Spark rewrites the line breaks inside quoted fields.
+    header = spark.read.text(pattern, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return reader.csv(pattern, multiLine=True, lineSep=line_end)
 
 
 def conform(text: DataFrame, table: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studwork.operators.frames import literal_rows
+from studwork.operators.frames import literal_rows, union_all
 from studwork.operators.market import is_usable, latest_quote, premium
 from studwork.sources.store import TableStore
 from studwork.streaming.live_table import LiveTable
-from studwork.streaming.runner import start_stream
+from studwork.streaming.runner import cached, start_stream
 
 UNUSABLE_QUOTES = "unusable_quotes"
-PRICE_WEEKS = "price_weeks"
+_PRICE_WEEKS = "price_weeks"
 
 # A quote is late if it arrives more than this long after the price was seen.
 LATE_AFTER_HOURS = 168
@@ -59,26 +59,41 @@ def start_price_weeks(
 ) -> StreamingQuery:
     """Keep a table of resale activity per week of ``quoted_at`` and licence status.
 
-    ``flags`` gives each set's ``ip_dependent``. No week is ever closed, so a quote counts however
-    late it is. The table has two rows per week and is replaced after every batch.
+    ``flags`` gives each set's ``ip_dependent``. A batch is summed per set before it meets them,
+    since a join inside a stateful stream would put all quotes of a popular set in one task. Its
+    sums are then added to those stored by the batch before. No week is ever closed, so a quote
+    counts however late it is.
     """
-    late = F.expr(f"received_at > quoted_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
-    weeks = (
-        _each_once(quotes.where(is_usable()))
-        .join(flags, "set_num")
-        .groupBy(F.trunc(F.to_date("quoted_at"), "week").alias("week_start"), "ip_dependent")
-        .agg(
-            F.count("*").alias("quote_count"),
-            F.count_if(late).alias("late_quotes"),
-            F.count_if(F.expr("secondary_price < original_rrp")).alias("below_list"),
-            F.avg(premium()).alias("mean_premium"),
+    measures = {
+        "quote_count": F.count("*"),
+        "late_quotes": F.expr(f"count_if(received_at > quoted_at + INTERVAL {LATE_AFTER_HOURS} HOURS)"),
+        "below_list": F.expr("count_if(secondary_price < original_rrp)"),
+        "premium_sum": F.sum(premium()),
+    }
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = (
+            batch.groupBy("set_num", F.trunc(F.to_date("quoted_at"), "week").alias("week_start"))
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .join(flags, "set_num")
         )
-    )
+        earlier = [store.read(_PRICE_WEEKS, batch_id - 1)] if batch_id else []
+        weeks = (
+            union_all([sums, *earlier])
+            .groupBy("week_start", "ip_dependent")
+            .agg(*(F.sum(name).alias(name) for name in measures))
+        )
+        with cached(batch):
+            store.append(_PRICE_WEEKS, weeks, batch_id)
+
+    usable = _each_once(quotes.where(is_usable()))
+    return start_stream(_PRICE_WEEKS, usable, store, write_batch, interval)
 
-    def write_batch(all_weeks: DataFrame, _batch_id: int) -> None:
-        store.replace(PRICE_WEEKS, all_weeks.coalesce(1))
 
-    return start_stream(PRICE_WEEKS, weeks, store, write_batch, interval, "complete")
+def price_weeks(store: TableStore) -> DataFrame:
+    """The weeks as kept by ``start_price_weeks``, with their ``mean_premium``."""
+    mean_premium = F.col("premium_sum") / F.col("quote_count")
+    return store.read(_PRICE_WEEKS).withColumn("mean_premium", mean_premium).drop("premium_sum")
 
 
 def _each_once(quotes: DataFrame) -> DataFrame:

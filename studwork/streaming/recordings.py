@@ -29,13 +29,7 @@ def start_recording_intake(
         with cached(batch), cached(events.validate(batch).join(days, "recording_id")) as statuses:
             accepted = statuses.where("status = 'ok'")
             redacted = redact(events.scan_events(batch).join(accepted, "recording_id")).select(
-                "recording_id",
-                "received_on",
-                "pos",
-                "t_ms",
-                "event_type",
-                "changed",
-                F.to_json("event").alias("event_json"),
+                "recording_id", "received_on", "pos", "t_ms", "event_type", "changed", "event_json"
             )
             outputs = {
                 EVENTS: redacted,

@@ -1,6 +1,6 @@
 """Starting a restartable stream that hands its micro-batches to a batch function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -43,14 +43,31 @@ def start_stream(
     off what has arrived and ends. After a failure the last batch is offered again with the same
     number, so ``write_batch`` must be idempotent.
     """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Stateful streams turn adaptive execution off, but the batch work needs it against skew.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(write_batch)
+        .foreachBatch(on_batch)
     )
     spark = rows.sparkSession
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):
         return writer.start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
