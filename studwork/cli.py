@@ -23,6 +23,7 @@ from studwork.session import build_session
 from studwork.sources.catalog import Catalog
 from studwork.sources.database import Database
 from studwork.sources.parquet import read_catalog_tables, read_table, stream_table
+from studwork.sources.recording_files import read_recording_files, write_recording_files
 from studwork.sources.schemas import CATALOG_TABLES
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
@@ -46,6 +47,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder with the catalog's CSV files"},
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--location": {"help": "folder of the database (default: in Spark's warehouse)"},
+    "--files": {"required": True, "help": "folder with one JSON file per recording"},
+    "--export": {"help": "new folder to write each published recording to, as a file"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--licensed-ids": {"type": int, "nargs": "*", "default": LICENSED_THEME_IDS, "metavar": "ID"},
@@ -111,10 +114,19 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
     return ModelRegistry(TableStore(spark, args.output)).runs().sort("recorded_at", ascending=False)
 
 
+def _import_recordings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create the recordings table of an input folder from exported JSON files."""
+    read_recording_files(spark, args.files).write.parquet(f"{args.input}/recordings.parquet")
+    return read_table(spark, args.input, "recordings")
+
+
 def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Edit, redact and publish the session recordings."""
     uploads = read_table(spark, args.input, "recordings")
-    return publish_recordings(uploads, TableStore(spark, args.output))
+    published = publish_recordings(uploads, TableStore(spark, args.output))
+    if args.export:
+        write_recording_files(published, args.export)
+    return published
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +168,8 @@ _COMMANDS = {
     "risk": (_risk, ["--input", "--output", *_CALENDAR, "--licensed-ids"]),
     "tune": (_tune, ["--input", "--output", *_CALENDAR, "--licensed-ids"]),
     "runs": (_runs, ["--output"]),
-    "recordings": (_recordings, ["--input", "--output"]),
+    "import-recordings": (_import_recordings, ["--files", "--input"]),
+    "recordings": (_recordings, ["--input", "--output", "--export"]),
     "stream": (
         _stream,
         ["stream", "--input", "--output", "--interval", "--scoring-day", "--licensed-ids"],

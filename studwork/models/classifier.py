@@ -33,9 +33,10 @@ class Learner:
         return f"{self.algorithm.__name__}({settings})"
 
 
-def logistic(penalty: float) -> Learner:
-    """Logistic regression with a ridge penalty. Its probabilities need no calibration step."""
-    return Learner(LogisticRegression, {"regParam": penalty, "tol": 1e-4})
+def logistic(penalty: float, lasso_share: float = 0.0) -> Learner:
+    """Logistic regression. With a light penalty its probabilities need no calibration step."""
+    settings = {"regParam": penalty, "elasticNetParam": lasso_share, "tol": 1e-4}
+    return Learner(LogisticRegression, settings)
 
 
 DEFAULT_PENALTY = 0.003

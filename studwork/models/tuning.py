@@ -15,9 +15,9 @@ from studwork.session import run_for_each
 
 CANDIDATES = (
     logistic(0.003),
-    logistic(0.02),
-    logistic(0.1),
-    logistic(1.0),
+    logistic(0.01),
+    logistic(0.03),
+    logistic(0.005, lasso_share=1.0),
     Learner(DecisionTreeClassifier, {"maxDepth": 4, "minInstancesPerNode": 20, "seed": 0}),
     Learner(RandomForestClassifier, {"numTrees": 30, "maxDepth": 4, "seed": 0}),
 )

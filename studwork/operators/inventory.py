@@ -171,11 +171,10 @@ def version_changes(inventories: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("set_num")
         .agg(F.min("version").alias("old_version"), F.max("version").alias("new_version"))
         .where("old_version < new_version")
+        .withColumn("version", F.explode(F.array("old_version", "new_version")))
     )
-    compared = (
-        inventories.withColumnRenamed("id", "inventory_id")
-        .join(last_two, "set_num")
-        .where("version >= old_version")
+    compared = inventories.withColumnRenamed("id", "inventory_id").join(
+        last_two, ["set_num", "version"]
     )
 
     def quantity_in(version: str) -> Column:

@@ -5,16 +5,13 @@ every later event that relies on it. Here, each gap that swallowed changes ends
 snapshot of the page as it stood at that point.
 """
 
-import json
-from collections.abc import Iterable, Iterator
-from typing import Any
-
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studwork.functions.json_values import replace_member
 from studwork.operators.frames import union_all
+from studwork.operators.recordings import page_tree
 from studwork.operators.recordings.events import (
     CHANGE,
     PAGE_CHANGE,
@@ -27,6 +24,9 @@ from studwork.operators.recordings.events import (
 from studwork.operators.recordings.timeline import with_cut_flag
 from studwork.sources.scratch import materialize
 
+# The one Python helper travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(page_tree)
+
 
 def replay_safe_cut(events: DataFrame, recordings: DataFrame) -> DataFrame:
     """Apply the cuts so that every remaining event meets the page that it met before.
@@ -46,7 +46,7 @@ def replay_safe_cut(events: DataFrame, recordings: DataFrame) -> DataFrame:
         .sortWithinPartitions("recording_id", "seq")
         .select(*carried, "ends_changes")
     )
-    rebuilt = changes.mapInArrow(_snapshots_at_gap_ends, changes.schema)
+    rebuilt = changes.mapInArrow(page_tree.snapshots_at_gap_ends, changes.schema)
     restored = union_all(
         [
             moved.withColumn("origin", F.lit("moved")),
@@ -101,70 +101,3 @@ def _plan_gaps(events: DataFrame) -> DataFrame:
         .withColumn("builds_page", F.expr("alters_page AND page_no > 0") & (seq <= needed_until))
         .drop("event", "resume")
     )
-
-
-def _snapshots_at_gap_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replay sorted snapshots and changes, and give each gap's last change the page as its JSON.
-
-    Only the current page is held in memory. Every page's rows start with its snapshot.
-    """
-    page = _Page(None)
-    for batch in batches:
-        snapshots = []
-        for text, ends_gap in zip(batch["event_json"].to_pylist(), batch["ends_changes"].to_pylist()):
-            event = json.loads(text)
-            data = event["data"] if isinstance(event.get("data"), dict) else {}
-            if event["type"] == SNAPSHOT:
-                page = _Page(data.get("node"))
-            else:
-                page.apply(data)
-            if ends_gap:
-                snapshot = {"type": SNAPSHOT, "timestamp": 0, "data": {"node": page.root}}
-                snapshots.append(json.dumps(snapshot))
-        place = batch.schema.get_field_index("event_json")
-        column = pa.array(snapshots, batch.schema.field(place).type)
-        yield batch.filter(batch["ends_changes"]).set_column(place, "event_json", column)
-
-
-class _Page:
-    """A tree of nodes under change. Like a player, it skips changes to nodes that it lacks."""
-
-    def __init__(self, root: Any):
-        self.root = root
-        self._node_and_parent: dict[str, tuple[dict, dict | None]] = {}
-        self._remember(root, None)
-
-    def apply(self, change: dict) -> None:
-        for removal in _objects(change.get("removes")):
-            self._detach(removal.get("id"))
-        for addition in _objects(change.get("adds")):
-            for node in _objects([addition.get("node")]):
-                self._detach(node.get("id"))
-                parent, _ = self._node_and_parent.get(repr(addition.get("parentId")), (None, None))
-                if parent is not None:
-                    parent["childNodes"] = [*_objects(parent.get("childNodes")), node]
-                    self._remember(node, parent)
-
-    def _remember(self, top: Any, parent: dict | None) -> None:
-        for node, above in _walk(top, parent):
-            if node.get("id") is not None:
-                self._node_and_parent[repr(node["id"])] = (node, above)
-
-    def _detach(self, node_id: Any) -> None:
-        top, parent = self._node_and_parent.get(repr(node_id), (None, None))
-        if parent is not None:
-            parent["childNodes"] = [child for child in parent["childNodes"] if child is not top]
-            for node, _ in _walk(top, parent):
-                self._node_and_parent.pop(repr(node.get("id")), None)
-
-
-def _objects(values: Any) -> list[dict]:
-    return [value for value in values if isinstance(value, dict)] if isinstance(values, list) else []
-
-
-def _walk(top: Any, parent: dict | None) -> Iterator[tuple[dict, dict | None]]:
-    pending = [(node, parent) for node in _objects([top])]
-    while pending:
-        node, above = pending.pop()
-        yield node, above
-        pending.extend((child, node) for child in _objects(node.get("childNodes")))

@@ -1,8 +1,10 @@
 """The raw, clean and quarantine layers of the supplier feed."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from studwork.operators import feed
 from studwork.session import run_together
@@ -15,8 +17,8 @@ QUARANTINE = "feed_quarantine"
 LINKED_PART_LINES = "feed_linked_part_lines"
 
 _RAW_COLUMNS = (
-    "file_id bigint, line_no int, header_line string, record_line string,"
-    " table_name string, feed_week date"
+    "file_id bigint, line_no int, table_name string, header_line string, record_line string,"
+    " feed_table string, feed_week date"
 )
 _QUARANTINE_COLUMNS = (
     "file_id bigint, line_no int, table_name string, reason string, record_line string"
@@ -25,19 +27,21 @@ _QUARANTINE_COLUMNS = (
 
 def append_raw(files: DataFrame, store: TableStore, batch_id: int | None = None) -> None:
     """Add the records of distinct, new files to the raw layer, in a folder per table and week."""
-    folders = ["table_name", "feed_week"]
     # Rebalancing gathers small folders and splits large ones, so files come out evenly sized.
-    store.append(RAW, feed.raw_records(files.hint("rebalance", *folders)), batch_id, folders)
+    records = feed.raw_records(files.hint("rebalance", "table_name", "feed_week"))
+    filed = records.withColumn("feed_table", _folder_of(F.col("table_name")))
+    store.append(RAW, filed, batch_id, partition_by=["feed_table", "feed_week"])
 
 
-def read_raw(store: TableStore) -> DataFrame:
-    """The raw layer. A filter on table or week reads only the matching folders."""
-    return (
-        store.read_appended(RAW, _RAW_COLUMNS)
-        .select("file_id", "line_no", "table_name", "feed_week", "header_line", "record_line")
-        # A folder name cannot tell an empty table name from a missing one, and none is missing.
-        .fillna({"table_name": ""})
-    )
+def read_raw(store: TableStore, table: str | None = None, week: date | None = None) -> DataFrame:
+    """The raw layer, or only the folders of one table, one week or both."""
+    raw = store.read_appended(RAW, _RAW_COLUMNS)
+    if table is not None:
+        in_folder = F.col("feed_table") == _folder_of(F.lit(table))
+        raw = raw.where(in_folder & (F.col("table_name") == table))
+    if week is not None:
+        raw = raw.where(F.col("feed_week") == week)
+    return raw.select("file_id", "line_no", "table_name", "feed_week", "header_line", "record_line")
 
 
 def land_files(files: DataFrame, store: TableStore) -> DataFrame:
@@ -76,6 +80,11 @@ def write_linked_part_lines(files: DataFrame, catalog: Catalog, store: TableStor
     return stored
 
 
+def _folder_of(table_name: Column) -> Column:
+    """Files for unknown tables share a folder, so that the supplier's names never become paths."""
+    return F.when(table_name.isin(*feed.FEED_TABLES), table_name).otherwise("other")
+
+
 def _from_new_files(rows: DataFrame, store: TableStore, layer: str) -> DataFrame:
     if not store.exists(layer):
         return rows

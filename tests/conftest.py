@@ -8,8 +8,6 @@ from studwork.sources.store import TableStore
 from tests import awkward_tables
 from tests.helpers import write_tables
 
-REPOSITORY = Path(__file__).resolve().parent.parent
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.executorEnv.PYTHONPATH": str(REPOSITORY),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from datetime import date
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +59,10 @@ def test_files_already_in_the_raw_layer_add_no_rows(spark, store, awkward_folder
     raw = feed_layers.land_files(files_of(spark), store)
     assert_matches_sql(raw, awkward_folder, feed_sql.FEED_RAW_LAYER)
 
+    one_week = feed_layers.read_raw(store, "inventory_parts", date(2025, 1, 6))
+    assert {row.file_id for row in one_week.collect()} == {14}
+    assert {row.file_id for row in feed_layers.read_raw(store, "").collect()} == {13}
+
 
 @pytest.mark.parametrize("step", [1, -1], ids=["late files last", "late files first"])
 def test_refreshing_in_instalments_equals_refreshing_at_once(spark, store, awkward_folder, step):
