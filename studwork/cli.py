@@ -77,9 +77,9 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe a loaded database, define its metric views and write its data guide."""
-    loaded = Database(spark, args.database, args.location)
-    tables = {table: loaded.read(table) for table in CATALOG_TABLES}
-    database = semantic_layer.publish(spark, tables, args.database, args.location, args.licensed_ids)
+    database = Database(spark, args.database, args.location)
+    tables = {table: database.read(table) for table in CATALOG_TABLES}
+    semantic_layer.publish(spark, tables, args.database, args.location, args.licensed_ids)
     data_guide.write_data_guide(database)
     print(f"Data guide: {data_guide.guide_path(database)}")
     return semantic_layer.list_published(database)

@@ -1,9 +1,21 @@
-"""Aggregates whose value is defined for empty and constant groups."""
+"""Helpers for aggregation."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def sums_of(columns: Iterable[str]) -> list[Column]:
+    """The sum of each column under its own name, to roll additive aggregates up a level."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def total(column: str, where: Column | None = None) -> Column:
     """The sum of a column over the rows that meet ``where``; 0 if there is nothing to add."""
     values = F.col(column) if where is None else F.when(where, F.col(column))

@@ -34,7 +34,8 @@ def backtest(
 
     def examples_of(year: int) -> DataFrame:
         as_of = replace(days, training_day=date(year, 1, 1))
-        return materialize(labelled_examples(traits, history, as_of)).withColumn("year", F.lit(year))
+        labelled = labelled_examples(traits, history, as_of)
+        return materialize(labelled).withColumn("year", F.lit(year))
 
     examples = run_for_each(spark, examples_of, {*test_years, *(year - lag for year in test_years)})
 

@@ -7,7 +7,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studwork.functions.aggregates import total
+from studwork.functions.aggregates import named, sums_of
 from studwork.models.classifier import with_risk
 from studwork.operators.features import FEATURES
 from studwork.operators.frames import literal_rows, union_all
@@ -26,8 +26,9 @@ def measure_groups(scored: DataFrame, by: Sequence[str], **sums: Column) -> Data
     counting half; it is null unless both occur. To keep a group from being sorted in one task,
     pairs are counted within narrow bands of risk first and then between the bands.
     """
-    counts = {"positives": F.count_if(F.expr("label = 1")), "negatives": F.count_if(F.expr("label = 0"))}
-    carried = [F.sum(name).alias(name) for name in (*counts, *sums)]
+    label = F.col("label")
+    counts = {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0), **sums}
+    carried = sums_of(counts)
 
     def with_wins_over_lower(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
         lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -37,7 +38,7 @@ def measure_groups(scored: DataFrame, by: Sequence[str], **sums: Column) -> Data
 
     per_risk = (
         scored.groupBy(*by, "risk")
-        .agg(*(value.alias(name) for name, value in {**counts, **sums}.items()))
+        .agg(*named(counts))
         .withColumns(
             {
                 "band": F.floor(F.col("risk") * _RISK_BANDS),
@@ -74,6 +75,23 @@ def evaluate(scored: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
     ).withColumnRenamed("sets", "test_sets")
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed retirement, per licence status and band of risk.
+
+    Summed risks can be read as expected retirements only where the two agree. ``z_score`` is the
+    gap in standard errors; beyond about 3 it is hardly chance.
+    """
+    risk = F.col("risk")
+    band = F.least(F.floor(risk * bands), F.lit(bands - 1)) / bands
+    surplus = F.sum("label") - F.sum(risk)
+    return scored.groupBy("ip_dependent", band.alias("risk_from")).agg(
+        F.count("*").alias("set_count"),
+        F.avg(risk).alias("mean_risk"),
+        F.avg("label").alias("retired_share"),
+        F.try_divide(surplus, F.sqrt(F.sum(risk * (1 - risk)))).alias("z_score"),
+    )
+
+
 def feature_importances(sets: DataFrame, model: Model) -> dict[str, float]:
     """Each feature's share of the model's predictive power; all 0 if it predicts a constant.
 
@@ -98,7 +116,8 @@ def feature_importances(sets: DataFrame, model: Model) -> dict[str, float]:
         .select(F.col("risk").alias("own_risk"), F.inline(F.array(*map(traded, FEATURES))))
     )
     change = F.col("risk") - F.col("own_risk")
-    losses = dict(with_risk(variants, model).groupBy("feature").agg(F.avg(change * change)).collect())
+    rescored = with_risk(variants, model)
+    losses = dict(rescored.groupBy("feature").agg(F.avg(change * change)).collect())
     overall = sum(losses.values())
     return {feature: losses[feature] / overall if overall else 0.0 for feature in FEATURES}
 
@@ -112,7 +131,7 @@ def risk_summary(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
         .groupBy("dimension", "bucket", "ip_dependent")
         .agg(
             F.count("*").alias("set_count"),
-            total("risk").alias("expected_retirements"),
+            F.sum("risk").alias("expected_retirements"),
             F.avg("risk").alias("mean_risk"),
             F.count_if(F.col("risk") >= threshold).alias("high_risk_sets"),
         )

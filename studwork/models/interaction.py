@@ -37,4 +37,5 @@ def fit_interaction_model(examples: DataFrame) -> tuple[PipelineModel, float]:
 def coefficients(model: PipelineModel) -> dict[str, float]:
     """The ``intercept`` and the coefficient of each term."""
     fitted = model.stages[-1]
-    return {"intercept": fitted.intercept, **dict(zip(TERMS, fitted.coefficients.toArray().tolist()))}
+    weights = fitted.coefficients.toArray().tolist()
+    return {"intercept": fitted.intercept, **dict(zip(TERMS, weights))}

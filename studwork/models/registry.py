@@ -7,14 +7,15 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studwork.sources import files
 from studwork.sources.store import TableStore
 
 _ENTRY_COLUMNS = (
-    "model string, run_id string, recorded_at timestamp, name string, parameter string, metric double"
+    "model string, run_id string, recorded_at timestamp,"
+    " name string, parameter string, metric double"
 )
 
 
@@ -53,7 +54,7 @@ class ModelRegistry:
         logs = f"{files.escape_glob(self._runs.root)}/*/*/log-*.json"
         entries = self._runs.spark.read.schema(_ENTRY_COLUMNS).json(logs)
 
-        def as_map(kind: str):
+        def as_map(kind: str) -> Column:
             entry = F.when(F.col(kind).isNotNull(), F.struct("name", kind))
             return F.map_from_entries(F.collect_list(entry)).alias(f"{kind}s")
 

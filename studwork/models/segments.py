@@ -38,7 +38,7 @@ class SegmentModels:
     learners: Mapping[str, Learner]
 
     def score(self, sets: DataFrame) -> DataFrame:
-        """Add to each set the name of its ``model``, whether that is its ``own_model``, and ``risk``."""
+        """Add each set's ``risk``, the ``model`` that gave it and whether that is its own."""
         own_model = group_name().isin(list(self.models))
         routed = sets.withColumns(
             {"own_model": own_model, "model": F.when(own_model, group_name()).otherwise(POOLED)}

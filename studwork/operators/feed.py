@@ -1,15 +1,15 @@
 """Reading the weekly supplier feed: one row per landed CSV file, with the file's whole text.
 
 A file is split into records where it is read. Its header is matched against the table's schema
-once, and each record then picks its fields by position. Nothing here shuffles but the removal
-of redelivered files.
+once, and each record then picks its fields by position. Once redelivered files are gone, none of
+that needs a shuffle.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -36,6 +36,30 @@ def distinct_files(files: DataFrame, tables: Sequence[str] | None = None) -> Dat
     return wanted.dropDuplicates(["file_id"])
 
 
+def delivery_timeliness(files: DataFrame) -> DataFrame:
+    """Whether the feed really comes weekly: deliveries, delays and gaps per table and week.
+
+    A file is late if it first arrived after its week was over. ``weeks_skipped`` counts the weeks
+    without any file since the table's previous delivery. No file's text is read.
+    """
+    in_order = Window.partitionBy("table_name").orderBy("feed_week")
+    weeks_apart = F.ceil(F.datediff("feed_week", F.lag("feed_week").over(in_order)) / 7)
+    delay_days = F.datediff(F.to_date("received_at"), "feed_week")
+    return (
+        files.where(F.col("table_name").isin(*FEED_TABLES))
+        .groupBy("file_id", "table_name", "feed_week", delay_days.alias("delay_days"))
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy("table_name", "feed_week")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+            F.count_if(F.col("delay_days") >= 7).alias("late_files"),
+            F.max("delay_days").alias("longest_delay_days"),
+        )
+        .withColumn("weeks_skipped", F.coalesce(weeks_apart - 1, F.lit(0)))
+    )
+
+
 def raw_records(files: DataFrame) -> DataFrame:
     """Every non-empty line after the header, unchanged, with its origin and its header."""
     headed = files.withColumn("header_line", csv_text.first_line(F.col("csv_text")))
@@ -130,7 +154,7 @@ def _records(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Add the table's ``expected`` names, those in the ``header`` and the ``known`` ones of them."""
+    """Add the ``expected`` column names, those in the ``header`` and the ``known`` ones in it."""
     fields = csv_text.split_fields(F.nullif(csv_text.first_line(F.col("csv_text")), F.lit("")))
     names = F.coalesce(fields, F.array().cast("array<string>"))
     expected = _for_table({table: F.lit(CATALOG_SCHEMAS[table].names) for table in tables})
@@ -143,7 +167,8 @@ def _with_header(files: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 
 def _for_table(values: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("table_name") == name, value) for name, value in values.items()))
+    table_name = F.col("table_name")
+    return F.coalesce(*(F.when(table_name == name, value) for name, value in values.items()))
 
 
 def _value(index: int) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studwork.functions.aggregates import total
+from studwork.functions.aggregates import named, sums_of, total
 from studwork.parameters import PREMIUM_FIGURE_PIECES
 
 
@@ -47,37 +47,32 @@ def sum_per_set(
     inventories: DataFrame, lines: DataFrame, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """Additive aggregates over the lines of each set's current inventories."""
-    per_inventory = lines.groupBy("inventory_id", *by).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
-    return (
-        in_current_inventory(per_inventory, inventories)
-        .groupBy("set_num", *by)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+    per_inventory = lines.groupBy("inventory_id", *by).agg(*named(measures))
+    current = in_current_inventory(per_inventory, inventories)
+    return current.groupBy("set_num", *by).agg(*sums_of(measures))
 
 
-def sum_with_unique_colors(inventories: DataFrame, lines: DataFrame, **measures: Column) -> DataFrame:
+def sum_with_unique_colors(
+    inventories: DataFrame, lines: DataFrame, **measures: Column
+) -> DataFrame:
     """Additive aggregates over each set's current lines, and its exact ``unique_colors``.
 
     Colour ids are dense, so the colours in use are kept as one 64-bit mask per block of 64 ids.
     Masks merge like sums, and far fewer of them are shuffled than distinct colours would be.
     """
-    sums = [F.sum(name).alias(name) for name in measures]
+    mask = F.expr("bit_or(shiftleft(1L, int(color_id & 63)))")
     per_inventory = (
         without_spares(lines)
         .groupBy("inventory_id", F.shiftright("color_id", 6).alias("block"))
-        .agg(
-            *(measure.alias(name) for name, measure in measures.items()),
-            F.expr("bit_or(shiftleft(1L, int(color_id & 63)))").alias("mask"),
-        )
+        .agg(*named(measures), mask.alias("mask"))
     )
+    unique_colors = F.coalesce(F.sum(F.bit_count("mask")), F.lit(0))
     return (
         in_current_inventory(per_inventory, inventories)
         .groupBy("set_num", "block")
-        .agg(*sums, F.bit_or("mask").alias("mask"))
+        .agg(*sums_of(measures), F.bit_or("mask").alias("mask"))
         .groupBy("set_num")
-        .agg(*sums, F.coalesce(F.sum(F.bit_count("mask")), F.lit(0)).alias("unique_colors"))
+        .agg(*sums_of(measures), unique_colors.alias("unique_colors"))
     )
 
 
@@ -86,25 +81,37 @@ def line_counts(inventories: DataFrame, lines: DataFrame) -> DataFrame:
     return sum_per_set(inventories, without_spares(lines), non_spare_parts=F.count("*"))
 
 
-def with_total_figures(sets: DataFrame, inventories: DataFrame, figure_lines: DataFrame) -> DataFrame:
+def with_total_figures(
+    sets: DataFrame, inventories: DataFrame, figure_lines: DataFrame
+) -> DataFrame:
     """Add to each set the ``total_figures`` of its current inventories; 0 if they list none."""
     totals = sum_per_set(inventories, figure_lines, total_figures=F.sum("quantity"))
     return sets.join(totals, "set_num", "left").fillna({"total_figures": 0})
 
 
-def color_transparency(colors: DataFrame) -> DataFrame:
-    """``color_id`` and ``is_transparent``, which is false where the catalog does not say."""
-    return colors.select(
-        F.col("id").alias("color_id"), F.col("is_trans").eqNullSafe(True).alias("is_transparent")
-    )
+def with_transparency(lines: DataFrame, colors: DataFrame) -> DataFrame:
+    """Add ``is_transparent``: null for an unknown colour, false for one without a flag."""
+    flags = colors.selectExpr("id AS color_id", "is_trans IS TRUE AS is_transparent")
+    return lines.join(flags, "color_id", "left")
+
+
+def transparency_counts() -> dict[str, Column]:
+    """Aggregates over lines ``with_transparency``: those of a known and of a see-through colour."""
+    return {
+        "colored_lines": F.count("is_transparent"),
+        "transparent_lines": F.count_if("is_transparent"),
+    }
 
 
 def transparent_ratios(inventories: DataFrame, lines: DataFrame, colors: DataFrame) -> DataFrame:
     """Each set's share of transparent lines, among its current lines in a known colour."""
-    colored = without_spares(lines).join(color_transparency(colors), "color_id")
-    return sum_per_set(
-        inventories, colored, line_count=F.count("*"), transparent_lines=F.count_if("is_transparent")
-    ).withColumn("transparent_ratio", F.col("transparent_lines") / F.col("line_count"))
+    colored = with_transparency(without_spares(lines), colors).where("is_transparent IS NOT NULL")
+    return sum_per_set(inventories, colored, **transparency_counts()).selectExpr(
+        "set_num",
+        "colored_lines AS line_count",
+        "transparent_lines",
+        "transparent_lines / colored_lines AS transparent_ratio",
+    )
 
 
 def piece_counts(inventories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,23 +127,30 @@ def piece_counts(inventories: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def with_material(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add each line's ``material``, trimmed and in lower case; ``unknown`` if there is none."""
+    material = F.nullif(F.lower(F.trim("part_material")), F.lit(""))
+    materials = parts.select("part_num", material.alias("material"))
+    return lines.join(materials, "part_num", "left").fillna({"material": "unknown"})
+
+
+def is_non_plastic() -> Column:
+    """Whether a ``material`` is known to be something other than plastic."""
+    return ~F.col("material").isin("plastic", "unknown")
+
+
 def material_mix(inventories: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Each set's current lines by material, and the share known not to be plastic."""
-    materials = parts.select(
-        "part_num", F.nullif(F.lower(F.trim("part_material")), F.lit("")).alias("material")
-    )
-    labelled = (
-        without_spares(lines).join(materials, "part_num", "left").fillna({"material": "unknown"})
-    )
+    labelled = with_material(without_spares(lines), parts)
     mix = sum_per_set(inventories, labelled, by=["material"], line_count=F.count("*"))
 
     whole_set = Window.partitionBy("set_num")
     set_lines = F.sum("line_count").over(whole_set)
-    non_plastic = F.when(~F.col("material").isin("plastic", "unknown"), F.col("line_count"))
+    non_plastic_lines = F.sum(F.when(is_non_plastic(), F.col("line_count")).otherwise(0))
     return mix.withColumns(
         {
             "share": F.col("line_count") / set_lines,
-            "non_plastic_share": F.sum(non_plastic.otherwise(0)).over(whole_set) / set_lines,
+            "non_plastic_share": non_plastic_lines.over(whole_set) / set_lines,
         }
     )
 

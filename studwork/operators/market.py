@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from studwork.functions.dates import calendar_months
 from studwork.operators.lifecycle import lifespans, retired_by
 from studwork.operators.ranking import exact_medians
+from studwork.parameters import LATE_QUOTE_HOURS
+from studwork.sources.scratch import materialize
 
 
 def is_usable() -> Column:
@@ -24,6 +26,16 @@ def premium() -> Column:
     return markup.cast("double") / F.col("original_rrp").cast("double")
 
 
+def price_ratio() -> Column:
+    """A quote's resale price as a multiple of the list price."""
+    return F.col("secondary_price").cast("double") / F.col("original_rrp").cast("double")
+
+
+def is_late() -> Column:
+    """Whether a quote arrived more than ``LATE_QUOTE_HOURS`` after the price was seen."""
+    return F.expr(f"received_at > quoted_at + INTERVAL {LATE_QUOTE_HOURS} HOURS")
+
+
 def usable_quotes(prices: DataFrame) -> DataFrame:
     """The usable quotes, each once however often it was delivered."""
     return (
@@ -74,9 +86,10 @@ def monthly_price_index(sets: DataFrame, prices: DataFrame) -> DataFrame:
     ratios = usable_quotes(prices).select(
         "set_num",
         F.trunc(F.to_date("quoted_at"), "month").alias("month_start"),
-        (F.col("secondary_price").cast("double") / F.col("original_rrp")).alias("ratio"),
+        price_ratio().alias("ratio"),
     )
-    levels = exact_medians(ratios, "ratio", ["set_num", "month_start"], F.count("*").alias("quotes"))
+    quotes = F.count("*").alias("quotes")
+    levels = exact_medians(ratios, "ratio", ["set_num", "month_start"], quotes)
     index = (
         levels.join(sets, "set_num")
         .groupBy("month_start", "ip_dependent")
@@ -142,3 +155,28 @@ def theme_year_context(
             "mean_premium",
         )
     )
+
+
+def reporter_reliability(prices: DataFrame, outlier_factor: float = 10.0) -> DataFrame:
+    """For each reporter, how many of their quotes were unusable, late or outliers.
+
+    An outlier's price ratio is over ``outlier_factor`` times its set's median, or under the
+    median divided by it. Anonymous quotes share one row with a null ``reporter_id``.
+    """
+    ratios = usable_quotes(prices).select("set_num", price_ratio().alias("ratio"))
+    # Spark can split a popular set's quotes in a join with a table, but not with an aggregate.
+    medians = materialize(exact_medians(ratios, "ratio", ["set_num"]))
+    deviation = F.when(is_usable(), price_ratio() / F.col("median"))
+    is_outlier = ~deviation.between(1 / outlier_factor, outlier_factor)
+    return (
+        prices.distinct()
+        .join(medians, "set_num", "left")
+        .groupBy("reporter_id")
+        .agg(
+            F.count("*").alias("quote_count"),
+            F.count_if(~is_usable()).alias("unusable_quotes"),
+            F.count_if(is_late()).alias("late_quotes"),
+            F.count_if(is_outlier).alias("outliers"),
+        )
+        .withColumn("sound_share", F.expr("1 - (unusable_quotes + outliers) / quote_count"))
+    )

@@ -26,7 +26,7 @@ def replace_lists(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     rows of a very long list over tasks, which it cannot do in a join with an aggregate.
     """
     stored = with_source(stored)
-    delivered = records.withColumnsRenamed({"feed_week": "source_week", "file_id": "source_file_id"})
+    delivered = records.selectExpr("*", "feed_week AS source_week", "file_id AS source_file_id")
 
     def offers(rows: DataFrame, is_stored: bool) -> DataFrame:
         offer = F.struct(*SOURCE_COLUMNS, F.lit(is_stored).alias("is_stored"))

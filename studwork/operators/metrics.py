@@ -4,8 +4,6 @@ The three cover different sets on purpose. The licence flag needs a known theme,
 score a set with any theme id and current lines, and the density only current lines.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +51,17 @@ def ip_dependency_flags(catalog: Catalog) -> DataFrame:
     return licensed_sets(catalog).select("set_num", "theme_id", "ip_dependent")
 
 
-def sized_sets(catalog: Catalog, **measures: Column) -> DataFrame:
-    """Each set with a theme id and current lines, with their ``measures`` and colour count."""
+def sized_sets(catalog: Catalog, *set_columns: str, **measures: Column) -> DataFrame:
+    """Each set that has a theme id and current lines, with the size of those lines.
+
+    That is their number (``non_spare_parts``), their ``unique_colors`` and any further
+    ``measures``, which must be additive aggregates.
+    """
     totals = inventory.sum_with_unique_colors(
-        catalog["inventories"], catalog["inventory_parts"], **measures
+        catalog["inventories"], catalog["inventory_parts"], non_spare_parts=F.count("*"), **measures
     )
-    return _themed_sets(catalog).join(totals, "set_num")
+    sets = catalog["brick_sets"].select("set_num", "theme_id", *set_columns)
+    return sets.where("theme_id IS NOT NULL").join(totals, "set_num")
 
 
 def theme_means(sets: DataFrame, size: str = "non_spare_parts") -> DataFrame:
@@ -69,15 +72,16 @@ def theme_means(sets: DataFrame, size: str = "non_spare_parts") -> DataFrame:
 def with_theme_mean(sets: DataFrame, size: str = "non_spare_parts") -> DataFrame:
     """Add ``theme_mean`` by a join, since a window would put a large theme in one task.
 
-    The sets are read twice, so they are stored first instead of summing their lines again.
+    The sets are read twice, so they are stored instead of summing their lines again. The means
+    are stored so that Spark sees how few they are before it starts to shuffle the sets by theme.
     """
     stored = materialize(sets)
-    return stored.join(theme_means(stored, size), "theme_id")
+    return stored.join(materialize(theme_means(stored, size)), "theme_id")
 
 
 def complexity_scores(catalog: Catalog) -> DataFrame:
     """Each set's number of current lines relative to its theme, weighted by colour variety."""
-    return with_theme_mean(sized_sets(catalog, non_spare_parts=F.count("*"))).select(
+    return with_theme_mean(sized_sets(catalog)).select(
         "set_num",
         "theme_id",
         "non_spare_parts",
@@ -115,29 +119,30 @@ def figure_densities(catalog: Catalog) -> DataFrame:
     )
 
 
+def measured_sets(catalog: Catalog, *set_columns: str, **measures: Column) -> DataFrame:
+    """``sized_sets`` with their complexity score and figure density, from one pass over the lines."""
+    sets = _with_total_figures(sized_sets(catalog, *set_columns, **measures), catalog)
+    return with_theme_mean(sets).withColumns(
+        {"set_complexity_score": complexity(), "figure_density": density()}
+    )
+
+
 def set_profiles(catalog: Catalog) -> DataFrame:
     """Name, year and all three certified metrics of each set that has all three."""
-    return _certified(catalog, catalog["inventory_parts"], ["name", "year"]).select(
+    return _certified(catalog, "name", "year").select(
         "set_num", "name", "year", "ip_dependent", "set_complexity_score", "figure_density"
     )
 
 
 def set_traits(catalog: Catalog) -> DataFrame:
-    """All that segments and models know of each profiled set, from one pass over the lines.
+    """All that segments and models know of each profiled set.
 
     That is the certified metrics, ``transparent_ratio``, ``year`` and ``theme_id``, and the
     ``theme_mean`` and ``total_figures`` needed to rescore the set when its lines change.
     """
-    lines = catalog["inventory_parts"].join(
-        inventory.color_transparency(catalog["colors"]), "color_id", "left"
-    )
-    return _certified(
-        catalog,
-        lines,
-        ["year"],
-        colored_lines=F.count("is_transparent"),
-        transparent_lines=F.count_if("is_transparent"),
-    ).select(
+    lines = inventory.with_transparency(catalog["inventory_parts"], catalog["colors"])
+    colored = catalog.with_tables(inventory_parts=lines)
+    return _certified(colored, "year", **inventory.transparency_counts()).select(
         "set_num",
         "year",
         "theme_id",
@@ -150,29 +155,16 @@ def set_traits(catalog: Catalog) -> DataFrame:
     )
 
 
-def _themed_sets(catalog: Catalog, columns: Sequence[str] = ()) -> DataFrame:
-    return catalog["brick_sets"].select("set_num", "theme_id", *columns).where("theme_id IS NOT NULL")
-
-
 def _with_total_figures(sets: DataFrame, catalog: Catalog) -> DataFrame:
     return inventory.with_total_figures(sets, catalog["inventories"], catalog["inventory_minifigs"])
 
 
-def _certified(
-    catalog: Catalog, lines: DataFrame, set_columns: Sequence[str], **measures: Column
-) -> DataFrame:
+def _certified(catalog: Catalog, *set_columns: str, **measures: Column) -> DataFrame:
     """All three metrics side by side. The hierarchy is walked while the lines are summed."""
-
-    def measure_sets() -> DataFrame:
-        totals = inventory.sum_with_unique_colors(
-            catalog["inventories"], lines, non_spare_parts=F.count("*"), **measures
-        )
-        sets = _themed_sets(catalog, set_columns).join(totals, "set_num")
-        return with_theme_mean(_with_total_figures(sets, catalog))
-
+    themes = catalog["themes"]
     sets, licences = run_together(
-        lines.sparkSession, measure_sets, lambda: theme_licences(catalog["themes"])
-    )
-    return sets.join(licences, "theme_id").withColumns(
-        {"set_complexity_score": complexity(), "figure_density": density()}
+        themes.sparkSession,
+        lambda: measured_sets(catalog, *set_columns, **measures),
+        lambda: theme_licences(themes),
     )
+    return sets.join(licences, "theme_id")

@@ -46,7 +46,8 @@ def load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def true_count(field: StructField) -> Column:
         is_flag = isinstance(field.dataType, BooleanType)
-        return (F.count_if(field.name) if is_flag else F.lit(None).cast("bigint")).alias("true_count")
+        count = F.count_if(field.name) if is_flag else F.lit(None).cast("bigint")
+        return count.alias("true_count")
 
     return _per_column(tables, true_count)
 

@@ -30,8 +30,9 @@ _LONGEST_PATH_IN_CAPTION = 60
 
 def cues(recordings: DataFrame) -> DataFrame:
     """The annotations that have a time, as marks. At equal times the later in the list wins."""
+    listed = F.posexplode("annotations").alias("annotation_pos", "cue")
     return (
-        recordings.select("recording_id", F.posexplode("annotations").alias("annotation_pos", "cue"))
+        recordings.select("recording_id", listed)
         .where("cue.t_ms IS NOT NULL")
         .selectExpr(
             "recording_id",

@@ -81,9 +81,8 @@ def scan_events(recordings: DataFrame) -> DataFrame:
         parse_elements(recordings.select("recording_id", "events_json"))
         .where("timestamp_ms IS NOT NULL")
         .withColumn("start_ms", F.min("timestamp_ms").over(whole_recording()))
-        .selectExpr(
-            "recording_id", "pos", "timestamp_ms - start_ms AS t_ms", "event_type", "event", "start_ms"
-        )
+        .withColumn("t_ms", F.col("timestamp_ms") - F.col("start_ms"))
+        .select("recording_id", "pos", "t_ms", "event_type", "event", "start_ms")
     )
 
 

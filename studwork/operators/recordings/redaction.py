@@ -22,10 +22,11 @@ def redact(events: DataFrame) -> DataFrame:
     without_password = F.when(is_password, replace_member(data, "text", F.lit(PASSWORD_MASK)))
     masked = map_strings(without_password.otherwise(data), mask_secrets, only_if=may_hold_secret)
     suspicious = is_password | may_hold_secret(F.col("event_json"))
+    edited = F.when(suspicious, replace_member(event, "data", masked))
     shown = F.struct(data_text("text").alias("text"), data_text("href").alias("href"))
 
     events = with_column_once(events, "event_json", F.to_json(event))
-    events = with_column_once(events, "edited", F.when(suspicious, replace_member(event, "data", masked)))
+    events = with_column_once(events, "edited", edited)
     return (
         events.withColumns(
             {

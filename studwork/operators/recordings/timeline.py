@@ -81,7 +81,9 @@ def inject_clicks(events: DataFrame, recordings: DataFrame) -> DataFrame:
         F.col("event_type").alias("type"),
         F.try_add("start_ms", "t_ms").alias("timestamp"),
         F.struct(
-            F.lit(MOUSE_ACTION).alias("source"), F.lit(CLICK).alias("type"), F.col("node").alias("id")
+            F.lit(MOUSE_ACTION).alias("source"),
+            F.lit(CLICK).alias("type"),
+            F.col("node").alias("id"),
         ).alias("data"),
     )
     return (
@@ -139,7 +141,9 @@ def retime(rows: DataFrame, recordings: DataFrame) -> DataFrame:
     )
 
 
-def compress_idle(events: DataFrame, max_gap_ms: int = 2_000, target_ms: int = 600_000) -> DataFrame:
+def compress_idle(
+    events: DataFrame, max_gap_ms: int = 2_000, target_ms: int = 600_000
+) -> DataFrame:
     """Add ``compact_ms``, with waits shortened, and ``fitted_ms``, scaled to last ``target_ms``."""
     gap = F.col("t_ms") - F.lag("t_ms").over(whole_recording().orderBy("t_ms", "pos"))
     length = F.max("compact_ms").over(whole_recording())

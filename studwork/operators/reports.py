@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studwork.functions.aggregates import correlation, total
 from studwork.operators import hierarchy, inventory, metrics
 from studwork.operators.frames import literal_rows, union_all
+from studwork.parameters import SegmentThresholds
 from studwork.session import run_together
 from studwork.sources.catalog import Catalog
 
@@ -47,7 +48,7 @@ def catalog_overview(catalog: Catalog) -> DataFrame:
         "complexity": (complexity_histogram(scores), "string(score_from::decimal(30, 1))"),
     }
     return union_all(
-        bars.select(F.lit(chart).alias("chart"), F.expr(label).alias("bucket"), "set_count", "share")
+        bars.selectExpr(f"'{chart}' AS chart", f"{label} AS bucket", "set_count", "share")
         for chart, (bars, label) in charts.items()
     )
 
@@ -75,28 +76,60 @@ def theme_breakdown(sets: DataFrame, themes: DataFrame) -> DataFrame:
     )
 
 
+def spare_bias(catalog: Catalog, thresholds: SegmentThresholds = SegmentThresholds()) -> DataFrame:
+    """What forgetting to leave out spares would do to each set's size and complexity score.
+
+    ``misjudged`` marks the sets that would end up on the wrong side of the complexity threshold.
+    """
+    lines = catalog["inventory_parts"]
+    unfiltered = catalog.with_tables(inventory_parts=lines.withColumn("is_spare", F.lit(False)))
+    certified, careless = run_together(
+        lines.sparkSession,
+        lambda: metrics.complexity_scores(catalog),
+        lambda: metrics.complexity_scores(unfiltered).selectExpr(
+            "set_num", "non_spare_parts AS all_lines", "set_complexity_score AS score_with_spares"
+        ),
+    )
+    score, biased = F.col("set_complexity_score"), F.col("score_with_spares")
+    return certified.join(careless, "set_num").select(
+        "set_num",
+        "non_spare_parts",
+        "all_lines",
+        (F.col("all_lines") / F.col("non_spare_parts") - 1).alias("line_inflation"),
+        score,
+        biased,
+        ((score > thresholds.complexity) != (biased > thresholds.complexity)).alias("misjudged"),
+    )
+
+
 def licensed_trait_comparison(catalog: Catalog) -> DataFrame:
-    """For five traits, the means of licensed and original sets and the correlation with a licence."""
-    inventories, lines = catalog["inventories"], catalog["inventory_parts"]
+    """Five traits' means for licensed and original sets, and their correlation with a licence."""
+    lines = inventory.with_transparency(catalog["inventory_parts"], catalog["colors"])
+    lines = inventory.with_material(lines, catalog["brick_parts"])
     spark = lines.sparkSession
-    flags, scores = run_together(
+    flags, sets = run_together(
         spark,
         lambda: metrics.ip_dependency_flags(catalog),
-        lambda: metrics.complexity_scores(catalog),
-    )
-    materials = inventory.material_mix(inventories, lines, catalog["brick_parts"])
-    traits = {
-        "set_complexity_score": scores,
-        "figure_density": metrics.figure_densities(catalog),
-        "transparent_ratio": inventory.transparent_ratios(inventories, lines, catalog["colors"]),
-        "non_plastic_share": materials.select("set_num", "non_plastic_share").distinct(),
-        "premium_share": inventory.premium_figures(
-            inventories, catalog["inventory_minifigs"], catalog["minifigs"]
+        lambda: metrics.measured_sets(
+            catalog.with_tables(inventory_parts=lines),
+            non_plastic_lines=F.count_if(inventory.is_non_plastic()),
+            **inventory.transparency_counts(),
         ),
-    }
+    )
+    of_lines = sets.selectExpr(
+        "set_num",
+        "set_complexity_score",
+        "figure_density",
+        "try_divide(transparent_lines, colored_lines) AS transparent_ratio",
+        "non_plastic_lines / non_spare_parts AS non_plastic_share",
+    )
+    of_figures = inventory.premium_figures(
+        catalog["inventories"], catalog["inventory_minifigs"], catalog["minifigs"]
+    ).select("set_num", "premium_share")
+
+    traits = of_lines.columns[1:] + of_figures.columns[1:]
     values = union_all(
-        sets.select("set_num", F.lit(trait).alias("trait"), F.col(trait).alias("value"))
-        for trait, sets in traits.items()
+        wide.unpivot("set_num", None, "trait", "value") for wide in (of_lines, of_figures)
     )
     always_listed = literal_rows(spark, zip(traits), "trait string")
     licensed, value = F.col("ip_dependent"), F.col("value")

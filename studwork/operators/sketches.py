@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from studwork.functions.aggregates import total
@@ -33,7 +33,7 @@ def _merged_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
-def _in_merge_groups(rows: DataFrame):
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
 
 
@@ -103,7 +103,9 @@ def theme_variety(catalog: Catalog) -> DataFrame:
     return (
         own.join(hierarchy.ancestors(catalog["themes"]), "id")
         .groupBy(F.col("ancestor_id").alias("theme_id"))
-        .agg(F.sum("lines").alias("line_count"), _merged_estimate("sketch").alias("variety_estimate"))
+        .agg(
+            F.sum("lines").alias("line_count"), _merged_estimate("sketch").alias("variety_estimate")
+        )
     )
 
 

@@ -43,7 +43,7 @@ def kaplan_meier(durations: DataFrame, by: Sequence[str]) -> DataFrame:
     survival = F.product(1 - F.col("retired") / F.col("at_risk"))
     return (
         durations.groupBy(*by, "duration_months")
-        .agg(F.count_if(~F.col("censored")).alias("retired"), F.count_if("censored").alias("censored"))
+        .agg(F.expr("count_if(NOT censored) AS retired"), F.count_if("censored").alias("censored"))
         .select(*by, "duration_months", at_risk.alias("at_risk"), "retired", "censored")
         .withColumn("survival", survival.over(group.orderBy("duration_months")))
     )
@@ -55,7 +55,9 @@ def log_rank(durations: DataFrame, traits: Sequence[str]) -> DataFrame:
     A ``chi_square`` above 3.84 means that their survival differs at the 5% level (Mantel, 1966).
     """
     has_trait, retired = F.col("has_trait"), ~F.col("censored")
-    per_trait = durations.unpivot(["duration_months", "censored"], list(traits), "trait", "has_trait")
+    per_trait = durations.unpivot(
+        ["duration_months", "censored"], list(traits), "trait", "has_trait"
+    )
     always_listed = literal_rows(durations.sparkSession, zip(traits), "trait string")
     this_long_or_longer = Window.partitionBy("trait").orderBy(F.desc("duration_months"))
     months = (

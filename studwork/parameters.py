@@ -12,6 +12,9 @@ LICENSED_UPLIFT = 1.3
 # A figure built from more pieces than this is a premium figure.
 PREMIUM_FIGURE_PIECES = 10
 
+# A quote is late if it arrives more than this long after the price was seen.
+LATE_QUOTE_HOURS = 168
+
 # A set with at least this risk is predicted to retire.
 HIGH_RISK = 0.5
 

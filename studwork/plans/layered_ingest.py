@@ -1,7 +1,6 @@
 """Taking the catalog through a raw layer into a cleaned, typed and linked one."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,14 @@ from studwork.operators.frames import union_all
 from studwork.operators.profiling import row_counts
 from studwork.operators.quality import orphans
 from studwork.parameters import LICENSED_THEME_IDS
-from studwork.session import run_for_each, run_together
+from studwork.session import run_for_each
 from studwork.sources.catalog import Catalog, decode_flags
-from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS
+from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS, Link
 from studwork.sources.scratch import materialize
 from studwork.sources.store import TableStore
 
 QUARANTINE = "catalog_quarantine"
 
-# A theme with a missing parent is still a theme, so links within one table are not enforced.
-_ENFORCED_LINKS = {
-    table: [link for link in LINKS if link.table == table != link.parent] for table in CATALOG_TABLES
-}
-
 
 def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Write ``raw_<table>``, ``clean_<table>`` and the quarantine, and count what they hold.
@@ -36,7 +30,8 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     spark = store.spark
 
     def write_raw(table: str) -> DataFrame:
-        return store.replace(f"raw_{table}", tables[table].withColumn("source_file", F.input_file_name()))
+        traced = tables[table].withColumn("source_file", F.input_file_name())
+        return store.replace(f"raw_{table}", traced)
 
     raw = run_for_each(spark, write_raw, CATALOG_TABLES)
     checked: dict[str, DataFrame] = {}
@@ -48,11 +43,11 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
         clean[table] = store.replace(f"clean_{table}", decode_flags(sound))
 
     order = TopologicalSorter(
-        {table: [link.parent for link in links] for table, links in _ENFORCED_LINKS.items()}
+        {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
     )
     order.prepare()
     while ready := order.get_ready():
-        run_together(spark, *(partial(write_clean, table) for table in ready))
+        run_for_each(spark, write_clean, ready)
         order.done(*ready)
 
     rejected = union_all(_rejected(checked[table], table) for table in CATALOG_TABLES)
@@ -64,6 +59,11 @@ def clean_catalog(store: TableStore, licensed_ids: Collection[int] = LICENSED_TH
     return Catalog.from_tables(lambda table: store.read(f"clean_{table}"), licensed_ids)
 
 
+def _enforced_links(table: str) -> list[Link]:
+    """A theme with a missing parent is still a theme, so only links to other tables count."""
+    return [link for link in LINKS if link.table == table and link.parent != table]
+
+
 def _with_reason(rows: DataFrame, table: str, clean: Mapping[str, DataFrame]) -> DataFrame:
     """Add the ``reason`` to reject each row, if there is one.
 
@@ -71,17 +71,19 @@ def _with_reason(rows: DataFrame, table: str, clean: Mapping[str, DataFrame]) ->
     values are stored, so that Spark sees their size and need not shuffle the rows to meet them.
     """
 
-    def missing_values(link) -> DataFrame:
+    def missing_values(link: Link) -> DataFrame:
         found = orphans(rows, clean[link.parent], link)
         return materialize(found.select(link.column, F.lit("link").alias(f"fault_{link.column}")))
 
     flags = [name for name in FLAG_COLUMNS if name in rows.columns]
     reasons = [F.when(is_misspelled_flag(F.col(name)), "flag") for name in flags]
+    missing = run_for_each(rows.sparkSession, missing_values, _enforced_links(table))
     joined = rows
-    for link, missing in run_for_each(rows.sparkSession, missing_values, _ENFORCED_LINKS[table]).items():
-        joined = joined.join(missing, link.column, "left")
+    for link, values in missing.items():
+        joined = joined.join(values, link.column, "left")
         reasons.append(F.col(f"fault_{link.column}"))
-    return joined.select(*rows.columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias("reason"))
+    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
+    return joined.select(*rows.columns, first_reason.alias("reason"))
 
 
 def _rejected(checked: DataFrame, table: str) -> DataFrame:

@@ -7,12 +7,12 @@ from studwork.functions.json_values import replace_member
 from studwork.operators.recordings import events, timeline
 from studwork.operators.recordings.annotations import cues
 from studwork.operators.recordings.redaction import redact
-from studwork.plans.recording_tables import write_quarantine
 from studwork.session import run_together
 from studwork.sources.store import TableStore
 
 PUBLISHED = "published_recordings"
 PUBLISHED_ANNOTATIONS = "published_annotations"
+QUARANTINE = "recording_quarantine"
 
 
 def publish_recordings(recordings: DataFrame, store: TableStore) -> DataFrame:
@@ -23,7 +23,7 @@ def publish_recordings(recordings: DataFrame, store: TableStore) -> DataFrame:
     timeline. What was written is read back, and a recording that is unsound fails the job.
     """
     distinct = events.distinct_recordings(recordings)
-    rejected = write_quarantine(recordings, store)
+    rejected = store.replace(QUARANTINE, events.validate(distinct).where("status != 'ok'"))
     edited = _edit(events.scan_events(distinct.join(rejected, "recording_id", "anti")), distinct)
     published = store.replace(PUBLISHED, _assemble(edited))
     run_together(
@@ -62,9 +62,8 @@ def _edit(scanned: DataFrame, recordings: DataFrame) -> DataFrame:
     remaining = timeline.with_cut_flag(with_clicks, recordings).where("injected OR NOT is_cut")
     retimed = events.with_seq(timeline.retime(remaining, recordings), *timeline.ORDER_WITH_CLICKS)
     stamped = replace_member(F.col("event"), "timestamp", F.expr("start_ms + offset_ms"))
-    return redact(
-        retimed.withColumn("offset_ms", F.rint("new_t_ms").cast("bigint")).withColumn("event", stamped)
-    )
+    in_whole_ms = retimed.withColumn("offset_ms", F.rint("new_t_ms").cast("bigint"))
+    return redact(in_whole_ms.withColumn("event", stamped))
 
 
 def _assemble(edited: DataFrame) -> DataFrame:

@@ -5,30 +5,23 @@ from pyspark.sql import DataFrame
 from studwork.operators.recordings import events
 from studwork.operators.recordings.annotations import bookmarks
 from studwork.operators.recordings.redaction import redact
-from studwork.session import run_together
 from studwork.sources.store import TableStore
 
 EVENTS = "recording_events"
 REDACTED_EVENTS = "redacted_events"
 DRAFT_ANNOTATIONS = "draft_annotations"
-QUARANTINE = "recording_quarantine"
-
-
-def write_quarantine(recordings: DataFrame, store: TableStore) -> DataFrame:
-    """Store the id, status and counts of each recording that a player could not start."""
-    statuses = events.validate(events.distinct_recordings(recordings))
-    return store.replace(QUARANTINE, statuses.where("status != 'ok'"))
+UNREADABLE = "unreadable_recordings"
 
 
 def write_events(recordings: DataFrame, store: TableStore) -> DataFrame:
-    """Store one row per event, numbered in playing order, and report unusable recordings."""
-    scanned = events.with_data_fields(events.scan_events(events.distinct_recordings(recordings)))
-    table = events.with_seq(scanned).select(
+    """Store one row per event, in playing order, and list the recordings that gave none."""
+    distinct = events.distinct_recordings(recordings)
+    table = events.with_seq(events.with_data_fields(events.scan_events(distinct))).select(
         "recording_id", "pos", "seq", "t_ms", "event_type", "source", "node_id", "text", "href"
     )
-    stored, _ = run_together(
-        store.spark, lambda: store.replace(EVENTS, table), lambda: write_quarantine(recordings, store)
-    )
+    stored = store.replace(EVENTS, table)
+    without_events = distinct.join(stored.where("seq = 1"), "recording_id", "anti")
+    store.replace(UNREADABLE, events.validate(without_events).select("recording_id", "status"))
     return stored
 
 

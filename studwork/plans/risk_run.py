@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Collection
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,18 +34,21 @@ def run_retirement_risk(
     history = read_table(spark, input_folder, "set_lifecycle")
     catalog = layered_ingest.clean_catalog(store, licensed_ids)
     traits = cache(lambda: set_traits(catalog))
-    scores = cache(lambda: store.read(risk_scoring.scores_table(days.scoring_day)))
+    day = days.scoring_day
 
-    def build_model() -> None:
-        training = RiskTraining(traits(), history, store, days)
-        year = days.scoring_day.year
-        run_together(spark, training.train, lambda: risk_scoring.write_features(traits(), store, year))
+    def clean() -> None:
+        layered_ingest.ingest(read_catalog_tables(spark, input_folder), store)
 
-    progress.run("ingest", lambda: layered_ingest.ingest(read_catalog_tables(spark, input_folder), store))
-    progress.run("model", build_model)
-    progress.run("scores", lambda: risk_scoring.write_scores(traits(), history, store, days.scoring_day))
-    progress.run("report", lambda: risk_scoring.write_report(scores(), store))
-    return risk_scoring.most_at_risk(scores(), catalog["brick_sets"], k)
+    def train() -> None:
+        write_features = partial(risk_scoring.write_features, traits(), store, day.year)
+        run_together(spark, write_features, RiskTraining(traits(), history, store, days).train)
+
+    progress.run("clean", clean)
+    progress.run("train", train)
+    progress.run("score", lambda: risk_scoring.write_scores(traits(), history, store, day))
+    scores = store.read(risk_scoring.scores_table(day))
+    progress.run("report", lambda: risk_scoring.write_report(scores, store))
+    return risk_scoring.most_at_risk(scores, catalog["brick_sets"], k)
 
 
 class _Progress:

@@ -30,6 +30,7 @@ EXAMPLES = "risk_examples"
 SCORED_TEST_SETS = "risk_scored_test_sets"
 
 RISK_MODEL = "retirement_risk"
+CANDIDATE_RUNS = "retirement_risk_candidates"
 INTERACTION_MODEL = "licence_interaction"
 LIFETIME_MODEL = "lifetime"
 
@@ -44,7 +45,7 @@ class TrainedRiskModel:
 
 
 class RiskTraining:
-    """Trains models on the sets' ``traits`` and retirement ``history``, and keeps them in a store."""
+    """Trains models on the sets' ``traits`` and retirement ``history``, and stores them."""
 
     def __init__(
         self,
@@ -85,19 +86,18 @@ class RiskTraining:
         examples = self._store_examples()
         train_sets = training_rows(examples).count()
         mean_aucs = tuning.cross_validate(training_rows(examples), candidates)
-        for learner, mean_auc in zip(candidates, mean_aucs):
-            metrics = {"mean_auc": mean_auc, "train_sets": train_sets}
-            self._registry.save(f"{RISK_MODEL}_candidates", None, self._parameters(learner), metrics)
-
         best = tuning.best_candidate(mean_aucs)
         evaluation = self._train_on(examples, candidates[best]).evaluation
-        test_auc = evaluation.where("stratum = 'all'").first().auc
+        test_aucs = {best: evaluation.where("stratum = 'all'").first().auc}
+
+        trials = []
+        for n, (learner, mean_auc) in enumerate(zip(candidates, mean_aucs)):
+            metrics = {"mean_auc": mean_auc, "train_sets": train_sets}
+            self._registry.save(CANDIDATE_RUNS, None, self._parameters(learner), metrics)
+            trials.append((n + 1, str(learner), train_sets, mean_auc, n == best, test_aucs.get(n)))
         return literal_rows(
             self._spark,
-            (
-                (n + 1, str(learner), train_sets, mean_auc, n == best, test_auc if n == best else None)
-                for n, (learner, mean_auc) in enumerate(zip(candidates, mean_aucs))
-            ),
+            trials,
             "candidate int, settings string, train_sets bigint, mean_auc double, chosen boolean,"
             " test_auc double",
         )

@@ -33,7 +33,8 @@ def publish(
         return _replace_described(database, table, decode_flags(tables[table]))
 
     def define(view: str) -> None:
-        database.replace_view(view, VIEWS[view].format(db=database.name), descriptions.OBJECTS[view])
+        query = VIEWS[view].format(db=database.name)
+        database.replace_view(view, query, descriptions.OBJECTS[view])
 
     run_for_each(spark, store, CATALOG_TABLES)
     run_for_each(spark, define, VIEWS)
@@ -45,7 +46,9 @@ def is_published(database: Database) -> bool:
     return database.exists(THEME_LICENCES)
 
 
-def replace_themes(database: Database, themes: DataFrame, licensed_ids: Collection[int]) -> DataFrame:
+def replace_themes(
+    database: Database, themes: DataFrame, licensed_ids: Collection[int]
+) -> DataFrame:
     """Store the themes with ``is_licensed_root`` filled, and the licences that follow from it."""
     stored = _replace_described(database, "themes", flag_licensed_roots(themes, licensed_ids))
     database.replace(THEME_LICENCES, theme_licences(stored))
@@ -84,7 +87,12 @@ def list_published(database: Database) -> DataFrame:
     )
     sizes = row_counts({item.name: database.table(item.name) for item in objects})
     return sizes.join(entries, F.col("table_name") == F.col("object_name")).select(
-        "object_name", "object_kind", "row_count", "column_count", "described_columns", "description"
+        "object_name",
+        "object_kind",
+        "row_count",
+        "column_count",
+        "described_columns",
+        "description",
     )
 
 

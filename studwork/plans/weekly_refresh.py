@@ -33,9 +33,8 @@ def refresh_tables(
         records = feed.accepted_records(checked, table)
         return store.replace(table, merge(stored, records, feed.feed_key(table)))
 
-    *refreshed, _ = run_together(
-        store.spark, *(partial(refresh, table) for table in tables), partial(quarantine, checked, store)
-    )
+    merge_steps = [partial(refresh, table) for table in tables]
+    _, *refreshed = run_together(store.spark, partial(quarantine, checked, store), *merge_steps)
     return dict(zip(tables, refreshed))
 
 
@@ -48,10 +47,10 @@ def run_weekly_refresh(files: DataFrame, initial: Catalog, store: TableStore) ->
 
     def refresh_scores() -> DataFrame:
         refreshed = refresh_tables(files, initial, store)
-        return store.replace(SCORES, complexity_scores(Catalog(refreshed.__getitem__)))
+        return store.replace(SCORES, complexity_scores(initial.with_tables(**refreshed)))
 
     # Opening the tables now pins them as they were, even if ``initial`` reads from the store.
-    before = Catalog({table: initial[table] for table in feed.FEED_TABLES}.__getitem__)
+    before = initial.with_tables(**{table: initial[table] for table in feed.FEED_TABLES})
     old, new = run_together(store.spark, partial(complexity_scores, before), refresh_scores)
     return (
         _side(old, "old")

@@ -15,6 +15,11 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return feed.header_report(files).distinct()
 
 
+def feed_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """Late files, repeated deliveries and skipped weeks of the feed, for each table and week."""
+    return feed.delivery_timeliness(read_table(spark, folder, "supplier_files"))
+
+
 def feed_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Store every delivered record as it came, with its origin, and return that layer."""
     return feed_layers.land_files(read_table(spark, folder, "supplier_files"), scratch_store(spark))

@@ -26,6 +26,21 @@ def _fields(line: str) -> str:
         THEN [nullif({unquoted}, '') FOR field IN {found}] END"""
 
 
+FEED_TIMELINESS = f"""
+SELECT
+    table_name, feed_week,
+    count(DISTINCT file_id) AS file_count,
+    count(*) - file_count AS redeliveries,
+    count(DISTINCT file_id) FILTER (received_at >= feed_week + 7) AS late_files,
+    (max(received_at)::DATE - feed_week)::INTEGER AS longest_delay_days,
+    coalesce((
+        SELECT (min(files.feed_week - feed_week) - 1) // 7 FROM supplier_files
+        WHERE table_name = files.table_name AND feed_week < files.feed_week
+    ), 0) AS weeks_skipped
+FROM supplier_files files WHERE table_name IN {tuple(_COLUMNS)}
+GROUP BY table_name, feed_week
+"""
+
 FEED_RAW_LAYER = f"""
 SELECT * FROM (
     SELECT
@@ -47,7 +62,8 @@ FEED_HEADER_CHECK = "UNION ALL".join(
         places <> list_sort(places) AS reordered,
         {" AND ".join(f"len([h FOR h IN header IF h = '{c}']) = 1" for c in columns)} AS loadable
     FROM (
-        SELECT *, [list_position(header, c) FOR c IN {columns} IF list_contains(header, c)] AS places
+        SELECT *, [list_position(header, c) FOR c IN {columns} IF list_contains(header, c)]
+            AS places
         FROM (
             SELECT *, coalesce({_fields("nullif(lines[1], '')")}, []) AS header
             FROM ({_FILES}) WHERE table_name = '{table}'

@@ -42,3 +42,8 @@ def theme_year_context(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "set_prices"),
         RiskCalendar().history_end,
     )
+
+
+def reporter_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose quotes can be trusted: each reporter's unusable, late and outlying quotes."""
+    return market.reporter_reliability(read_table(spark, folder, "set_prices"))

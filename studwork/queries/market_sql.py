@@ -95,3 +95,19 @@ SELECT
 FROM cohorts c
 LEFT JOIN cohorts earlier ON earlier.theme_id = c.theme_id AND earlier.year = c.year::BIGINT - 1
 """
+
+REPORTER_RELIABILITY = f"""
+WITH deviations AS (
+    SELECT quote_id, ratio / median(ratio) OVER (PARTITION BY set_num) AS deviation
+    FROM (SELECT *, secondary_price::DOUBLE / original_rrp::DOUBLE AS ratio FROM ({USABLE_QUOTES}))
+)
+SELECT
+    reporter_id,
+    count(*) AS quote_count,
+    count(*) FILTER (deviation IS NULL) AS unusable_quotes,
+    count(*) FILTER (received_at - quoted_at > INTERVAL 168 HOURS) AS late_quotes,
+    count(*) FILTER (deviation > 10 OR deviation < 0.1) AS outliers,
+    count(*) FILTER (deviation BETWEEN 0.1 AND 10) / count(*) AS sound_share
+FROM (SELECT DISTINCT * FROM set_prices) LEFT JOIN deviations USING (quote_id)
+GROUP BY reporter_id
+"""

@@ -1,7 +1,6 @@
 """The certified metrics, the segments cut from them and the charts drawn of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studwork.operators import features, metrics, reports
 from studwork.sources.catalog import Catalog
@@ -40,8 +39,7 @@ def top_complex_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def theme_mean_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Each theme's mean number of current lines per set: the yardstick of the complexity score."""
-    sets = metrics.sized_sets(Catalog.from_folder(spark, folder), non_spare_parts=F.count("*"))
-    return metrics.theme_means(sets)
+    return metrics.theme_means(metrics.sized_sets(Catalog.from_folder(spark, folder)))
 
 
 def set_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +73,8 @@ def complexity_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_trait_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether figures, premium figures and unusual materials really go with licensed sets."""
     return reports.licensed_trait_comparison(Catalog.from_folder(spark, folder))
+
+
+def spare_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each set's size and complexity score would be off if spares were counted."""
+    return reports.spare_bias(Catalog.from_folder(spark, folder))

@@ -140,3 +140,19 @@ LICENSED_TRAIT_COMPARISON = "UNION ALL".join(
     """
     for trait, values in _TRAITS.items()
 )
+
+SPARE_BIAS = f"""
+WITH unfiltered AS (SELECT * REPLACE ('f' AS is_spare) FROM inventory_parts)
+SELECT
+    set_num,
+    certified.non_spare_parts,
+    careless.non_spare_parts AS all_lines,
+    (all_lines - certified.non_spare_parts) / certified.non_spare_parts AS line_inflation,
+    certified.set_complexity_score,
+    careless.set_complexity_score AS score_with_spares,
+    (certified.set_complexity_score > 1.5) <> (score_with_spares > 1.5) AS misjudged
+FROM ({SET_COMPLEXITY_SCORE}) certified
+JOIN (
+    WITH inventory_parts AS (FROM unfiltered) SELECT * FROM ({SET_COMPLEXITY_SCORE})
+) careless USING (set_num)
+"""

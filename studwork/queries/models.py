@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studwork.models import examples
 from studwork.models.backtest import backtest
 from studwork.models.classifier import with_risk
+from studwork.models.evaluation import calibration
 from studwork.operators import lifecycle, metrics
 from studwork.parameters import RiskCalendar
 from studwork.plans import risk_scoring
@@ -38,6 +39,12 @@ def evaluate_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return _training(spark, folder).train().evaluation
 
 
+def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether held-out sets retire as often as the risk model says, band by band."""
+    trained = _training(spark, folder).train()
+    return calibration(with_risk(examples.held_out_rows(trained.examples), trained.model))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The risk model's five features, ranked by their share of its predictive power."""
     training = _training(spark, folder)
@@ -47,7 +54,9 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def train_segment_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train a model for each large enough segment, and return every example with its risk."""
     scored = _training(spark, folder).train_per_segment()
-    return scored.select("set_num", "ip_dependent", "segment", "own_model", "label", "split", "risk")
+    return scored.select(
+        "set_num", "ip_dependent", "segment", "own_model", "label", "split", "risk"
+    )
 
 
 def tune_risk_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +71,8 @@ def train_interaction_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_lifetime_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each set's months on sale so far, beside the median that a survival model expects."""
-    predicted = _training(spark, folder).train_lifetime_model()
-    return predicted.select("set_num", "ip_dependent", "duration_months", "censored", "median_months")
+    lives = _training(spark, folder).train_lifetime_model()
+    return lives.select("set_num", "ip_dependent", "duration_months", "censored", "median_months")
 
 
 def backtest_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def check_metric_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Gaps and contradictions in the retirement history, to look at before it is used for labels."""
+    """Gaps and contradictions in the retirement history, from which labels are made."""
     return quality.lifecycle_problems(
         read_table(spark, folder, "brick_sets"), read_table(spark, folder, "set_lifecycle")
     )

@@ -38,7 +38,9 @@ def log_inject(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's events with its requested clicks among them, renumbered."""
     with_clicks = timeline.inject_clicks(*_events_and_recordings(spark, folder))
     numbered = events.with_seq(events.with_data_fields(with_clicks), *timeline.ORDER_WITH_CLICKS)
-    return numbered.select("recording_id", "seq", "t_ms", "event_type", "source", "node_id", "injected")
+    return numbered.select(
+        "recording_id", "seq", "t_ms", "event_type", "source", "node_id", "injected"
+    )
 
 
 def log_retime(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ def approx_catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of the set metrics by licence status, to judge the segment thresholds by."""
+    """Percentiles of the set metrics by licence status, to see where segment thresholds fall."""
     traits = metrics.set_traits(Catalog.from_folder(spark, folder))
     return sketches.metric_quantiles(traits, NUMERIC_FEATURES)
 

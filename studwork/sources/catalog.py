@@ -37,6 +37,10 @@ class Catalog:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def with_tables(self, **tables: DataFrame) -> "Catalog":
+        """This catalog with other rows for some of its tables."""
+        return Catalog(lambda table: tables[table] if table in tables else self[table])
+
     @classmethod
     def from_tables(
         cls,

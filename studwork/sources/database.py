@@ -62,7 +62,8 @@ class Database(TableStore):
         folder = self._write(name, rows, self._next_number(name))
         table = self.qualified(name)
         earlier = self.describe(name) if self.has(name) else None
-        wanted = _keep_descriptions(DatabaseObject(name, "table", description, rows.schema), earlier)
+        given = DatabaseObject(name, "table", description, rows.schema)
+        wanted = _keep_descriptions(given, earlier)
         if wanted == earlier:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
             self.spark.catalog.refreshTable(table)
@@ -87,7 +88,8 @@ def _keep_descriptions(table: DatabaseObject, earlier: DatabaseObject | None) ->
     fields = []
     for field in table.schema:
         text = column_description(field) or kept.get(field.name)
-        fields.append(StructField(field.name, field.dataType, True, {"comment": text} if text else {}))
+        metadata = {"comment": text} if text else {}
+        fields.append(StructField(field.name, field.dataType, True, metadata))
     description = table.description or (earlier.description if earlier else None)
     return table._replace(description=description, schema=StructType(fields))
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studwork.session import is_local
 from studwork.sources import files
 
 
@@ -15,7 +16,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     return files.make_temporary_folder(spark, shared)

@@ -57,7 +57,7 @@ def weekly_intake(store: TableStore) -> DataFrame:
     per_file = (
         union_all([*layers, records_in(feed_layers.QUARANTINE, False)])
         .groupBy("file_id")
-        .agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+        .agg(F.count_if("accepted").alias("accepted"), F.expr("count_if(NOT accepted) AS rejected"))
     )
     return (
         store.read_appended(FILES, "file_id bigint, table_name string, feed_week date")

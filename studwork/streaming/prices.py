@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studwork.functions.aggregates import named, sums_of
 from studwork.operators.frames import literal_rows, union_all
-from studwork.operators.market import is_usable, latest_quote, premium
+from studwork.operators.market import is_late, is_usable, latest_quote, premium
 from studwork.sources.store import TableStore
 from studwork.streaming.live_table import LiveTable
 from studwork.streaming.runner import cached, start_stream
@@ -13,9 +14,6 @@ from studwork.streaming.runner import cached, start_stream
 UNUSABLE_QUOTES = "unusable_quotes"
 _PRICE_WEEKS = "price_weeks"
 
-# A quote is late if it arrives more than this long after the price was seen.
-LATE_AFTER_HOURS = 168
-
 _PREMIUM_COLUMNS = (
     "set_num string, quote_count bigint, quote_id bigint, quoted_at timestamp_ntz, premium double"
 )
@@ -66,7 +64,7 @@ def start_price_weeks(
     """
     measures = {
         "quote_count": F.count("*"),
-        "late_quotes": F.expr(f"count_if(received_at > quoted_at + INTERVAL {LATE_AFTER_HOURS} HOURS)"),
+        "late_quotes": F.count_if(is_late()),
         "below_list": F.expr("count_if(secondary_price < original_rrp)"),
         "premium_sum": F.sum(premium()),
     }
@@ -74,14 +72,14 @@ def start_price_weeks(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sums = (
             batch.groupBy("set_num", F.trunc(F.to_date("quoted_at"), "week").alias("week_start"))
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .agg(*named(measures))
             .join(flags, "set_num")
         )
         earlier = [store.read(_PRICE_WEEKS, batch_id - 1)] if batch_id else []
         weeks = (
             union_all([sums, *earlier])
             .groupBy("week_start", "ip_dependent")
-            .agg(*(F.sum(name).alias(name) for name in measures))
+            .agg(*sums_of(measures))
         )
         with cached(batch):
             store.append(_PRICE_WEEKS, weeks, batch_id)

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from studwork.session import session_settings
+from studwork.session import is_local, session_settings
 from studwork.sources.store import TableStore
 
 # State grows with the input, so it is kept on disk and checkpointed as a log of changes.
@@ -20,7 +20,7 @@ _STATE_SETTINGS = {
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several writes inside a ``with`` block, and release them after it."""
+    """Compute all rows now, keep them for a ``with`` block and release them after it."""
     rows.persist()
     try:
         rows.write.format("noop").mode("append").save()
@@ -42,6 +42,10 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped; without one it works
     off what has arrived and ends. After a failure the last batch is offered again with the same
     number, so ``write_batch`` must be idempotent.
+
+    State is committed by computing the batch, which must happen exactly once. Anything but a
+    single plain write therefore belongs inside ``cached(batch)``: several writes would compute
+    it again, and a join whose other side turns out empty might not compute it at all.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,9 +60,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    spark = rows.sparkSession
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.start()
 
 
@@ -71,3 +73,11 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
     finally:
         for stream in streams:
             stream.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for what the session leaves unset. One machine needs no 200 state stores."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studwork.functions.aggregates import named
 from studwork.models.classifier import with_risk
 from studwork.models.registry import ModelRegistry
 from studwork.operators import feed, inventory, metrics
@@ -14,7 +15,7 @@ from studwork.session import run_together
 from studwork.sources.catalog import Catalog
 from studwork.sources.scratch import materialize
 from studwork.sources.store import TableStore
-from studwork.streaming.runner import start_stream
+from studwork.streaming.runner import cached, start_stream
 
 _SCORES = "delivery_scores"
 _SCORE_COLUMNS = (
@@ -41,31 +42,14 @@ def start_delivery_scoring(
     model, known_sets = run_together(
         store.spark, lambda: ModelRegistry(store).load(RISK_MODEL), lambda: materialize(unchanging)
     )
-    colors = inventory.color_transparency(catalog["colors"])
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        delivered_sets = (
-            lines.join(colors, "color_id", "left")
-            .groupBy("file_id", "inventory_id")
-            .agg(
-                F.count("*").alias("non_spare_parts"),
-                F.count_distinct("color_id").alias("unique_colors"),
-                F.count("is_transparent").alias("colored_lines"),
-                F.count_if("is_transparent").alias("transparent_lines"),
+        with cached(lines):
+            delivered_sets = _as_delivered(known_sets, lines, catalog["colors"])
+            scores = with_risk(delivered_sets, model).select(
+                "file_id", "inventory_id", "set_num", *NUMERIC_FEATURES, "risk"
             )
-            .join(known_sets, "inventory_id")
-            .withColumns(
-                {
-                    "set_complexity_score": metrics.complexity(),
-                    "figure_density": metrics.density(),
-                    "transparent_ratio": metrics.transparency(),
-                }
-            )
-        )
-        scores = with_risk(delivered_sets, model).select(
-            "file_id", "inventory_id", "set_num", *NUMERIC_FEATURES, "risk"
-        )
-        store.append(_SCORES, scores, batch_id)
+            store.append(_SCORES, scores, batch_id)
 
     records = feed.accepted_records(check_files(files, ["inventory_parts"]), "inventory_parts")
     lines = inventory.without_spares(records).select("file_id", "inventory_id", "color_id")
@@ -75,3 +59,23 @@ def start_delivery_scoring(
 def delivery_scores(store: TableStore) -> DataFrame:
     """All scores appended so far, one per delivered file and inventory."""
     return store.read_appended(_SCORES, _SCORE_COLUMNS)
+
+
+def _as_delivered(known_sets: DataFrame, lines: DataFrame, colors: DataFrame) -> DataFrame:
+    """The features that each set would have if a file's lines for it were its only ones."""
+    lists = (
+        inventory.with_transparency(lines, colors)
+        .groupBy("file_id", "inventory_id")
+        .agg(
+            F.count("*").alias("non_spare_parts"),
+            F.count_distinct("color_id").alias("unique_colors"),
+            *named(inventory.transparency_counts()),
+        )
+    )
+    return lists.join(known_sets, "inventory_id").withColumns(
+        {
+            "set_complexity_score": metrics.complexity(),
+            "figure_density": metrics.density(),
+            "transparent_ratio": metrics.transparency(),
+        }
+    )

@@ -194,7 +194,9 @@ SUPPLIER_FILES = [
     supplier_file(1, "brick_sets", 3, "\n".join([SETS_HEADER, *_SET_RECORDS])),
     supplier_file(2, "inventories", 3, '"set_num",extra,id,version\r\nN1,,30,1\r\nC,"a,b",3,2\r\n'),
     supplier_file(3, "inventory_parts", 5, f"{PARTS_HEADER}\n2,48,1,1,f\n2,48,1,1,f\n30,x,9,,\n"),
-    supplier_file(4, "inventory_parts", 5, f"{PARTS_HEADER}\n30,0048,2,3,f\n4,48,1,1,True\n,x,1,1,f"),
+    supplier_file(
+        4, "inventory_parts", 5, f"{PARTS_HEADER}\n30,0048,2,3,f\n4,48,1,1,True\n,x,1,1,f"
+    ),
     supplier_file(5, "brick_sets", 4, None),
     supplier_file(6, "brick_sets", 4, ""),
     supplier_file(7, "inventories", 4, "id,version,set_num\n\n"),
@@ -222,7 +224,7 @@ def edit(action, from_ms, to_ms=None, factor=None, node=None):
 
 
 def cue(title, t_ms, section="Intro", color=None, autopause=None):
-    return {"section": section, "title": title, "t_ms": t_ms, "color": color, "autopause": autopause}
+    return (section, title, t_ms, color, autopause)
 
 
 def recording(recording_id, events, annotations=None, edits=None):
@@ -231,7 +233,7 @@ def recording(recording_id, events, annotations=None, edits=None):
     return (recording_id, "Walkthrough", received_at, text, annotations, edits)
 
 
-_PAGE = {"id": 1, "tagName": "body", "childNodes": [{"id": 2, "textContent": "by\nann@mail.example"}]}
+_PAGE = {"id": 1, "childNodes": [{"id": 2, "textContent": "by\nann@mail.example"}]}
 
 _BUSY_SESSION = recording(
     1,

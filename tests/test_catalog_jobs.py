@@ -53,7 +53,8 @@ def test_loading_twice_gives_the_same_tables(spark, landing, name):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_compressed_download_keeps_its_text(spark, tmp_path, name, line_end):
-    names = ['a,"b"', " c ", "d\\", '\\"', "e\nf", "g\r\nh", "i\rj", "#k", '""', "null", "風" * 9_000]
+    names = ['a,"b"', " c ", "d\\", '\\"', "e\nf", "g\r\nh", "i\rj", "#k", '""', "null"]
+    names.append("風" * 9_000)
     with gzip.open(tmp_path / "sets.csv.gz", "wt", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerow(["num_parts", "theme_id", "year", "name", "set_num", "img_url"])
@@ -97,7 +98,9 @@ def test_the_views_agree_with_the_metric_operators(spark, request, tables, name)
         assert_same_rows(database.table(view), expected)
 
 
-def test_publishing_again_and_reloading_change_nothing(spark, published, awkward_folder, landing, name):
+def test_publishing_again_and_reloading_change_nothing(
+    spark, published, awkward_folder, landing, name
+):
     listing = semantic_layer.list_published(published).collect()
     assert {row.object_name: row.description for row in listing} == descriptions.OBJECTS
     assert sum(row.described_columns or 0 for row in listing) == 31

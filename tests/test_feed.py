@@ -17,6 +17,7 @@ from tests.awkward_tables import SETS_HEADER, SUPPLIER_FILES, supplier_file
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
 
 NAMES = st.text(alphabet='ab ,"\\\t風', min_size=1, max_size=6)
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 def files_of(spark, rows=SUPPLIER_FILES):
@@ -24,13 +25,13 @@ def files_of(spark, rows=SUPPLIER_FILES):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(names=st.lists(NAMES, min_size=30), quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(names=st.lists(NAMES, min_size=30), quoting=QUOTING)
 def test_whatever_a_csv_writer_writes_is_read_back(spark, names, quoting):
     rows = [(f"s{number}", name, -number, None, 1) for number, name in enumerate(names)]
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows([SETS_HEADER.split(","), *rows])
-    checked = feed.check_records(files_of(spark, [supplier_file(1, "brick_sets", 1, text.getvalue())]))
-    accepted = feed.accepted_records(checked, "brick_sets")
+    files = files_of(spark, [supplier_file(1, "brick_sets", 1, text.getvalue())])
+    accepted = feed.accepted_records(feed.check_records(files), "brick_sets")
     assert_same_rows(accepted.drop("file_id", "line_no", "feed_week"), rows)
 
 
@@ -79,7 +80,7 @@ def test_refreshing_in_instalments_equals_refreshing_at_once(spark, store, awkwa
 
 
 def test_refreshing_a_published_database_moves_its_views(spark, awkward_folder):
-    database = semantic_layer.publish(spark, read_catalog_tables(spark, awkward_folder), "refreshed")
+    database = semantic_layer.publish(spark, read_catalog_tables(spark, awkward_folder), "weekly")
     moves = weekly_refresh.run_weekly_refresh(files_of(spark), Catalog(database.read), database)
     assert_matches_sql(moves, awkward_folder, feed_sql.WEEKLY_METRICS_REFRESH)
     assert_same_rows(database.table("set_complexity_score"), database.table(weekly_refresh.SCORES))

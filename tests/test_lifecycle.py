@@ -30,7 +30,8 @@ def test_labels_include_the_first_and_last_day(spark):
 @pytest.mark.parametrize(("last_day", "labels"), [(date(2025, 7, 1), 6), (date(2025, 6, 30), 0)])
 def test_a_horizon_beyond_the_history_gives_no_labels(spark, last_day, labels):
     history = frame(spark, "set_lifecycle", SET_LIFECYCLE)
-    assert lifecycle.retirement_labels(history, RiskCalendar(history_end=last_day)).count() == labels
+    days = RiskCalendar(history_end=last_day)
+    assert lifecycle.retirement_labels(history, days).count() == labels
 
 
 def test_a_horizon_ends_within_a_short_month():

@@ -23,9 +23,9 @@ def catalog(spark, awkward_folder):
 
 
 def test_a_licence_passes_down_and_through_cycles_but_never_up(catalog):
-    flags = {row.set_num: row.ip_dependent for row in metrics.ip_dependency_flags(catalog).collect()}
-    assert {number for number, licensed in flags.items() if licensed} == {"A", "B", "D", "I"}
-    assert {number for number, licensed in flags.items() if not licensed} == {"C", "E", "H", "0013-2"}
+    flags = metrics.ip_dependency_flags(catalog).collect()
+    assert {row.set_num for row in flags if row.ip_dependent} == {"A", "B", "D", "I"}
+    assert {row.set_num for row in flags if not row.ip_dependent} == {"C", "E", "H", "0013-2"}
 
 
 def test_the_licensed_ids_are_a_parameter(spark, awkward_folder):
@@ -57,9 +57,10 @@ def test_equal_scores_rank_by_set_number(catalog):
 
 
 def test_spares_and_superseded_versions_change_no_metric(spark):
+    old_line, spare = (900, "x", 2, 1, "f"), (3, "x", 65, 9, "t")
     padded = TABLES | {
         "inventories": [*TABLES["inventories"], (900, 0, "B")],
-        "inventory_parts": [*TABLES["inventory_parts"], (900, "x", 2, 1, "f"), (3, "x", 65, 9, "t")],
+        "inventory_parts": [*TABLES["inventory_parts"], old_line, spare],
         "inventory_minifigs": [*TABLES["inventory_minifigs"], (900, "fig-1", 5)],
     }
     assert_same_rows(metrics.set_profiles(catalog_of(spark, padded)).drop("name", "year"), PROFILES)

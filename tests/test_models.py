@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from studwork.functions.dates import AGE_BINS
 from studwork.models.backtest import backtest
 from studwork.models.classifier import fit_classifier, with_risk
-from studwork.models.evaluation import feature_importances, measure_groups
-from studwork.models.examples import stratified_split
+from studwork.models.evaluation import calibration, feature_importances, measure_groups
+from studwork.models.examples import held_out_rows, stratified_split
 from studwork.models.registry import ModelRegistry
 from studwork.models.tuning import best_candidate
 from studwork.operators.features import FEATURES
@@ -69,7 +69,8 @@ def baseline(scored) -> float:
 def test_the_examples_are_the_labelled_sets_with_a_profile(trained, large_folder):
     expected = f"""FROM ({retirement_sql.LABELLED_SETS})
         SEMI JOIN ({metrics_sql.SET_PROFILE}) USING (set_num)"""
-    assert_same_rows(trained.examples.select("set_num", *CELL, "label"), run_sql(large_folder, expected))
+    examples = trained.examples.select("set_num", *CELL, "label")
+    assert_same_rows(examples, run_sql(large_folder, expected))
 
 
 def test_a_fifth_of_each_stratum_is_held_out_and_the_folds_are_even(scored):
@@ -108,10 +109,20 @@ def test_the_model_holds_up_on_held_out_sets_and_is_measured_rightly(trained, sc
         counts = [int(outcome.sum()) for outcome in outcomes]
         return name, len(rows), int(retired.sum()), float(auc(rows.label, rows.risk)), *counts
 
-    strata = {"all": test, "licensed": test[test.ip_dependent], "original": test[~test.ip_dependent]}
+    licensed = test.ip_dependent
+    strata = {"all": test, "licensed": test[licensed], "original": test[~licensed]}
     assert_same_rows(trained.evaluation, [measures(*stratum) for stratum in strata.items()])
 
 
+def test_calibration_passes_the_model_and_exposes_halved_risks(trained):
+    held_out = with_risk(held_out_rows(trained.examples), trained.model)
+    bands = calibration(held_out).toPandas()
+    assert bands.set_count.sum() == held_out.count()
+    assert (bands.mean_risk - bands.risk_from).between(0, 0.1).all()
+    assert bands.z_score.abs().max() < 3
+    assert calibration(held_out.withColumn("risk", F.col("risk") / 2)).toPandas().z_score.max() > 5
+
+
 def test_the_saved_model_predicts_the_same_and_its_run_is_recorded(trained, model_store):
     registry = ModelRegistry(model_store)
     reloaded = with_risk(trained.examples, registry.load(RISK_MODEL))
@@ -122,13 +133,15 @@ def test_the_saved_model_predicts_the_same_and_its_run_is_recorded(trained, mode
 
 
 def test_age_and_licence_are_the_most_important_features(inputs, trained, model_store):
-    ranking = RiskTraining(*inputs, model_store).rank_features(trained).sort("importance_rank").collect()
+    ranked = RiskTraining(*inputs, model_store).rank_features(trained)
+    ranking = ranked.sort("importance_rank").collect()
     assert [row.feature for row in ranking[:2]] == ["age_bin", "ip_dependent"]
     assert sum(row.importance for row in ranking) == pytest.approx(1)
-    assert ModelRegistry(model_store).runs().first().metrics["importance_age_bin"] == ranking[0].importance
+    recorded = ModelRegistry(model_store).runs().first().metrics
+    assert recorded["importance_age_bin"] == ranking[0].importance
 
 
-def test_scores_cover_the_sets_on_sale_and_are_calibrated(inputs, scored, model_store, large_folder):
+def test_sets_on_sale_get_calibrated_scores(inputs, scored, model_store, large_folder):
     stored = risk_scoring.write_scores(*inputs, model_store, RiskCalendar().scoring_day)
     expected = f"""SELECT set_num, ip_dependent, age_bin FROM ({retirement_sql.RETIREMENT_FEATURES})
         SEMI JOIN ({retirement_sql.ON_SALE}) USING (set_num)"""
@@ -142,13 +155,15 @@ def test_scores_cover_the_sets_on_sale_and_are_calibrated(inputs, scored, model_
     large = cells[(cells["size"] >= 300) & (cells.examples >= 300)]
     assert len(large) >= 4 and (large["mean"] - large.rate).abs().max() < 0.05
 
-    report = risk_scoring.write_report(stored, model_store)
+    def summary(risks):
+        return len(risks), float(risks.sum()), float(risks.mean()), int((risks >= 0.5).sum())
+
+    dimensions = {"theme": "theme_id", "segment": "segment", "age": "age_bin"}
     assert_same_rows(
-        report,
+        risk_scoring.write_report(stored, model_store),
         [
-            (name, str(bucket), bool(licensed), len(risks), float(risks.sum()), float(risks.mean()),
-             int((risks >= 0.5).sum()))
-            for name, column in {"theme": "theme_id", "segment": "segment", "age": "age_bin"}.items()
+            (name, str(bucket), bool(licensed), *summary(risks))
+            for name, column in dimensions.items()
             for (bucket, licensed), risks in scores.groupby([column, "ip_dependent"]).risk
         ],
     )
@@ -170,7 +185,8 @@ def test_tuning_keeps_the_best_candidate(inputs, store, scored, baseline):
     trials = RiskTraining(*inputs, store).tune().toPandas()
     assert list(trials.candidate) == [1, 2, 3, 4, 5, 6] and trials.settings.is_unique
     assert set(trials.train_sets) == {(scored.split == "train").sum()}
-    assert list(trials.chosen) == list(trials.test_auc.notna()) == list(trials.index == trials.mean_auc.idxmax())
+    assert list(trials.chosen) == list(trials.index == trials.mean_auc.idxmax())
+    assert list(trials.chosen) == list(trials.test_auc.notna())
     assert trials.test_auc.max() >= baseline - 0.03
     assert ModelRegistry(store).runs().count() == 7
 
@@ -221,7 +237,8 @@ def test_the_backtest_learns_only_from_closed_horizons(inputs, large_folder):
     lives = run_sql(large_folder, sets).to_pandas(date_as_object=False)
 
     def examples(year):
-        rows = lives[(lives.released_on <= f"{year}-01-01") & ~(lives.retired_on <= f"{year}-01-01")]
+        new_year = f"{year}-01-01"
+        rows = lives[(lives.released_on <= new_year) & ~(lives.retired_on <= new_year)]
         bins = np.digitize((year - rows.year).fillna(-1), [0, 2, 4, 6, 11])
         return rows.assign(age_bin=bins, label=(rows.retired_on <= f"{year + 1}-07-01") * 1)
 

@@ -20,7 +20,8 @@ def test_rows_are_numbered_across_ranges_even_in_a_null_group(spark):
     sizes = {"large": 3_000, "single": 1, None: 400}
     rows = [(group, 2 * n) for group, size in sizes.items() for n in range(size)]
     random.Random(1).shuffle(rows)
-    numbered = number_rows(literal_rows(spark, rows, "g string, v int"), [F.desc("v")], within=["g"])
+    table = literal_rows(spark, rows, "g string, v int")
+    numbered = number_rows(table, [F.desc("v")], within=["g"])
     assert_same_rows(numbered, [(g, v, sizes[g] - v // 2, sizes[g]) for g, v in rows])
 
 
@@ -40,5 +41,6 @@ def test_medians_are_exact_whichever_way_a_group_takes(spark, max_group_rows):
         "single": [-3.0],
     }
     rows = literal_rows(spark, [(g, v) for g in groups for v in groups[g]], "g string, v double")
-    medians = exact_medians(rows, "v", ["g"], F.count("*").alias("n"), max_group_rows=max_group_rows)
+    size = F.count("*").alias("size")
+    medians = exact_medians(rows, "v", ["g"], size, max_group_rows=max_group_rows)
     assert_same_rows(medians, [(g, len(v), statistics.median(v)) for g, v in groups.items()])

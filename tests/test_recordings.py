@@ -1,4 +1,4 @@
-"""Editing recordings. All passwords, addresses, tokens and card numbers are made up for the tests."""
+"""Editing recordings. All passwords, addresses, tokens and card numbers here are made up."""
 
 import json
 import random
@@ -36,7 +36,8 @@ def redacted(original):
     if "data" not in original:
         return original
     data = masked(original["data"])
-    if isinstance(data, dict) and data.get("inputType") == "password" and data.get("text") is not None:
+    is_password = isinstance(data, dict) and data.get("inputType") == "password"
+    if is_password and data.get("text") is not None:
         data["text"] = "***"
     return original | {"data": data}
 
@@ -52,7 +53,8 @@ def column(rows, name):
 
 
 def test_a_cut_includes_both_ends_and_leaves_the_gap(spark):
-    assert column(timeline.cut(*session(spark, edit("cut", 1_000, 2_000))), "t_ms") == [0, 3_000, 10_000]
+    remaining = timeline.cut(*session(spark, edit("cut", 1_000, 2_000)))
+    assert column(remaining, "t_ms") == [0, 3_000, 10_000]
 
 
 def test_a_faster_range_pulls_later_events_forward(spark):
@@ -74,14 +76,14 @@ def test_keys_may_repeat_but_their_case_matters(spark):
 
 def test_scanning_reports_unusable_recordings_and_goes_on(spark, awkward_folder, store):
     scanned = recording_tables.write_events(read_table(spark, awkward_folder, "recordings"), store)
-    reported = store.read(recording_tables.QUARANTINE).where("status = 'malformed'")
+    reported = store.read(recording_tables.UNREADABLE).where("status = 'malformed'")
     assert sorted(row.recording_id for row in reported.collect()) == list(range(7, 16))
     assert {row.recording_id for row in scanned.collect()} == {1, 2, 3, 4}
 
 
 def test_redaction_reaches_every_string_and_nothing_else(spark, store):
-    pieces = ["a", "b.co", "@", ".", "-", " ", "\n", "\x01", '"', "\\", ":", "é", "1234", "0000 1111"]
-    pieces += ["tok_", "key_", "0123456789abcdef", "x@y.example", "4000400040004000"]
+    pieces = ["a", "b.co", "@", ".", "-", " ", "\n", "\x01", '"', "\\", ":", "é", "1234"]
+    pieces += ["0000 1111", "tok_", "key_", "0123456789abcdef", "x@y.example", "4000400040004000"]
     draw = random.Random(3)
 
     def text():
@@ -108,7 +110,8 @@ def test_redaction_reaches_every_string_and_nothing_else(spark, store):
 def test_a_secret_after_a_megabyte_of_letters_is_found(spark, store):
     image = "QUJD" * 250_000
     uploads = frame(spark, "recordings", [recording(1, [event(2, 0, text=f"{image} a@b.example")])])
-    assert recording_tables.write_redacted_events(uploads, store).first().text == f"{image} [REDACTED]"
+    stored = recording_tables.write_redacted_events(uploads, store)
+    assert stored.first().text == f"{image} [REDACTED]"
 
 
 def playing_time(t_ms, edits):
@@ -127,13 +130,16 @@ def playing_time(t_ms, edits):
 
 def edited_by_hand(elements, edits):
     """The events that a recording should be published with, each with whether it was added."""
-    recorded = [
-        e for e in elements if isinstance(e, dict) and type(e.get("type")) is type(e.get("timestamp")) is int
-    ]
+    objects = [e for e in elements if isinstance(e, dict)]
+    recorded = [e for e in objects if type(e.get("type")) is type(e.get("timestamp")) is int]
     start = min(e["timestamp"] for e in recorded)
     timed = [e for e in edits if e["from_ms"] is not None]
-    cuts = [(e["from_ms"], e["to_ms"]) for e in timed if e["action"] == "cut" and e["to_ms"] is not None]
-    kept = [(e, False) for e in recorded if not any(a <= e["timestamp"] - start <= b for a, b in cuts)]
+    cuts = [e for e in timed if e["action"] == "cut" and e["to_ms"] is not None]
+    kept = [
+        (e, False)
+        for e in recorded
+        if not any(cut["from_ms"] <= e["timestamp"] - start <= cut["to_ms"] for cut in cuts)
+    ]
     clicks = [
         (event(3, start - START + e["from_ms"], source=2, type=2, id=e["node"]), True)
         for e in timed
@@ -149,7 +155,8 @@ def edited_by_hand(elements, edits):
 def test_publishing_equals_editing_each_recording_by_hand(spark, store, request, tables):
     folder = request.getfixturevalue(tables)
     valid = f"""SELECT DISTINCT recording_id, events_json, edits
-        FROM recordings JOIN ({recordings_sql.LOG_VALIDATE}) USING (recording_id) WHERE status = 'ok'"""
+        FROM recordings JOIN ({recordings_sql.LOG_VALIDATE}) USING (recording_id)
+        WHERE status = 'ok'"""
     published = recording_publish.publish_recordings(read_table(spark, folder, "recordings"), store)
     written = {row.recording_id: json.loads(row.events_json) for row in published.collect()}
 
@@ -160,7 +167,7 @@ def test_publishing_equals_editing_each_recording_by_hand(spark, store, request,
         for seq, (got, (wanted, added)) in enumerate(pairs, start=1):
             assert got == wanted | {"timestamp": pytest.approx(wanted["timestamp"], abs=0.51)}
             shown = [wanted.get("data", {}).get(name) for name in ("text", "href")]
-            expected_rows.append((recording_id, seq, wanted["type"], added, *shown, got["timestamp"]))
+            expected_rows.append((recording_id, seq, got["type"], added, *shown, got["timestamp"]))
     assert not written
     assert_same_rows(recording_publish.published_events(published), expected_rows)
 

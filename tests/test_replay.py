@@ -26,8 +26,8 @@ def change(t_ms, removes=(), adds=()):
 
 
 def without(tree, node_id):
-    kept = [without(child, node_id) for child in tree.get("childNodes", []) if child["id"] != node_id]
-    return tree | {"childNodes": kept}
+    kept = [child for child in tree.get("childNodes", []) if child["id"] != node_id]
+    return tree | {"childNodes": [without(child, node_id) for child in kept]}
 
 
 def with_child(tree, parent_id, added):
@@ -54,14 +54,15 @@ def play(session):
 
 
 def test_every_kept_event_sees_the_same_screen(spark, sample_folder):
-    result = recordings.log_replay_safe_cut(spark, sample_folder).sort("recording_id", "seq").collect()
+    result = recordings.log_replay_safe_cut(spark, sample_folder).sort("seq").collect()
     kept = [(row.recording_id, row.pos) for row in result if row.origin == "kept"]
     plain_cut = run_sql(sample_folder, f"SELECT recording_id, pos FROM ({recordings_sql.LOG_CUT})")
     assert_same_rows(kept, plain_cut)
     assert {row.origin for row in result} == {"kept", "moved", "rebuilt"}
 
     originals = f"""SELECT recording_id, any_value(events_json), list(pos ORDER BY seq)
-        FROM (SELECT DISTINCT * FROM recordings) JOIN ({recordings_sql.LOG_SCAN}) USING (recording_id)
+        FROM (SELECT DISTINCT * FROM recordings)
+        JOIN ({recordings_sql.LOG_SCAN}) USING (recording_id)
         GROUP BY recording_id"""
     for recording_id, text, order in tuples(run_sql(sample_folder, originals)):
         elements = json.loads(text)

@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows
 
 
 def fails_halfway(spark):
-    return spark.range(0, 8, numPartitions=4).selectExpr("if(id = 7, raise_error('stop'), id) AS id")
+    numbers = spark.range(0, 8, numPartitions=4)
+    return numbers.selectExpr("if(id = 7, raise_error('stop'), id) AS id")
 
 
 def test_a_table_can_be_replaced_from_itself(spark, store):

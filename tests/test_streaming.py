@@ -1,6 +1,7 @@
 """Streams must reach the batch answer whatever the order, the batches and the failures."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,7 +42,8 @@ def run_roughly(spark, sample_folder, store, tmp_path):
         landing.mkdir()
 
         def work_off(target):
-            started = start(stream_table(spark, str(tmp_path), table, max_files_per_batch=1), target)
+            arrivals = stream_table(spark, str(tmp_path), table, max_files_per_batch=1)
+            started = start(arrivals, target)
             await_all(started if isinstance(started, list) else [started])
 
         pq.write_table(rows.take(order[0::3]), landing / "first.parquet")
@@ -64,24 +66,27 @@ def test_feed_ingest(run_roughly, store, sample_folder):
     run_roughly("supplier_files", feed.start_feed_ingest)
     assert_matches_sql(feed.weekly_intake(store), sample_folder, streams_sql.STREAM_FEED_INGEST)
     assert_matches_sql(feed_layers.read_quarantine(store), sample_folder, feed_sql.FEED_QUARANTINE)
-    raw = f"FROM ({feed_sql.FEED_RAW_LAYER}) SEMI JOIN ({feed_sql.FEED_HEADER_CHECK}) USING (file_id)"
+    raw = f"""FROM ({feed_sql.FEED_RAW_LAYER})
+        SEMI JOIN ({feed_sql.FEED_HEADER_CHECK}) USING (file_id)"""
     assert_matches_sql(feed_layers.read_raw(store), sample_folder, raw)
 
 
 def test_parts_refresh(run_roughly, store, sample_folder, catalog):
     lines = catalog["inventory_parts"]
     run_roughly(
-        "supplier_files", lambda files, to: feed.start_parts_refresh(files, lines, to, snapshot_every=2)
+        "supplier_files",
+        lambda files, to: feed.start_parts_refresh(files, lines, to, snapshot_every=2),
     )
     current = feed.live_part_lines(store).read().drop("source_week")
     assert_matches_sql(current, sample_folder, feed_sql.WEEKLY_PARTS_REFRESH)
 
 
 def test_latest_premiums(run_roughly, store, sample_folder):
-    run_roughly("set_prices", lambda quotes, to: prices.start_latest_premiums(quotes, to, snapshot_every=2))
+    run_roughly("set_prices", partial(prices.start_latest_premiums, snapshot_every=2))
     premiums = prices.live_premiums(store).read()
     assert_matches_sql(premiums, sample_folder, streams_sql.STREAM_LATEST_PREMIUM)
-    unusable = f"SELECT DISTINCT * FROM set_prices ANTI JOIN ({market_sql.USABLE_QUOTES}) USING (quote_id)"
+    unusable = f"""SELECT DISTINCT * FROM set_prices
+        ANTI JOIN ({market_sql.USABLE_QUOTES}) USING (quote_id)"""
     assert_matches_sql(store.read_appended(prices.UNUSABLE_QUOTES), sample_folder, unusable)
 
 
@@ -101,7 +106,8 @@ def test_recording_intake(run_roughly, store, sample_folder):
 
 def test_delivery_scoring(spark, run_roughly, store, sample_folder, catalog):
     traits = metrics.set_traits(catalog)
-    model = RiskTraining(traits, read_table(spark, sample_folder, "set_lifecycle"), store).train().model
+    history = read_table(spark, sample_folder, "set_lifecycle")
+    model = RiskTraining(traits, history, store).train().model
     run_roughly(
         "supplier_files",
         lambda files, to: scoring.start_delivery_scoring(files, catalog, traits, to, 2026),
