@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studwork.functions.dates import UNKNOWN_AGE
-from studwork.models.encoding import AGE_TERMS, TRAIT_TERMS, behind_encoder, term_encoder
+from studwork.models.encoding import (
+    AGE_TERMS,
+    TRAIT_TERMS,
+    behind_encoder,
+    term_encoder,
+    training_vectors,
+)
 from studwork.operators.features import FEATURES, NUMERIC_FEATURES
 
 _PRIOR_WEIGHT = 0.01
@@ -59,7 +65,8 @@ def fit_classifier(examples: DataFrame, learner: Learner = DEFAULT_LEARNER) -> P
     weighted = examples.select(*FEATURES, "label", F.lit(1.0).alias("weight")).unionByName(prior)
     encoder = term_encoder([*TRAIT_TERMS, *AGE_TERMS])
     estimator = learner.algorithm(weightCol="weight", **learner.settings)
-    return behind_encoder(encoder, estimator.fit(encoder.transform(weighted)))
+    fitted = estimator.fit(training_vectors(encoder, weighted, "label", "weight"))
+    return behind_encoder(encoder, fitted)
 
 
 def with_risk(sets: DataFrame, model: Model) -> DataFrame:

@@ -9,9 +9,11 @@ from collections.abc import Iterable
 from pyspark import SparkContext
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 
 from studwork.functions.dates import AGE_BINS
 from studwork.parameters import SegmentThresholds
+from studwork.sources.scratch import checkpoint
 
 _THRESHOLDS = SegmentThresholds()
 
@@ -45,6 +47,15 @@ def term_encoder(terms: Iterable[str]) -> PipelineModel:
     )
 
 
+def training_vectors(encoder: PipelineModel, examples: DataFrame, *targets: str) -> DataFrame:
+    """The ``features`` and target columns, ready for the many passes of a fit.
+
+    Partitions are evened out, since each pass waits for the slowest, and checkpointed, so that
+    a lost executor costs a read and not a recomputation.
+    """
+    return checkpoint(encoder.transform(examples.hint("rebalance")).select("features", *targets))
+
+
 def behind_encoder(encoder: PipelineModel, fitted: Model) -> PipelineModel:
     """One model that encodes plain feature columns and then applies ``fitted``."""
     if getattr(fitted, "hasSummary", False):

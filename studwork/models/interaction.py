@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from studwork.functions.dates import AGE_BINS
-from studwork.models.encoding import behind_encoder, term_encoder
+from studwork.models.encoding import behind_encoder, term_encoder, training_vectors
 
 _METRICS = {
     "complexity": "ln(1 + set_complexity_score)",
@@ -23,13 +23,13 @@ TERMS = {
 
 # Terms keep their units, so that coefficients can be read as changes in the log odds. MLlib adds
 # half of regParam times the sum of squared coefficients to the mean log loss.
-SETTINGS = {"regParam": 0.001, "standardization": False, "tol": 1e-9, "maxIter": 500}
+SETTINGS = {"regParam": 0.001, "standardization": False, "tol": 1e-7, "maxIter": 500}
 
 
 def fit_interaction_model(examples: DataFrame) -> tuple[PipelineModel, float]:
     """A logistic regression of ``label`` on ``TERMS``, and its loss. Both labels must occur."""
     encoder = term_encoder(TERMS.values())
-    fitted = LogisticRegression(**SETTINGS).fit(encoder.transform(examples))
+    fitted = LogisticRegression(**SETTINGS).fit(training_vectors(encoder, examples, "label"))
     loss = fitted.summary.objectiveHistory[-1]
     return behind_encoder(encoder, fitted), loss
 

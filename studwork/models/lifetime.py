@@ -6,7 +6,7 @@ from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.models.encoding import TRAIT_TERMS, behind_encoder, term_encoder
+from studwork.models.encoding import TRAIT_TERMS, behind_encoder, term_encoder, training_vectors
 from studwork.operators.features import NUMERIC_FEATURES
 
 SETTINGS = {"tol": 1e-6, "maxIter": 100}
@@ -40,7 +40,8 @@ def fit_lifetime_model(durations: DataFrame) -> PipelineModel:
         quantilesCol="quantiles",
         **SETTINGS,
     )
-    return behind_encoder(encoder, regression.fit(encoder.transform(lives.unionByName(prior))))
+    vectors = training_vectors(encoder, lives.unionByName(prior), "months", "retired")
+    return behind_encoder(encoder, regression.fit(vectors))
 
 
 def with_median_lifetime(sets: DataFrame, model: PipelineModel) -> DataFrame:

@@ -60,7 +60,10 @@ def nearest_flagged(nodes: DataFrame, flag: Column) -> DataFrame:
 
 
 def lineages(nodes: DataFrame) -> DataFrame:
-    """For each ``id``, its ``lineage``: itself, its parent and so on, with no node twice."""
+    """For each ``id``, its ``lineage``: itself, its parent and so on, with no node twice.
+
+    The result grows with the sum of all depths; ``nearest_flagged`` keeps one value per node.
+    """
 
     def extend(seen: Column, above: Column) -> Column:
         return F.coalesce(F.array_union(seen, above), seen)

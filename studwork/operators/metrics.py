@@ -120,7 +120,7 @@ def figure_densities(catalog: Catalog) -> DataFrame:
 
 
 def measured_sets(catalog: Catalog, *set_columns: str, **measures: Column) -> DataFrame:
-    """``sized_sets`` with their complexity score and figure density, from one pass over the lines."""
+    """``sized_sets`` with their complexity and density, from one pass over the lines."""
     sets = _with_total_figures(sized_sets(catalog, *set_columns, **measures), catalog)
     return with_theme_mean(sets).withColumns(
         {"set_complexity_score": complexity(), "figure_density": density()}

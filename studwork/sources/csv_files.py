@@ -12,6 +12,7 @@ from studwork.sources.schemas import CATALOG_SCHEMAS
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,13 +35,15 @@ def find_csv(spark: SparkSession, landing_folder: str, table: str) -> str:
 def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Every column of a table's CSV input, as text under its header name.
 
-    Only free-text names can hold line breaks. Tables without them, which are the large ones,
-    are read line by line so that Spark can split their files. Files of one folder must share
-    a header; one that differs fails the read instead of shifting its columns.
+    A file whose quoted fields hold line breaks cannot be split between tasks. That slower way of
+    reading is taken only if a quick scan finds such a field. Files of one folder must share a
+    header; one that differs fails the read instead of shifting its columns.
     """
     pattern = files.escape_glob(path)
     reader = spark.read.options(**_DIALECT, inferSchema=False, enforceSchema=False)
-    if "name" not in CATALOG_SCHEMAS[table].names:
+    line = F.col("value")
+    ends_in_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    if spark.read.text(pattern).where(ends_in_quotes).count() == 0:
         return reader.csv(pattern)
     # Unless it is told how lines end, Spark rewrites the line breaks inside quoted fields.
     header = spark.read.text(pattern, lineSep="\n").first()

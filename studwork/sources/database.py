@@ -59,9 +59,11 @@ class Database(TableStore):
         Columns are described by the ``comment`` in their metadata. Where no description is
         given, the table or column keeps the one it had.
         """
-        folder = self._write(name, rows, self._next_number(name))
         table = self.qualified(name)
         earlier = self.describe(name) if self.has(name) else None
+        if earlier and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table; replacing it would destroy it")
+        folder = self._write(name, rows, self._next_number(name))
         given = DatabaseObject(name, "table", description, rows.schema)
         wanted = _keep_descriptions(given, earlier)
         if wanted == earlier:

@@ -17,11 +17,9 @@ def read_catalog_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1_000
 ) -> DataFrame:
-    """One table as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """One table as a stream of the Parquet files that land in it. A backlog comes in batches."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=max_files_per_batch)
     # A plain path must be a folder; a pattern may match a folder or a single file.
     return reader.parquet(f"{escape_glob(folder)}/{{{table}.parquet}}")

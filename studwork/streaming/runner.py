@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -60,7 +63,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    with session_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
+    with _STARTING, session_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.start()
 
 

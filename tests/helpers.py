@@ -75,4 +75,8 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, statement)
     got, wanted = ([(f.name, str(f.type)) for f in table.schema] for table in (actual, expected))
     assert got == wanted, f"{got} != {wanted}"
-    assert_same_rows(actual, expected)
+    try:
+        assert_same_rows(actual, expected)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"Tables: {folder}")
+        raise

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,11 +14,12 @@ from studwork.operators.metrics import complexity_scores, figure_densities, ip_d
 from studwork.plans import data_guide, descriptions, key_audit, layered_ingest, semantic_layer
 from studwork.plans.catalog_load import load_catalog, load_tables
 from studwork.sources.catalog import Catalog
+from studwork.sources.csv_files import read_csv, write_csv
 from studwork.sources.database import Database
 from studwork.sources.parquet import read_catalog_tables
 from studwork.sources.schemas import CATALOG_SCHEMAS
 from tests.awkward_tables import TABLES
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 
 METRICS = {
     "ip_dependency_flag": ip_dependency_flags,
@@ -63,6 +65,15 @@ def test_a_compressed_download_keeps_its_text(spark, tmp_path, name, line_end):
     assert_same_rows(sets, [(f"00{n}", text, 2020, 1, None) for n, text in enumerate(names)])
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["on one line", "with line breaks"])
+def test_any_text_survives_an_export_and_a_load(spark, tmp_path, line_breaks):
+    alphabet = "a ,\"'\\#\t\x00\x1a\x85\u2028\ufeff🚀" + line_breaks
+    keys = ["".join(letters) for n in (1, 2, 3) for letters in product(alphabet, repeat=n)]
+    rows = [(key, key, 1, key) for key in keys]
+    write_csv(frame(spark, "brick_parts", rows), str(tmp_path / "parts"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "parts"), "brick_parts"), rows)
+
+
 def test_a_missing_column_is_named_before_anything_is_replaced(spark, landing, name):
     (landing / "inventories.csv").write_text("id,Version,set_num\n1,1,A\n")
     with pytest.raises(ValueError, match="inventories lacks .* version"):

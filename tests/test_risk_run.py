@@ -8,6 +8,7 @@ from studwork.parameters import RiskCalendar
 from studwork.plans import layered_ingest, risk_scoring
 from studwork.plans.risk_run import run_retirement_risk
 from studwork.queries import models
+from studwork.session import run_together
 from tests.helpers import assert_same_rows
 
 
@@ -57,8 +58,12 @@ def test_a_stopped_run_resumes_and_gives_the_rows_of_an_unbroken_one(
 def test_few_or_no_examples_still_give_a_result(
     spark, awkward_folder, empty_folder, query, rows_of_few, rows_of_none
 ):
-    few = query(spark, awkward_folder).toPandas()
-    assert (len(few), len(query(spark, empty_folder).collect())) == (rows_of_few, rows_of_none)
+    few, none = run_together(
+        spark,
+        lambda: query(spark, awkward_folder).toPandas(),
+        lambda: query(spark, empty_folder).toPandas(),
+    )
+    assert (len(few), len(none)) == (rows_of_few, rows_of_none)
     if "risk" in few:
         assert few.risk.between(0, 1).all()
     if "median_months" in few:

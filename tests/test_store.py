@@ -81,3 +81,11 @@ def test_a_database_table_keeps_its_descriptions_when_its_schema_changes(spark,
     assert table.description == column_description(table.schema["id"]) == text
     assert database.describe("doubled")[1:3] == ("view", text)
     assert_same_rows(spark.table("kept_descriptions.doubled"), [(10,)])
+
+
+def test_a_managed_table_is_never_dropped(spark):
+    database = Database(spark, "with_managed_table")
+    spark.range(2).write.saveAsTable("with_managed_table.numbers")
+    with pytest.raises(ValueError, match="not an external table"):
+        database.replace("numbers", spark.range(1).toDF("other"))
+    assert database.table("numbers").count() == 2
