@@ -1,15 +1,18 @@
 """A model of how long a set stays on sale, which also learns from sets that still are."""
 
+import math
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studwork.models.encoding import TRAIT_TERMS, behind_encoder, term_encoder, training_vectors
 from studwork.operators.features import NUMERIC_FEATURES
+from studwork.operators.survival import kaplan_meier
 
-SETTINGS = {"tol": 1e-6, "maxIter": 100}
+SETTINGS = {"tol": 1e-5, "maxIter": 100}
 
 # A set that ended in the month of its release is taken to have lasted half a month.
 _SHORTEST_LIFE = 0.5
@@ -19,7 +22,26 @@ _PRIOR_LIVES = [12.0, 60.0]
 
 
 def fit_lifetime_model(durations: DataFrame) -> PipelineModel:
-    """Fit a Weibull accelerated failure time model to the rows of ``survival.with_durations``."""
+    """Fit a model of ``median_months`` on sale to the rows of ``survival.with_durations``.
+
+    A Weibull accelerated failure time model says how much longer one set lasts than another.
+    Its overall level depends on lifetimes really being Weibull, and a few absurd dates can move
+    it far. So each licence status is scaled to its Kaplan-Meier median, where it has one.
+    """
+    weibull = _fit_weibull(durations)
+    default = math.log(2) ** weibull.stages[-1].scale
+    factors = {True: default, False: default} | _factors_to_observed_medians(durations, weibull)
+    median = f"prediction * if(ip_dependent, {factors[True]!r}D, {factors[False]!r}D)"
+    scaling = SQLTransformer(statement=f"SELECT *, {median} AS median_months FROM __THIS__")
+    return PipelineModel([*weibull.stages, scaling])
+
+
+def with_median_lifetime(sets: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``median_months``, the predicted median time from release to retirement."""
+    return model.transform(sets).select(*sets.columns, "median_months")
+
+
+def _fit_weibull(durations: DataFrame) -> PipelineModel:
     lives = durations.select(
         "ip_dependent",
         *NUMERIC_FEATURES,
@@ -33,18 +55,22 @@ def fit_lifetime_model(durations: DataFrame) -> PipelineModel:
         F.lit(1.0).alias("retired"),
     )
     encoder = term_encoder(TRAIT_TERMS)
-    regression = AFTSurvivalRegression(
-        labelCol="months",
-        censorCol="retired",
-        quantileProbabilities=[0.5],
-        quantilesCol="quantiles",
-        **SETTINGS,
-    )
     vectors = training_vectors(encoder, lives.unionByName(prior), "months", "retired")
+    regression = AFTSurvivalRegression(labelCol="months", censorCol="retired", **SETTINGS)
     return behind_encoder(encoder, regression.fit(vectors))
 
 
-def with_median_lifetime(sets: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``median_months``, the predicted median time from release to retirement."""
-    median = vector_to_array(F.col("quantiles"))[0]
-    return model.transform(sets).select(*sets.columns, median.alias("median_months"))
+def _factors_to_observed_medians(durations: DataFrame, weibull: PipelineModel) -> dict[bool, float]:
+    observed = (
+        kaplan_meier(durations, ["ip_dependent"])
+        .where("survival <= 0.5")
+        .groupBy("ip_dependent")
+        .agg(F.greatest(F.min("duration_months"), F.lit(_SHORTEST_LIFE)).alias("observed"))
+    )
+    predicted = (
+        weibull.transform(durations)
+        .groupBy("ip_dependent")
+        .agg(F.percentile_approx("prediction", 0.5).alias("predicted"))
+    )
+    both = observed.join(predicted, "ip_dependent")
+    return dict(both.selectExpr("ip_dependent", "observed / predicted").collect())

@@ -23,7 +23,7 @@ class ModelRegistry:
     """Every run of a named model is kept. Loading the name gives the model of its newest run."""
 
     def __init__(self, store: TableStore):
-        self._runs = TableStore(store.spark, f"{store.root}/models")
+        self._runs = store.section("models")
 
     def save(
         self,

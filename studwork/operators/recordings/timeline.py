@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studwork.operators.frames import union_all, with_column_once
+from studwork.operators.frames import union_all
 from studwork.operators.recordings.events import (
     CHANGE,
     CLICK,
@@ -100,42 +100,50 @@ def inject_clicks(events: DataFrame, recordings: DataFrame) -> DataFrame:
     )
 
 
-def speed_stretches(recordings: DataFrame) -> DataFrame:
-    """Marks at which the speed changes, with the ``factor`` from there on and the new time there.
+def speed_changes(recordings: DataFrame) -> DataFrame:
+    """The ``factor`` from each ``t_ms`` at which a speed edit starts or ends; the fastest wins.
 
-    Where edits overlap the fastest wins. A presenter's list of edits is short, so that is worked
-    out within the recording's row.
+    Edits are not compared in pairs. Each straddles the border of two aligned blocks of
+    ``2**level`` ms for one level, so it covers the rest of the block where it starts and the
+    beginning of the block where it ends. Within a block, two running maxima therefore give the
+    fastest edit of that level at any time, and there are at most 63 levels to ask.
     """
+    ends = (
+        edits(recordings, "speed")
+        .where("0 <= from_ms AND from_ms < to_ms AND 0 < factor AND factor < double('infinity')")
+        .withColumn("own_level", F.expr("length(bin(from_ms ^ to_ms)) - 1"))
+        .withColumn("levels", F.collect_set("own_level").over(whole_recording()))
+        .withColumn("level", F.explode("levels"))
+        .withColumn("t_ms", F.explode(F.array("from_ms", "to_ms")))
+    )
 
-    def is_valid(edit: Column) -> Column:
-        in_order = (edit["from_ms"] >= 0) & (edit["from_ms"] < edit["to_ms"])
-        plays = (edit["factor"] > 0) & (edit["factor"] < float("inf"))
-        return (edit["action"] == "speed") & in_order & plays
-
-    def factor_if_covering(edit: Column) -> Column:
-        covers = (edit["from_ms"] <= F.col("t_ms")) & (F.col("t_ms") < edit["to_ms"])
-        return F.when(covers, edit["factor"])
+    def fastest_at(end: str) -> Column:
+        return F.max(F.when(F.expr(f"level = own_level AND t_ms = {end}"), F.col("factor")))
 
-    in_time = whole_recording().orderBy("t_ms")
-    factor = F.coalesce(F.array_max(F.transform("speeds", factor_if_covering)), F.lit(1.0))
-    playing_time = (F.lead("t_ms").over(in_time) - F.col("t_ms")) / F.col("factor")
-    played_before = F.sum("playing_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    mark = F.struct("t_ms", "factor", F.coalesce(played_before, F.lit(0.0)).alias("new_t_ms"))
-    bounds = F.array_distinct(F.concat(F.lit([0]), "speeds.from_ms", "speeds.to_ms"))
+    block = Window.partitionBy("recording_id", "level", F.expr("shiftright(t_ms, level)"))
+    later = block.orderBy(-F.col("t_ms")).rangeBetween(Window.unboundedPreceding, -1)
+    started = fastest_at("from_ms").over(block.orderBy("t_ms"))
+    unfinished = fastest_at("to_ms").over(later)
     return (
-        with_column_once(recordings, "speeds", F.filter("edits", is_valid))
-        .select("recording_id", "speeds", F.explode(bounds).alias("t_ms"))
-        .select("recording_id", "t_ms", factor.alias("factor"))
-        .withColumn("playing_time", playing_time)
-        .select("recording_id", "t_ms", mark.alias("mark"))
+        ends.withColumn("fastest", F.greatest(started, unfinished))
+        .groupBy("recording_id", "t_ms")
+        .agg(F.coalesce(F.max("fastest"), F.lit(1.0)).alias("factor"))
     )
 
 
 def retime(rows: DataFrame, recordings: DataFrame) -> DataFrame:
     """Add ``new_t_ms``: when a row's ``t_ms`` is reached once the speed edits apply."""
+    in_time = whole_recording().orderBy("t_ms")
+    since_last = F.col("t_ms") - F.lag("t_ms", default=0).over(in_time)
+    new_t_ms = F.sum("playing_time").over(in_time).alias("new_t_ms")
+    marks = (
+        speed_changes(recordings)
+        .withColumn("playing_time", since_last / F.lag("factor", default=1.0).over(in_time))
+        .select("recording_id", "t_ms", F.struct("t_ms", "factor", new_t_ms).alias("mark"))
+    )
     played = F.expr("mark.new_t_ms + (t_ms - mark.t_ms) / mark.factor")
     return (
-        with_latest_mark(rows, speed_stretches(recordings))
+        with_latest_mark(rows, marks)
         .withColumn("new_t_ms", F.coalesce(played, F.col("t_ms").cast("double")))
         .drop("mark")
     )

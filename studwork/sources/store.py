@@ -24,6 +24,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def section(self, name: str) -> "TableStore":
+        """A store in a subfolder, whose table names cannot clash with this one's."""
+        return TableStore(self.spark, f"{self.root}/{name}")
+
     def commits(self, name: str) -> dict[int, str]:
         """The folder of one completed write for each number."""
         markers = files.find(self.spark, f"{self.root}/{name}", f"commit=*/{_MARKER}")

@@ -19,6 +19,11 @@ FILES = "feed_files"
 PARTS_QUARANTINE = "live_inventory_parts_quarantine"
 
 
+def ingested_layers(store: TableStore) -> TableStore:
+    """Where ``start_feed_ingest`` keeps its tables, apart from those of the batch jobs."""
+    return store.section("feed_stream")
+
+
 def clean_table(table: str) -> str:
     """The name under which the accepted records for a catalog table are stored."""
     return f"feed_clean_{table}"
@@ -28,6 +33,7 @@ def start_feed_ingest(
     files: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new file to the raw layer, and its records to a clean table or the quarantine."""
+    layers = ingested_layers(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(feed.check_records(batch)) as checked:
@@ -38,8 +44,8 @@ def start_feed_ingest(
             }
             run_together(
                 store.spark,
-                partial(feed_layers.append_raw, batch, store, batch_id),
-                *(partial(store.append, name, rows, batch_id) for name, rows in outputs.items()),
+                partial(feed_layers.append_raw, batch, layers, batch_id),
+                *(partial(layers.append, name, rows, batch_id) for name, rows in outputs.items()),
             )
 
     new_files = feed.distinct_files(files, feed.FEED_TABLES)
@@ -48,19 +54,20 @@ def start_feed_ingest(
 
 def weekly_intake(store: TableStore) -> DataFrame:
     """Files and records ingested for each table and week, counted in the stored layers."""
+    layers = ingested_layers(store)
 
     def records_in(name: str, accepted: bool) -> DataFrame:
-        records = store.read_appended(name, "file_id bigint")
+        records = layers.read_appended(name, "file_id bigint")
         return records.withColumn("accepted", F.lit(accepted))
 
-    layers = [records_in(clean_table(table), True) for table in feed.FEED_TABLES]
+    clean = [records_in(clean_table(table), True) for table in feed.FEED_TABLES]
     per_file = (
-        union_all([*layers, records_in(feed_layers.QUARANTINE, False)])
+        union_all([*clean, records_in(feed_layers.QUARANTINE, False)])
         .groupBy("file_id")
         .agg(F.count_if("accepted").alias("accepted"), F.expr("count_if(NOT accepted) AS rejected"))
     )
     return (
-        store.read_appended(FILES, "file_id bigint, table_name string, feed_week date")
+        layers.read_appended(FILES, "file_id bigint, table_name string, feed_week date")
         .join(per_file, "file_id", "left")
         .groupBy("table_name", "feed_week")
         .agg(

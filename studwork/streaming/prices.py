@@ -12,11 +12,14 @@ from studwork.streaming.live_table import LiveTable
 from studwork.streaming.runner import cached, start_stream
 
 UNUSABLE_QUOTES = "unusable_quotes"
-_PRICE_WEEKS = "price_weeks"
 
 _PREMIUM_COLUMNS = (
     "set_num string, quote_count bigint, quote_id bigint, quoted_at timestamp_ntz, premium double"
 )
+_WEEK_COLUMNS = (
+    "week_start date, ip_dependent boolean,"
+    " quote_count bigint, late_quotes bigint, below_list bigint, premium_sum double"
+)
 
 
 def live_premiums(store: TableStore, snapshot_every: int = 50) -> LiveTable:
@@ -59,39 +62,40 @@ def start_price_weeks(
 
     ``flags`` gives each set's ``ip_dependent``. A batch is summed per set before it meets them,
     since a join inside a stateful stream would put all quotes of a popular set in one task. Its
-    sums are then added to those stored by the batch before. No week is ever closed, so a quote
-    counts however late it is.
+    sums are then added to the stored weeks. No week is ever closed, so a quote counts however
+    late it is.
     """
-    measures = {
-        "quote_count": F.count("*"),
-        "late_quotes": F.count_if(is_late()),
-        "below_list": F.expr("count_if(secondary_price < original_rrp)"),
-        "premium_sum": F.sum(premium()),
-    }
+    table = _live_weeks(store)
+    table.start_from(literal_rows(store.spark, [], _WEEK_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            batch.groupBy("set_num", F.trunc(F.to_date("quoted_at"), "week").alias("week_start"))
-            .agg(*named(measures))
-            .join(flags, "set_num")
-        )
-        earlier = [store.read(_PRICE_WEEKS, batch_id - 1)] if batch_id else []
-        weeks = (
-            union_all([sums, *earlier])
-            .groupBy("week_start", "ip_dependent")
-            .agg(*sums_of(measures))
+        week_start = F.trunc(F.to_date("quoted_at"), "week").alias("week_start")
+        per_set = batch.groupBy("set_num", week_start).agg(
+            F.count("*").alias("quote_count"),
+            F.count_if(is_late()).alias("late_quotes"),
+            F.count_if(premium() < 0).alias("below_list"),
+            F.sum(premium()).alias("premium_sum"),
         )
         with cached(batch):
-            store.append(_PRICE_WEEKS, weeks, batch_id)
+            table.apply(_sum_per_week(per_set.join(flags, "set_num")), batch_id)
 
     usable = _each_once(quotes.where(is_usable()))
-    return start_stream(_PRICE_WEEKS, usable, store, write_batch, interval)
+    return start_stream("price_weeks", usable, store, write_batch, interval)
 
 
 def price_weeks(store: TableStore) -> DataFrame:
     """The weeks as kept by ``start_price_weeks``, with their ``mean_premium``."""
     mean_premium = F.col("premium_sum") / F.col("quote_count")
-    return store.read(_PRICE_WEEKS).withColumn("mean_premium", mean_premium).drop("premium_sum")
+    return _live_weeks(store).read().withColumn("mean_premium", mean_premium).drop("premium_sum")
+
+
+def _live_weeks(store: TableStore) -> LiveTable:
+    return LiveTable(store, "price_weeks", _sum_per_week)
+
+
+def _sum_per_week(*sums: DataFrame) -> DataFrame:
+    measures = sums_of(["quote_count", "late_quotes", "below_list", "premium_sum"])
+    return union_all(sums).groupBy("week_start", "ip_dependent").agg(*measures)
 
 
 def _each_once(quotes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Models against brute-force measures, simple baselines and held-out accuracy."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from studwork.models.backtest import backtest
 from studwork.models.classifier import fit_classifier, with_risk
 from studwork.models.evaluation import calibration, feature_importances, measure_groups
 from studwork.models.examples import held_out_rows, stratified_split
+from studwork.models.lifetime import fit_lifetime_model, with_median_lifetime
 from studwork.models.registry import ModelRegistry
 from studwork.models.tuning import best_candidate
 from studwork.operators.features import FEATURES
@@ -221,8 +224,30 @@ def test_the_interaction_model_agrees_with_newtons_method(inputs, store, scored)
     assert {row.examples for row in fitted} == {len(scored)}
 
 
-def test_predicted_lifetimes_agree_with_the_observed_median(inputs, store):
-    lives = RiskTraining(*inputs, store).train_lifetime_model().toPandas()
+def test_the_lifetime_model_recovers_a_planted_effect_despite_censoring(spark):
+    draw = np.random.default_rng(7)
+    sets = pd.DataFrame(
+        {
+            "ip_dependent": draw.random(6_000) < 0.3,
+            "set_complexity_score": draw.random(6_000),
+            "figure_density": 0.0,
+            "transparent_ratio": draw.integers(0, 2, 6_000) / 2,
+        }
+    )
+    months = draw.weibull(2.5, 6_000) * np.where(sets.transparent_ratio > 0, 30, 60)
+    sets = sets.assign(duration_months=np.minimum(months, 50).round(), censored=months > 50)
+    durations = spark.createDataFrame(sets)
+    lives = with_median_lifetime(durations, fit_lifetime_model(durations)).toPandas()
+    opaque, transparent = lives.groupby("transparent_ratio").median_months.mean()
+    assert opaque / transparent == pytest.approx(2, rel=0.05)
+
+
+@pytest.mark.parametrize("absurd_share", [0, 0.01])
+def test_predicted_lifetimes_agree_with_the_observed_median(inputs, store, absurd_share):
+    traits, history = inputs
+    released = F.when(F.rand(8) < absurd_share, date(1600, 1, 1)).otherwise(F.col("released_on"))
+    training = RiskTraining(traits, history.withColumn("released_on", released), store)
+    lives = training.train_lifetime_model().toPandas()
     for _, group in lives.groupby("ip_dependent"):
         surviving, month = 1.0, -1
         while surviving > 0.5:

@@ -128,6 +128,28 @@ def playing_time(t_ms, edits):
     )
 
 
+def test_the_fastest_of_many_overlapping_edits_wins(spark):
+    draw = random.Random(6)
+
+    def speed_edit():
+        start = draw.randrange(300)
+        return edit("speed", start, start + draw.choice([1, 2, 7, 16, 90]), draw.uniform(0.2, 5))
+
+    edits = {number: [speed_edit() for _ in range(number)] for number in (1, 5, 40)}
+    ticks = [event(2, t_ms) for t_ms in range(400)]
+    uploads = frame(spark, "recordings", [recording(n, ticks, edits=edits[n]) for n in edits])
+    retimed = timeline.retime(events.scan_events(uploads), uploads)
+    assert_same_rows(
+        retimed.select("recording_id", "t_ms", "new_t_ms"),
+        [(n, t_ms, float(playing_time(t_ms, edits[n]))) for n in edits for t_ms in range(400)],
+    )
+
+
+def test_fifty_thousand_nested_edits_are_not_compared_in_pairs(spark):
+    nested = [edit("speed", n, 100_000 - n, 2.0) for n in range(50_000)]
+    assert column(timeline.retime(*session(spark, *nested)), "new_t_ms") == [t / 2 for t in TIMES]
+
+
 def edited_by_hand(elements, edits):
     """The events that a recording should be published with, each with whether it was added."""
     objects = [e for e in elements if isinstance(e, dict)]

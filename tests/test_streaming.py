@@ -1,6 +1,7 @@
 """Streams must reach the batch answer whatever the order, the batches and the failures."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from studwork.operators import metrics
 from studwork.operators.features import retirement_features
 from studwork.plans import feed_layers
 from studwork.plans.risk_training import RiskTraining
-from studwork.queries import feed_sql, market_sql, streams_sql
+from studwork.queries import feed_sql, market_sql, streams, streams_sql
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table, stream_table
 from studwork.sources.store import TableStore
@@ -65,10 +66,11 @@ def catalog(spark, sample_folder):
 def test_feed_ingest(run_roughly, store, sample_folder):
     run_roughly("supplier_files", feed.start_feed_ingest)
     assert_matches_sql(feed.weekly_intake(store), sample_folder, streams_sql.STREAM_FEED_INGEST)
-    assert_matches_sql(feed_layers.read_quarantine(store), sample_folder, feed_sql.FEED_QUARANTINE)
+    layers = feed.ingested_layers(store)
+    assert_matches_sql(feed_layers.read_quarantine(layers), sample_folder, feed_sql.FEED_QUARANTINE)
     raw = f"""FROM ({feed_sql.FEED_RAW_LAYER})
         SEMI JOIN ({feed_sql.FEED_HEADER_CHECK}) USING (file_id)"""
-    assert_matches_sql(feed_layers.read_raw(store), sample_folder, raw)
+    assert_matches_sql(feed_layers.read_raw(layers), sample_folder, raw)
 
 
 def test_parts_refresh(run_roughly, store, sample_folder, catalog):
@@ -118,3 +120,20 @@ def test_delivery_scoring(spark, run_roughly, store, sample_folder, catalog):
     unchanged = retirement_features(traits, 2026).select("set_num", "ip_dependent", "age_bin")
     rescored = with_risk(scores.drop("risk").join(unchanged, "set_num"), model)
     assert_same_rows(scores, rescored.select(*scores.columns))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_feed_ingest,
+        streams.stream_latest_premium,
+        streams.stream_price_windows,
+        streams.stream_recording_intake,
+    ],
+)
+def test_results_are_empty_before_any_file_has_landed(spark, empty_folder, tmp_path, query):
+    for table in ("supplier_files", "set_prices", "recordings"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    for table in ("themes", "brick_sets"):
+        shutil.copy(Path(empty_folder, f"{table}.parquet"), tmp_path)
+    assert query(spark, str(tmp_path)).isEmpty()
