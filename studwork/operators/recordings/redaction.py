@@ -1,12 +1,11 @@
 """Removing secrets from recorded events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studwork.functions.json_values import map_strings, member, replace_member
 from studwork.functions.masking import PASSWORD_MASK, mask_secrets, may_hold_secret
 from studwork.operators.frames import with_column_once
-from studwork.operators.recordings.events import data_text
 
 
 def redact(events: DataFrame) -> DataFrame:
@@ -18,24 +17,26 @@ def redact(events: DataFrame) -> DataFrame:
     """
     event = F.col("event")
     data = member(event, "$.data")
-    is_password = (data_text("inputType") == "password") & data_text("text").isNotNull()
+    is_password = F.expr("before.inputType = 'password' AND before.text IS NOT NULL")
     without_password = F.when(is_password, replace_member(data, "text", F.lit(PASSWORD_MASK)))
     masked = map_strings(without_password.otherwise(data), mask_secrets, only_if=may_hold_secret)
     suspicious = is_password | may_hold_secret(F.col("event_json"))
     edited = F.when(suspicious, replace_member(event, "data", masked))
-    shown = F.struct(data_text("text").alias("text"), data_text("href").alias("href"))
 
+    events = with_column_once(events, "before", _visible_text("event"))
     events = with_column_once(events, "event_json", F.to_json(event))
-    events = with_column_once(events, "edited", edited)
     return (
-        events.withColumns(
+        with_column_once(events, "edited", edited)
+        .withColumns(
             {
-                "before": shown,
-                "event": F.coalesce("edited", "event"),
                 "event_json": F.coalesce(F.to_json("edited"), "event_json"),
+                "after": F.coalesce(_visible_text("edited"), "before"),
             }
         )
-        .withColumn("after", shown)
-        .select("*", "after.*", (F.col("after") != F.col("before")).alias("changed"))
+        .selectExpr("*", "after.text", "after.href", "after IS DISTINCT FROM before AS changed")
         .drop("event", "edited", "before", "after")
     )
+
+
+def _visible_text(event: str) -> Column:
+    return F.try_variant_get(event, "$.data", "struct<text:string, href:string, inputType:string>")

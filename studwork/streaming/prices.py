@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studwork.functions.aggregates import named, sums_of
+from studwork.functions.aggregates import sums_of
 from studwork.operators.frames import literal_rows, union_all
 from studwork.operators.market import is_late, is_usable, latest_quote, premium
 from studwork.sources.store import TableStore

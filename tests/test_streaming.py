@@ -23,17 +23,19 @@ from studwork.streaming.runner import await_all
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 
-class FailingStore(TableStore):
-    """Fails after storing the second batch, before the stream can note that it did."""
+def failing_on_second_batch(append):
+    """Fail after storing the second batch, before the stream can note that it did."""
 
-    def append(self, name, rows, batch_id=None, partition_by=()):
-        super().append(name, rows, batch_id, partition_by)
+    def append_then_fail(store, name, rows, batch_id=None, partition_by=()):
+        append(store, name, rows, batch_id, partition_by)
         if batch_id == 1:
             raise InterruptedError("stopped for the test")
 
+    return append_then_fail
+
 
 @pytest.fixture
-def run_roughly(spark, sample_folder, store, tmp_path):
+def run_roughly(spark, sample_folder, store, tmp_path, monkeypatch):
     """Deliver a table shuffled, in three files with copies, and restart the stream twice."""
 
     def run(table, start):
@@ -42,18 +44,20 @@ def run_roughly(spark, sample_folder, store, tmp_path):
         landing = tmp_path / f"{table}.parquet"
         landing.mkdir()
 
-        def work_off(target):
+        def work_off():
             arrivals = stream_table(spark, str(tmp_path), table, max_files_per_batch=1)
-            started = start(arrivals, target)
+            started = start(arrivals, store)
             await_all(started if isinstance(started, list) else [started])
 
         pq.write_table(rows.take(order[0::3]), landing / "first.parquet")
         pq.write_table(rows.take(order[1::3]), landing / "second.parquet")
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            work_off(FailingStore(spark, store.root))
-        work_off(store)
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "append", failing_on_second_batch(TableStore.append))
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                work_off()
+        work_off()
         pq.write_table(rows.take(order[2::3] + order[:50]), landing / "third.parquet")
-        work_off(store)
+        work_off()
 
     return run
 
