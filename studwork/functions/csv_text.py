@@ -8,19 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_LINE_END = r"\r?\n"
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_lines(text: Column) -> Column:
     """The lines of a file, which end at LF or CRLF."""
-    return F.split(text, _LINE_END)
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def first_line(text: Column) -> Column:
     """Line 1 of a file, without its ending."""
-    return F.split(text, _LINE_END, 2)[0]
+    return F.substring_index(F.substring_index(text, "\r\n", 1), "\n", 1)
 
 
 def split_fields(line: Column) -> Column:

@@ -155,11 +155,13 @@ def _records(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Add the ``expected`` column names, those in the ``header`` and the ``known`` ones in it."""
-    fields = csv_text.split_fields(F.nullif(csv_text.first_line(F.col("csv_text")), F.lit("")))
+    wanted = files.where(F.col("table_name").isin(*tables))
+    headed = with_column_once(wanted, "line", csv_text.first_line(F.col("csv_text")))
+    fields = F.when(F.col("line") != "", csv_text.split_fields(F.col("line")))
     names = F.coalesce(fields, F.array().cast("array<string>"))
     expected = _for_table({table: F.lit(CATALOG_SCHEMAS[table].names) for table in tables})
     return (
-        with_column_once(files.where(F.col("table_name").isin(*tables)), "header", names)
+        with_column_once(headed, "header", names)
         .withColumn("expected", expected)
         .withColumn("known", F.filter("header", lambda name: F.array_contains("expected", name)))
         .withColumn("loadable", F.sort_array("known") == F.sort_array("expected"))

@@ -1,6 +1,7 @@
 """Taking the catalog through a raw layer into a cleaned, typed and linked one."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from studwork.operators.frames import union_all
 from studwork.operators.profiling import row_counts
 from studwork.operators.quality import orphans
 from studwork.parameters import LICENSED_THEME_IDS
-from studwork.session import run_for_each
+from studwork.session import background_steps, run_for_each
 from studwork.sources.catalog import Catalog, decode_flags
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS, Link
 from studwork.sources.scratch import materialize
@@ -25,33 +26,33 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
 
     ``tables`` must be read straight from files, since each raw row records its ``source_file``.
     A row is rejected for a misspelled ``flag``, or else for a ``link`` to no clean row. Tables
-    are cleaned parents first, so rejections cascade.
+    are cleaned as soon as their parents are, so rejections cascade.
     """
-    spark = store.spark
+    raw: dict[str, Future] = {}
+    checked: dict[str, Future] = {}
+    clean: dict[str, Future] = {}
 
     def write_raw(table: str) -> DataFrame:
         traced = tables[table].withColumn("source_file", F.input_file_name())
         return store.replace(f"raw_{table}", traced)
 
-    raw = run_for_each(spark, write_raw, CATALOG_TABLES)
-    checked: dict[str, DataFrame] = {}
-    clean: dict[str, DataFrame] = {}
+    def check(table: str) -> DataFrame:
+        return _with_reason(raw[table].result(), table, lambda parent: clean[parent].result())
 
-    def write_clean(table: str) -> None:
-        checked[table] = _with_reason(raw[table], table, clean)
-        sound = checked[table].where("reason IS NULL").select(*CATALOG_SCHEMAS[table].names)
-        clean[table] = store.replace(f"clean_{table}", decode_flags(sound))
+    def write_clean(table: str) -> DataFrame:
+        sound = checked[table].result().where("reason IS NULL").drop("reason", "source_file")
+        return store.replace(f"clean_{table}", decode_flags(sound))
 
-    order = TopologicalSorter(
-        {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
-    )
-    order.prepare()
-    while ready := order.get_ready():
-        run_for_each(spark, write_clean, ready)
-        order.done(*ready)
-
-    rejected = union_all(_rejected(checked[table], table) for table in CATALOG_TABLES)
-    return _summary(raw, clean, store.replace(QUARANTINE, rejected))
+    parents = {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
+    with background_steps(store.spark) as start:
+        for table in CATALOG_TABLES:
+            raw[table] = start(write_raw, table)
+        for table in TopologicalSorter(parents).static_order():
+            checked[table] = start(check, table)
+            clean[table] = start(write_clean, table)
+        rejected = union_all(_rejected(rows, table) for table, rows in _results(checked).items())
+        quarantine = store.replace(QUARANTINE, rejected)
+    return _summary(_results(raw), _results(clean), quarantine)
 
 
 def clean_catalog(store: TableStore, licensed_ids: Collection[int] = LICENSED_THEME_IDS) -> Catalog:
@@ -59,12 +60,16 @@ def clean_catalog(store: TableStore, licensed_ids: Collection[int] = LICENSED_TH
     return Catalog.from_tables(lambda table: store.read(f"clean_{table}"), licensed_ids)
 
 
+def _results(steps: Mapping[str, Future]) -> dict[str, DataFrame]:
+    return {table: step.result() for table, step in steps.items()}
+
+
 def _enforced_links(table: str) -> list[Link]:
     """A theme with a missing parent is still a theme, so only links to other tables count."""
     return [link for link in LINKS if link.table == table and link.parent != table]
 
 
-def _with_reason(rows: DataFrame, table: str, clean: Mapping[str, DataFrame]) -> DataFrame:
+def _with_reason(rows: DataFrame, table: str, clean: Callable[[str], DataFrame]) -> DataFrame:
     """Add the ``reason`` to reject each row, if there is one.
 
     Rows are joined to the few values that their parents lack, and not to the parents. Those
@@ -72,7 +77,7 @@ def _with_reason(rows: DataFrame, table: str, clean: Mapping[str, DataFrame]) ->
     """
 
     def missing_values(link: Link) -> DataFrame:
-        found = orphans(rows, clean[link.parent], link)
+        found = orphans(rows, clean(link.parent), link)
         return materialize(found.select(link.column, F.lit("link").alias(f"fault_{link.column}")))
 
     flags = [name for name in FLAG_COLUMNS if name in rows.columns]

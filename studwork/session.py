@@ -1,7 +1,7 @@
 """Creating a Spark session and running independent steps on it."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
@@ -60,14 +60,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that small jobs fill the gaps left by large ones.
+@contextmanager
+def background_steps(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a step, so that small jobs fill the gaps left by large ones.
 
-    Results come in the order of the steps. All steps end before the first failure is raised.
+    Steps begin in the order given, so one may wait for the result of any earlier one. Leaving
+    the ``with`` block waits for all of them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        yield lambda step, *args: pool.submit(inheritable_thread_target(spark)(step), *args)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once. All of them end before the first failure is raised."""
+    with background_steps(spark) as start:
+        running = [start(step) for step in steps]
+    return [step.result() for step in running]
 
 
 def run_for_each(

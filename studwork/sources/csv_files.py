@@ -74,9 +74,9 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
 
 
 def _typed(table: str, field: StructField) -> Column:
-    text = F.nullif(F.col(field.name).cast("string"), F.lit(""))
+    text = F.col(field.name).cast("string")
     if not isinstance(field.dataType, IntegralType):
-        return text
+        return F.nullif(text, F.lit(""))
     complaint = f"{table}.{field.name} must be {field.dataType.simpleString()}, but holds: "
     failure = F.raise_error(F.concat(F.lit(complaint), text))
-    return F.when(text.isNotNull(), F.coalesce(parse_integer(text, field.dataType), failure))
+    return F.when(text != "", F.coalesce(parse_integer(text, field.dataType), failure))
