@@ -24,7 +24,6 @@ from studwork.sources.catalog import Catalog
 from studwork.sources.database import Database
 from studwork.sources.parquet import read_catalog_tables, read_table, stream_table
 from studwork.sources.recording_files import read_recording_files, write_recording_files
-from studwork.sources.schemas import CATALOG_TABLES
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
 from studwork.streaming.runner import await_all
@@ -77,9 +76,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe a loaded database, define its metric views and write its data guide."""
-    database = Database(spark, args.database, args.location)
-    tables = {table: database.read(table) for table in CATALOG_TABLES}
-    semantic_layer.publish(spark, tables, args.database, args.location, args.licensed_ids)
+    database = semantic_layer.publish(spark, {}, args.database, args.location, args.licensed_ids)
     data_guide.write_data_guide(database)
     print(f"Data guide: {data_guide.guide_path(database)}")
     return semantic_layer.list_published(database)

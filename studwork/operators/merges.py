@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from studwork.sources.scratch import materialize
 
-SOURCE_COLUMNS = {"source_week": "date", "source_file_id": "bigint"}
+# The type and the description of each column that a merge adds.
+SOURCE_COLUMNS = {
+    "source_week": ("date", "The feed week that delivered the row; null if it was loaded."),
+    "source_file_id": ("bigint", "The supplier file that held the row; null if it was loaded."),
+}
 
 
 def with_source(stored: DataFrame) -> DataFrame:
     """Add empty source columns to a table that the feed has not touched yet."""
-    missing = {name: kind for name, kind in SOURCE_COLUMNS.items() if name not in stored.columns}
-    return stored.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+    missing = [
+        F.lit(None).cast(data_type).alias(name, metadata={"comment": description})
+        for name, (data_type, description) in SOURCE_COLUMNS.items()
+        if name not in stored.columns
+    ]
+    return stored.select("*", *missing)
 
 
 def replace_lists(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:

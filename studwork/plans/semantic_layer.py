@@ -24,13 +24,21 @@ def publish(
     location: str | None = None,
     licensed_ids: Collection[int] = LICENSED_THEME_IDS,
 ) -> Database:
-    """Store the eight tables, typed and described, and define the three metric views over them."""
+    """Describe the eight tables, flag the licensed themes and define the three metric views.
+
+    The given ``tables`` are stored first, with their flags decoded. The others must have been
+    loaded before, and are described where they lie.
+    """
     database = Database(spark, database_name, location)
 
-    def store(table: str) -> DataFrame:
+    def store(table: str) -> None:
+        rows = decode_flags(tables[table]) if table in tables else database.read(table)
         if table == "themes":
-            return replace_themes(database, tables[table], licensed_ids)
-        return _replace_described(database, table, decode_flags(tables[table]))
+            replace_themes(database, rows, licensed_ids)
+        elif table in tables:
+            database.replace(table, _described(rows, table), descriptions.OBJECTS[table])
+        else:
+            database.redescribe(table, _described(rows, table).schema, descriptions.OBJECTS[table])
 
     def define(view: str) -> None:
         query = VIEWS[view].format(db=database.name)
@@ -50,7 +58,8 @@ def replace_themes(
     database: Database, themes: DataFrame, licensed_ids: Collection[int]
 ) -> DataFrame:
     """Store the themes with ``is_licensed_root`` filled, and the licences that follow from it."""
-    stored = _replace_described(database, "themes", flag_licensed_roots(themes, licensed_ids))
+    flagged = _described(flag_licensed_roots(themes, licensed_ids), "themes")
+    stored = database.replace("themes", flagged, descriptions.OBJECTS["themes"])
     database.replace(THEME_LICENCES, theme_licences(stored))
     return stored
 
@@ -96,10 +105,10 @@ def list_published(database: Database) -> DataFrame:
     )
 
 
-def _replace_described(database: Database, table: str, rows: DataFrame) -> DataFrame:
+def _described(rows: DataFrame, table: str) -> DataFrame:
     texts = descriptions.COLUMNS[table]
     columns = [
         F.col(name).alias(name, metadata={"comment": texts[name]}) if name in texts else name
         for name in rows.columns
     ]
-    return database.replace(table, rows.select(*columns), descriptions.OBJECTS[table])
+    return rows.select(*columns)

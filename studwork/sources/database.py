@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from studwork.sources import files
 from studwork.sources.store import TableStore
 
 
@@ -31,6 +32,8 @@ class Database(TableStore):
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.name = ".".join(_identifier(part) for part in name.split("."))
+        # The Spark catalog would read a relative path from its warehouse, not from where it is.
+        location = location and files.absolute(spark, location)
         clause = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {clause}")
         super().__init__(spark, location or spark.catalog.getDatabase(self.name).locationUri)
@@ -59,24 +62,16 @@ class Database(TableStore):
         Columns are described by the ``comment`` in their metadata. Where no description is
         given, the table or column keeps the one it had.
         """
-        table = self.qualified(name)
-        earlier = self.describe(name) if self.has(name) else None
-        if earlier and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table; replacing it would destroy it")
+        earlier = self._replaceable(name)
         folder = self._write(name, rows, self._next_number(name))
-        given = DatabaseObject(name, "table", description, rows.schema)
-        wanted = _keep_descriptions(given, earlier)
-        if wanted == earlier:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-            self.spark.catalog.refreshTable(table)
-        else:
-            if earlier:
-                self.spark.sql(f"DROP TABLE {table}")
-            self.spark.catalog.createTable(
-                table, folder, "parquet", wanted.schema, wanted.description
-            )
+        self._point(DatabaseObject(name, "table", description, rows.schema), folder, earlier)
         return self.table(name)
 
+    def redescribe(self, name: str, schema: StructType, description: str) -> None:
+        """Give a stored table new descriptions, and its name if it lacks one. No row is copied."""
+        table = DatabaseObject(name, "table", description, schema)
+        self._point(table, self.location(name), self._replaceable(name))
+
     def replace_view(self, name: str, query: str, description: str) -> None:
         """Define a described view, which is evaluated anew whenever it is read."""
         self.spark.sql(
@@ -84,6 +79,24 @@ class Database(TableStore):
             f"COMMENT {_literal(description)} AS {query}"
         )
 
+    def _replaceable(self, name: str) -> DatabaseObject | None:
+        """The table that has this name now. Dropping a managed one would delete its files."""
+        if not self.has(name):
+            return None
+        if self.spark.catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.qualified(name)} is not an external table, so it is kept")
+        return self.describe(name)
+
+    def _point(self, table: DatabaseObject, folder: str, earlier: DatabaseObject | None) -> None:
+        name, wanted = self.qualified(table.name), _keep_descriptions(table, earlier)
+        if wanted == earlier:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            self.spark.catalog.refreshTable(name)
+            return
+        if earlier:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, folder, "parquet", wanted.schema, wanted.description)
+
 
 def _keep_descriptions(table: DatabaseObject, earlier: DatabaseObject | None) -> DatabaseObject:
     kept = {field.name: column_description(field) for field in earlier.schema} if earlier else {}

@@ -1,4 +1,5 @@
 import inspect
+import os
 
 import pytest
 
@@ -33,10 +34,13 @@ def test_a_query_result_can_be_saved(spark, run, awkward_folder, tmp_path):
 def test_a_database_is_loaded_published_and_refreshed(spark, run, awkward_folder, tmp_path):
     for table, rows in read_catalog_tables(spark, awkward_folder).items():
         write_csv(rows, str(tmp_path / "landing" / table))
-    database = ["--database", "from_the_command_line", "--location", tmp_path / "database"]
+    relative_folder = os.path.relpath(tmp_path / "database")
+    database = ["--database", "from_the_command_line", "--location", relative_folder]
 
     assert "is_spare" in run("load", "--landing", tmp_path / "landing", *database)
     assert "guide.md" in run("publish", *database, "--licensed-ids", 4)
+    assert len(list((tmp_path / "database" / "inventory_parts").iterdir())) == 1
+    assert spark.catalog.getTable("from_the_command_line.inventory_parts").description
     assert "N1" in run("refresh", "--input", awkward_folder, *database)
     flags = spark.table("from_the_command_line.ip_dependency_flag")
     assert flags.where("set_num = 'N1'").first().ip_dependent

@@ -12,6 +12,7 @@ from studwork.operators import feed
 from studwork.plans import feed_layers, semantic_layer, weekly_refresh
 from studwork.queries import feed_sql
 from studwork.sources.catalog import Catalog
+from studwork.sources.database import column_description
 from studwork.sources.parquet import read_catalog_tables
 from tests.awkward_tables import SETS_HEADER, SUPPLIER_FILES, supplier_file
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
@@ -84,4 +85,5 @@ def test_refreshing_a_published_database_moves_its_views(spark, awkward_folder):
     moves = weekly_refresh.run_weekly_refresh(files_of(spark), Catalog(database.read), database)
     assert_matches_sql(moves, awkward_folder, feed_sql.WEEKLY_METRICS_REFRESH)
     assert_same_rows(database.table("set_complexity_score"), database.table(weekly_refresh.SCORES))
-    assert database.describe("inventory_parts").description
+    lines = database.describe("inventory_parts")
+    assert lines.description and all(map(column_description, lines.schema))

@@ -20,7 +20,8 @@ from studwork.sources.parquet import read_table, stream_table
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
 from studwork.streaming.runner import await_all
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.awkward_tables import SET_PRICES
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
 
 
 def failing_on_second_batch(append):
@@ -126,6 +127,26 @@ def test_delivery_scoring(spark, run_roughly, store, sample_folder, catalog):
     assert_same_rows(scores, rescored.select(*scores.columns))
 
 
+def test_a_running_stream_updates_its_table_as_files_land(spark, store, tmp_path):
+    landing = tmp_path / "set_prices.parquet"
+    landing.mkdir()
+    quotes = stream_table(spark, str(tmp_path), "set_prices")
+    running = prices.start_latest_premiums(quotes, store, interval="200 milliseconds")
+    by_id = {quote[0]: quote for quote in SET_PRICES}
+    try:
+        for count, (arriving, latest) in enumerate([(1, 1), (4, 4), (13, 4)], start=1):
+            pq.write_table(arrow_table("set_prices", [by_id[arriving]]), landing / "_upload")
+            (landing / "_upload").rename(landing / f"{arriving}.parquet")
+            # The first wait can end on a look at the folder that began before the file landed.
+            running[0].processAllAvailable()
+            running[0].processAllAvailable()
+            stored = prices.live_premiums(store).read().select("quote_count", "quote_id")
+            assert_same_rows(stored, [(count, latest)])
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 @pytest.mark.parametrize(
     "query",
     [
