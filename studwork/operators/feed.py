@@ -30,10 +30,14 @@ def feed_key(table: str) -> str:
     return CATALOG_SCHEMAS[table].names[0]
 
 
-def distinct_files(files: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
-    """Each file once, however often it was delivered; optionally only those for some tables."""
-    wanted = files if tables is None else files.where(F.col("table_name").isin(*tables))
-    return wanted.dropDuplicates(["file_id"])
+def files_for(files: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The files that deliver rows for one of the tables."""
+    return files.where(F.col("table_name").isin(*tables))
+
+
+def distinct_files(files: DataFrame) -> DataFrame:
+    """Each file once, however often it was delivered."""
+    return files.dropDuplicates(["file_id"])
 
 
 def delivery_timeliness(files: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def delivery_timeliness(files: DataFrame) -> DataFrame:
     weeks_apart = F.ceil(F.datediff("feed_week", F.lag("feed_week").over(in_order)) / 7)
     delay_days = F.datediff(F.to_date("received_at"), "feed_week")
     return (
-        files.where(F.col("table_name").isin(*FEED_TABLES))
+        files_for(files, FEED_TABLES)
         .groupBy("file_id", "table_name", "feed_week", delay_days.alias("delay_days"))
         .agg(F.count("*").alias("deliveries"))
         .groupBy("table_name", "feed_week")
@@ -155,7 +159,7 @@ def _records(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Add the ``expected`` column names, those in the ``header`` and the ``known`` ones in it."""
-    wanted = files.where(F.col("table_name").isin(*tables))
+    wanted = files_for(files, tables)
     headed = with_column_once(wanted, "line", csv_text.first_line(F.col("csv_text")))
     fields = F.when(F.col("line") != "", csv_text.split_fields(F.col("line")))
     names = F.coalesce(fields, F.array().cast("array<string>"))

@@ -97,6 +97,7 @@ def baseline_risks(
     """
     originals = _labelled(sets.where("NOT ip_dependent"), history, days)
     every_bin = literal_rows(sets.sparkSession, zip(AGE_BINS), "age_bin string")
+    # There is one rate per age bin, which bounds both this window and the broadcast below.
     all_bins = Window.partitionBy()
     overall = F.try_divide(F.sum("retired").over(all_bins), F.sum("sets").over(all_bins))
     rate_per_bin = (

@@ -27,10 +27,10 @@ def number_rows(
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     ).withColumn("_run", F.struct("_range", *within))
 
-    # A group has at most one row per range here, so these windows are small.
+    # A group has at most one row per range here, so these windows and their result are small.
     group = Window.partitionBy(*(F.col("_run")[name] for name in within))
     rows_so_far = F.sum("rows").over(group.orderBy("_run._range"))
-    runs = (
+    runs = materialize(
         placed.groupBy("_run")
         .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
         .select(

@@ -24,7 +24,7 @@ from studwork.operators.recordings.events import (
 from studwork.operators.recordings.timeline import with_cut_flag
 from studwork.sources.scratch import materialize
 
-# The one Python helper travels with its tasks, so executors need no copy of this package.
+# The Python helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(page_tree)
 
 

@@ -63,7 +63,7 @@ def quarantine(checked: DataFrame, store: TableStore) -> DataFrame:
 
 def check_files(files: DataFrame, tables: Sequence[str] = feed.FEED_TABLES) -> DataFrame:
     """The checked records of the distinct files for some tables."""
-    return feed.check_records(feed.distinct_files(files, tables), tables)
+    return feed.check_records(feed.distinct_files(feed.files_for(files, tables)), tables)
 
 
 def write_linked_part_lines(files: DataFrame, catalog: Catalog, store: TableStore) -> DataFrame:

@@ -12,6 +12,7 @@ from studwork.operators.frames import union_all
 from studwork.plans import feed_layers
 from studwork.session import run_together
 from studwork.sources.store import TableStore
+from studwork.streaming.copies import first_deliveries
 from studwork.streaming.live_table import LiveTable
 from studwork.streaming.runner import cached, start_stream
 
@@ -48,7 +49,7 @@ def start_feed_ingest(
                 *(partial(layers.append, name, rows, batch_id) for name, rows in outputs.items()),
             )
 
-    new_files = feed.distinct_files(files, feed.FEED_TABLES)
+    new_files = first_deliveries(feed.files_for(files, feed.FEED_TABLES), "file_id")
     return start_stream("feed_ingest", new_files, store, write_batch, interval)
 
 
@@ -79,6 +80,12 @@ def weekly_intake(store: TableStore) -> DataFrame:
     )
 
 
+def new_part_records(files: DataFrame) -> DataFrame:
+    """The checked records of the inventory-line files in a stream, each file once."""
+    tables = ["inventory_parts"]
+    return feed.check_records(first_deliveries(feed.files_for(files, tables), "file_id"), tables)
+
+
 def live_part_lines(store: TableStore, snapshot_every: int = 50) -> LiveTable:
     """The inventory lines as kept by ``start_parts_refresh``."""
     merge = partial(merges.replace_lists, key="inventory_id")
@@ -104,8 +111,7 @@ def start_parts_refresh(
                 lambda: store.append(PARTS_QUARANTINE, feed.rejected_records(checked), batch_id),
             )
 
-    records = feed_layers.check_files(files, ["inventory_parts"])
-    return start_stream("parts_refresh", records, store, write_batch, interval)
+    return start_stream("parts_refresh", new_part_records(files), store, write_batch, interval)
 
 
 def list_sizes(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from studwork.functions.aggregates import sums_of
 from studwork.operators.frames import literal_rows, union_all
 from studwork.operators.market import is_late, is_usable, latest_quote, premium
 from studwork.sources.store import TableStore
+from studwork.streaming.copies import first_deliveries
 from studwork.streaming.live_table import LiveTable
 from studwork.streaming.runner import cached, start_stream
 
@@ -38,7 +39,7 @@ def start_latest_premiums(
     table = live_premiums(store, snapshot_every)
     table.start_from(literal_rows(store.spark, [], _PREMIUM_COLUMNS))
     premiums = (
-        _each_once(quotes.where(is_usable()))
+        first_deliveries(quotes.where(is_usable()), "quote_id")
         .groupBy("set_num")
         .agg(F.count("*").alias("quote_count"), latest_quote().alias("latest"))
         .select("set_num", "quote_count", "latest.*")
@@ -48,7 +49,7 @@ def start_latest_premiums(
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         store.append(UNUSABLE_QUOTES, batch, batch_id)
 
-    unusable = _each_once(quotes.where(~is_usable()))
+    unusable = first_deliveries(quotes.where(~is_usable()), "quote_id")
     return [
         start_stream("latest_premiums", premiums, store, table.apply, interval, "update"),
         start_stream(UNUSABLE_QUOTES, unusable, store, set_aside, interval),
@@ -79,7 +80,7 @@ def start_price_weeks(
         with cached(batch):
             table.apply(_sum_per_week(per_set.join(flags, "set_num")), batch_id)
 
-    usable = _each_once(quotes.where(is_usable()))
+    usable = first_deliveries(quotes.where(is_usable()), "quote_id")
     return start_stream("price_weeks", usable, store, write_batch, interval)
 
 
@@ -98,10 +99,6 @@ def _sum_per_week(*sums: DataFrame) -> DataFrame:
     return union_all(sums).groupBy("week_start", "ip_dependent").agg(*measures)
 
 
-def _each_once(quotes: DataFrame) -> DataFrame:
-    return quotes.dropDuplicates(["quote_id"])
-
-
 def _newest_per_set(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """A set's count of quotes only ever rises, so it tells which of its rows is the newest."""
     return (

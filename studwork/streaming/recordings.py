@@ -12,6 +12,7 @@ from studwork.operators.recordings import events
 from studwork.operators.recordings.redaction import redact
 from studwork.session import run_together
 from studwork.sources.store import TableStore
+from studwork.streaming.copies import first_deliveries
 from studwork.streaming.runner import cached, start_stream
 
 ACCEPTED = "intake_recordings"
@@ -42,7 +43,7 @@ def start_recording_intake(
             )
 
     uploads = recordings.select("recording_id", "received_at", "events_json")
-    new_uploads = events.distinct_recordings(uploads)
+    new_uploads = first_deliveries(uploads, "recording_id")
     return start_stream("recording_intake", new_uploads, store, write_batch, interval)
 
 

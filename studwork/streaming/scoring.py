@@ -9,12 +9,12 @@ from studwork.models.classifier import with_risk
 from studwork.models.registry import ModelRegistry
 from studwork.operators import feed, inventory, metrics
 from studwork.operators.features import NUMERIC_FEATURES, with_age_bin
-from studwork.plans.feed_layers import check_files
 from studwork.plans.risk_training import RISK_MODEL
 from studwork.session import run_together
 from studwork.sources.catalog import Catalog
 from studwork.sources.scratch import materialize
 from studwork.sources.store import TableStore
+from studwork.streaming.feed import new_part_records
 from studwork.streaming.runner import cached, start_stream
 
 _SCORES = "delivery_scores"
@@ -51,7 +51,7 @@ def start_delivery_scoring(
             )
             store.append(_SCORES, scores, batch_id)
 
-    records = feed.accepted_records(check_files(files, ["inventory_parts"]), "inventory_parts")
+    records = feed.accepted_records(new_part_records(files), "inventory_parts")
     lines = inventory.without_spares(records).select("file_id", "inventory_id", "color_id")
     return start_stream(_SCORES, lines, store, write_batch, interval)
 

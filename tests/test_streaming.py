@@ -19,7 +19,8 @@ from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table, stream_table
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
-from studwork.streaming.runner import await_all
+from studwork.streaming.copies import first_deliveries
+from studwork.streaming.runner import await_all, start_stream
 from tests.awkward_tables import SET_PRICES
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
 
@@ -127,6 +128,18 @@ def test_delivery_scoring(spark, run_roughly, store, sample_folder, catalog):
     assert_same_rows(scores, rescored.select(*scores.columns))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, store, tmp_path):
+    flood = arrow_table("set_prices", SET_PRICES + SET_PRICES[:1] * 50_000)
+    pq.write_table(flood, tmp_path / "set_prices.parquet")
+    quotes = first_deliveries(stream_table(spark, str(tmp_path), "set_prices"), "quote_id")
+    stream = start_stream("quotes", quotes, store, partial(store.append, "quotes"))
+    stream.awaitTermination()
+
+    assert_same_rows(store.read_appended("quotes"), set(SET_PRICES))
+    [state] = stream.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_updates_its_table_as_files_land(spark, store, tmp_path):
     landing = tmp_path / "set_prices.parquet"
     landing.mkdir()
