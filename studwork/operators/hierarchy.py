@@ -3,7 +3,7 @@
 Each node keeps a summary of the stretch of ancestors it has seen and a pointer to the node after
 that stretch. A pass joins the table to itself a few times, which multiplies the length of every
 stretch, so the number of passes grows with the logarithm of the depth. The tree is never
-collected.
+collected. Ids must be unique, which ``quality.repeated_keys`` can check.
 """
 
 from collections.abc import Callable

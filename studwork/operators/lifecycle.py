@@ -62,7 +62,7 @@ def licensed_uplift(
 ) -> DataFrame:
     """The retirement rate of licensed sets over that of original ones, by age and for ``all``.
 
-    ``sets`` are those of ``metrics.licensed_sets``. A ``rate_ratio`` of 1.3 means 30% faster.
+    ``sets`` are those of ``metrics.sets_with_licence``. A ``rate_ratio`` of 1.3 means 30% faster.
     """
     licensed, retired = F.col("ip_dependent"), F.col("label") == 1
     counted_twice = _labelled(sets, history, days).withColumn(

@@ -40,7 +40,7 @@ def theme_licences(themes: DataFrame) -> DataFrame:
     )
 
 
-def licensed_sets(catalog: Catalog) -> DataFrame:
+def sets_with_licence(catalog: Catalog) -> DataFrame:
     """The sets with a known theme, with all their columns and ``ip_dependent``."""
     flags = theme_licences(catalog["themes"]).select("theme_id", "ip_dependent")
     return catalog["brick_sets"].join(flags, "theme_id")
@@ -48,7 +48,7 @@ def licensed_sets(catalog: Catalog) -> DataFrame:
 
 def ip_dependency_flags(catalog: Catalog) -> DataFrame:
     """Whether each set's theme, or any theme above it, is a licensed franchise."""
-    return licensed_sets(catalog).select("set_num", "theme_id", "ip_dependent")
+    return sets_with_licence(catalog).select("set_num", "theme_id", "ip_dependent")
 
 
 def sized_sets(catalog: Catalog, *set_columns: str, **measures: Column) -> DataFrame:

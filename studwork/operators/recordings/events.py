@@ -29,6 +29,11 @@ def up_to_here(*order: Column | str) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def or_end_of_time(milliseconds: Column) -> Column:
+    """Stand in the greatest time for one that overflowed, so one absurd value stops no job."""
+    return F.coalesce(milliseconds, F.lit(2**63 - 1))
+
+
 def data_text(name: str) -> Column:
     """A text member of the ``data`` of the row's ``event``."""
     return json_values.text_at(F.col("event"), f"$.data.{name}")
@@ -81,7 +86,7 @@ def scan_events(recordings: DataFrame) -> DataFrame:
         parse_elements(recordings.select("recording_id", "events_json"))
         .where("timestamp_ms IS NOT NULL")
         .withColumn("start_ms", F.min("timestamp_ms").over(whole_recording()))
-        .withColumn("t_ms", F.col("timestamp_ms") - F.col("start_ms"))
+        .withColumn("t_ms", or_end_of_time(F.try_subtract("timestamp_ms", "start_ms")))
         .select("recording_id", "pos", "t_ms", "event_type", "event", "start_ms")
     )
 
@@ -129,6 +134,6 @@ def validate(recordings: DataFrame) -> DataFrame:
             F.when(well_formed, event_count).alias("event_count"),
             F.when(well_formed, F.count("pos") - event_count).alias("bad_elements"),
             F.when(well_formed, F.count_if("steps_back")).alias("backward_steps"),
-            (F.max(timestamp) - F.min(timestamp)).alias("duration_ms"),
+            F.try_subtract(F.max(timestamp), F.min(timestamp)).alias("duration_ms"),
         )
     )

@@ -7,7 +7,6 @@ from studwork.functions.json_values import replace_member
 from studwork.operators.recordings import events, timeline
 from studwork.operators.recordings.annotations import cues
 from studwork.operators.recordings.redaction import redact
-from studwork.session import run_together
 from studwork.sources.store import TableStore
 
 PUBLISHED = "published_recordings"
@@ -20,17 +19,13 @@ def publish_recordings(recordings: DataFrame, store: TableStore) -> DataFrame:
 
     Replaces the table of published recordings, which has one JSON array per row and is returned,
     and the table of their annotations on the new timeline. All edits refer to the original
-    timeline. What was written is read back, and a recording that is unsound fails the job.
+    timeline. The arrays are read back and checked before they replace the earlier ones.
     """
     distinct = events.distinct_recordings(recordings)
     rejected = store.replace(QUARANTINE, events.validate(distinct).where("status != 'ok'"))
     edited = _edit(events.scan_events(distinct.join(rejected, "recording_id", "anti")), distinct)
-    published = store.replace(PUBLISHED, _assemble(edited))
-    run_together(
-        store.spark,
-        lambda: store.replace(PUBLISHED_ANNOTATIONS, _move_annotations(distinct, published)),
-        lambda: check_published(published),
-    )
+    published = store.replace(PUBLISHED, _assemble(edited), check=check_published)
+    store.replace(PUBLISHED_ANNOTATIONS, _move_annotations(distinct, published))
     return published
 
 
@@ -61,8 +56,10 @@ def _edit(scanned: DataFrame, recordings: DataFrame) -> DataFrame:
     with_clicks = timeline.inject_clicks(scanned, recordings)
     remaining = timeline.with_cut_flag(with_clicks, recordings).where("injected OR NOT is_cut")
     retimed = events.with_seq(timeline.retime(remaining, recordings), *timeline.ORDER_WITH_CLICKS)
-    stamped = replace_member(F.col("event"), "timestamp", F.expr("start_ms + offset_ms"))
-    in_whole_ms = retimed.withColumn("offset_ms", F.rint("new_t_ms").cast("bigint"))
+    offset_ms = events.or_end_of_time(F.rint("new_t_ms").try_cast("bigint"))
+    timestamp = events.or_end_of_time(F.try_add("start_ms", "offset_ms"))
+    stamped = replace_member(F.col("event"), "timestamp", timestamp)
+    in_whole_ms = retimed.withColumn("offset_ms", offset_ms)
     return redact(in_whole_ms.withColumn("event", stamped))
 
 

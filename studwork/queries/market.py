@@ -21,14 +21,14 @@ def premium_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_index_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly resale price index of licensed and of original sets."""
-    sets = metrics.licensed_sets(Catalog.from_folder(spark, folder))
+    sets = metrics.sets_with_licence(Catalog.from_folder(spark, folder))
     return market.monthly_price_index(sets, read_table(spark, folder, "set_prices"))
 
 
 def premium_around_retirement(spark: SparkSession, folder: str) -> DataFrame:
     """How resale premiums move in the months before and after a set is retired."""
     return market.premiums_around_retirement(
-        metrics.licensed_sets(Catalog.from_folder(spark, folder)),
+        metrics.sets_with_licence(Catalog.from_folder(spark, folder)),
         read_table(spark, folder, "set_lifecycle"),
         read_table(spark, folder, "set_prices"),
     )
@@ -37,7 +37,7 @@ def premium_around_retirement(spark: SparkSession, folder: str) -> DataFrame:
 def theme_year_context(spark: SparkSession, folder: str) -> DataFrame:
     """The demand context of each theme and year: releases, retirements and resale premium."""
     return market.theme_year_context(
-        metrics.licensed_sets(Catalog.from_folder(spark, folder)),
+        metrics.sets_with_licence(Catalog.from_folder(spark, folder)),
         read_table(spark, folder, "set_lifecycle"),
         read_table(spark, folder, "set_prices"),
         RiskCalendar().history_end,

@@ -38,13 +38,13 @@ def retirement_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def licensed_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """How much faster licensed sets retire than original ones, overall and by age."""
-    sets = metrics.licensed_sets(Catalog.from_folder(spark, folder))
+    sets = metrics.sets_with_licence(Catalog.from_folder(spark, folder))
     return lifecycle.licensed_uplift(sets, read_table(spark, folder, "set_lifecycle"))
 
 
 def uplift_baseline_risk(spark: SparkSession, folder: str) -> DataFrame:
     """A rule-based risk for each set on sale: the rate for its age, 30% more if it is licensed."""
-    sets = metrics.licensed_sets(Catalog.from_folder(spark, folder))
+    sets = metrics.sets_with_licence(Catalog.from_folder(spark, folder))
     return lifecycle.baseline_risks(sets, read_table(spark, folder, "set_lifecycle"))
 
 

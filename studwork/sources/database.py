@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from studwork.sources import files
-from studwork.sources.store import TableStore
+from studwork.sources.store import Check, TableStore
 
 
 class DatabaseObject(NamedTuple):
@@ -56,14 +56,21 @@ class Database(TableStore):
         kind = "view" if entry.tableType == "VIEW" else "table"
         return DatabaseObject(name, kind, entry.description, self.table(name).schema)
 
-    def replace(self, name: str, rows: DataFrame, description: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        description: str | None = None,
+        *,
+        check: Check | None = None,
+    ) -> DataFrame:
         """Replace a table's rows and schema.
 
         Columns are described by the ``comment`` in their metadata. Where no description is
         given, the table or column keeps the one it had.
         """
         earlier = self._replaceable(name)
-        folder = self._write(name, rows, self._next_number(name))
+        folder = self._write(name, rows, self._next_number(name), check=check)
         self._point(DatabaseObject(name, "table", description, rows.schema), folder, earlier)
         return self.table(name)
 

@@ -1,7 +1,7 @@
 """Job outputs as Parquet folders that readers see whole or not at all.
 
 Every write goes to a new folder, ``<root>/<table>/commit=<number>-<attempt>``, and counts once
-Spark has put its ``_SUCCESS`` marker there. A job can therefore replace a table that it is
+a ``_SUCCESS`` marker has been put there. A job can therefore replace a table that it is
 reading, and one that stops halfway leaves the earlier table in place. Nothing is ever deleted.
 A table has one writer at a time.
 """
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from studwork.sources import files
 
+Check = Callable[[DataFrame], None]
+
 _MARKER = "_SUCCESS"
 
 
@@ -45,9 +47,13 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no {name}")
         return commits[max(commits)]
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's rows and schema, and return them as stored."""
-        return self._read([self._write(name, rows, self._next_number(name))], rows.schema)
+    def replace(self, name: str, rows: DataFrame, *, check: Check | None = None) -> DataFrame:
+        """Make ``rows`` the table's rows and schema, and return them as stored.
+
+        ``check`` is given the written rows before any reader sees them. If it raises, none will.
+        """
+        folder = self._write(name, rows, self._next_number(name), check=check)
+        return self._read([folder], rows.schema)
 
     def read(self, name: str, number: int | None = None) -> DataFrame:
         """A table as it was last replaced, or as of the write with a given number."""
@@ -75,24 +81,32 @@ class TableStore:
 
     def save(self, name: str, write: Callable[[str], None]) -> str:
         """Commit something that is not a table. ``write`` fills the folder, which is returned."""
-        folder = self._new_folder(name, self._next_number(name))
-        write(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return folder
+        return self._commit(name, self._next_number(name), write)
 
     def _next_number(self, name: str) -> int:
         return max(self.commits(name), default=-1) + 1
 
-    def _new_folder(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/{_prefix(number)}{uuid4().hex[:8]}"
+    def _commit(self, name: str, number: int, write: Callable[[str], None]) -> str:
+        folder = f"{self.root}/{name}/commit={number:010d}-{uuid4().hex[:8]}"
+        write(folder)
+        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        return folder
 
     def _write(
-        self, name: str, rows: DataFrame, number: int, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        number: int,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
     ) -> str:
-        folder = self._new_folder(name, number)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
-        return folder
+        def write(folder: str) -> None:
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.parquet(folder, partitionBy=list(partition_by) or None)
+            if check:
+                check(self._read([folder], rows.schema))
+
+        return self._commit(name, number, write)
 
     def _read(self, folders: list[str], schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -101,7 +115,3 @@ class TableStore:
             return reader.parquet(*paths)
         table_folder = folders[0].rpartition("/")[0]
         return reader.option("basePath", table_folder).parquet(*paths).drop("commit")
-
-
-def _prefix(number: int) -> str:
-    return f"commit={number:010d}-"

@@ -10,7 +10,7 @@ from studwork.operators.recordings import events, timeline
 from studwork.plans import recording_publish, recording_tables
 from studwork.queries import recordings_sql
 from studwork.sources.parquet import read_table
-from tests.awkward_tables import START, cue, edit, event, recording
+from tests.awkward_tables import LONGEST, START, cue, edit, event, recording
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 
 TIMES = [0, 1_000, 2_000, 3_000, 10_000]
@@ -208,6 +208,14 @@ def test_published_annotations_follow_their_events_and_a_rerun_replaces_them(spa
     )
 
 
+def test_absurd_times_do_not_stop_publishing(spark, store):
+    extremes = [{"type": 2, "timestamp": -LONGEST}, {"type": 3, "timestamp": LONGEST}]
+    absurd_edits = [edit("speed", 0, 5, 1e-300), edit("click", LONGEST, node=1)]
+    uploads = [recording(1, extremes), recording(2, [event(2, 0), event(3, 9)], edits=absurd_edits)]
+    published = recording_publish.publish_recordings(frame(spark, "recordings", uploads), store)
+    assert recording_publish.published_events(published).count() == 5
+
+
 @pytest.mark.parametrize("written", [[event(2, 5), event(3, 0)], "[{"])
 def test_an_unsound_published_recording_fails_the_check(spark, written):
     with pytest.raises(RuntimeError, match="unsound"):

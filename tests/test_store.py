@@ -29,6 +29,16 @@ def test_a_failed_write_leaves_the_earlier_table(spark, store):
     assert_same_rows(store.read("numbers"), [(0,)])
 
 
+def test_rows_that_fail_their_check_are_never_seen(spark, store):
+    def refuse(written):
+        raise ValueError(f"{written.count()} rows are too many")
+
+    store.replace("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="5 rows"):
+        store.replace("numbers", spark.range(5), check=refuse)
+    assert_same_rows(store.read("numbers"), [(0,)])
+
+
 def test_a_failed_or_repeated_batch_is_read_once(spark, store):
     store.append("log", spark.range(0, 2), batch_id=0)
     with pytest.raises(PySparkException, match="stop"):
