@@ -5,7 +5,7 @@ import pytest
 
 from studwork.session import build_session
 from studwork.sources.store import TableStore
-from tests import awkward_tables
+from tests import awkward_tables, random_tables
 from tests.helpers import write_tables
 
 
@@ -41,6 +41,11 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.TABLES)
 
 
+@pytest.fixture(scope="session")
+def random_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("random"), random_tables.draw_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

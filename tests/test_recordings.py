@@ -173,9 +173,9 @@ def edited_by_hand(elements, edits):
     ]
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "random", "empty"])
 def test_publishing_equals_editing_each_recording_by_hand(spark, store, request, tables):
-    folder = request.getfixturevalue(tables)
+    folder = request.getfixturevalue(f"{tables}_folder")
     valid = f"""SELECT DISTINCT recording_id, events_json, edits
         FROM recordings JOIN ({recordings_sql.LOG_VALIDATE}) USING (recording_id)
         WHERE status = 'ok'"""
@@ -188,7 +188,7 @@ def test_publishing_equals_editing_each_recording_by_hand(spark, store, request,
         pairs = zip(written.pop(recording_id, []), expected, strict=True)
         for seq, (got, (wanted, added)) in enumerate(pairs, start=1):
             assert got == wanted | {"timestamp": pytest.approx(wanted["timestamp"], abs=0.51)}
-            shown = [wanted.get("data", {}).get(name) for name in ("text", "href")]
+            shown = [(wanted.get("data") or {}).get(name) for name in ("text", "href")]
             expected_rows.append((recording_id, seq, got["type"], added, *shown, got["timestamp"]))
     assert not written
     assert_same_rows(recording_publish.published_events(published), expected_rows)
