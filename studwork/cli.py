@@ -14,16 +14,16 @@ from studwork.parameters import LICENSED_THEME_IDS, RiskCalendar
 from studwork.plans import data_guide, semantic_layer
 from studwork.plans.catalog_load import load_catalog
 from studwork.plans.layered_ingest import ingest
-from studwork.plans.recording_publish import publish_recordings
+from studwork.plans.recording_publish import PUBLISHED_ANNOTATIONS, publish_recordings
 from studwork.plans.risk_run import run_retirement_risk
 from studwork.plans.risk_training import RiskTraining
 from studwork.plans.weekly_refresh import run_weekly_refresh
 from studwork.queries.index import all_queries
 from studwork.session import build_session
+from studwork.sources import recording_files
 from studwork.sources.catalog import Catalog
 from studwork.sources.database import Database
 from studwork.sources.parquet import read_catalog_tables, read_table, stream_table
-from studwork.sources.recording_files import read_recording_files, write_recording_files
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
 from studwork.streaming.runner import await_all
@@ -47,7 +47,7 @@ _OPTIONS = {
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--location": {"help": "folder of the database (default: in Spark's warehouse)"},
     "--files": {"required": True, "help": "folder with one JSON file per recording"},
-    "--export": {"help": "new folder to write each published recording to, as a file"},
+    "--export": {"help": "new folder for the files that a player loads"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--licensed-ids": {"type": int, "nargs": "*", "default": LICENSED_THEME_IDS, "metavar": "ID"},
@@ -113,16 +113,19 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _import_recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the recordings table of an input folder from exported JSON files."""
-    read_recording_files(spark, args.files).write.parquet(f"{args.input}/recordings.parquet")
+    exports = recording_files.read_recording_files(spark, args.files)
+    exports.write.parquet(f"{args.input}/recordings.parquet")
     return read_table(spark, args.input, "recordings")
 
 
 def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Edit, redact and publish the session recordings."""
-    uploads = read_table(spark, args.input, "recordings")
-    published = publish_recordings(uploads, TableStore(spark, args.output))
+    store = TableStore(spark, args.output)
+    published = publish_recordings(read_table(spark, args.input, "recordings"), store)
     if args.export:
-        write_recording_files(published, args.export)
+        cues = store.read(PUBLISHED_ANNOTATIONS)
+        recording_files.write_recording_files(published, f"{args.export}/events")
+        recording_files.write_annotation_files(cues, f"{args.export}/annotations")
     return published
 
 

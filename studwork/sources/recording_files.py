@@ -1,11 +1,16 @@
-"""Recordings as a recorder exports them and a player loads them: one JSON array per file."""
+"""Recordings as a recorder exports them and a player loads them, with their cues."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studwork.sources.files import escape_glob
 from studwork.sources.schemas import SCHEMAS
 
+# The parts of the player's annotation format.
+_FRONT_MATTER = "---\nversion: 1\n---"
+_SECTION = "## Section: %s\n"
+_ANNOTATION = "### Annotation: %s\n---\ntimestamp: %d"
+
 
 def read_recording_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.json`` files of a folder as a recordings table, with no annotations or edits yet.
@@ -26,3 +31,35 @@ def write_recording_files(recordings: DataFrame, folder: str) -> None:
     """Write each recording's array as the one file of a new folder ``recording_id=<id>``."""
     arrays = recordings.select("recording_id", F.col("events_json").alias("value"))
     arrays.write.partitionBy("recording_id").text(folder)
+
+
+def write_annotation_files(cues: DataFrame, folder: str) -> None:
+    """Write each recording's cues as the one Markdown file of a new folder ``recording_id=<id>``.
+
+    ``cues`` has one row per annotation. They are listed in playing order, with a heading
+    wherever the section changes.
+    """
+    in_order = Window.partitionBy("recording_id").orderBy("t_ms", "annotation_pos")
+    section = _one_line("section")
+    heading = F.when(
+        ~section.eqNullSafe(F.lag(section).over(in_order)), F.format_string(_SECTION, section)
+    )
+    entry = F.concat_ws(
+        "\n",
+        heading,
+        F.format_string(_ANNOTATION, _one_line("title"), "t_ms"),
+        F.when(F.col("color") != "", F.concat(F.lit("color: "), _one_line("color"))),
+        F.when(F.col("autopause"), "autopause: true"),
+        F.lit("---"),
+    )
+    entries = F.sort_array(F.collect_list(F.struct("t_ms", "annotation_pos", "entry")))["entry"]
+    documents = (
+        cues.withColumn("entry", entry)
+        .groupBy("recording_id")
+        .agg(F.concat_ws("\n\n", F.lit(_FRONT_MATTER), entries).alias("value"))
+    )
+    documents.write.partitionBy("recording_id").text(folder)
+
+
+def _one_line(column: str) -> Column:
+    return F.coalesce(F.regexp_replace(column, r"\s+", " "), F.lit("Untitled"))

@@ -10,6 +10,7 @@ from studwork.operators.recordings import events, timeline
 from studwork.plans import recording_publish, recording_tables
 from studwork.queries import recordings_sql
 from studwork.sources.parquet import read_table
+from studwork.sources.recording_files import write_annotation_files
 from tests.awkward_tables import LONGEST, START, cue, edit, event, recording
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 
@@ -208,6 +209,23 @@ def test_published_annotations_follow_their_events_and_a_rerun_replaces_them(spa
     )
 
 
+def test_annotations_are_exported_in_playing_order_under_their_sections(spark, store, tmp_path):
+    cues = [cue("Last", 9, None), cue("Two\nlines", 5), cue("First", 0, "Intro", "#4CAF50", True)]
+    recording_publish.publish_recordings(session(spark, annotations=cues)[1], store)
+    published_cues = store.read(recording_publish.PUBLISHED_ANNOTATIONS)
+    write_annotation_files(published_cues, str(tmp_path / "cues"))
+
+    [document] = tmp_path.glob("cues/recording_id=1/part-*")
+    assert document.read_text().split("\n\n") == [
+        "---\nversion: 1\n---",
+        "## Section: Intro",
+        "### Annotation: First\n---\ntimestamp: 0\ncolor: #4CAF50\nautopause: true\n---",
+        "### Annotation: Two lines\n---\ntimestamp: 5\n---",
+        "## Section: Untitled",
+        "### Annotation: Last\n---\ntimestamp: 9\n---\n",
+    ]
+
+
 def test_absurd_times_do_not_stop_publishing(spark, store):
     extremes = [{"type": 2, "timestamp": -LONGEST}, {"type": 3, "timestamp": LONGEST}]
     absurd_edits = [edit("speed", 0, 5, 1e-300), edit("click", LONGEST, node=1)]
