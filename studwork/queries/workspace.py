@@ -1,4 +1,8 @@
-"""Throwaway places for the output of jobs that are run for their result."""
+"""Throwaway places for the output of jobs that are run for their result.
+
+Their files go when the application ends. A persistent metastore keeps the names of the databases,
+which all start with ``studwork_`` and can be dropped.
+"""
 
 from uuid import uuid4
 
