@@ -5,6 +5,8 @@ broadcasts it only if it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +16,20 @@ from studwork.sources import files
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared)
+    return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage."""
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the rows last only for a ``with`` block."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield _written_to(folder, rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,3 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(scratch_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return shared or tempfile.gettempdir()
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

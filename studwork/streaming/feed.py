@@ -11,10 +11,11 @@ from studwork.operators import feed, merges
 from studwork.operators.frames import union_all
 from studwork.plans import feed_layers
 from studwork.session import run_together
+from studwork.sources.scratch import staged
 from studwork.sources.store import TableStore
 from studwork.streaming.copies import first_deliveries
 from studwork.streaming.live_table import LiveTable
-from studwork.streaming.runner import cached, start_stream
+from studwork.streaming.runner import start_stream
 
 FILES = "feed_files"
 PARTS_QUARANTINE = "live_inventory_parts_quarantine"
@@ -37,15 +38,15 @@ def start_feed_ingest(
     layers = ingested_layers(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(feed.check_records(batch)) as checked:
+        with staged(batch) as landed, staged(feed.check_records(landed)) as checked:
             outputs = {
-                FILES: batch.drop("csv_text"),
+                FILES: landed.drop("csv_text"),
                 feed_layers.QUARANTINE: feed.rejected_records(checked),
                 **{clean_table(t): feed.accepted_records(checked, t) for t in feed.FEED_TABLES},
             }
             run_together(
                 store.spark,
-                partial(feed_layers.append_raw, batch, layers, batch_id),
+                partial(feed_layers.append_raw, landed, layers, batch_id),
                 *(partial(layers.append, name, rows, batch_id) for name, rows in outputs.items()),
             )
 
@@ -103,8 +104,8 @@ def start_parts_refresh(
     lines = live_part_lines(store, snapshot_every)
     lines.start_from(merges.with_source(initial_lines))
 
-    def write_batch(checked: DataFrame, batch_id: int) -> None:
-        with cached(checked):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as checked:
             run_together(
                 store.spark,
                 lambda: lines.apply(feed.accepted_records(checked, "inventory_parts"), batch_id),

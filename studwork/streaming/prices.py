@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from studwork.functions.aggregates import sums_of
 from studwork.operators.frames import literal_rows, union_all
 from studwork.operators.market import is_late, is_usable, latest_quote, premium
+from studwork.sources.scratch import staged
 from studwork.sources.store import TableStore
 from studwork.streaming.copies import first_deliveries
 from studwork.streaming.live_table import LiveTable
-from studwork.streaming.runner import cached, start_stream
+from studwork.streaming.runner import start_stream
 
 UNUSABLE_QUOTES = "unusable_quotes"
 
@@ -70,15 +71,8 @@ def start_price_weeks(
     table.start_from(literal_rows(store.spark, [], _WEEK_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        week_start = F.trunc(F.to_date("quoted_at"), "week").alias("week_start")
-        per_set = batch.groupBy("set_num", week_start).agg(
-            F.count("*").alias("quote_count"),
-            F.count_if(is_late()).alias("late_quotes"),
-            F.count_if(premium() < 0).alias("below_list"),
-            F.sum(premium()).alias("premium_sum"),
-        )
-        with cached(batch):
-            table.apply(_sum_per_week(per_set.join(flags, "set_num")), batch_id)
+        with staged(batch) as new_quotes:
+            table.apply(_sum_per_week(_sum_per_set(new_quotes).join(flags, "set_num")), batch_id)
 
     usable = first_deliveries(quotes.where(is_usable()), "quote_id")
     return start_stream("price_weeks", usable, store, write_batch, interval)
@@ -94,6 +88,16 @@ def _live_weeks(store: TableStore) -> LiveTable:
     return LiveTable(store, "price_weeks", _sum_per_week)
 
 
+def _sum_per_set(quotes: DataFrame) -> DataFrame:
+    week_start = F.trunc(F.to_date("quoted_at"), "week").alias("week_start")
+    return quotes.groupBy("set_num", week_start).agg(
+        F.count("*").alias("quote_count"),
+        F.count_if(is_late()).alias("late_quotes"),
+        F.count_if(premium() < 0).alias("below_list"),
+        F.sum(premium()).alias("premium_sum"),
+    )
+
+
 def _sum_per_week(*sums: DataFrame) -> DataFrame:
     measures = sums_of(["quote_count", "late_quotes", "below_list", "premium_sum"])
     return union_all(sums).groupBy("week_start", "ip_dependent").agg(*measures)

@@ -11,9 +11,10 @@ from studwork.operators.frames import union_all
 from studwork.operators.recordings import events
 from studwork.operators.recordings.redaction import redact
 from studwork.session import run_together
+from studwork.sources.scratch import staged
 from studwork.sources.store import TableStore
 from studwork.streaming.copies import first_deliveries
-from studwork.streaming.runner import cached, start_stream
+from studwork.streaming.runner import start_stream
 
 ACCEPTED = "intake_recordings"
 QUARANTINE = "intake_quarantine"
@@ -26,10 +27,9 @@ def start_recording_intake(
     """Validate each new recording, and store its events redacted or else quarantine it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("recording_id", F.to_date("received_at").alias("received_on"))
-        with cached(batch), cached(events.validate(batch).join(days, "recording_id")) as statuses:
+        with staged(batch) as uploaded, staged(_dated_statuses(uploaded)) as statuses:
             accepted = statuses.where("status = 'ok'")
-            redacted = redact(events.scan_events(batch).join(accepted, "recording_id")).select(
+            redacted = redact(events.scan_events(uploaded).join(accepted, "recording_id")).select(
                 "recording_id", "received_on", "pos", "t_ms", "event_type", "changed", "event_json"
             )
             outputs = {
@@ -63,3 +63,8 @@ def daily_intake(store: TableStore) -> DataFrame:
             total("duration_ms").alias("duration_ms"),
         )
     )
+
+
+def _dated_statuses(uploads: DataFrame) -> DataFrame:
+    days = uploads.select("recording_id", F.to_date("received_at").alias("received_on"))
+    return events.validate(uploads).join(days, "recording_id")

@@ -1,7 +1,6 @@
 """Starting a restartable stream that hands its micro-batches to a batch function."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +22,6 @@ _STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all rows now, keep them for a ``with`` block and release them after it."""
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def start_stream(
     name: str,
     rows: DataFrame,
@@ -49,8 +37,9 @@ def start_stream(
     number, so ``write_batch`` must be idempotent.
 
     State is committed by computing the batch, which must happen exactly once. Anything but a
-    single plain write therefore belongs inside ``cached(batch)``: several writes would compute
-    it again, and a join whose other side turns out empty might not compute it at all.
+    single plain write must therefore read ``staged(batch)``: several writes would compute
+    it again, and a join whose other side turns out empty might not compute it at all. Caching
+    is not enough, since a join of the batch with itself can miss the cache.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

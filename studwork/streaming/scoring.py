@@ -12,10 +12,10 @@ from studwork.operators.features import NUMERIC_FEATURES, with_age_bin
 from studwork.plans.risk_training import RISK_MODEL
 from studwork.session import run_together
 from studwork.sources.catalog import Catalog
-from studwork.sources.scratch import materialize
+from studwork.sources.scratch import materialize, staged
 from studwork.sources.store import TableStore
 from studwork.streaming.feed import new_part_records
-from studwork.streaming.runner import cached, start_stream
+from studwork.streaming.runner import start_stream
 
 _SCORES = "delivery_scores"
 _SCORE_COLUMNS = (
@@ -43,9 +43,9 @@ def start_delivery_scoring(
         store.spark, lambda: ModelRegistry(store).load(RISK_MODEL), lambda: materialize(unchanging)
     )
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with cached(lines):
-            delivered_sets = _as_delivered(known_sets, lines, catalog["colors"])
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as delivered:
+            delivered_sets = _as_delivered(known_sets, delivered, catalog["colors"])
             scores = with_risk(delivered_sets, model).select(
                 "file_id", "inventory_id", "set_num", *NUMERIC_FEATURES, "risk"
             )

@@ -15,13 +15,14 @@ from studwork.operators.features import retirement_features
 from studwork.plans import feed_layers
 from studwork.plans.risk_training import RiskTraining
 from studwork.queries import feed_sql, market_sql, streams, streams_sql
+from studwork.session import session_settings
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table, stream_table
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
 from studwork.streaming.copies import first_deliveries
 from studwork.streaming.runner import await_all, start_stream
-from tests.awkward_tables import SET_PRICES
+from tests.awkward_tables import RECORDINGS, SET_PRICES
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
 
 
@@ -128,6 +129,15 @@ def test_delivery_scoring(spark, run_roughly, store, sample_folder, catalog):
     assert_same_rows(scores, rescored.select(*scores.columns))
 
 
+def test_a_batch_is_deduplicated_once_even_without_broadcast_joins(spark, store, awkward_folder):
+    uploads = stream_table(spark, awkward_folder, "recordings")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stream = recordings.start_recording_intake(uploads, store)
+        stream.awaitTermination()
+    [state] = stream.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == len({upload[0] for upload in RECORDINGS})
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, store, tmp_path):
     flood = arrow_table("set_prices", SET_PRICES + SET_PRICES[:1] * 50_000)
     pq.write_table(flood, tmp_path / "set_prices.parquet")
