@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -68,7 +69,9 @@ def background_steps(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     the ``with`` block waits for all of them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        yield lambda step, *args: pool.submit(inheritable_thread_target(spark)(step), *args)
+        yield lambda step, *args: pool.submit(
+            copy_context().run, inheritable_thread_target(spark)(step), *args
+        )
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,14 +5,18 @@ broadcasts it only if it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studwork.session import is_local
 from studwork.sources import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
@@ -20,8 +24,29 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return them without their lineage."""
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    """Compute ``rows`` once, now, and return them without their lineage.
+
+    They last as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
+    return _written_to(_scoped_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized inside a ``with`` block when the block ends."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that it materialized on the way."""
+    folder = _scoped_folder(spark)
+    with scratch_scope(spark):
+        return _written_to(folder, build())
 
 
 @contextmanager
@@ -40,6 +65,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not is_local(spark):
