@@ -4,12 +4,30 @@ Long outputs, such as token ids and lists of spans, are given as digests, so tha
 tools can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studwork.llm import packing, quality, tokenization
+from studwork.llm import (
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    tokenization,
+    vector_search,
+    warc,
+)
+from studwork.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from studwork.llm.spans import count_of_kind, listed
 from studwork.llm.tables import read_corpus_table
-from studwork.sources.scratch import materialize
+from studwork.sources.scratch import materialize, scratch_folder
+
+QUERY_ID_STEP = 100
+FOLDS, HELD_OUT_FOLD = 3, 1
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +36,35 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.with_placement(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicates.with_duplicate_class(_documents(spark, folder))
+    return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those in the clear, and the spans of all."""
+    plain = F.filter("secrets", lambda secret: F.size(secret.encodings) == 0)
+    kinds = [rule.kind for rule in secret_scan.RULES]
+    scanned = secret_scan.with_secrets(_documents(spark, folder))
+    return scanned.select("doc_id", *_span_summary(plain, kinds), listed("secrets").alias("spans"))
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the kinds known by form, and all spans."""
+    kinds = [detector.kind for detector in pii.FORMAT_DETECTORS]
+    by_form = F.filter("personal_data", lambda datum: datum.kind.isin(kinds))
+    return pii.with_personal_data(_documents(spark, folder)).select(
+        "doc_id", *_span_summary(by_form, kinds), listed("personal_data").alias("spans")
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, among all other embeddings, of each one whose id is divisible by 100."""
+    vectors = vector_search.quantize(read_corpus_table(spark, folder, "embeddings"))
+    return vector_search.top_matches(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer = tokenization.load_tokenizer()
@@ -50,5 +97,49 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, storing each payload once, and list the records that are read back."""
+    archives = scratch_folder(spark)
+    warc.write_archives(warc.mark_revisits(read_corpus_table(spark, folder, "pages")), archives)
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw the third of them that is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    documents = _documents(spark, folder, "lang").withColumn("held_out", fold == HELD_OUT_FOLD)
+    model = language.train_languages(documents.where("NOT held_out"))
+    return language.with_language(documents, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "bits_per_byte"
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses: where it names a common family, all labels, and the best coverage."""
+    family_names = [TEMPLATES.index(template) for template in FAMILY_NAMES]
+    named = F.filter("licenses", lambda match: match.template.isin(family_names))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
+
+    return licenses.find_licenses(_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named.start).alias("first_word"),
+        F.array_max(named.start).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def _span_summary(spans: Column, kinds: Iterable[str]) -> list[Column]:
+    counts = [count_of_kind(spans, kind).alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(listed(spans), 256).alias("base_sha256")]
+
+
 def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents", "doc_id", "text", *more_columns)
