@@ -1,3 +1,10 @@
 """Spark jobs for a catalog of construction sets, its market, its feed and its demo recordings."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the Python helpers that they need, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,28 +1,31 @@
 """Masking of e-mail addresses, API tokens and card numbers in free text."""
 
+import re
+
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # What stands in for a password and for any other secret.
 PASSWORD_MASK = "***"
 SECRET_MASK = "[REDACTED]"
 
-_LOCAL_PART = "[A-Za-z0-9._%+-]"
-# An address starts where a run of its characters starts, or where the last match ended. Saying
-# so finds the same matches, but keeps the search linear on long runs such as inline images.
-_ADDRESS = rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}"
 _TOKEN = r"(?:tok|key)_[A-Za-z0-9]{16,}"
 _CARD_DIGITS = "[ -]?".join(["[0-9]{4}"] * 4)
-_CARD = rf"(?<![0-9]){_CARD_DIGITS}(?![0-9])"
+# A run that turns out to be no address is consumed all the same. That finds the same addresses, but
+# keeps the search linear on long runs such as inline images.
+_RUN_OR_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9.-]+\.[A-Za-z]{2,})?")
+_OTHER_SECRETS = (re.compile(_TOKEN), re.compile(rf"(?<![0-9]){_CARD_DIGITS}(?![0-9])"))
 
 
-def mask_secrets(text: Column) -> Column:
+def mask_secrets(text: str) -> str:
     """Replace addresses, then tokens, then card numbers. All other characters stay."""
-    for pattern in (_ADDRESS, _TOKEN, _CARD):
-        text = F.regexp_replace(text, pattern, SECRET_MASK)
+    if "@" in text:
+        text = _RUN_OR_ADDRESS.sub(lambda run: SECRET_MASK if run[1] else run[0], text)
+    for pattern in _OTHER_SECRETS:
+        text = pattern.sub(SECRET_MASK, text)
     return text
 
 
-def may_hold_secret(text: Column) -> Column:
-    """A quick test that is true for every text of which ``mask_secrets`` would change a part."""
-    return text.contains("@") | (text.contains("_") & text.rlike(_TOKEN)) | text.rlike(_CARD_DIGITS)
+def may_hold_secret(json: Column) -> Column:
+    """A quick test that is true for all JSON with a string that ``mask_secrets`` would change."""
+    has_token = json.contains("_") & json.rlike(_TOKEN)
+    return json.contains("@") | json.contains("\\u00") | has_token | json.rlike(_CARD_DIGITS)

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.functions.masking import mask_secrets
-from studwork.operators.frames import union_all, with_column_once
+from studwork.operators.frames import union_all
 from studwork.operators.recordings.events import (
-    CHANGE,
-    CLICK,
     CUSTOM,
-    MOUSE_ACTION,
     PAGE_LOAD,
-    data_integer,
-    data_text,
+    is_click,
     up_to_here,
     whole_recording,
 )
-from studwork.operators.recordings.timeline import retime, with_latest_mark
+from studwork.operators.recordings.redaction import redact
+from studwork.operators.recordings.timeline import retime, with_latest_marks
 
 # The tags of the custom events that are key moments, with their captions.
 _TAG_CAPTIONS = {
@@ -25,7 +21,16 @@ _TAG_CAPTIONS = {
     "error": "Error shown",
     "success": "Step completed",
 }
-_LONGEST_PATH_IN_CAPTION = 60
+# The colour and the description that each kind of bookmark has in the player.
+_BOOKMARK_STYLES = {
+    "navigation": ("#1F6FEB", "A new page loads."),
+    "click": ("#6E7781", "The presenter clicks."),
+    "submit": ("#8250DF", "The presenter sends a form."),
+    "modal": ("#BF8700", "A dialog covers the page."),
+    "error": ("#CF222E", "The page reports an error."),
+    "success": ("#1A7F37", "The page confirms a finished step."),
+}
+_URL_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 
 
 def cues(recordings: DataFrame) -> DataFrame:
@@ -45,39 +50,68 @@ def cues(recordings: DataFrame) -> DataFrame:
 
 def annotate(events: DataFrame, recordings: DataFrame) -> DataFrame:
     """Add to each event the annotation in force when it happens; nulls before the first."""
-    return with_latest_mark(events, cues(recordings)).select(*events.columns, "mark.*")
+    return with_latest_marks(events, cue=cues(recordings)).select(*events.columns, "cue.*")
 
 
 def bookmarks(events: DataFrame) -> DataFrame:
     """Draft annotations for the key moments, with a new section at every page load."""
-    event_type, tag = F.col("event_type"), data_text("tag")
-    is_click = (data_integer("source") == MOUSE_ACTION) & (data_integer("type") == CLICK)
+    event_type, tag = F.col("event_type"), F.col("data.tag")
     kind = (
         F.when(event_type == PAGE_LOAD, "navigation")
-        .when((event_type == CHANGE) & is_click, "click")
+        .when(is_click(), "click")
         .when((event_type == CUSTOM) & tag.isin(*_TAG_CAPTIONS), tag)
     )
+    moments = events.withColumns({"kind": kind, "node_id": F.col("data.id")}).dropna(subset="kind")
 
-    path = mask_secrets(F.try_parse_url(data_text("href"), F.lit("PATH")))
-    page = F.when(F.length(path).between(1, _LONGEST_PATH_IN_CAPTION), path).otherwise("a page")
+    path = F.nullif(F.regexp_extract("href", _URL_PATH, 1), F.lit(""))
     captions = {
-        "navigation": F.concat(F.lit("Opened "), page),
-        "click": F.concat_ws(" on element ", F.lit("Click"), data_integer("id")),
+        "navigation": F.concat(F.lit("Opened "), F.coalesce(path, F.lit("a page"))),
+        "click": F.concat_ws(" on element ", F.lit("Click"), "node_id"),
         **_TAG_CAPTIONS,
     }
     title = F.coalesce(*(F.when(F.col("kind") == name, text) for name, text in captions.items()))
-    return (
-        with_column_once(events, "kind", kind)
-        .where("kind IS NOT NULL")
-        .select(
-            "recording_id",
-            "pos",
-            F.row_number().over(up_to_here()).alias("bookmark_no"),
-            F.count_if(event_type == PAGE_LOAD).over(up_to_here()).cast("int").alias("section_no"),
-            "t_ms",
-            "kind",
-            title.alias("title"),
-        )
+    return redact(moments).select(
+        "recording_id",
+        "pos",
+        F.row_number().over(up_to_here()).alias("bookmark_no"),
+        F.count_if(event_type == PAGE_LOAD).over(up_to_here()).cast("int").alias("section_no"),
+        "t_ms",
+        "kind",
+        title.alias("title"),
+    )
+
+
+def bookmarks_as_cues(drafts: DataFrame) -> DataFrame:
+    """Bookmarks with all that a player shows of an annotation. A page load names its section."""
+    opening = F.when(F.col("kind") == "navigation", F.col("title"))
+    section = F.last(opening, ignorenulls=True).over(up_to_here("bookmark_no"))
+    color, description = (
+        F.create_map([F.lit(value) for pair in zip(_BOOKMARK_STYLES, texts) for value in pair])
+        for texts in zip(*_BOOKMARK_STYLES.values())
+    )
+    return drafts.select(
+        "recording_id",
+        F.col("bookmark_no").alias("cue_no"),
+        "section_no",
+        F.coalesce(section, F.lit("Start")).alias("section"),
+        "title",
+        "t_ms",
+        color[F.col("kind")].alias("color"),
+        F.lit(False).alias("autopause"),
+        description[F.col("kind")].alias("description"),
+    )
+
+
+def numbered_cues(annotations: DataFrame) -> DataFrame:
+    """A presenter's annotations like ``bookmarks_as_cues``, with a new section where its name changes."""
+    in_order = whole_recording().orderBy("t_ms", "annotation_pos")
+    opens_section = ~F.col("section").eqNullSafe(F.lag("section").over(in_order))
+    return annotations.withColumn("section_no", opens_section).withColumns(
+        {
+            "cue_no": F.row_number().over(in_order),
+            "section_no": F.count_if("section_no").over(in_order),
+            "description": F.lit(None).cast("string"),
+        }
     )
 
 

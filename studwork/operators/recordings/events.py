@@ -1,22 +1,34 @@
 """From one JSON array per recording to one row per event.
 
 An event is an array element with an integer ``type`` and ``timestamp``. Its ``pos`` is its place
-in the array, counted from 0, and its ``t_ms`` its offset from the recording's earliest event.
+in the array, counted from 0, and its ``t_ms`` its offset from the recording's earliest event. Its
+``event_json`` is its text as it was exported, and ``data`` holds the members that jobs ask for.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from studwork.functions import json_values
+from studwork.functions.json_text import Reader, as_integer, as_object, as_text
+from studwork.functions.python_columns import computed_by
 from studwork.operators.frames import with_column_once
 
 # Values of an event's ``type``.
 SNAPSHOT, CHANGE, PAGE_LOAD, CUSTOM = 2, 3, 4, 5
 # Values of ``data.source`` in a change event.
-PAGE_CHANGE, MOUSE_ACTION = 0, 2
+PAGE_CHANGE, MOUSE_ACTION, SCROLL, INPUT = 0, 2, 3, 5
 # The value of ``data.type`` in a mouse action that is a click.
 CLICK = 2
 
+DATA_MEMBERS = {
+    **dict.fromkeys(["source", "type", "id"], "bigint"),
+    **dict.fromkeys(["tag", "text", "href", "inputType"], "string"),
+}
+_DATA = ", ".join(f"{name}: {kind}" for name, kind in DATA_MEMBERS.items())
+_EVENT = f"pos: int, event_type: int, timestamp_ms: bigint, data: struct<{_DATA}>, event_json: string"
+_READERS = [(name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()]
+
 
 def whole_recording() -> WindowSpec:
     """A window over all rows of a recording."""
@@ -34,14 +46,14 @@ def or_end_of_time(milliseconds: Column) -> Column:
     return F.coalesce(milliseconds, F.lit(2**63 - 1))
 
 
-def data_text(name: str) -> Column:
-    """A text member of the ``data`` of the row's ``event``."""
-    return json_values.text_at(F.col("event"), f"$.data.{name}")
+def is_change(*sources: int) -> Column:
+    """Whether an event is a change from one of the sources. Never null."""
+    return ((F.col("event_type") == CHANGE) & F.col("data.source").isin(*sources)).eqNullSafe(True)
 
 
-def data_integer(name: str) -> Column:
-    """An integer member of the ``data`` of the row's ``event``."""
-    return json_values.integer_at(F.col("event"), f"$.data.{name}")
+def is_click() -> Column:
+    """Whether an event is a click of the mouse."""
+    return is_change(MOUSE_ACTION) & (F.col("data.type") == CLICK)
 
 
 def distinct_recordings(recordings: DataFrame) -> DataFrame:
@@ -49,48 +61,33 @@ def distinct_recordings(recordings: DataFrame) -> DataFrame:
     return recordings.dropDuplicates(["recording_id"])
 
 
-def parse_elements(recordings: DataFrame) -> DataFrame:
-    """One row per array element, in place of ``events_json``; one blank row if there are none.
+def parse(recordings: DataFrame) -> DataFrame:
+    """Replace ``events_json`` by its ``element_count`` and the array of its ``events``.
 
-    Adds ``well_formed``, ``pos``, the element as the variant ``event``, and its ``event_type``
-    and ``timestamp_ms``, which are null unless it is an event.
+    Both are null unless the text is exactly one well-formed JSON array, of whatever size or depth.
     """
-    # JSON lets an object repeat a key. Without this, Spark would reject the whole recording.
-    recordings.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    elements = (
-        with_column_once(recordings, "elements", json_values.parse_array(F.col("events_json")))
-        .withColumn("well_formed", F.col("elements").isNotNull())
-        .select("*", F.posexplode_outer("elements").alias("pos", "event"))
-    )
-    head = F.struct(
-        json_values.integer_at(F.col("event"), "$.type").alias("type"),
-        json_values.integer_at(F.col("event"), "$.timestamp").alias("timestamp"),
-    )
-    return (
-        with_column_once(elements, "head", head)
-        .selectExpr(
-            "*",
-            "if(head.timestamp IS NULL, NULL, try_cast(head.type AS int)) AS event_type",
-            "if(head.type IS NULL, NULL, head.timestamp) AS timestamp_ms",
-        )
-        .drop("events_json", "elements", "head")
-    )
+    returns = f"struct<element_count: bigint, events: array<struct<{_EVENT}>>>"
+    parsed = computed_by(partial(_parse, Reader()), returns, F.make_valid_utf8("events_json"))
+    with_parsed = with_column_once(recordings, "parsed", parsed)
+    return with_parsed.select("*", "parsed.*").drop("events_json", "parsed")
 
 
-def scan_events(recordings: DataFrame) -> DataFrame:
-    """The events of distinct recordings: ``pos``, ``t_ms``, ``event_type`` and the ``event``.
-
-    ``start_ms`` is the recording's earliest timestamp. Malformed recordings give no rows.
-    """
+def events_of(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per event of parsed recordings. ``start_ms`` is the recording's earliest timestamp."""
+    # A generator's output is not inlined, so the minimum is taken once and not for every event.
     return (
-        parse_elements(recordings.select("recording_id", "events_json"))
-        .where("timestamp_ms IS NOT NULL")
-        .withColumn("start_ms", F.min("timestamp_ms").over(whole_recording()))
+        with_column_once(parsed, "start_ms", F.array_min("events.timestamp_ms"))
+        .select("recording_id", *carried, "start_ms", F.inline("events"))
         .withColumn("t_ms", or_end_of_time(F.try_subtract("timestamp_ms", "start_ms")))
-        .select("recording_id", "pos", "t_ms", "event_type", "event", "start_ms")
+        .drop("timestamp_ms")
     )
 
 
+def scan_events(recordings: DataFrame) -> DataFrame:
+    """The events of distinct recordings. Malformed recordings give no rows."""
+    return events_of(parse(recordings.select("recording_id", "events_json")))
+
+
 def with_seq(events: DataFrame, *order: str) -> DataFrame:
     """Add ``seq``, which numbers a recording's events from 1; by default in playing order."""
     return events.withColumn("seq", F.row_number().over(up_to_here(*order)))
@@ -98,42 +95,64 @@ def with_seq(events: DataFrame, *order: str) -> DataFrame:
 
 def with_data_fields(events: DataFrame) -> DataFrame:
     """Add the members of ``data`` that are most asked for as columns of their own."""
-    return events.withColumns(
-        {
-            "source": data_integer("source").try_cast("int"),
-            "node_id": data_integer("id"),
-            "text": data_text("text"),
-            "href": data_text("href"),
-        }
-    )
+    source = F.col("data.source").try_cast("int").alias("source")
+    return events.select("*", source, F.col("data.id").alias("node_id"), "data.text", "data.href")
 
 
-def validate(recordings: DataFrame) -> DataFrame:
-    """Each distinct recording's ``status`` and counts of what is in it.
+def restamped(event_json: Column | str, timestamp_ms: Column) -> Column:
+    """An event's text with another timestamp, and nothing else changed."""
+    return computed_by(partial(_restamp, Reader()), "string", event_json, timestamp_ms)
+
+
+def status() -> Column:
+    """Whether a parsed recording can be played.
 
     It is ``malformed`` if it is not one JSON array, ``empty`` without events, ``no_snapshot``
     if a player would have no page to start from, and otherwise ``ok``.
     """
-    timestamp = F.col("timestamp_ms")
-    before_here = whole_recording().orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(timestamp, ignorenulls=True).over(before_here)
-
-    well_formed, event_count = F.bool_or("well_formed"), F.count(timestamp)
-    status = (
-        F.when(~well_formed, "malformed")
-        .when(event_count == 0, "empty")
-        .when(F.count_if(F.col("event_type") == SNAPSHOT) == 0, "no_snapshot")
-        .otherwise("ok")
-    )
     return (
-        parse_elements(recordings.select("recording_id", "events_json"))
-        .withColumn("steps_back", timestamp < previous)
-        .groupBy("recording_id")
-        .agg(
-            status.alias("status"),
-            F.when(well_formed, event_count).alias("event_count"),
-            F.when(well_formed, F.count("pos") - event_count).alias("bad_elements"),
-            F.when(well_formed, F.count_if("steps_back")).alias("backward_steps"),
-            F.try_subtract(F.max(timestamp), F.min(timestamp)).alias("duration_ms"),
-        )
+        F.when(F.col("element_count").isNull(), "malformed")
+        .when(F.size("events.event_type") == 0, "empty")
+        .when(F.array_contains("events.event_type", SNAPSHOT), "ok")
+        .otherwise("no_snapshot")
     )
+
+
+def findings(parsed: DataFrame, *carried: str) -> DataFrame:
+    """Each parsed recording's ``status`` and counts of what is in it."""
+    stamps = F.col("events.timestamp_ms")
+    count = F.array_size(stamps).cast("bigint")
+    steps_back = F.zip_with(stamps, F.slice(stamps, 2, F.size(stamps)), lambda now, then: then < now)
+    return parsed.select(
+        "recording_id",
+        *carried,
+        status().alias("status"),
+        count.alias("event_count"),
+        (F.col("element_count") - count).alias("bad_elements"),
+        F.array_size(F.filter(steps_back, lambda back: back)).cast("bigint").alias("backward_steps"),
+        F.try_subtract(F.array_max(stamps), F.array_min(stamps)).alias("duration_ms"),
+    )
+
+
+def validate(recordings: DataFrame) -> DataFrame:
+    """The ``findings`` for distinct recordings."""
+    return findings(parse(recordings.select("recording_id", "events_json")))
+
+
+def _parse(reader: Reader, text: str | None) -> tuple[int, list[tuple]] | None:
+    events, pos = [], -1
+    try:
+        for pos, (_, element, start, end) in enumerate(reader.entries(text or "", "[]")):
+            members = as_object(element)
+            kind, timestamp = as_integer(members.get("type")), as_integer(members.get("timestamp"))
+            if kind is not None and timestamp is not None:
+                data = as_object(members.get("data"))
+                fields = tuple(read(data[name]) if name in data else None for name, read in _READERS)
+                events.append((pos, as_integer(kind, 32), timestamp, fields, text[start:end]))
+    except ValueError:
+        return None
+    return pos + 1, events
+
+
+def _restamp(reader: Reader, event_json: str, timestamp_ms: int) -> str:
+    return reader.edit_member(event_json, "timestamp", lambda *_: str(timestamp_ms))

@@ -1,85 +1,149 @@
-"""Applying recorded changes to a page snapshot, inside a task. Trees can be of any depth."""
+"""The page that a player shows, as a tree under change inside a task. It can be of any depth."""
 
-import json
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from typing import Any
 
-import pyarrow as pa
+from studwork.functions.json_text import as_integer, as_text
 
-from studwork.operators.recordings.events import SNAPSHOT
 
+class Node:
+    """A node of the page. Siblings form a linked list, so each is added or removed in one step.
 
-def snapshots_at_gap_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the rows marked ``ends_changes``, with the page after them as their ``event_json``.
-
-    Rows must be in playing order, and each page's rows must start with its snapshot. Only the
-    current page is held in memory.
+    ``state`` is for the player to note what was last typed or scrolled here.
     """
-    page = _Page(None)
-    for batch in batches:
-        snapshots = []
-        for row in batch.select(["event_json", "ends_changes"]).to_pylist():
-            event = json.loads(row["event_json"])
-            data = event["data"] if isinstance(event.get("data"), dict) else {}
-            if event["type"] == SNAPSHOT:
-                page = _Page(data.get("node"))
-            else:
-                page.apply(data)
-            if row["ends_changes"]:
-                snapshot = {"type": SNAPSHOT, "timestamp": 0, "data": {"node": page.root}}
-                snapshots.append(json.dumps(snapshot))
-        place = batch.schema.get_field_index("event_json")
-        column = pa.array(snapshots, batch.schema.field(place).type)
-        yield batch.filter(batch["ends_changes"]).set_column(place, "event_json", column)
-
-
-class _Page:
-    """A tree of nodes under change. Like a player, it skips changes to nodes that it lacks."""
-
-    def __init__(self, root: Any):
-        self.root = root
-        self._node_and_parent: dict[int, tuple[dict, dict | None]] = {}
-        self._remember(root, None)
+
+    __slots__ = ("members", "id", "state", "parent", "before", "after", "last_child", "_places")
+
+    def __init__(self, members: dict):
+        self.members, self.id, self.state = members, as_integer(members.get("id")), {}
+        self.parent = self.before = self.after = self.last_child = self._places = None
+
+    def text(self, member: str) -> str | None:
+        """One of the node's own members, such as ``tagName``."""
+        return as_text(self.members.get(member))
+
+    def children(self) -> list["Node"]:
+        """The nodes directly below this one, in order."""
+        backwards, child = [], self.last_child
+        while child:
+            backwards.append(child)
+            child = child.before
+        return backwards[::-1]
+
+    def lineage(self) -> Iterator["Node"]:
+        """This node and those above it, up to the root."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
+    def walk(self) -> Iterator[tuple["Node", int | None]]:
+        """This node and all below it, parents first, those below with their place among siblings."""
+        pending = [(self, None)]
+        while pending:
+            node, place = pending.pop()
+            yield node, place
+            pending += [(child, number) for number, child in enumerate(node.children())][::-1]
+
+    def locator(self) -> str:
+        """The path from the root, such as ``/body[1]/div[2]``."""
+        steps = [
+            f"/{node._tag()}[{node.parent._place_of(node) if node.parent else 1}]"
+            for node in self.lineage()
+        ]
+        return "".join(reversed(steps))
+
+    def insert(self, child: "Node", following: "Node | None" = None) -> None:
+        """Put a node below this one: before ``following`` if that is a child, or else last."""
+        child.parent, child.after = self, following if following and following.parent is self else None
+        child.before = child.after.before if child.after else self.last_child
+        self._join(child.before, child)
+        self._join(child, child.after)
+
+    def detach(self) -> None:
+        """Take this node, with all below it, away from its parent."""
+        self.parent._join(self.before, self.after)
+        self.parent = None
+
+    def _join(self, left: "Node | None", right: "Node | None") -> None:
+        self._places = None
+        if left:
+            left.after = right
+        if right:
+            right.before = left
+        else:
+            self.last_child = left
+
+    def _tag(self) -> str:
+        return self.text("tagName") or ""
+
+    def _place_of(self, child: "Node") -> int:
+        if self._places is None:
+            self._places, seen = {}, Counter()
+            for sibling in self.children():
+                seen[sibling._tag()] += 1
+                self._places[sibling] = seen[sibling._tag()]
+        return self._places[child]
+
+
+class Page:
+    """A snapshot's tree. Like a player, it skips changes that make no sense on it."""
+
+    def __init__(self, snapshot: Any = None):
+        self._nodes: dict[int, Node] = {}
+        self.root = self._build(snapshot) if isinstance(snapshot, dict) else None
+
+    def find(self, node_id: Any) -> Node | None:
+        """The node with this id, if it is on the page."""
+        return self._nodes.get(as_integer(node_id))
+
+    def walk(self) -> Iterator[tuple[Node, int | None]]:
+        """Every node, as ``Node.walk`` gives them."""
+        return self.root.walk() if self.root else iter(())
 
     def apply(self, change: dict) -> None:
+        """Delete the subtrees in ``removes``, then add or move those in ``adds``, in order."""
         for removal in _objects(change.get("removes")):
-            self._detach(removal.get("id"))
+            if (top := self.find(removal.get("id"))) and top.parent:
+                top.detach()
+                for node, _ in top.walk():
+                    self._nodes.pop(node.id, None)
         for addition in _objects(change.get("adds")):
-            for node in _objects([addition.get("node")]):
-                self._detach(node.get("id"))
-                parent, _ = self._find(addition.get("parentId"))
-                if parent is not None:
-                    if not isinstance(parent.get("childNodes"), list):
-                        parent["childNodes"] = []
-                    parent["childNodes"].append(node)
-                    self._remember(node, parent)
-
-    def _find(self, node_id: Any) -> tuple[dict | None, dict | None]:
-        known = isinstance(node_id, int) and node_id in self._node_and_parent
-        return self._node_and_parent[node_id] if known else (None, None)
-
-    def _remember(self, top: Any, parent: dict | None) -> None:
-        for node, above in _numbered_nodes(top, parent):
-            self._node_and_parent[node["id"]] = (node, above)
-
-    def _detach(self, node_id: Any) -> None:
-        top, parent = self._find(node_id)
-        if parent is not None:
-            parent["childNodes"].remove(top)
-            for node, _ in _numbered_nodes(top, parent):
-                self._node_and_parent.pop(node["id"], None)
+            parent, tree = self.find(addition.get("parentId")), addition.get("node")
+            if parent and isinstance(tree, dict):
+                moved = self.find(tree.get("id"))
+                if moved and moved in parent.lineage():
+                    continue
+                if moved:
+                    moved.detach()
+                parent.insert(moved or self._build(tree), self.find(addition.get("nextId")))
+
+    def snapshot(self) -> dict | None:
+        """The page as a snapshot event would hold it."""
+        trees: dict[Node, dict] = {}
+        for node, _ in self.walk():
+            has_list = node.last_child or isinstance(node.members.get("childNodes"), list)
+            trees[node] = node.members | {"childNodes": []} if has_list else node.members
+            if node.parent:
+                trees[node.parent]["childNodes"].append(trees[node])
+        return trees.get(self.root)
+
+    def _build(self, tree: dict) -> Node:
+        """New nodes for a tree, without the subtrees whose id is taken."""
+        top = Node(tree)
+        pending: list[tuple[Node, Node | None]] = [(top, None)]
+        while pending:
+            node, parent = pending.pop()
+            if node.id is None or self._nodes.setdefault(node.id, node) is node:
+                if parent:
+                    parent.insert(node)
+                below = _objects(node.members.get("childNodes"))
+                pending += [(Node(child), node) for child in reversed(below)]
+        return top
 
 
 def _objects(values: Any) -> list[dict]:
     if not isinstance(values, list):
         return []
     return [value for value in values if isinstance(value, dict)]
-
-
-def _numbered_nodes(top: Any, parent: dict | None) -> Iterator[tuple[dict, dict | None]]:
-    pending = [(node, parent) for node in _objects([top])]
-    while pending:
-        node, above = pending.pop()
-        if isinstance(node.get("id"), int):
-            yield node, above
-        pending.extend((child, node) for child in _objects(node.get("childNodes")))

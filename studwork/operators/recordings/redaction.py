@@ -1,42 +1,47 @@
 """Removing secrets from recorded events."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.functions.json_values import map_strings, member, replace_member
+from studwork.functions.json_text import Reader, as_object, as_text, edit_strings
 from studwork.functions.masking import PASSWORD_MASK, mask_secrets, may_hold_secret
+from studwork.functions.python_columns import computed_by
 from studwork.operators.frames import with_column_once
 
 
 def redact(events: DataFrame) -> DataFrame:
     """Mask typed passwords, and secrets in every other string under each event's ``data``.
 
-    The ``event`` is replaced by the redacted ``event_json``, its ``text`` and ``href``, and
-    whether either of those ``changed``. Events that hold nothing suspicious, which are most, are
-    not taken apart.
+    Only strings that hold a secret are rewritten; the rest of ``event_json`` stays byte for byte.
+    ``data`` gives way to the redacted ``text`` and ``href``, and whether either of those
+    ``changed``. Events that hold nothing suspicious, which are most, are not sent to Python.
     """
-    event = F.col("event")
-    data = member(event, "$.data")
-    is_password = F.expr("before.inputType = 'password' AND before.text IS NOT NULL")
-    without_password = F.when(is_password, replace_member(data, "text", F.lit(PASSWORD_MASK)))
-    masked = map_strings(without_password.otherwise(data), mask_secrets, only_if=may_hold_secret)
-    suspicious = is_password | may_hold_secret(F.col("event_json"))
-    edited = F.when(suspicious, replace_member(event, "data", masked))
-
-    events = with_column_once(events, "before", _visible_text("event"))
-    events = with_column_once(events, "event_json", F.to_json(event))
+    original = F.col("event_json")
+    suspicious = (F.col("data.inputType") == "password") | may_hold_secret(original)
+    returns = "struct<event_json: string, text: string, href: string>"
+    edited = computed_by(partial(_redact, Reader()), returns, F.when(suspicious, original))
+    after = F.coalesce(edited, F.struct("event_json", "data.text", "data.href"))
     return (
-        with_column_once(events, "edited", edited)
-        .withColumns(
-            {
-                "event_json": F.coalesce(F.to_json("edited"), "event_json"),
-                "after": F.coalesce(_visible_text("edited"), "before"),
-            }
-        )
-        .selectExpr("*", "after.text", "after.href", "after IS DISTINCT FROM before AS changed")
-        .drop("event", "edited", "before", "after")
+        with_column_once(events, "after", after)
+        .drop("event_json")
+        .selectExpr("*", "after.*")
+        .withColumn("changed", F.expr("NOT (text <=> data.text AND href <=> data.href)"))
+        .drop("data", "after")
     )
 
 
-def _visible_text(event: str) -> Column:
-    return F.try_variant_get(event, "$.data", "struct<text:string, href:string, inputType:string>")
+def _redact(reader: Reader, event_json: str | None) -> tuple | None:
+    def redact_data(text: str, data: Any) -> str:
+        if as_object(data).get("inputType") == "password" and data.get("text") is not None:
+            text = reader.edit_member(text, "text", lambda *_: json.dumps(PASSWORD_MASK))
+        return edit_strings(text, mask_secrets)
+
+    if event_json is None:
+        return None
+    redacted = reader.edit_member(event_json, "data", redact_data)
+    shown = as_object(reader.members(redacted).get("data"))
+    return redacted, as_text(shown.get("text")), as_text(shown.get("href"))

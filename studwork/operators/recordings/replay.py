@@ -1,103 +1,116 @@
 """Cuts after which a recording still replays correctly.
 
-A player builds the page from a snapshot and the changes after it, so dropping a change breaks
-every later event that relies on it. Here, each gap that swallowed changes ends with a fresh
-snapshot of the page as it stood at that point.
+A player builds the screen from a snapshot and the changes, inputs and scrolls after it, so dropping
+one of them breaks every later event that relies on it. Here, each gap ends with just enough events
+to bring the screen to where it stood at that point.
 """
 
-from pyspark import cloudpickle
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studwork.functions.json_values import replace_member
+from studwork.functions import json_text
 from studwork.operators.frames import union_all
-from studwork.operators.recordings import page_tree
 from studwork.operators.recordings.events import (
-    CHANGE,
-    PAGE_CHANGE,
     PAGE_LOAD,
     SNAPSHOT,
-    data_integer,
+    or_end_of_time,
+    restamped,
     up_to_here,
     with_seq,
 )
+from studwork.operators.recordings.player import Playback, alters_page, alters_screen, play
 from studwork.operators.recordings.timeline import with_cut_flag
 from studwork.sources.scratch import materialize
 
-# The Python helper travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(page_tree)
+_BRIDGE_COLUMNS = (
+    "recording_id bigint, resume_seq int, resume_ms bigint, start_ms bigint,"
+    " step int, pos int, event_type int, origin string, event_json string"
+)
 
 
 def replay_safe_cut(events: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Apply the cuts so that every remaining event meets the page that it met before.
+    """Apply the cuts so that every remaining event meets the screen that it met before.
 
     Returns the new events in playing order (``seq``) as ``event_json``. Their ``origin`` is
-    ``kept``, ``moved`` for the last page load of a gap, which sets the address and the viewport,
-    or ``rebuilt`` for a fresh snapshot. The last two take the time of the event after the gap,
-    so nothing is left inside a cut range. ``pos`` is null for a rebuilt snapshot.
+    ``kept``, ``rebuilt`` for a fresh snapshot after a gap that altered the page, or ``moved`` for
+    a gap's last page load and for each node's last input and scroll. A snapshot clears those of all
+    nodes, so after one they are repeated even if they came before the gap. What bridges a gap takes
+    the time of the event after it, so nothing is left inside a cut range. ``pos`` is null for a
+    rebuilt snapshot.
     """
     plan = materialize(_plan_gaps(with_cut_flag(events, recordings)))
-    carried = ["recording_id", "seq", "start_ms", F.col("resume_ms").alias("t_ms"), "event_json"]
-
-    moved = plan.where("ends_loads").select(*carried, "pos", "event_type")
-    changes = (
-        plan.where("builds_page")
-        .repartition("recording_id", "page_no")
-        .sortWithinPartitions("recording_id", "seq")
-        .select(*carried, "ends_changes")
+    loads = plan.where("ends_loads").withColumns({"origin": F.lit("moved"), "step": F.lit(-1)})
+    screens = play(plan.where("builds_screen"), ["seq"], _bridges, _BRIDGE_COLUMNS)
+    timestamp = or_end_of_time(F.try_add("start_ms", "resume_ms"))
+    bridges = union_all([loads.select(screens.columns), screens]).withColumns(
+        {
+            "seq": F.col("resume_seq") - 1,
+            "t_ms": F.col("resume_ms"),
+            "event_json": restamped("event_json", timestamp),
+        }
     )
-    rebuilt = changes.mapInArrow(page_tree.snapshots_at_gap_ends, changes.schema)
-    restored = union_all(
-        [
-            moved.withColumn("origin", F.lit("moved")),
-            rebuilt.withColumns({"origin": F.lit("rebuilt"), "event_type": F.lit(SNAPSHOT)}),
-        ]
-    )
-    stamped = replace_member(F.parse_json("event_json"), "timestamp", F.expr("start_ms + t_ms"))
     kept = plan.where("NOT is_cut").withColumn("origin", F.lit("kept"))
-    return with_seq(
-        union_all([kept, restored.withColumn("event_json", F.to_json(stamped))]), "seq"
-    ).select("recording_id", "seq", "pos", "t_ms", "event_type", "origin", "event_json")
+    return with_seq(union_all([kept, bridges]), "seq", "step").select(
+        "recording_id", "seq", "pos", "t_ms", "event_type", "origin", "event_json"
+    )
 
 
 def _plan_gaps(events: DataFrame) -> DataFrame:
     """Find the gaps, which are runs of cut events, and what it takes to bridge each of them.
 
-    ``resume_ms`` is the time of the event after the gap. ``ends_loads`` and ``ends_changes`` mark
-    a gap's last page load and last change to the page. ``builds_page`` marks the events from a
-    snapshot up to such a last change, which are the only ones that have to be replayed.
+    ``resume_seq`` and ``resume_ms`` belong to the event after the gap. ``ends_loads`` and
+    ``ends_changes`` mark a gap's last page load and its last event that alters the screen.
+    ``builds_screen`` marks the events from a snapshot up to such a last one, which are the only
+    ones that have to be played.
     """
     event_type, seq = F.col("event_type"), F.col("seq")
-    is_snapshot = event_type == SNAPSHOT
-    alters_page = is_snapshot | ((event_type == CHANGE) & (data_integer("source") == PAGE_CHANGE))
     from_the_end = up_to_here(seq.desc())
     next_kept = F.min(F.when(~F.col("is_cut"), F.struct("seq", "t_ms"))).over(from_the_end)
 
     def last_in_gap(condition: Column) -> Column:
         after_here = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
         next_alike = F.min(F.when(condition, seq)).over(after_here)
-        none_follows = F.coalesce(next_alike, "resume.seq") >= F.col("resume.seq")
+        none_follows = F.coalesce(next_alike, "resume_seq") >= F.col("resume_seq")
         return F.col("is_cut") & condition & none_follows
 
     same_page = Window.partitionBy("recording_id", "page_no")
     needed_until = F.max(F.when(F.col("ends_changes"), seq)).over(same_page)
     return (
         with_seq(events)
+        .withColumn("page_no", F.count_if(event_type == SNAPSHOT).over(up_to_here()))
+        .withColumns({"resume_seq": next_kept["seq"], "resume_ms": next_kept["t_ms"]})
         .withColumns(
             {
-                "alters_page": alters_page,
-                "event_json": F.to_json("event"),
-                "page_no": F.count_if(is_snapshot).over(up_to_here()),
-            }
-        )
-        .withColumn("resume", next_kept)
-        .withColumns(
-            {
-                "resume_ms": F.col("resume.t_ms"),
+                "alters_page": alters_page(),
                 "ends_loads": last_in_gap(event_type == PAGE_LOAD),
-                "ends_changes": last_in_gap(F.col("alters_page")),
+                "ends_changes": last_in_gap(alters_screen()),
             }
         )
-        .withColumn("builds_page", F.expr("alters_page AND page_no > 0") & (seq <= needed_until))
-        .drop("event", "resume")
+        .withColumn("builds_screen", alters_screen() & (F.col("page_no") > 0) & (seq <= needed_until))
     )
+
+
+def _bridges(playback: Playback) -> Iterator[dict]:
+    """At the end of each gap, the events that restore the screen, numbered by ``step``."""
+    gap = []
+    for row, page in playback:
+        if row["is_cut"]:
+            gap.append(row)
+        if not row["ends_changes"]:
+            continue
+        if any(cut["alters_page"] for cut in gap):
+            snapshot = {"type": SNAPSHOT, "timestamp": 0, "data": {"node": page.snapshot()}}
+            rebuilt = {"pos": None, "event_type": SNAPSHOT, "event_json": json_text.write(snapshot)}
+            yield row | rebuilt | {"origin": "rebuilt", "step": 0}
+            nodes = [node for node, _ in page.walk()]
+            since = 0
+        else:
+            nodes = {page.find(cut["data"].get("id")) for cut in gap} - {None}
+            since = gap[0]["seq"]
+        for latest in (event for node in nodes for event in node.state.values()):
+            if latest["seq"] >= since:
+                moved = {name: latest[name] for name in ("pos", "event_type", "event_json")}
+                yield row | moved | {"origin": "moved", "step": latest["seq"]}
+        gap = []

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studwork.functions.aggregates import named
 from studwork.operators.frames import union_all
 from studwork.operators.recordings.events import (
     CHANGE,
     CLICK,
+    DATA_MEMBERS,
     MOUSE_ACTION,
+    or_end_of_time,
     up_to_here,
     whole_recording,
 )
@@ -16,18 +19,19 @@ from studwork.operators.recordings.events import (
 ORDER_WITH_CLICKS = ("t_ms", "injected", "pos")
 
 
-def with_latest_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """An as-of join: give each row its recording's last ``mark`` at or before its ``t_ms``.
+def with_latest_marks(rows: DataFrame, **marks: DataFrame) -> DataFrame:
+    """As-of joins in one sweep: give each row its recording's last marks at or before its ``t_ms``.
 
-    ``marks`` has ``recording_id``, ``t_ms`` and a struct ``mark``. Among marks at the same time
-    the greatest wins.
+    Each frame of marks has ``recording_id``, ``t_ms`` and a struct ``mark``, which is added under
+    the frame's name. Among marks at the same time the greatest wins.
     """
-    marks_first = up_to_here("t_ms", F.asc_nulls_last("mark"))
+    marks_first = up_to_here("t_ms", *map(F.asc_nulls_last, marks))
+    renamed = [frame.withColumnRenamed("mark", name) for name, frame in marks.items()]
     return (
-        union_all([rows, marks])
-        .withColumn("latest", F.last("mark", ignorenulls=True).over(marks_first))
-        .where("mark IS NULL")
-        .select(*rows.columns, F.col("latest").alias("mark"))
+        union_all([rows.withColumn("is_row", F.lit(True)), *renamed])
+        .withColumns({name: F.last(name, ignorenulls=True).over(marks_first) for name in marks})
+        .where("is_row")
+        .select(*rows.columns, *marks)
     )
 
 
@@ -40,20 +44,29 @@ def edits(recordings: DataFrame, action: str) -> DataFrame:
     )
 
 
-def with_cut_flag(events: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Add ``is_cut``: whether a cut covers the event. Both ends of a range belong to it."""
+def cut_marks(recordings: DataFrame) -> DataFrame:
+    """A mark where each cut starts, which says how far the cuts up to there reach."""
     furthest_end = F.max("to_ms").over(up_to_here("from_ms"))
-    starts = (
+    return (
         edits(recordings, "cut")
         .where("from_ms <= to_ms")
         .select(
             "recording_id",
             F.col("from_ms").alias("t_ms"),
-            F.struct(furthest_end.alias("cut_until")).alias("mark"),
+            F.struct(furthest_end.alias("until")).alias("mark"),
         )
     )
-    is_cut = F.expr("(t_ms <= mark.cut_until) IS TRUE")
-    return with_latest_mark(events, starts).withColumn("is_cut", is_cut).drop("mark")
+
+
+def is_cut() -> Column:
+    """Whether a row's latest ``cut`` mark covers it. Both ends of a range belong to it."""
+    return F.expr("(t_ms <= cut.until) IS TRUE")
+
+
+def with_cut_flag(events: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Add ``is_cut``: whether a cut covers the event."""
+    marked = with_latest_marks(events, cut=cut_marks(recordings))
+    return marked.withColumn("is_cut", is_cut()).drop("cut")
 
 
 def cut(events: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -77,14 +90,12 @@ def inject_clicks(events: DataFrame, recordings: DataFrame) -> DataFrame:
             "node",
         )
     )
+    members = {"source": F.lit(MOUSE_ACTION), "type": F.lit(CLICK), "id": F.col("node")}
+    data = {name: members.get(name, F.lit(None)).cast(kind) for name, kind in DATA_MEMBERS.items()}
     click = F.struct(
         F.col("event_type").alias("type"),
-        F.try_add("start_ms", "t_ms").alias("timestamp"),
-        F.struct(
-            F.lit(MOUSE_ACTION).alias("source"),
-            F.lit(CLICK).alias("type"),
-            F.col("node").alias("id"),
-        ).alias("data"),
+        or_end_of_time(F.try_add("start_ms", "t_ms")).alias("timestamp"),
+        F.struct(named(members)).alias("data"),
     )
     return (
         union_all([events, requests])
@@ -92,7 +103,8 @@ def inject_clicks(events: DataFrame, recordings: DataFrame) -> DataFrame:
         .where("start_ms IS NOT NULL")
         .withColumns(
             {
-                "event": F.coalesce("event", F.to_variant_object(click)),
+                "data": F.coalesce("data", F.struct(named(data))),
+                "event_json": F.coalesce("event_json", F.to_json(click)),
                 "injected": F.col("node").isNotNull(),
             }
         )
@@ -131,22 +143,28 @@ def speed_changes(recordings: DataFrame) -> DataFrame:
     )
 
 
-def retime(rows: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Add ``new_t_ms``: when a row's ``t_ms`` is reached once the speed edits apply."""
+def speed_marks(recordings: DataFrame) -> DataFrame:
+    """A mark wherever the speed changes, with the new ``factor`` and the playing time so far."""
     in_time = whole_recording().orderBy("t_ms")
     since_last = F.col("t_ms") - F.lag("t_ms", default=0).over(in_time)
     new_t_ms = F.sum("playing_time").over(in_time).alias("new_t_ms")
-    marks = (
+    return (
         speed_changes(recordings)
         .withColumn("playing_time", since_last / F.lag("factor", default=1.0).over(in_time))
         .select("recording_id", "t_ms", F.struct("t_ms", "factor", new_t_ms).alias("mark"))
     )
-    played = F.expr("mark.new_t_ms + (t_ms - mark.t_ms) / mark.factor")
-    return (
-        with_latest_mark(rows, marks)
-        .withColumn("new_t_ms", F.coalesce(played, F.col("t_ms").cast("double")))
-        .drop("mark")
-    )
+
+
+def playing_time() -> Column:
+    """When a row's ``t_ms`` is reached, given its latest ``speed`` mark."""
+    played = F.expr("speed.new_t_ms + (t_ms - speed.t_ms) / speed.factor")
+    return F.coalesce(played, F.col("t_ms").cast("double"))
+
+
+def retime(rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Add ``new_t_ms``: when a row's ``t_ms`` is reached once the speed edits apply."""
+    marked = with_latest_marks(rows, speed=speed_marks(recordings))
+    return marked.withColumn("new_t_ms", playing_time()).drop("speed")
 
 
 def compress_idle(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.functions.json_values import replace_member
 from studwork.operators.recordings import events, timeline
 from studwork.operators.recordings.annotations import cues
 from studwork.operators.recordings.redaction import redact
+from studwork.session import run_together
+from studwork.sources.scratch import materialize, scratch_scope
 from studwork.sources.store import TableStore
 
 PUBLISHED = "published_recordings"
@@ -19,13 +20,23 @@ def publish_recordings(recordings: DataFrame, store: TableStore) -> DataFrame:
 
     Replaces the table of published recordings, which has one JSON array per row and is returned,
     and the table of their annotations on the new timeline. All edits refer to the original
-    timeline. The arrays are read back and checked before they replace the earlier ones.
+    timeline. The arrays are read back and checked before they replace the earlier ones. The raw
+    JSON is shuffled and parsed once.
     """
-    distinct = events.distinct_recordings(recordings)
-    rejected = store.replace(QUARANTINE, events.validate(distinct).where("status != 'ok'"))
-    edited = _edit(events.scan_events(distinct.join(rejected, "recording_id", "anti")), distinct)
-    published = store.replace(PUBLISHED, _assemble(edited), check=check_published)
-    store.replace(PUBLISHED_ANNOTATIONS, _move_annotations(distinct, published))
+    spark = store.spark
+    with scratch_scope(spark):
+        parsed, speeds = run_together(
+            spark,
+            lambda: materialize(events.parse(events.distinct_recordings(recordings))),
+            lambda: materialize(timeline.speed_marks(events.distinct_recordings(recordings))),
+        )
+        arrays = _assemble(_edit(parsed.where(events.status() == "ok"), speeds))
+        published, _ = run_together(
+            spark,
+            lambda: store.replace(PUBLISHED, arrays, check=check_published),
+            lambda: store.replace(QUARANTINE, events.findings(parsed).where("status != 'ok'")),
+        )
+        store.replace(PUBLISHED_ANNOTATIONS, _move_annotations(parsed, speeds, published))
     return published
 
 
@@ -41,47 +52,44 @@ def check_published(published: DataFrame) -> None:
 
 def published_events(published: DataFrame) -> DataFrame:
     """One row per event of the published arrays, parsed from what was written."""
-    return events.parse_elements(published).select(
+    flagged = F.inline(F.arrays_zip("events", "injected"))
+    return events.parse(published).select("recording_id", flagged).selectExpr(
         "recording_id",
-        (F.col("pos") + 1).alias("seq"),
-        "event_type",
-        F.array_contains("injected_seqs", F.col("pos") + 1).alias("injected"),
-        events.data_text("text").alias("text"),
-        events.data_text("href").alias("href"),
-        "timestamp_ms",
+        "events.pos + 1 AS seq",
+        "events.event_type",
+        "injected",
+        "events.data.text",
+        "events.data.href",
+        "events.timestamp_ms",
     )
 
 
-def _edit(scanned: DataFrame, recordings: DataFrame) -> DataFrame:
-    with_clicks = timeline.inject_clicks(scanned, recordings)
-    remaining = timeline.with_cut_flag(with_clicks, recordings).where("injected OR NOT is_cut")
-    retimed = events.with_seq(timeline.retime(remaining, recordings), *timeline.ORDER_WITH_CLICKS)
-    offset_ms = events.or_end_of_time(F.rint("new_t_ms").try_cast("bigint"))
+def _edit(parsed: DataFrame, speeds: DataFrame) -> DataFrame:
+    with_clicks = timeline.inject_clicks(events.events_of(parsed), parsed)
+    marked = timeline.with_latest_marks(with_clicks, cut=timeline.cut_marks(parsed), speed=speeds)
+    offset_ms = events.or_end_of_time(F.rint(timeline.playing_time()).try_cast("bigint"))
     timestamp = events.or_end_of_time(F.try_add("start_ms", "offset_ms"))
-    stamped = replace_member(F.col("event"), "timestamp", timestamp)
-    in_whole_ms = retimed.withColumn("offset_ms", offset_ms)
-    return redact(in_whole_ms.withColumn("event", stamped))
+    remaining = marked.where(F.col("injected") | ~timeline.is_cut()).withColumn("offset_ms", offset_ms)
+    return redact(remaining).withColumn("event_json", events.restamped("event_json", timestamp))
 
 
 def _assemble(edited: DataFrame) -> DataFrame:
-    """One row per recording again, about as large as the row that it came from."""
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "event_json")))["event_json"]
-    return (
-        edited.groupBy("recording_id")
-        .agg(
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("events_json"),
-            F.sort_array(F.collect_list(F.expr("if(injected, seq, NULL)"))).alias("injected_seqs"),
-            F.min("offset_ms").alias("lead_in_ms"),
-        )
+    """One row per recording again, with its array and a flag for each event that was added."""
+    in_order = F.sort_array(F.collect_list(F.struct(*timeline.ORDER_WITH_CLICKS, "event_json")))
+    recordings = edited.groupBy("recording_id").agg(
+        in_order.alias("events"), F.min("offset_ms").alias("lead_in_ms")
     )
+    array = F.concat(F.lit("["), F.array_join("events.event_json", ","), F.lit("]"))
+    return recordings.select("recording_id", array.alias("events_json"), "events.injected", "lead_in_ms")
 
 
-def _move_annotations(recordings: DataFrame, published: DataFrame) -> DataFrame:
+def _move_annotations(recordings: DataFrame, speeds: DataFrame, published: DataFrame) -> DataFrame:
     """Retime the cues. A player counts from the first event, which a cut may have changed."""
-    moved = F.greatest(F.rint("new_t_ms") - F.col("lead_in_ms"), F.lit(0)).try_cast("bigint")
+    annotations = cues(recordings).select("recording_id", "t_ms", "mark.*")
+    moved = F.greatest(F.rint(timeline.playing_time()) - F.col("lead_in_ms"), F.lit(0))
     return (
-        timeline.retime(cues(recordings).select("recording_id", "t_ms", "mark.*"), recordings)
+        timeline.with_latest_marks(annotations, speed=speeds)
         .join(published.select("recording_id", "lead_in_ms"), "recording_id")
-        .withColumn("t_ms", moved)
-        .drop("new_t_ms", "lead_in_ms")
+        .withColumn("t_ms", events.or_end_of_time(moved.try_cast("bigint")))
+        .drop("speed", "lead_in_ms")
     )

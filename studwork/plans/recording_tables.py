@@ -1,15 +1,22 @@
 """Tables derived from session recordings. The recordings themselves are never changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from studwork.operators.recordings import events
-from studwork.operators.recordings.annotations import bookmarks
+from studwork.operators.recordings.annotations import bookmarks, bookmarks_as_cues
 from studwork.operators.recordings.redaction import redact
+from studwork.sources.recording_files import annotation_documents, write_annotation_files
+from studwork.sources.scratch import staged
 from studwork.sources.store import TableStore
+from studwork.sources.task_files import text_of_file
 
 EVENTS = "recording_events"
 REDACTED_EVENTS = "redacted_events"
 DRAFT_ANNOTATIONS = "draft_annotations"
+BOOKMARK_FILES = "bookmark_files"
+BOOKMARK_FILE_LIST = "bookmark_file_list"
 UNREADABLE = "unreadable_recordings"
 
 
@@ -38,3 +45,17 @@ def write_draft_annotations(recordings: DataFrame, store: TableStore) -> DataFra
     drafts = bookmarks(events.scan_events(events.distinct_recordings(recordings)))
     grouped = drafts.sortWithinPartitions("recording_id", "section_no", "bookmark_no")
     return store.replace(DRAFT_ANNOTATIONS, grouped)
+
+
+def export_bookmarks(recordings: DataFrame, store: TableStore) -> DataFrame:
+    """Write each recording's drafted bookmarks as the Markdown file that a player loads.
+
+    The files replace those of the earlier export all at once; ``store.location(BOOKMARK_FILES)`` is
+    their folder. Returns the stored list of the files, each with its ``markdown`` as read back.
+    """
+    cues = bookmarks_as_cues(bookmarks(events.scan_events(events.distinct_recordings(recordings))))
+    with staged(annotation_documents(cues, recordings)) as documents:
+        folder = store.save(BOOKMARK_FILES, partial(write_annotation_files, documents))
+        listed = documents.drop("markdown").withColumnRenamed("cue_count", "bookmark_count")
+        listed = store.replace(BOOKMARK_FILE_LIST, listed)
+    return listed.withColumn("markdown", text_of_file(store.spark, folder, "file_name"))

@@ -1,11 +1,16 @@
 """Reading, editing and annotating recorded browser sessions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studwork.operators.recordings import annotations, events, replay, timeline
+from studwork.operators.frames import union_all
+from studwork.operators.recordings import annotations, events, player, replay, timeline
 from studwork.plans import recording_publish, recording_tables
 from studwork.queries.workspace import scratch_store
 from studwork.sources.parquet import read_table
+from studwork.sources.schemas import RECORDING_TABLES
 
 
 def log_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +83,38 @@ def recording_edit_publish(spark: SparkSession, folder: str) -> DataFrame:
     return recording_publish.published_events(published)
 
 
+def bookmark_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each recording's drafted bookmarks as a player's Markdown file, and read it back."""
+    exported = recording_tables.export_bookmarks(_uploads(spark, folder), scratch_store(spark))
+    return exported.drop("file_name")
+
+
+def log_page_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The page on screen at every annotation, node by node, to check cues without a player."""
+    return _over_both_tables(spark, folder, player.pages_at_cues)
+
+
+def log_test_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recording as the steps of a browser test, with a locator for what is clicked or typed in."""
+    return _over_both_tables(spark, folder, lambda scanned, _: player.browser_steps(scanned))
+
+
+def _over_both_tables(
+    spark: SparkSession, folder: str, operator: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    def for_table(table: str) -> DataFrame:
+        rows = operator(*_events_and_recordings(spark, folder, table))
+        return rows.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(map(for_table, RECORDING_TABLES))
+
+
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "recordings")
 
 
-def _events_and_recordings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    recordings = events.distinct_recordings(_uploads(spark, folder))
+def _events_and_recordings(
+    spark: SparkSession, folder: str, table: str = "recordings"
+) -> tuple[DataFrame, DataFrame]:
+    recordings = events.distinct_recordings(read_table(spark, folder, table))
     return events.scan_events(recordings), recordings

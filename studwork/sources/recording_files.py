@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from studwork.sources.files import escape_glob
 from studwork.sources.schemas import SCHEMAS
+from studwork.sources.task_files import write_texts
 
 # The parts of the player's annotation format.
-_FRONT_MATTER = "---\nversion: 1\n---"
-_SECTION = "## Section: %s\n"
-_ANNOTATION = "### Annotation: %s\n---\ntimestamp: %d"
+_FRONT_MATTER = "---\nversion: 1\ntitle: %s\n---"
+_SECTION = "## Section: %s {#section-%s}\n"
+_ANNOTATION = "### Annotation: %s {#cue-%s}\n---\ntimestamp: %s"
+
+# Files are spread over this many folders, by their recording's id.
+_SHARDS = 1_000
 
 
 def read_recording_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,38 +32,66 @@ def read_recording_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_recording_files(recordings: DataFrame, folder: str) -> None:
-    """Write each recording's array as the one file of a new folder ``recording_id=<id>``."""
-    arrays = recordings.select("recording_id", F.col("events_json").alias("value"))
-    arrays.write.partitionBy("recording_id").text(folder)
+    """Write each recording's array to a file ``<shard>/<id>.json``, replacing any of that name."""
+    write_texts(recordings, folder, _file_name("json"), "events_json")
 
 
-def write_annotation_files(cues: DataFrame, folder: str) -> None:
-    """Write each recording's cues as the one Markdown file of a new folder ``recording_id=<id>``.
+def annotation_documents(cues: DataFrame, recordings: DataFrame) -> DataFrame:
+    """One row per recording with cues: its ``title``, counts, ``file_name`` and ``markdown``.
 
-    ``cues`` has one row per annotation. They are listed in playing order, with a heading
-    wherever the section changes.
+    ``cues`` are numbered by ``cue_no`` and ``section_no``. The title is that of the recording, on
+    one line; ``Untitled`` if it has none.
     """
-    in_order = Window.partitionBy("recording_id").orderBy("t_ms", "annotation_pos")
-    section = _one_line("section")
+    in_order = Window.partitionBy("recording_id").orderBy("cue_no")
     heading = F.when(
-        ~section.eqNullSafe(F.lag(section).over(in_order)), F.format_string(_SECTION, section)
+        ~F.col("section_no").eqNullSafe(F.lag("section_no").over(in_order)),
+        F.format_string(_SECTION, _caption("section"), "section_no"),
     )
     entry = F.concat_ws(
         "\n",
-        heading,
-        F.format_string(_ANNOTATION, _one_line("title"), "t_ms"),
-        F.when(F.col("color") != "", F.concat(F.lit("color: "), _one_line("color"))),
+        "heading",
+        F.format_string(_ANNOTATION, _caption("title"), "cue_no", "t_ms"),
+        F.when(F.col("color") != "", F.concat(F.lit("color: "), _caption("color"))),
         F.when(F.col("autopause"), "autopause: true"),
         F.lit("---"),
+        "description",
     )
-    entries = F.sort_array(F.collect_list(F.struct("t_ms", "annotation_pos", "entry")))["entry"]
     documents = (
-        cues.withColumn("entry", entry)
+        cues.withColumn("heading", heading)
         .groupBy("recording_id")
-        .agg(F.concat_ws("\n\n", F.lit(_FRONT_MATTER), entries).alias("value"))
+        .agg(
+            F.count("heading").cast("int").alias("section_count"),
+            F.count("*").cast("int").alias("cue_count"),
+            F.sort_array(F.collect_list(F.struct("cue_no", entry.alias("text")))).alias("entries"),
+        )
+    )
+    titles = recordings.select("recording_id", _one_line("title", r"[ \t\r\n]+").alias("title"))
+    markdown = F.concat_ws("\n\n", F.format_string(_FRONT_MATTER, "title"), "entries.text")
+    return documents.join(titles.distinct(), "recording_id").select(
+        "recording_id",
+        "title",
+        "section_count",
+        "cue_count",
+        _file_name("annotations.md").alias("file_name"),
+        F.concat(markdown, F.lit("\n")).alias("markdown"),
     )
-    documents.write.partitionBy("recording_id").text(folder)
 
 
-def _one_line(column: str) -> Column:
-    return F.coalesce(F.regexp_replace(column, r"\s+", " "), F.lit("Untitled"))
+def write_annotation_files(documents: DataFrame, folder: str) -> None:
+    """Write ``annotation_documents`` to their files, replacing any of the same names."""
+    write_texts(documents, folder, "file_name", "markdown")
+
+
+def _file_name(extension: str) -> Column:
+    shard = F.lpad(F.pmod("recording_id", F.lit(_SHARDS)).cast("string"), 3, "0")
+    return F.format_string(f"%s/%s.{extension}", shard, "recording_id")
+
+
+def _caption(column: str) -> Column:
+    """Text for a heading, in which a line break would end it and braces would start its id."""
+    return _one_line(column, r"[\x00-\x20\x85\u2028\u2029{}]+")
+
+
+def _one_line(column: str, gaps: str) -> Column:
+    joined = F.trim(F.regexp_replace(column, gaps, " "))
+    return F.coalesce(F.nullif(joined, F.lit("")), F.lit("Untitled"))

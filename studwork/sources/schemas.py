@@ -70,6 +70,9 @@ SCHEMAS = {
         ),
     ),
 }
+# Sessions on pages that are deep trees are kept in a table of their own.
+SCHEMAS["nested_recordings"] = SCHEMAS["recordings"]
+RECORDING_TABLES = ("recordings", "nested_recordings")
 
 
 class Key(NamedTuple):

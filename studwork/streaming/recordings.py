@@ -27,14 +27,16 @@ def start_recording_intake(
     """Validate each new recording, and store its events redacted or else quarantine it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as uploaded, staged(_dated_statuses(uploaded)) as statuses:
-            accepted = statuses.where("status = 'ok'")
-            redacted = redact(events.scan_events(uploaded).join(accepted, "recording_id")).select(
+        dated = batch.withColumn("received_on", F.to_date("received_at"))
+        with staged(events.parse(dated)) as parsed:
+            statuses = events.findings(parsed, "received_on")
+            playable = events.events_of(parsed.where(events.status() == "ok"), "received_on")
+            redacted = redact(playable).select(
                 "recording_id", "received_on", "pos", "t_ms", "event_type", "changed", "event_json"
             )
             outputs = {
                 EVENTS: redacted,
-                ACCEPTED: accepted,
+                ACCEPTED: statuses.where("status = 'ok'"),
                 QUARANTINE: statuses.where("status != 'ok'"),
             }
             run_together(
@@ -63,8 +65,3 @@ def daily_intake(store: TableStore) -> DataFrame:
             total("duration_ms").alias("duration_ms"),
         )
     )
-
-
-def _dated_statuses(uploads: DataFrame) -> DataFrame:
-    days = uploads.select("recording_id", F.to_date("received_at").alias("received_on"))
-    return events.validate(uploads).join(days, "recording_id")

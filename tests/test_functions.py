@@ -4,13 +4,17 @@ import json
 import re
 from itertools import product
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType
 
-from studwork.functions import csv_text, json_values
+from studwork.functions import csv_text, json_text
 from studwork.functions.dates import age_bin
 from studwork.functions.flags import decode_flag
 from studwork.operators.frames import literal_rows
+from studwork.operators.recordings import events
 from tests.helpers import tuples
 
 
@@ -75,5 +79,39 @@ def test_only_one_whole_json_array_is_parsed(spark):
         return len(value) if isinstance(value, list) else None
 
     texts = all_texts(["[", "]", ",", "1", '"', " ", "{}"], 5)
-    sizes = evaluate(spark, lambda text: F.array_size(json_values.parse_array(text)), texts)
-    assert sizes == {text: expected(text) for text in texts}
+    parsed = events.parse(literal_rows(spark, zip(texts, texts), "text string, events_json string"))
+    assert dict(tuples(parsed["text", "element_count"])) == {text: expected(text) for text in texts}
+
+
+def test_deep_json_is_judged_like_shallow_json(monkeypatch):
+    def too_deep(text, at):
+        if text.startswith('"', at):
+            return json.JSONDecoder().raw_decode(text, at)
+        raise RecursionError
+
+    def or_none(read, text):
+        try:
+            return read(text)
+        except ValueError:
+            return None
+
+    reader = json_text.Reader()
+    monkeypatch.setattr(reader, "_decode", too_deep)
+    for inner in all_texts(["[", "]", "{", "}", ",", '"k":', "1", " "], 6):
+        text = f'{{"value":{inner}}}'
+        assert or_none(reader.members, text) == or_none(json.loads, text), text
+
+
+@pytest.mark.parametrize("value", ["NaN", "-Infinity", "01", "1.", '"\t"', "'a'", "[1,]", "tru"])
+def test_what_is_almost_json_is_refused(value):
+    with pytest.raises(ValueError):
+        json_text.Reader().members(f'{{"value": {value}}}')
+
+
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text()
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner)))
+def test_written_json_reads_back(value):
+    assert json_text.Reader().members(json_text.write({"value": value})) == {"value": value}

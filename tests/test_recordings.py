@@ -3,16 +3,19 @@
 import json
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from studwork.operators.recordings import events, timeline
+from studwork.operators.recordings.annotations import numbered_cues
 from studwork.plans import recording_publish, recording_tables
 from studwork.queries import recordings_sql
-from studwork.sources.parquet import read_table
-from studwork.sources.recording_files import write_annotation_files
+from studwork.sources.parquet import read_table, stream_table
+from studwork.sources.recording_files import annotation_documents, write_annotation_files
+from studwork.streaming import recordings as intake
 from tests.awkward_tables import LONGEST, START, cue, edit, event, recording
-from tests.helpers import assert_same_rows, frame, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_tables
 
 TIMES = [0, 1_000, 2_000, 3_000, 10_000]
 SECRETS = [
@@ -211,21 +214,102 @@ def test_published_annotations_follow_their_events_and_a_rerun_replaces_them(spa
 
 def test_annotations_are_exported_in_playing_order_under_their_sections(spark, store, tmp_path):
     cues = [cue("Last", 9, None), cue("Two\nlines", 5), cue("First", 0, "Intro", "#4CAF50", True)]
-    recording_publish.publish_recordings(session(spark, annotations=cues)[1], store)
-    published_cues = store.read(recording_publish.PUBLISHED_ANNOTATIONS)
-    write_annotation_files(published_cues, str(tmp_path / "cues"))
-
-    [document] = tmp_path.glob("cues/recording_id=1/part-*")
-    assert document.read_text().split("\n\n") == [
-        "---\nversion: 1\n---",
-        "## Section: Intro",
-        "### Annotation: First\n---\ntimestamp: 0\ncolor: #4CAF50\nautopause: true\n---",
-        "### Annotation: Two lines\n---\ntimestamp: 5\n---",
-        "## Section: Untitled",
-        "### Annotation: Last\n---\ntimestamp: 9\n---\n",
+    _, uploads = session(spark, annotations=cues)
+    recording_publish.publish_recordings(uploads, store)
+    published_cues = numbered_cues(store.read(recording_publish.PUBLISHED_ANNOTATIONS))
+    write_annotation_files(annotation_documents(published_cues, uploads), str(tmp_path / "cues"))
+
+    assert (tmp_path / "cues/001/1.annotations.md").read_text().split("\n\n") == [
+        "---\nversion: 1\ntitle: Walkthrough\n---",
+        "## Section: Intro {#section-1}",
+        "### Annotation: First {#cue-1}\n---\ntimestamp: 0\ncolor: #4CAF50\nautopause: true\n---",
+        "### Annotation: Two lines {#cue-2}\n---\ntimestamp: 5\n---",
+        "## Section: Untitled {#section-2}",
+        "### Annotation: Last {#cue-3}\n---\ntimestamp: 9\n---\n",
     ]
 
 
+BOOKMARK_FILE = re.compile(
+    r"---\nversion: 1\ntitle: (?P<title>.+)\n---\n"
+    r"(## Section: \S.* \{#[a-z0-9-]+}\n"
+    r"(### Annotation: \S.* \{#[a-z0-9-]+}\n---\ntimestamp: \d+\ncolor: #[0-9A-F]{6}\n---\n\w.*\n)+)+"
+)
+
+
+@pytest.mark.parametrize("tables", ["sample", "random", "empty"])
+def test_every_recording_with_bookmarks_gets_a_file_that_lists_them(spark, store, request, tables):
+    folder = request.getfixturevalue(f"{tables}_folder")
+    exported = recording_tables.export_bookmarks(read_table(spark, folder, "recordings"), store)
+    found = []
+    for row in exported.collect():
+        assert BOOKMARK_FILE.fullmatch(re.sub("\n+", "\n", row.markdown))["title"] == row.title
+        assert len(set(re.findall(r"\{#.*}", row.markdown))) == row.section_count + row.bookmark_count
+        times = list(map(int, re.findall(r"\ntimestamp: (\d+)", row.markdown)))
+        found.append((row.recording_id, row.section_count, row.bookmark_count, times))
+    expected = f"""
+        SELECT recording_id, count(DISTINCT section_no), count(*), list(t_ms ORDER BY bookmark_no)
+        FROM ({recordings_sql.KEY_MOMENTS}) GROUP BY recording_id"""
+    assert_same_rows(found, run_sql(folder, expected))
+
+
+def test_an_export_keeps_long_paths_hides_secrets_and_replaces_the_earlier_one(spark, store):
+    path = "/chapter" * 40
+    load = event(4, 0, href=f"https://app.example{path}/ann@mail.example?x=1")
+    titled = (1, " Two\r\n\tlines\xa0", *recording(1, [load])[2:])
+    for uploads in ([titled, recording(2, [load])], [titled, titled]):
+        exported = recording_tables.export_bookmarks(frame(spark, "recordings", uploads), store)
+
+    [file] = Path(store.location(recording_tables.BOOKMARK_FILES).removeprefix("file:")).glob("*/*")
+    [row] = exported.collect()
+    assert (row.title, row.markdown) == ("Two lines\xa0", file.read_text())
+    assert f"### Annotation: Opened {path}/[REDACTED] " in row.markdown
+
+
+def deep_page(depth):
+    return '{"childNodes":[' * depth + '{"textContent":"%s"}' + "]}" * depth
+
+
+# Each event's text with a place for an address, which redaction must mask, or without one.
+DELICATE_EVENTS = [
+    '{"type":2,"timestamp":0,"data":{"node":' + deep_page(5_000) + "}}",
+    '{"type":3,"timestamp":1,"data":{"image":"' + "QUJD" * 7_500_000 + ' %s"}}',
+    '{"type":3,"timestamp":2,"data":{"inputType":"%s","text":"hello"}}',
+    '{"type":3, "timestamp" : 3,"data":{"n":[1e999,2.0,-0,' + "9" * 5_000 + '],"to":"%s"}}',
+    '{"type":3,"timestamp":4,"data":{"half":"x\\ud83d","both":"\\ud83d %s","k":1,"k":2}}',
+]
+
+
+def delicate_events(address):
+    return [text % address for text in DELICATE_EVENTS]
+
+
+def test_deep_long_and_unusual_events_are_kept_exactly_by_every_job(spark, store, tmp_path):
+    settings = spark.conf.getAll
+    array = f"[{','.join(delicate_events('ann@mail.example'))}]"
+    expected = delicate_events("[REDACTED]")
+    with_extra = array[:-1] + ',{"type":3,"timestamp":9}]'
+    uploads = [recording(1, with_extra, edits=[edit("cut", 9, 9)]), recording(2, array[:80_000])]
+    folder = write_tables(tmp_path, {"recordings": uploads})
+    table = read_table(spark, folder, "recordings")
+
+    assert_same_rows(events.validate(table)["status", "event_count"], [("ok", 6), ("malformed", None)])
+    assert recording_tables.write_events(table, store).count() == 6
+    published = recording_publish.publish_recordings(table, store).first().events_json
+    assert [published] == [f"[{','.join(expected)}]"], "the published array differs"
+
+    intake.start_recording_intake(stream_table(spark, folder, "recordings"), store).awaitTermination()
+    for stored in (recording_tables.write_redacted_events(table, store), store.read_appended(intake.EVENTS)):
+        rows = sorted(tuples(stored.where("pos < 5").select("pos", "changed", "event_json")))
+        assert [row[1:] == (False, text) for row, text in zip(rows, expected)] == [True] * 5
+    assert spark.conf.getAll == settings
+
+
+def test_two_hundred_thousand_clicks_are_published_and_flagged(spark, store):
+    _, uploads = session(spark, *(edit("click", n, node=1) for n in range(200_000)))
+    published = recording_publish.published_events(recording_publish.publish_recordings(uploads, store))
+    assert_same_rows(published.groupBy("injected").count(), [(True, 200_000), (False, len(TIMES))])
+
+
 def test_absurd_times_do_not_stop_publishing(spark, store):
     extremes = [{"type": 2, "timestamp": -LONGEST}, {"type": 3, "timestamp": LONGEST}]
     absurd_edits = [edit("speed", 0, 5, 1e-300), edit("click", LONGEST, node=1)]

@@ -1,14 +1,18 @@
-"""After a replay-safe cut, every remaining event must see the page that it saw before."""
+"""Playing recordings, against a player that copies the whole page for every change."""
 
 import json
+import random
 
 import pytest
 
-from studwork.operators.recordings import events
+from studwork.operators.recordings import events, player
+from studwork.operators.recordings.page_tree import Page
 from studwork.operators.recordings.replay import replay_safe_cut
 from studwork.queries import recordings, recordings_sql
-from tests.awkward_tables import START, edit, event, recording
-from tests.helpers import assert_same_rows, frame, run_sql, tuples
+from studwork.sources.parquet import read_table
+from studwork.sources.schemas import RECORDING_TABLES
+from tests.awkward_tables import START, cue, edit, event, recording
+from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_tables
 
 
 def node(node_id, *children):
@@ -25,48 +29,115 @@ def change(t_ms, removes=(), adds=()):
     )
 
 
-def without(tree, node_id):
-    kept = [child for child in tree.get("childNodes", []) if child["id"] != node_id]
-    return tree | {"childNodes": [without(child, node_id) for child in kept]}
+def paths(tree, above=()):
+    """Each node by id, as the nodes that lead down to it."""
+    found = {tree["id"]: (*above, tree)} if tree else {}
+    for child in tree["childNodes"] if tree else []:
+        found |= paths(child, (*above, tree))
+    return found
 
 
-def with_child(tree, parent_id, added):
-    children = [with_child(child, parent_id, added) for child in tree.get("childNodes", [])]
-    return tree | {"childNodes": children + [without(added, None)] * (tree["id"] == parent_id)}
+def pruned(tree, taken):
+    taken.add(tree["id"])
+    fresh = (child for child in tree.get("childNodes") or [] if child["id"] not in taken)
+    return tree | {"childNodes": [pruned(child, taken) for child in fresh]}
+
+
+def with_child(tree, parent_id, added, next_id):
+    children = [with_child(child, parent_id, added, next_id) for child in tree["childNodes"]]
+    if tree["id"] == parent_id:
+        children.insert([*(child["id"] for child in children), next_id].index(next_id), added)
+    return tree | {"childNodes": children}
 
 
 def play(session):
-    """The address and the page on screen after each event."""
-    address = page = None
+    """The address, the page, and each node's latest input and scroll, after each event."""
+    address, page, states = None, None, {}
     for step in session:
-        data = step["data"]
+        data = step.get("data") or {}
+        source = data.get("source") if step["type"] == 3 and page else None
         if step["type"] == 4:
-            address = data["href"]
+            address = data.get("href")
         elif step["type"] == 2:
-            page = without(data["node"], None)
-        elif step["type"] == 3 and data["source"] == 0 and page:
-            for removal in data["removes"]:
-                page = without(page, removal["id"])
-            for addition in data["adds"]:
-                page = without(page, addition["node"]["id"])
-                page = with_child(page, addition["parentId"], addition["node"])
-        yield address, page
-
-
-def test_every_kept_event_sees_the_same_screen(spark, sample_folder):
-    result = recordings.log_replay_safe_cut(spark, sample_folder).sort("seq").collect()
-    kept = [(row.recording_id, row.pos) for row in result if row.origin == "kept"]
+            page, states = data.get("node") and pruned(data["node"], set()), {}
+        elif source in (3, 5) and data.get("id") in paths(page):
+            states = states | {(data["id"], source): data}
+        elif source == 0:
+            page = pruned(page, {removal["id"] for removal in data.get("removes") or []})
+            states = {key: state for key, state in states.items() if key[0] in paths(page)}
+            for addition in data.get("adds") or []:
+                present, added, parent_id = paths(page), addition["node"], addition["parentId"]
+                if added["id"] not in [above["id"] for above in present.get(parent_id, [added])]:
+                    added = present[added["id"]][-1] if added["id"] in present else pruned(added, {*present})
+                    page = with_child(pruned(page, {added["id"]}), parent_id, added, addition.get("nextId"))
+        yield address, page, states
+
+
+def sessions(folder, table):
+    """Each recording's id, its annotations, and its events as (t_ms, pos, event, screen)."""
+    scanned = f"WITH recordings AS (FROM main.{table}) SELECT * FROM ({recordings_sql.LOG_SCAN})"
+    statement = f"""
+        SELECT recording_id, any_value(events_json), any_value(annotations), list([t_ms, pos] ORDER BY seq)
+        FROM (SELECT DISTINCT * FROM {table}) JOIN ({scanned}) USING (recording_id)
+        GROUP BY recording_id"""
+    for recording_id, text, annotations, order in tuples(run_sql(folder, statement)):
+        elements = json.loads(text)
+        steps = [elements[pos] for _, pos in order]
+        yield recording_id, annotations or [], list(zip(*zip(*order), steps, play(steps)))
+
+
+@pytest.fixture(scope="module")
+def restless_folder(tmp_path_factory):
+    """Sessions on so few node ids that most changes clash with the page."""
+    draw = random.Random(7)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(draw.randint(0, 3) if depth else 0)]
+        return node(draw.randrange(12), *children) | draw.choice([{}, {"tagName": "a"}, {"tagName": "A"}])
+
+    def step(t_ms):
+        ids = [draw.randrange(12) for _ in range(7)]
+        adds = [{"parentId": ids.pop(), "nextId": ids.pop(), "node": tree(1)} for _ in range(3)]
+        kinds = [
+            event(4, t_ms, href=draw.choice([None, f"/{t_ms}"])),
+            event(2, t_ms, node=draw.choice([None, tree(3), tree(3)])),
+            event(3, t_ms, source=0, removes=[{"id": ids[0]}], adds=adds),
+            event(3, t_ms, source=5, id=ids[0], text=draw.choice([None, "", str(t_ms)])),
+            event(3, t_ms, source=3, id=ids[0], x=t_ms, y=1),
+            event(3, t_ms, source=2, type=2, id=ids[0]),
+        ]
+        return draw.choices(kinds, [1, 2, 5, 4, 3, 3])[0]
+
+    def upload(recording_id):
+        times = [draw.randrange(60) for _ in range(46)]
+        cuts = [edit("cut", start, start + draw.choice([1, 9])) for start in times[:3]]
+        return recording(recording_id, list(map(step, times[6:])), [cue("", t) for t in times[3:6]], cuts)
+
+    tables = {table: [upload(n) for n in range(60)] for table in RECORDING_TABLES}
+    return write_tables(tmp_path_factory.mktemp("restless"), tables)
+
+
+@pytest.fixture(scope="module", params=["sample_folder", "restless_folder"])
+def played(request):
+    folder = request.getfixturevalue(request.param)
+    return folder, {table: list(sessions(folder, table)) for table in RECORDING_TABLES}
+
+
+def test_the_kept_events_are_those_of_a_plain_cut(spark, sample_folder):
+    result = recordings.log_replay_safe_cut(spark, sample_folder).where("origin = 'kept'")
     plain_cut = run_sql(sample_folder, f"SELECT recording_id, pos FROM ({recordings_sql.LOG_CUT})")
-    assert_same_rows(kept, plain_cut)
+    assert_same_rows(result.select("recording_id", "pos"), plain_cut)
+
+
+@pytest.mark.parametrize("table", RECORDING_TABLES)
+def test_every_kept_event_sees_the_same_screen(spark, played, table):
+    folder, originals = played
+    uploads = events.distinct_recordings(read_table(spark, folder, table))
+    result = replay_safe_cut(events.scan_events(uploads), uploads).sort("seq").collect()
     assert {row.origin for row in result} == {"kept", "moved", "rebuilt"}
 
-    originals = f"""SELECT recording_id, any_value(events_json), list(pos ORDER BY seq)
-        FROM (SELECT DISTINCT * FROM recordings)
-        JOIN ({recordings_sql.LOG_SCAN}) USING (recording_id)
-        GROUP BY recording_id"""
-    for recording_id, text, order in tuples(run_sql(sample_folder, originals)):
-        elements = json.loads(text)
-        before = dict(zip(order, play(elements[pos] for pos in order)))
+    for recording_id, _, steps in originals[table]:
+        before = {pos: screen for _, pos, _, screen in steps}
         rows = [row for row in result if row.recording_id == recording_id]
         session = [json.loads(row.event_json) for row in rows]
         assert session == sorted(session, key=lambda step: step["timestamp"])
@@ -74,6 +145,74 @@ def test_every_kept_event_sees_the_same_screen(spark, sample_folder):
             assert row.origin != "kept" or screen == before[row.pos]
 
 
+def nodes_at_cues(annotations, steps):
+    for number, annotation in enumerate(annotations):
+        t_ms = (annotation or {}).get("t_ms")
+        screens = [screen for at, _, _, screen in steps if t_ms is not None and at <= t_ms]
+        _, page, states = screens[-1] if screens else (None, None, {})
+        for node_id, (*above, own) in paths(page).items():
+            place = (above[-1]["id"], above[-1]["childNodes"].index(own)) if above else (None, None)
+            typed, scrolled = states.get((node_id, 5), {}), states.get((node_id, 3), {})
+            shown = own.get("tagName"), own.get("textContent"), typed.get("text")
+            yield number, node_id, *place, *shown, scrolled.get("x"), scrolled.get("y")
+
+
+def browser_steps(_, steps):
+    number = 0
+    for t_ms, pos, step, (address, page, _) in steps:
+        data = step.get("data") or {}
+        kind = step["type"], data.get("source"), data.get("type")
+        action = {(4,): "open", (3, 5): "type", (3, 2, 2): "click"}
+        action = next((action[kind[:n]] for n in (1, 2, 3) if kind[:n] in action), None)
+        number += bool(action)
+        if action == "open":
+            yield number, pos, t_ms, action, address, *[None] * 5
+        elif action:
+            path, locator = paths(page).get(data.get("id"), ()), ""
+            for parent, own in zip([{"childNodes": path[:1]}, *path], path):
+                alike = [n["id"] for n in parent["childNodes"] if n.get("tagName") == own.get("tagName")]
+                locator += f"/{own.get('tagName') or ''}[{alike.index(own['id']) + 1}]"
+            target = (True, path[-1].get("textContent"), locator) if path else (False, None, None)
+            typed = data.get("text") if action == "type" else None
+            yield number, pos, t_ms, action, address, typed, data.get("id"), *target
+
+
+@pytest.mark.parametrize(
+    ("query", "by_hand"),
+    [(recordings.log_page_replay, nodes_at_cues), (recordings.log_test_steps, browser_steps)],
+)
+def test_what_is_on_screen_equals_playing_by_hand(spark, played, empty_folder, query, by_hand):
+    folder, originals = played
+    expected = [
+        (table, recording_id, *row)
+        for table, own in originals.items()
+        for recording_id, annotations, steps in own
+        for row in by_hand(annotations, steps)
+    ]
+    assert_same_rows(query(spark, folder), expected)
+    assert query(spark, empty_folder).isEmpty()
+
+
+def test_a_page_five_thousand_nodes_deep_is_rebuilt_and_located(spark):
+    tree = "".join(f'{{"id":{n},"tagName":"i","childNodes":[' for n in range(5_000)) + "]}" * 5_000
+    click = json.dumps({"type": 3, "timestamp": 9, "data": {"source": 2, "type": 2, "id": 4_999}})
+    snapshot = '{"type":2,"timestamp":%d,"data":{"node":' + tree + "}}"
+    uploads = [recording(1, f"[{snapshot % 0},{click}]", edits=[edit("cut", 0, 0)])]
+    uploads = frame(spark, "recordings", uploads)
+    scanned = events.scan_events(uploads)
+    assert_same_rows(replay_safe_cut(scanned, uploads)["seq", "event_json"], [(1, snapshot % 9), (2, click)])
+    assert player.browser_steps(scanned).first().locator == "/i[1]" * 5_000
+
+
+def test_a_hundred_thousand_siblings_are_moved_and_removed_one_by_one():
+    ids = range(1, 100_001)
+    page = Page(node(0, *map(node, ids)))
+    page.apply({"adds": [{"parentId": 0, "node": node(n), "nextId": n - 1} for n in ids[1:]]})
+    assert [child.id for child in page.root.children()] == list(reversed(ids))
+    page.apply({"removes": [{"id": n} for n in ids]})
+    assert page.snapshot() == node(0)
+
+
 NESTED_SESSION = [
     event(4, 0, href="https://app.example/"),
     event(2, 10, node=node(1, node(2, node(3)), node(4))),
