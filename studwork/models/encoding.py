@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from studwork.functions.dates import AGE_BINS
 from studwork.parameters import SegmentThresholds
-from studwork.sources.scratch import checkpoint
+from studwork.sources.scratch import materialize
 
 _THRESHOLDS = SegmentThresholds()
 
@@ -50,10 +50,10 @@ def term_encoder(terms: Iterable[str]) -> PipelineModel:
 def training_vectors(encoder: PipelineModel, examples: DataFrame, *targets: str) -> DataFrame:
     """The ``features`` and target columns, ready for the many passes of a fit.
 
-    Partitions are evened out, since each pass waits for the slowest, and checkpointed, so that
-    a lost executor costs a read and not a recomputation.
+    Partitions are evened out, since each pass waits for the slowest, and stored, so that a
+    lost executor costs a read and not a recomputation.
     """
-    return checkpoint(encoder.transform(examples.hint("rebalance")).select("features", *targets))
+    return materialize(encoder.transform(examples.hint("rebalance")).select("features", *targets))
 
 
 def behind_encoder(encoder: PipelineModel, fitted: Model) -> PipelineModel:

@@ -1,12 +1,13 @@
 """A table store whose tables can also be queried by name, with their descriptions."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from studwork.sources import files
-from studwork.sources.store import Check, TableStore
+from studwork.sources.store import Check, TableStore, quoted
 
 
 class DatabaseObject(NamedTuple):
@@ -27,11 +28,12 @@ class Database(TableStore):
     """A database in the Spark catalog, created if it is missing.
 
     Its tables are external and point at the newest completed write, so that replacing one is a
-    change of metadata and analysts never see half a load.
+    change of metadata and analysts never see half a load. While a table has patches, its name is a
+    view that applies them. Descriptions are also kept beside the data, so they outlast a name.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        self.name = ".".join(_identifier(part) for part in name.split("."))
+        self.name = ".".join(quoted(part) for part in name.split("."))
         # The Spark catalog would read a relative path from its warehouse, not from where it is.
         location = location and files.absolute(spark, location)
         clause = f"LOCATION {_literal(location)}" if location else ""
@@ -40,7 +42,7 @@ class Database(TableStore):
 
     def qualified(self, name: str) -> str:
         """The name of one of the database's objects, ready for use in SQL."""
-        return f"{self.name}.{_identifier(name)}"
+        return f"{self.name}.{quoted(name)}"
 
     def has(self, name: str) -> bool:
         """Whether the Spark catalog knows a table or view of this name."""
@@ -70,14 +72,19 @@ class Database(TableStore):
         given, the table or column keeps the one it had.
         """
         earlier = self._replaceable(name)
-        folder = self._write(name, rows, self._next_number(name), check=check)
-        self._point(DatabaseObject(name, "table", description, rows.schema), folder, earlier)
+        self._write(name, rows, self._next_number(name), check=check)
+        self._point(DatabaseObject(name, "table", description, rows.schema), earlier)
         return self.table(name)
 
-    def redescribe(self, name: str, schema: StructType, description: str) -> None:
+    def patch(self, name: str, key: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of some keys. The table keeps its name and its descriptions."""
+        patched = super().patch(name, key, rows)
+        self.redescribe(name, rows.schema)
+        return patched
+
+    def redescribe(self, name: str, schema: StructType, description: str | None = None) -> None:
         """Give a stored table new descriptions, and its name if it lacks one. No row is copied."""
-        table = DatabaseObject(name, "table", description, schema)
-        self._point(table, self.location(name), self._replaceable(name))
+        self._point(DatabaseObject(name, "table", description, schema), self._replaceable(name))
 
     def replace_view(self, name: str, query: str, description: str) -> None:
         """Define a described view, which is evaluated anew whenever it is read."""
@@ -90,34 +97,51 @@ class Database(TableStore):
         """The table that has this name now. Dropping a managed one would delete its files."""
         if not self.has(name):
             return None
-        if self.spark.catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
+        kind = self.spark.catalog.getTable(self.qualified(name)).tableType
+        if kind != "EXTERNAL" and not (kind == "VIEW" and self.exists(name)):
             raise ValueError(f"{self.qualified(name)} is not an external table, so it is kept")
         return self.describe(name)
 
-    def _point(self, table: DatabaseObject, folder: str, earlier: DatabaseObject | None) -> None:
-        name, wanted = self.qualified(table.name), _keep_descriptions(table, earlier)
-        if wanted == earlier:
+    def _point(self, table: DatabaseObject, earlier: DatabaseObject | None) -> None:
+        """Make the name stand for the stored table as it is now."""
+        name, folder = self.qualified(table.name), self.location(table.name)
+        patched = self._patched_query(table.name)
+        wanted = self._with_descriptions(table._replace(kind="view" if patched else "table"), earlier)
+        if wanted == earlier and not patched:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
             self.spark.catalog.refreshTable(name)
             return
-        if earlier:
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, folder, "parquet", wanted.schema, wanted.description)
-
-
-def _keep_descriptions(table: DatabaseObject, earlier: DatabaseObject | None) -> DatabaseObject:
-    kept = {field.name: column_description(field) for field in earlier.schema} if earlier else {}
-    fields = []
-    for field in table.schema:
-        text = column_description(field) or kept.get(field.name)
-        metadata = {"comment": text} if text else {}
-        fields.append(StructField(field.name, field.dataType, True, metadata))
-    description = table.description or (earlier.description if earlier else None)
-    return table._replace(description=description, schema=StructType(fields))
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        if earlier and not earlier.kind == wanted.kind == "view":
+            self.spark.sql(f"DROP {earlier.kind} {name}")
+        if patched:
+            columns = ", ".join(quoted(f.name) + _comment(column_description(f)) for f in wanted.schema)
+            heading = f"{name} ({columns}){_comment(wanted.description)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {patched}")
+        else:
+            self.spark.catalog.createTable(name, folder, "parquet", wanted.schema, wanted.description)
+
+    def _with_descriptions(self, table: DatabaseObject, earlier: DatabaseObject | None) -> DatabaseObject:
+        """Fill in the descriptions that the table had, and store them before its name is touched."""
+        note = f"_descriptions/{table.name}"
+        stored = json.loads(self.read_note(note) or "{}")
+        texts = stored | (_descriptions(earlier) if earlier else {}) | _descriptions(table)
+        if texts != stored:
+            self.write_note(note, json.dumps(texts))
+        fields = [
+            StructField(f.name, f.dataType, True, {"comment": texts[f.name]} if f.name in texts else {})
+            for f in table.schema
+        ]
+        return table._replace(description=texts.get(""), schema=StructType(fields))
+
+
+def _descriptions(table: DatabaseObject) -> dict[str, str]:
+    """The descriptions that there are, by column; the table's own has the empty name."""
+    texts = {field.name: column_description(field) for field in table.schema}
+    return {name: text for name, text in (texts | {"": table.description}).items() if text}
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {_literal(text)}" if text else ""
 
 
 def _literal(text: str) -> str:

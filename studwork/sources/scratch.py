@@ -57,14 +57,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(folder, rows)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that will be read whole and often, keeping their partitions."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(scratch_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def _scoped_folder(spark: SparkSession) -> str:
     scope = _scope_folder.get()
     return f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark)

@@ -2,39 +2,59 @@
 
 Every write goes to a new folder, ``<root>/<table>/commit=<number>-<attempt>``, and counts once
 a ``_SUCCESS`` marker has been put there. A job can therefore replace a table that it is
-reading, and one that stops halfway leaves the earlier table in place. Nothing is ever deleted.
-A table has one writer at a time.
+reading, and one that stops halfway leaves the earlier table in place. A table has one writer at a
+time. A store removes only superseded folders that it wrote itself, never those of an earlier run.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studwork.sources import files
 
 Check = Callable[[DataFrame], None]
 
+# This many appended batches are merged into one folder, as many of those again, and so on.
+BATCHES_PER_MERGE = 16
+# Batches that together are larger than this are worth their folders and are not copied.
+MAX_MERGE_BYTES = 8 << 30
+# A table with this many patches is written out whole, which bounds the work of its readers.
+MAX_PATCHES = 13
+
 _MARKER = "_SUCCESS"
 
 
+class _Commit(NamedTuple):
+    """A completed write. One that merges batches stands for all their numbers."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class TableStore:
-    """The tables under one folder. Each is either replaced as a whole or appended to."""
+    """The tables under one folder. Each is either replaced and patched, or appended to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_folders: dict[str, str] = {}
 
     def section(self, name: str) -> "TableStore":
         """A store in a subfolder, whose table names cannot clash with this one's."""
         return TableStore(self.spark, f"{self.root}/{name}")
 
     def commits(self, name: str) -> dict[int, str]:
-        """The folder of one completed write for each number."""
-        markers = files.find(self.spark, f"{self.root}/{name}", f"commit=*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
+        """The folder of one completed write for each number; merged batches go by their last."""
+        live, below = {}, None
+        for commit in sorted(self._all_commits(name), key=lambda c: (-c.last, c.first)):
+            if below is None or commit.last < below:
+                live[commit.last], below = commit.folder, commit.first
+        return live
 
     def exists(self, name: str) -> bool:
         """Whether anything has been completely written under this name."""
@@ -47,6 +67,11 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no {name}")
         return commits[max(commits)]
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table is replaced or patched."""
+        patches = self.commits(self._patches_of(name))
+        return _folder_name(patches[max(patches)] if patches else self.location(name))
+
     def replace(self, name: str, rows: DataFrame, *, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the table's rows and schema, and return them as stored.
 
@@ -55,9 +80,32 @@ class TableStore:
         folder = self._write(name, rows, self._next_number(name), check=check)
         return self._read([folder], rows.schema)
 
+    def patch(self, name: str, key: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of each key that ``rows`` has, and return the table.
+
+        Only ``rows`` and a list of the patched keys are written; the other rows stay where they
+        lie, and get nulls in any new columns. Every ``MAX_PATCHES``-th patch rewrites the table.
+        """
+        patches = self._patches_of(name)
+        number = self._next_number(patches)
+
+        def write(folder: str) -> None:
+            rows.write.parquet(f"{folder}/rows")
+            keys = self._read([f"{folder}/rows"]).select(key, F.lit(number).alias("_patch"))
+            if number:
+                keys = keys.union(self._read([f"{self.location(patches)}/keys"]))
+            keys.groupBy(key).agg(F.max("_patch").alias("_patch")).write.parquet(f"{folder}/keys")
+
+        self._commit(patches, number, write)
+        patched = self.read(name)
+        return self.replace(name, patched) if number + 1 >= MAX_PATCHES else patched
+
     def read(self, name: str, number: int | None = None) -> DataFrame:
-        """A table as it was last replaced, or as of the write with a given number."""
-        return self._read([self.location(name) if number is None else self.commits(name)[number]])
+        """A table as it is now, or as the write with a given number left it."""
+        if number is not None:
+            return self._read([self.commits(name)[number]])
+        query = self._patched_query(name)
+        return self.spark.sql(query) if query else self._read([self.location(name)])
 
     def append(
         self,
@@ -65,38 +113,115 @@ class TableStore:
         rows: DataFrame,
         batch_id: int | None = None,
         partition_by: Sequence[str] = (),
+        *,
+        merge: bool = True,
     ) -> None:
-        """Add a batch of rows. A ``batch_id`` that is written twice is still read only once."""
+        """Add a batch of rows. A ``batch_id`` that is written twice is still read only once.
+
+        With ``merge``, small batches are merged as they pile up, so n of them take O(log n) folders.
+        """
         number = self._next_number(name) if batch_id is None else batch_id
         self._write(name, rows, number, partition_by)
+        if merge and (number + 1) % BATCHES_PER_MERGE == 0:
+            self._merge_up_to(name, number, rows.schema, partition_by)
 
     def read_appended(
         self, name: str, schema: StructType | str | None = None, after: int = -1
     ) -> DataFrame:
-        """All batches numbered above ``after``. With a ``schema`` there need not be any."""
+        """All batches, or the unmerged ones above ``after``. With a ``schema`` there need be none."""
         folders = [folder for number, folder in self.commits(name).items() if number > after]
         if not folders and schema is None:
             raise FileNotFoundError(f"{self.root} holds no {name}")
         return self._read(folders, schema)
 
+    def release(self, name: str, below: int) -> None:
+        """Remove the writes with a lower number that this store made, once no reader needs them."""
+        self._remove_own(commit.folder for commit in self._all_commits(name) if commit.last < below)
+
     def save(self, name: str, write: Callable[[str], None]) -> str:
         """Commit something that is not a table. ``write`` fills the folder, which is returned."""
         return self._commit(name, self._next_number(name), write)
 
+    def write_note(self, name: str, text: str) -> None:
+        """Replace a short text, at once or not at all."""
+        self.save(name, lambda folder: files.write_text(self.spark, f"{folder}/note", text))
+
+    def read_note(self, name: str) -> str | None:
+        """The text last written under this name, if any."""
+        if not self.exists(name):
+            return None
+        return files.read_text(self.spark, f"{self.location(name)}/note")
+
+    def _all_commits(self, name: str) -> list[_Commit]:
+        commits = []
+        for marker in files.find(self.spark, f"{self.root}/{name}", f"commit=*/{_MARKER}"):
+            folder = marker.removesuffix(f"/{_MARKER}")
+            numbers = _folder_name(folder).removeprefix("commit=").split("-")[:-1]
+            commits.append(_Commit(int(numbers[0]), int(numbers[-1]), folder))
+        return commits
+
     def _next_number(self, name: str) -> int:
         return max(self.commits(name), default=-1) + 1
 
-    def _commit(self, name: str, number: int, write: Callable[[str], None]) -> str:
-        folder = f"{self.root}/{name}/commit={number:010d}-{uuid4().hex[:8]}"
+    def _merge_up_to(self, name: str, last: int, schema: StructType, by: Sequence[str]) -> None:
+        """Merge the longest aligned run of batches that ends here.
+
+        The folders that this supersedes stay until the next merge, for readers that have begun.
+        """
+        span = BATCHES_PER_MERGE
+        while (last + 1) % (span * BATCHES_PER_MERGE) == 0:
+            span *= BATCHES_PER_MERGE
+        live, numbers = self.commits(name), range(last + 1 - span, last + 1)
+        self._remove_own({commit.folder for commit in self._all_commits(name)} - {*live.values()})
+        run = [folder for number, folder in live.items() if number in numbers]
+        if len(run) > 1 and sum(files.size(self.spark, folder) for folder in run) <= MAX_MERGE_BYTES:
+            self._write(name, self._read(run, schema).hint("rebalance", *by), numbers, by)
+
+    def _remove_own(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            if own := self._own_folders.pop(_folder_name(folder), None):
+                files.remove_own_folder(self.spark, own)
+
+    def _patches_of(self, name: str) -> str:
+        return f"patches/{name}/{_folder_name(self.location(name)).removeprefix('commit=')}"
+
+    def _patched_query(self, name: str) -> str | None:
+        """SQL for a table with its patches, if it has any. Being SQL, it can also be a view."""
+        patches = self.commits(self._patches_of(name))
+        if not patches:
+            return None
+        base, newest = self.location(name), patches[max(patches)]
+        fields, known = self._read([f"{newest}/rows"]).schema, self._read([base]).columns
+        keys, key = _in_sql(f"{newest}/keys"), quoted(self._read([f"{newest}/keys"]).columns[0])
+        columns = [quoted(field.name) for field in fields]
+        or_null = [
+            column if field.name in known else f"CAST(NULL AS {field.dataType.simpleString()}) {column}"
+            for field, column in zip(fields, columns)
+        ]
+        delivered = " UNION ALL ".join(
+            f"SELECT *, {number} AS _patch FROM {_in_sql(f'{folder}/rows')}"
+            for number, folder in patches.items()
+        )
+        return f"""
+            SELECT {", ".join(or_null)} FROM {_in_sql(base)} ANTI JOIN {keys} USING ({key})
+            UNION ALL
+            SELECT {", ".join(columns)} FROM ({delivered}) SEMI JOIN {keys} USING ({key}, _patch)
+        """
+
+    def _commit(self, name: str, number: int | range, write: Callable[[str], None]) -> str:
+        numbers = [number[0], number[-1]] if isinstance(number, range) else [number]
+        label = "-".join([*(f"{each:010d}" for each in numbers), uuid4().hex[:16]])
+        folder = f"{self.root}/{name}/commit={label}"
         write(folder)
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        self._own_folders[_folder_name(folder)] = folder
         return folder
 
     def _write(
         self,
         name: str,
         rows: DataFrame,
-        number: int,
+        number: int | range,
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> str:
@@ -115,3 +240,16 @@ class TableStore:
             return reader.parquet(*paths)
         table_folder = folders[0].rpartition("/")[0]
         return reader.option("basePath", table_folder).parquet(*paths).drop("commit")
+
+
+def quoted(name: str) -> str:
+    """A name as an identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _in_sql(folder: str) -> str:
+    return f"parquet.{quoted(files.escape_glob(folder))}"
+
+
+def _folder_name(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
 
 
@@ -11,8 +12,9 @@ class LiveTable:
     """A snapshot plus the batches of changes since then, merged when the table is read.
 
     A batch costs only as much as its own rows. Every ``snapshot_every`` batches the changes are
-    folded into a new snapshot, which bounds the work of a reader. ``merge`` takes a snapshot and
-    changes, and returns the table.
+    folded into a new snapshot, which bounds the work of a reader, and what only the snapshots
+    before the previous one needed is released. ``merge`` takes a snapshot and changes, and returns
+    the table.
     """
 
     def __init__(
@@ -31,14 +33,17 @@ class LiveTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless the table has been started before."""
         if not self._store.exists(self._snapshots):
-            self._store.append(self._snapshots, rows, batch_id=0)
+            self._store.append(self._snapshots, rows, batch_id=0, merge=False)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes. Adding the same batch again changes nothing."""
-        self._store.append(self._changes, changes, batch_id)
+        self._store.append(self._changes, changes, batch_id, merge=False)
         batches_so_far = batch_id + 1
         if batches_so_far % self._snapshot_every == 0:
-            self._store.append(self._snapshots, self.read(), batches_so_far)
+            with scratch_scope(self._store.spark):
+                self._store.append(self._snapshots, self.read(), batches_so_far, merge=False)
+            for name in (self._snapshots, self._changes):
+                self._store.release(name, below=batches_so_far - self._snapshot_every)
 
     def read(self) -> DataFrame:
         """The table with all changes so far. Snapshot n holds the batches numbered below n."""

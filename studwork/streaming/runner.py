@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from studwork.session import is_local, session_settings
+from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
 
 # State grows with the input, so it is kept on disk and checkpointed as a log of changes.
@@ -44,7 +45,8 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams turn adaptive execution off, but the batch work needs it against skew.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        spark = batch.sparkSession
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(spark):
             write_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 
 from studwork.session import run_together, session_settings
 from studwork.sources.database import Database, column_description
-from studwork.sources.scratch import materialize, scratch_folder
+from studwork.sources.scratch import materialize, materialize_result, scratch_folder
 from studwork.sources.store import TableStore
+from studwork.streaming.live_table import LiveTable
 from tests.helpers import assert_same_rows
 
 
@@ -48,6 +49,62 @@ def test_a_failed_or_repeated_batch_is_read_once(spark, store):
     assert_same_rows(store.read_appended("log"), [(0,), (1,), (2,)])
 
 
+def test_many_batches_leave_few_folders_and_every_row_once(spark, store, monkeypatch):
+    monkeypatch.setattr("studwork.sources.store.BATCHES_PER_MERGE", 3)
+    for batch_id in [*range(9), 8, *range(9, 13)]:
+        batch = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        store.append("log", batch.selectExpr("id", "int(id % 2) AS odd"), batch_id, ["odd"])
+    assert_same_rows(store.read_appended("log"), [(n, n % 2) for n in range(13)])
+    assert sorted(store.commits("log")) == [8, 11, 12]
+    assert len(list(Path(store.root, "log").iterdir())) == 6
+
+
+def test_a_live_table_releases_its_own_old_folders_but_not_those_of_an_earlier_run(spark, store):
+    def add_batches(to, batch_ids):
+        table = LiveTable(to, "ids", lambda old, new: materialize(old.union(new)), snapshot_every=2)
+        table.start_from(spark.range(0))
+        for batch_id in batch_ids:
+            table.apply(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        return table.read(), set(Path(store.root).glob("ids_*/*"))
+
+    _, of_first_run = add_batches(store, range(1))
+    rows, folders = add_batches(TableStore(spark, store.root), range(1, 10))
+    assert_same_rows(rows, zip(range(10)))
+    assert of_first_run < folders and len(folders - of_first_run) == 4
+
+
+def test_patches_replace_whole_keys_by_name_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return spark.sql(f"FROM VALUES {', '.join(values)} AS t(key, value, note)")
+
+    monkeypatch.setattr("studwork.sources.store.MAX_PATCHES", 3)
+    database = Database(spark, "patched", str(tmp_path / "it's `here`"))
+    first = rows("(1, 'a', 0)", "(1, 'b', 0)", "(2, 'c', 0)", "(NULL, 'd', 0)").drop("note")
+    database.replace("lists", first.withMetadata("key", {"comment": "The key"}), "Lists")
+    steps = [
+        (["(1, 'e', 1)", "(3, 'f', 1)"], "view", [(1, "e", 1), (2, "c", None), (3, "f", 1)]),
+        (["(3, 'g', 2)"] * 2, "view", [(1, "e", 1), (2, "c", None), (3, "g", 2), (3, "g", 2)]),
+        (["(2, 'h', 3)"], "table", [(1, "e", 1), (2, "h", 3), (3, "g", 2), (3, "g", 2)]),
+    ]
+    for patch, kind, expected in steps:
+        assert_same_rows(database.patch("lists", "key", rows(*patch)), [*expected, (None, "d", None)])
+        assert_same_rows(spark.table("patched.lists"), database.read("lists"))
+        table = database.describe("lists")
+        assert (*table[1:3], column_description(table.schema["key"])) == (kind, "Lists", "The key")
+
+
+def test_only_the_result_of_a_job_outlasts_it(spark):
+    steps = []
+
+    def build():
+        steps.extend(run_together(spark, lambda: materialize(spark.range(3))))
+        return steps[0].where("id > 0")
+
+    result = materialize_result(spark, build)
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+    assert_same_rows(result, [(1,), (2,)])
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         store.read("nothing_here")

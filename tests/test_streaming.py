@@ -29,8 +29,8 @@ from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
 def failing_on_second_batch(append):
     """Fail after storing the second batch, before the stream can note that it did."""
 
-    def append_then_fail(store, name, rows, batch_id=None, partition_by=()):
-        append(store, name, rows, batch_id, partition_by)
+    def append_then_fail(store, name, rows, batch_id=None, partition_by=(), **options):
+        append(store, name, rows, batch_id, partition_by, **options)
         if batch_id == 1:
             raise InterruptedError("stopped for the test")
 
