@@ -12,6 +12,18 @@ from studwork.sources.catalog import decode_flags
 from studwork.sources.csv_files import find_csv, read_csv
 from studwork.sources.database import Database
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
+from studwork.sources.scratch import scratch_scope
+
+
+def read_landing(
+    spark: SparkSession, landing_folder: str, tables: Sequence[str] = CATALOG_TABLES
+) -> dict[str, DataFrame]:
+    """The CSV input of each table, with all headers checked."""
+
+    def read(table: str) -> DataFrame:
+        return read_csv(spark, find_csv(spark, landing_folder, table), table)
+
+    return run_for_each(spark, read, tables)
 
 
 def load_tables(
@@ -27,17 +39,15 @@ def load_tables(
     """
     spark = database.spark
 
-    def read(table: str) -> DataFrame:
-        return decode_flags(read_csv(spark, find_csv(spark, landing_folder, table), table))
-
-    inputs = run_for_each(spark, read, tables)
-
     def store(table: str) -> DataFrame:
+        rows = decode_flags(inputs[table].drop("source_file"))
         if table == "themes" and is_published(database):
-            return replace_themes(database, inputs[table], licensed_ids)
-        return database.replace(table, inputs[table])
+            return replace_themes(database, rows, licensed_ids)
+        return database.replace(table, rows)
 
-    return run_for_each(spark, store, tables)
+    with scratch_scope(spark):
+        inputs = read_landing(spark, landing_folder, tables)
+        return run_for_each(spark, store, tables)
 
 
 def load_catalog(

@@ -6,6 +6,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from studwork.functions.csv_text import parse_integer
 from studwork.sources import files
+from studwork.sources.csv_records import read_records
 from studwork.sources.schemas import CATALOG_SCHEMAS
 
 # RFC 4180: inner quotes are doubled, and spaces and backslashes mean nothing special.
@@ -32,40 +33,15 @@ def find_csv(spark: SparkSession, landing_folder: str, table: str) -> str:
     return found[0]
 
 
-def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Every column of a table's CSV input, as text under its header name.
-
-    A file whose quoted fields hold line breaks cannot be split between tasks. That slower way of
-    reading is taken only if a quick scan finds such a field. Files of one folder must share a
-    header; one that differs fails the read instead of shifting its columns.
-    """
-    pattern = files.escape_glob(path)
-    reader = spark.read.options(**_DIALECT, inferSchema=False, enforceSchema=False)
-    line = F.col("value")
-    ends_in_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    if spark.read.text(pattern).where(ends_in_quotes).count() == 0:
-        return reader.csv(pattern)
-    # Unless it is told how lines end, Spark rewrites the line breaks inside quoted fields.
-    header = spark.read.text(pattern, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return reader.csv(pattern, multiLine=True, lineSep=line_end)
-
-
-def conform(text: DataFrame, table: str) -> DataFrame:
-    """Pick a table's columns by name and give them their declared types; flags stay text.
+def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table's CSV input in its declared schema, picked by header name; flags stay text.
 
-    A missing column fails at once. A value that is not an integer fails the job that reads it.
+    No row is dropped, merged or padded: bad quoting, a wrong number of fields or a value that is
+    not an integer fails the read. Each row also has its ``source_file``.
     """
     schema = CATALOG_SCHEMAS[table]
-    missing = [name for name in schema.names if name not in text.columns]
-    if missing:
-        raise ValueError(f"The input for {table} lacks the column(s) {', '.join(missing)}")
-    return text.select(*(_typed(table, field).alias(field.name) for field in schema))
-
-
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A table's CSV input in its declared schema."""
-    return conform(read_csv_text(spark, path, table), table)
+    text = read_records(spark, path, schema.names, f"The input for {table}")
+    return text.select(*(_typed(table, field).alias(field.name) for field in schema), "source_file")
 
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
@@ -74,9 +50,9 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
 
 
 def _typed(table: str, field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
+    text = F.col(field.name)
     if not isinstance(field.dataType, IntegralType):
         return F.nullif(text, F.lit(""))
     complaint = f"{table}.{field.name} must be {field.dataType.simpleString()}, but holds: "
-    failure = F.raise_error(F.concat(F.lit(complaint), text))
+    failure = F.raise_error(F.concat(F.lit(complaint), text, F.lit(", in "), "source_file"))
     return F.when(text != "", F.coalesce(parse_integer(text, field.dataType), failure))
