@@ -52,27 +52,40 @@ def sum_per_set(
     return current.groupBy("set_num", *by).agg(*sums_of(measures))
 
 
+def color_block() -> Column:
+    """The ``block`` of 64 colour ids that a line's colour is in.
+
+    Colour ids are dense, so the colours in use are kept as one 64-bit mask per block. Masks merge
+    like sums, and far fewer of them are shuffled than distinct colours would be.
+    """
+    return F.shiftright("color_id", 6).alias("block")
+
+
+def color_mask() -> Column:
+    """An aggregate: the ``mask`` of the colours among lines of one ``color_block``."""
+    return F.expr("bit_or(shiftleft(1L, int(color_id & 63))) AS mask")
+
+
+def colors_in_masks() -> Column:
+    """An aggregate: the ``unique_colors`` in the masks of different blocks."""
+    return F.coalesce(F.sum(F.bit_count("mask")), F.lit(0)).alias("unique_colors")
+
+
 def sum_with_unique_colors(
     inventories: DataFrame, lines: DataFrame, **measures: Column
 ) -> DataFrame:
-    """Additive aggregates over each set's current lines, and its exact ``unique_colors``.
-
-    Colour ids are dense, so the colours in use are kept as one 64-bit mask per block of 64 ids.
-    Masks merge like sums, and far fewer of them are shuffled than distinct colours would be.
-    """
-    mask = F.expr("bit_or(shiftleft(1L, int(color_id & 63)))")
+    """Additive aggregates over each set's current lines, and its exact ``unique_colors``."""
     per_inventory = (
         without_spares(lines)
-        .groupBy("inventory_id", F.shiftright("color_id", 6).alias("block"))
-        .agg(*named(measures), mask.alias("mask"))
+        .groupBy("inventory_id", color_block())
+        .agg(*named(measures), color_mask())
     )
-    unique_colors = F.coalesce(F.sum(F.bit_count("mask")), F.lit(0))
     return (
         in_current_inventory(per_inventory, inventories)
         .groupBy("set_num", "block")
         .agg(*sums_of(measures), F.bit_or("mask").alias("mask"))
         .groupBy("set_num")
-        .agg(*sums_of(measures), unique_colors.alias("unique_colors"))
+        .agg(*sums_of(measures), colors_in_masks())
     )
 
 
@@ -155,6 +168,15 @@ def material_mix(inventories: DataFrame, lines: DataFrame, parts: DataFrame) ->
     )
 
 
+def main_categories(inventories: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each set's ``part_cat_id``: the one most of its current lines have; the lowest of a tie."""
+    categories = parts.select("part_num", "part_cat_id").dropna()
+    labelled = without_spares(lines).join(categories, "part_num")
+    counts = sum_per_set(inventories, labelled, by=["part_cat_id"], line_count=F.count("*"))
+    most_lines = F.min_by("part_cat_id", F.struct(-F.col("line_count"), "part_cat_id"))
+    return counts.groupBy("set_num").agg(most_lines.alias("part_cat_id"))
+
+
 def premium_figures(
     inventories: DataFrame,
     figure_lines: DataFrame,

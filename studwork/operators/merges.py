@@ -34,23 +34,41 @@ def replace_lists(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     rows of a very long list over tasks, which it cannot do in a join with an aggregate.
     """
     stored = with_source(stored)
-    delivered = records.selectExpr("*", "feed_week AS source_week", "file_id AS source_file_id")
+    winners = _winning_files(stored, records, key)
+    return stored.join(winners, key, "anti").unionByName(_rows_of(winners, records, stored))
+
+
+def newer_lists(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Only the rows that ``replace_lists`` would put in, as whole lists."""
+    stored = with_source(stored)
+    return _rows_of(_winning_files(stored, records, key), records, stored)
+
+
+def _with_own_source(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", "feed_week AS source_week", "file_id AS source_file_id")
+
+
+def _winning_files(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Each key for which a delivered file is newer than the stored rows, with that file."""
 
     def offers(rows: DataFrame, is_stored: bool) -> DataFrame:
         offer = F.struct(*SOURCE_COLUMNS, F.lit(is_stored).alias("is_stored"))
         return rows.where("source_file_id IS NOT NULL").select(key, offer.alias("offer"))
 
-    winners = materialize(
+    return materialize(
         offers(stored, True)
-        .unionByName(offers(delivered, False))
+        .unionByName(offers(_with_own_source(records), False))
         .groupBy(key)
         .agg(F.max("offer").alias("best"))
         .where("NOT best.is_stored")
         .select(key, "best.source_file_id")
     )
-    kept = stored.join(winners, key, "anti")
-    added = delivered.join(winners, [key, "source_file_id"], "semi")
-    return kept.unionByName(added.select(*stored.columns))
+
+
+def _rows_of(winners: DataFrame, records: DataFrame, like: DataFrame) -> DataFrame:
+    descriptions = {name: {"comment": text} for name, (_, text) in SOURCE_COLUMNS.items()}
+    columns = [F.col(name).alias(name, metadata=descriptions.get(name)) for name in like.columns]
+    return _with_own_source(records).join(winners, winners.columns, "semi").select(columns)
 
 
 def upsert(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:

@@ -4,40 +4,72 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studwork.operators import feed, merges
+from studwork.operators.frames import literal_rows, union_all
+from studwork.operators.history import set_history
 from studwork.operators.metrics import complexity_scores
 from studwork.plans.feed_layers import check_files, quarantine
-from studwork.session import run_together
+from studwork.session import run_for_each, run_together
 from studwork.sources.catalog import Catalog
-from studwork.sources.scratch import materialize
+from studwork.sources.scratch import materialize, scratch_scope
 from studwork.sources.store import TableStore
 
 SCORES = "complexity_scores"
+SET_HISTORY = "set_history"
 
 
 def refresh_tables(
     files: DataFrame, initial: Catalog, store: TableStore, tables: Sequence[str] = feed.FEED_TABLES
 ) -> dict[str, DataFrame]:
-    """Merge the feed into stored tables, quarantine its bad records and return the tables.
+    """Merge the feed's new files into stored tables, quarantine bad records and return the tables.
 
     A table that is not stored yet starts from its rows in ``initial``. Inventory lines are
-    replaced list by list, other rows one by one. Each table changes at once or not at all, and
-    files that were applied before change nothing, so a stopped run can simply be repeated.
+    replaced list by list, and only the changed lists are written; other rows go one by one. Each
+    table changes at once or not at all, so a stopped run can simply be repeated.
+
+    A ledger says which files each table holds, and those are not parsed again. It counts only for
+    the version of the table that it was written for: after a new load, all files apply anew.
     """
-    checked = materialize(check_files(files, tables))
+    spark = store.spark
 
     def refresh(table: str) -> DataFrame:
-        merge = merges.replace_lists if table == "inventory_parts" else merges.upsert
+        records, key = feed.accepted_records(checked, table), feed.feed_key(table)
         stored = store.read(table) if store.exists(table) else initial[table]
-        records = feed.accepted_records(checked, table)
-        return store.replace(table, merge(stored, records, feed.feed_key(table)))
-
-    merge_steps = [partial(refresh, table) for table in tables]
-    _, *refreshed = run_together(store.spark, partial(quarantine, checked, store), *merge_steps)
+        if store.exists(table) and table not in first_new_ids:
+            return merges.with_source(stored)
+        if table != "inventory_parts":
+            return store.replace(table, merges.upsert(stored, records, key))
+        if store.exists(table):
+            return store.patch(table, key, merges.newer_lists(stored, records, key))
+        return store.replace(table, merges.replace_lists(stored, records, key))
+
+    def enter_in_ledger(table: str) -> None:
+        held = applied[table].union(new.where(F.col("table_name") == table).select("file_id"))
+        store.replace(_ledger(table), held.withColumn("version", F.lit(store.version(table))))
+
+    with scratch_scope(spark):
+        applied = {table: _applied_files(store, table) for table in tables}
+        offered = feed.files_for(files, tables).select("file_id", "table_name").distinct()
+        new = materialize(offered.join(union_all(applied.values()), "file_id", "anti"))
+        first_new_ids = dict(new.groupBy("table_name").min("file_id").collect())
+        # The bound lets the scan skip the texts of old files, where ids rise with time.
+        recent = files.where(F.col("file_id") >= min(first_new_ids.values(), default=None))
+        checked = materialize(check_files(recent.join(new, "file_id", "semi"), tables))
+
+        steps = [partial(refresh, table) for table in tables]
+        _, *refreshed = run_together(spark, partial(quarantine, checked, store), *steps)
+        run_for_each(spark, enter_in_ledger, first_new_ids)
     return dict(zip(tables, refreshed))
 
 
+def write_set_history(files: DataFrame, initial: Catalog, store: TableStore) -> DataFrame:
+    """Replace the table of the sets' dated states. ``initial`` is the catalog before any delivery."""
+    with scratch_scope(store.spark):
+        return store.replace(SET_HISTORY, set_history(initial, materialize(check_files(files))))
+
+
 def run_weekly_refresh(files: DataFrame, initial: Catalog, store: TableStore) -> DataFrame:
     """Refresh all three delivered tables and publish the complexity scores over them.
 
@@ -47,7 +79,8 @@ def run_weekly_refresh(files: DataFrame, initial: Catalog, store: TableStore) ->
 
     def refresh_scores() -> DataFrame:
         refreshed = refresh_tables(files, initial, store)
-        return store.replace(SCORES, complexity_scores(initial.with_tables(**refreshed)))
+        with scratch_scope(store.spark):
+            return store.replace(SCORES, complexity_scores(initial.with_tables(**refreshed)))
 
     # Opening the tables now pins them as they were, even if ``initial`` reads from the store.
     before = initial.with_tables(**{table: initial[table] for table in feed.FEED_TABLES})
@@ -59,6 +92,17 @@ def run_weekly_refresh(files: DataFrame, initial: Catalog, store: TableStore) ->
     )
 
 
+def _ledger(table: str) -> str:
+    return f"{table}_applied_files"
+
+
+def _applied_files(store: TableStore, table: str) -> DataFrame:
+    if not (store.exists(_ledger(table)) and store.exists(table)):
+        return literal_rows(store.spark, [], "file_id bigint")
+    current = F.col("version") == store.version(table)
+    return store.read(_ledger(table)).where(current).select("file_id")
+
+
 def _side(scores: DataFrame, side: str) -> DataFrame:
     return scores.selectExpr(
         "set_num", f"non_spare_parts AS {side}_lines", f"set_complexity_score AS {side}_score"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studwork.operators import feed, merges
+from studwork.operators import feed, lineage, merges
 from studwork.plans import feed_layers, weekly_refresh
 from studwork.queries.workspace import scratch_store
 from studwork.sources.catalog import Catalog
@@ -60,6 +60,19 @@ def weekly_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def set_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every set's dated states, from which its features can be rebuilt as of any day."""
+    files, catalog = read_table(spark, folder, "supplier_files"), Catalog.from_folder(spark, folder)
+    return weekly_refresh.write_set_history(files, catalog, scratch_store(spark))
+
+
+def element_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the feed, and trace every element to its sets and to the files that delivered it."""
+    files, catalog = read_table(spark, folder, "supplier_files"), Catalog.from_folder(spark, folder)
+    refreshed = weekly_refresh.refresh_tables(files, catalog, scratch_store(spark))
+    return lineage.element_lineage(catalog.with_tables(**refreshed))
+
+
 def _refreshed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     files, catalog = read_table(spark, folder, "supplier_files"), Catalog.from_folder(spark, folder)
     tables = weekly_refresh.refresh_tables(files, catalog, scratch_store(spark), [table])

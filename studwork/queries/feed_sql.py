@@ -1,5 +1,6 @@
 """DuckDB statements for the results of the feed queries."""
 
+from studwork.queries.hierarchy_sql import HIERARCHY_PROPAGATE
 from studwork.queries.metrics_sql import SET_COMPLEXITY_SCORE
 
 _COLUMNS = {
@@ -179,3 +180,91 @@ FULL JOIN (
     SELECT * FROM ({SET_COMPLEXITY_SCORE})
 ) later USING (set_num)
 """
+
+ELEMENT_LINEAGE = f"""
+WITH current_inventories AS (
+    SELECT id AS inventory_id, set_num FROM ({_upserted("inventories")})
+    QUALIFY version = max(version) OVER (PARTITION BY set_num)
+),
+lines AS (
+    SELECT part_num, quantity, set_num, ip_dependent, file_id, feed_week
+    FROM ({WEEKLY_PARTS_REFRESH}) line
+    JOIN current_inventories USING (inventory_id)
+    JOIN ({_upserted("brick_sets")}) USING (set_num)
+    LEFT JOIN ({HIERARCHY_PROPAGATE}) USING (theme_id)
+    LEFT JOIN (SELECT DISTINCT file_id, feed_week FROM supplier_files)
+        ON file_id = line.source_file_id
+    WHERE NOT is_spare
+)
+SELECT
+    part_num,
+    count(set_num) AS line_count,
+    count(DISTINCT set_num) AS set_count,
+    count(DISTINCT set_num) FILTER (ip_dependent) AS licensed_sets,
+    coalesce(sum(quantity), 0)::BIGINT AS pieces,
+    count(file_id) AS delivered_lines,
+    count(DISTINCT file_id) AS source_files,
+    first(file_id ORDER BY feed_week DESC NULLS LAST, file_id DESC) AS last_file_id,
+    max(feed_week) AS last_feed_week
+FROM brick_parts LEFT JOIN lines USING (part_num)
+GROUP BY part_num
+"""
+
+
+def _on_each_day(table: str, newest_first: str) -> str:
+    """The whole table as refreshed up to each of the ``days``."""
+    columns = _COLUMNS[table]
+    return f"""
+    SELECT day, {", ".join(columns)}
+    FROM days, (FROM {table} UNION ALL BY NAME FROM ({_checked(table)}) WHERE reason IS NULL)
+    WHERE feed_week IS NULL OR feed_week <= day
+    QUALIFY rank() OVER (
+        PARTITION BY day, {columns[0]} ORDER BY feed_week DESC NULLS LAST, {newest_first}
+    ) = 1
+    """
+
+
+SET_HISTORY = f"""
+WITH days AS (SELECT feed_week AS day FROM supplier_files UNION SELECT DATE '-infinity'),
+current_inventories AS (
+    SELECT day, id AS inventory_id, set_num, version
+    FROM ({_on_each_day("inventories", "file_id DESC, line_no DESC")})
+    QUALIFY version = max(version) OVER (PARTITION BY day, set_num)
+),
+figures AS (
+    SELECT day, set_num, version, sum(quantity) AS figures
+    FROM current_inventories LEFT JOIN inventory_minifigs USING (inventory_id) GROUP BY ALL
+),
+sizes AS (
+    SELECT
+        day, set_num,
+        count(*) AS lines,
+        count(DISTINCT color_id) AS hues,
+        count(*) FILTER (is_trans = 't') / nullif(count(colors.id), 0) AS ratio
+    FROM current_inventories
+    JOIN ({_on_each_day("inventory_parts", "file_id DESC")}) USING (day, inventory_id)
+    LEFT JOIN colors ON colors.id = color_id
+    WHERE is_spare <> 't'
+    GROUP BY ALL
+),
+changes AS (
+    SELECT set_num, day, struct_pack(
+        year, theme_id, version,
+        non_spare_parts := coalesce(lines, 0),
+        unique_colors := coalesce(hues, 0),
+        total_figures := coalesce(figures.figures, 0)::BIGINT,
+        transparent_ratio := coalesce(ratio, 0)
+    ) AS state
+    FROM ({_on_each_day("brick_sets", "file_id DESC, line_no DESC")})
+    LEFT JOIN figures USING (day, set_num)
+    LEFT JOIN sizes USING (day, set_num)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY set_num ORDER BY day)
+)
+SELECT
+    set_num,
+    (row_number() OVER in_time)::INTEGER AS period_no,
+    nullif(day, DATE '-infinity') AS valid_from,
+    lead(day) OVER in_time AS valid_to,
+    state.*
+FROM changes WINDOW in_time AS (PARTITION BY set_num ORDER BY day)
+"""

@@ -3,18 +3,20 @@
 import csv
 import io
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from studwork.operators import feed
+from studwork.operators import feed, history
 from studwork.plans import feed_layers, semantic_layer, weekly_refresh
 from studwork.queries import feed_sql
 from studwork.sources.catalog import Catalog
 from studwork.sources.database import column_description
 from studwork.sources.parquet import read_catalog_tables
-from tests.awkward_tables import SETS_HEADER, SUPPLIER_FILES, supplier_file
+from tests.awkward_tables import PARTS_HEADER, SETS_HEADER, SUPPLIER_FILES, supplier_file
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
 
 NAMES = st.text(alphabet='ab ,"\\\t風', min_size=1, max_size=6)
@@ -87,3 +89,56 @@ def test_refreshing_a_published_database_moves_its_views(spark, awkward_folder):
     assert_same_rows(database.table("set_complexity_score"), database.table(weekly_refresh.SCORES))
     lines = database.describe("inventory_parts")
     assert lines.description and all(map(column_description, lines.schema))
+
+
+def test_a_later_run_parses_only_new_files_and_writes_only_their_lists(
+    spark, store, awkward_folder, monkeypatch
+):
+    catalog, parsed = Catalog.from_folder(spark, awkward_folder), []
+
+    def noting_files(files, tables):
+        parsed.append({row.file_id for row in files.collect()})
+        return feed_layers.check_files(files, tables)
+
+    def refresh(files):
+        earlier = set(Path(store.root).rglob("*.parquet"))
+        tables = weekly_refresh.refresh_tables(files_of(spark, files), catalog, store, ["inventory_parts"])
+        written = map(pq.read_table, set(Path(store.root).rglob("*.parquet")) - earlier)
+        lines_written = sum(len(table) for table in written if "part_num" in table.column_names)
+        return tables["inventory_parts"].drop("source_week").collect(), lines_written
+
+    monkeypatch.setattr(weekly_refresh, "check_files", noting_files)
+    with_one_more = [*SUPPLIER_FILES, supplier_file(0, "inventory_parts", 9, f"{PARTS_HEADER}\n1,x,1,5,f")]
+    before, _ = refresh(SUPPLIER_FILES)
+    expected = [*(line for line in before if line.inventory_id != 1), (1, "x", 1, 5, False, 0)]
+    for lines_to_write in (1, 0):
+        lines, lines_written = refresh(with_one_more)
+        assert_same_rows(lines, expected)
+        assert lines_written == lines_to_write
+
+    store.replace("inventory_parts", catalog["inventory_parts"])
+    assert_same_rows(refresh(with_one_more)[0], expected)
+    assert parsed == [{3, 4, 14}, {0}, set(), {0, 3, 4, 14}]
+
+
+def test_a_day_of_the_history_shows_nothing_that_was_delivered_later(spark, store, awkward_folder):
+    moved_away_and_back = [
+        supplier_file(20, "inventories", 7, "id,version,set_num\n9,1,other"),
+        supplier_file(21, "inventories", 8, "id,version,set_num\n9,1,G"),
+    ]
+    files = files_of(spark, SUPPLIER_FILES + moved_away_and_back)
+    periods = weekly_refresh.write_set_history(files, Catalog.from_folder(spark, awkward_folder), store)
+    week = {number: date.fromisocalendar(2025, number, 1) for number in range(1, 9)}
+    assert_same_rows(
+        periods.where("set_num IN ('A', 'G')"),
+        [
+            ("A", 1, None, week[2], 2020, 3, 2, 3, 2, 3, 2 / 3),
+            ("A", 2, week[2], week[5], 2020, 3, 2, 1, 1, 3, 0.0),
+            ("A", 3, week[5], None, 2020, 3, 2, 2, 1, 3, 0.0),
+            ("G", 1, None, week[7], None, None, 1, 1, 1, 0, 0.0),
+            ("G", 2, week[7], week[8], None, None, None, 0, 0, 0, 0.0),
+            ("G", 3, week[8], None, None, None, 1, 1, 1, 0, 0.0),
+        ],
+    )
+    then = history.as_of(periods, week[2]).where("set_num IN ('A', 'N1')")
+    assert_same_rows(then.select("set_num", "non_spare_parts"), [("A", 1)])
