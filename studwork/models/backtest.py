@@ -17,6 +17,16 @@ from studwork.session import run_for_each
 from studwork.sources.scratch import materialize
 
 
+def years_until_known(days: RiskCalendar) -> int:
+    """How many years after its start a year's labels are all known."""
+    return math.ceil(days.horizon_months / 12)
+
+
+def days_of_year(days: RiskCalendar, year: int) -> RiskCalendar:
+    """The calendar that labels the sets on sale at the start of a year."""
+    return replace(days, training_day=date(year, 1, 1))
+
+
 def backtest(
     traits: DataFrame,
     history: DataFrame,
@@ -29,12 +39,11 @@ def backtest(
     ``mean_risk`` and ``auc`` are null unless both years have examples of both labels.
     """
     spark = traits.sparkSession
-    lag = math.ceil(days.horizon_months / 12)
+    lag = years_until_known(days)
     traits = materialize(traits)
 
     def examples_of(year: int) -> DataFrame:
-        as_of = replace(days, training_day=date(year, 1, 1))
-        labelled = labelled_examples(traits, history, as_of)
+        labelled = labelled_examples(traits, history, days_of_year(days, year))
         return materialize(labelled).withColumn("year", F.lit(year))
 
     examples = run_for_each(spark, examples_of, {*test_years, *(year - lag for year in test_years)})

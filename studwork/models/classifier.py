@@ -50,11 +50,20 @@ DEFAULT_LEARNER = logistic(DEFAULT_PENALTY)
 
 
 def fit_classifier(examples: DataFrame, learner: Learner = DEFAULT_LEARNER) -> PipelineModel:
-    """Fit a model of ``label`` on the five features and on nothing else.
+    """Fit a model of ``label`` on the five features and on nothing else."""
+    return fit_encoded(encode_examples(examples), learner)
 
-    One faint imaginary example of each label is added as a prior. It keeps the model defined
-    when the real examples are all alike, or when there are none.
+
+def encode_examples(examples: DataFrame) -> DataFrame:
+    """The examples as stored vectors, on which any number of learners can be fitted.
+
+    No classifier is defined unless both labels occur. Only then, one faint imaginary example of
+    each is added.
     """
+    weighted = examples.select(*FEATURES, "label", F.lit(1.0).alias("weight"))
+    vectors = training_vectors(_encoder(), weighted, "label", "weight")
+    if vectors.agg(F.min("label") < F.max("label")).first()[0]:
+        return vectors
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
         F.lit(False).alias("ip_dependent"),
         F.lit(UNKNOWN_AGE).alias("age_bin"),
@@ -62,14 +71,20 @@ def fit_classifier(examples: DataFrame, learner: Learner = DEFAULT_LEARNER) -> P
         F.col("id").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    weighted = examples.select(*FEATURES, "label", F.lit(1.0).alias("weight")).unionByName(prior)
-    encoder = term_encoder([*TRAIT_TERMS, *AGE_TERMS])
+    return vectors.union(training_vectors(_encoder(), prior, "label", "weight"))
+
+
+def fit_encoded(vectors: DataFrame, learner: Learner) -> PipelineModel:
+    """Fit a learner on the result of ``encode_examples``."""
     estimator = learner.algorithm(weightCol="weight", **learner.settings)
-    fitted = estimator.fit(training_vectors(encoder, weighted, "label", "weight"))
-    return behind_encoder(encoder, fitted)
+    return behind_encoder(_encoder(), estimator.fit(vectors))
 
 
 def with_risk(sets: DataFrame, model: Model) -> DataFrame:
     """Add ``risk``, the model's probability of retirement, to rows that have the five features."""
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(sets).select(*sets.columns, risk.alias("risk"))
+
+
+def _encoder() -> PipelineModel:
+    return term_encoder([*TRAIT_TERMS, *AGE_TERMS])

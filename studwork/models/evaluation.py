@@ -19,15 +19,19 @@ _RISK_BANDS = 2**18
 _ROWS_PER_SHUFFLE_BLOCK = 50_000
 
 
-def measure_groups(scored: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
+def measure_groups(
+    scored: DataFrame, by: Sequence[str], sets_per_row: Column | int = 1, **sums: Column
+) -> DataFrame:
     """Each group's ``sets``, ``positives`` and exact ``auc``, beside other additive aggregates.
 
     The area under the ROC curve is the chance that a positive outranks a negative, with ties
     counting half; it is null unless both occur. To keep a group from being sorted in one task,
     pairs are counted within narrow bands of risk first and then between the bands.
     """
-    label = F.col("label")
-    counts = {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0), **sums}
+    negatives, positives = (
+        F.sum(F.when(F.col("label") == label, sets_per_row).otherwise(0)) for label in (0, 1)
+    )
+    counts = {"positives": positives, "negatives": negatives, **sums}
     carried = sums_of(counts)
 
     def with_wins_over_lower(rows: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -16,8 +16,8 @@ SETTINGS = {"tol": 1e-5, "maxIter": 100}
 
 # A set that ended in the month of its release is taken to have lasted half a month.
 _SHORTEST_LIFE = 0.5
-# The lifetimes, in months, of two imaginary plain sets that keep the likelihood bounded when no
-# real set has retired, or when all did so at the same age.
+# The lifetimes, in months, of two imaginary plain sets. They are added only where the likelihood
+# would have no maximum: when no real set has retired, or when all did so at the same age.
 _PRIOR_LIVES = [12.0, 60.0]
 
 
@@ -55,7 +55,9 @@ def _fit_weibull(durations: DataFrame) -> PipelineModel:
         F.lit(1.0).alias("retired"),
     )
     encoder = term_encoder(TRAIT_TERMS)
-    vectors = training_vectors(encoder, lives.unionByName(prior), "months", "retired")
+    vectors = training_vectors(encoder, lives, "months", "retired")
+    if not vectors.where("retired = 1").agg(F.min("months") < F.max("months")).first()[0]:
+        vectors = vectors.union(training_vectors(encoder, prior, "months", "retired"))
     regression = AFTSurvivalRegression(labelCol="months", censorCol="retired", **SETTINGS)
     return behind_encoder(encoder, regression.fit(vectors))
 

@@ -7,7 +7,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.models.classifier import Learner, fit_classifier, logistic, with_risk
+from studwork.models.classifier import Learner, encode_examples, fit_encoded, logistic, with_risk
 from studwork.models.evaluation import measure_groups
 from studwork.models.examples import FOLDS
 from studwork.operators.frames import union_all
@@ -26,12 +26,18 @@ CANDIDATES = (
 def cross_validate(training: DataFrame, candidates: Sequence[Learner]) -> list[float | None]:
     """Each candidate's mean AUC on each ``fold`` when fitted on the other folds.
 
-    Folds that lack a label are skipped. The fits run side by side, and one job measures them all.
+    Folds that lack a label are skipped. Each fold's training rows are encoded once, the fits run
+    side by side, and one job measures them all.
     """
 
+    def encode_others(fold: int) -> DataFrame:
+        return encode_examples(training.where(F.col("fold") != fold))
+
+    without_fold = run_for_each(training.sparkSession, encode_others, range(FOLDS))
+
     def predictions(trial: tuple[int, int]) -> DataFrame:
         candidate, fold = trial
-        model = fit_classifier(training.where(F.col("fold") != fold), candidates[candidate])
+        model = fit_encoded(without_fold[fold], candidates[candidate])
         scored = with_risk(training.where(F.col("fold") == fold), model)
         return scored.select(F.lit(candidate).alias("candidate"), "fold", "label", "risk")
 

@@ -14,88 +14,110 @@ from studwork.operators.quality import orphans
 from studwork.parameters import LICENSED_THEME_IDS
 from studwork.session import background_steps, run_for_each
 from studwork.sources.catalog import Catalog, decode_flags
+from studwork.sources.files import escape_glob
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS, Link
-from studwork.sources.scratch import materialize
+from studwork.sources.scratch import materialize, scratch_scope
 from studwork.sources.store import TableStore
 
 QUARANTINE = "catalog_quarantine"
+CLEAN = "clean"
 
 
 def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
-    """Write ``raw_<table>``, ``clean_<table>`` and the quarantine, and count what they hold.
+    """Write the raw layer, the clean layer and the quarantine, and count what they hold.
 
-    ``tables`` must be read straight from files, since each raw row records its ``source_file``.
-    A row is rejected for a misspelled ``flag``, or else for a ``link`` to no clean row. Tables
-    are cleaned as soon as their parents are, so rejections cascade.
+    Each row of ``raw_<table>`` records its ``source_file``, so ``tables`` must have that column or
+    be read straight from files. A row is rejected for a misspelled ``flag``, or else for a ``link``
+    to no clean row. Tables are checked as soon as their parents are, so rejections cascade. Each is
+    then written once, as ``checked_<table>`` with a folder per verdict.
     """
     raw: dict[str, Future] = {}
-    checked: dict[str, Future] = {}
     clean: dict[str, Future] = {}
 
     def write_raw(table: str) -> DataFrame:
-        traced = tables[table].withColumn("source_file", F.input_file_name())
-        return store.replace(f"raw_{table}", traced)
-
-    def check(table: str) -> DataFrame:
-        return _with_reason(raw[table].result(), table, lambda parent: clean[parent].result())
-
-    def write_clean(table: str) -> DataFrame:
-        sound = checked[table].result().where("reason IS NULL").drop("reason", "source_file")
-        return store.replace(f"clean_{table}", decode_flags(sound))
+        rows = tables[table]
+        if "source_file" not in rows.columns:
+            rows = rows.withColumn("source_file", F.input_file_name())
+        return store.replace(f"raw_{table}", rows)
+
+    def write_checked(table: str) -> DataFrame:
+        rows = with_verdict(raw[table].result(), table, lambda parent: clean[parent].result())
+        record = F.to_json(F.struct(*CATALOG_SCHEMAS[table].names), {"ignoreNullFields": "false"})
+        rows = decode_flags(rows.withColumn("record", F.when(F.col("verdict") != CLEAN, record)))
+        writer = rows.write.partitionBy("verdict")
+        store.save(f"checked_{table}", lambda folder: writer.parquet(f"{folder}/rows"))
+        return read_clean(store, table)
 
     parents = {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
-    with background_steps(store.spark) as start:
+    with scratch_scope(store.spark), background_steps(store.spark) as start:
         for table in CATALOG_TABLES:
             raw[table] = start(write_raw, table)
         for table in TopologicalSorter(parents).static_order():
-            checked[table] = start(check, table)
-            clean[table] = start(write_clean, table)
-        rejected = union_all(_rejected(rows, table) for table, rows in _results(checked).items())
-        quarantine = store.replace(QUARANTINE, rejected)
-    return _summary(_results(raw), _results(clean), quarantine)
+            clean[table] = start(write_checked, table)
+    layers = _results(raw), _results(clean)
+    rejected = union_all(_rejected(store, table) for table in CATALOG_TABLES)
+    return _summary(*layers, store.replace(QUARANTINE, rejected))
 
 
-def clean_catalog(store: TableStore, licensed_ids: Collection[int] = LICENSED_THEME_IDS) -> Catalog:
-    """The clean layer as a catalog."""
-    return Catalog.from_tables(lambda table: store.read(f"clean_{table}"), licensed_ids)
+def read_clean(store: TableStore, table: str) -> DataFrame:
+    """One table of the clean layer. Only its own folder is read."""
+    rows = _read_checked(store, table).where(F.col("verdict") == CLEAN)
+    return rows.select(CATALOG_SCHEMAS[table].names)
 
 
-def _results(steps: Mapping[str, Future]) -> dict[str, DataFrame]:
-    return {table: step.result() for table, step in steps.items()}
-
-
-def _enforced_links(table: str) -> list[Link]:
-    """A theme with a missing parent is still a theme, so only links to other tables count."""
-    return [link for link in LINKS if link.table == table and link.parent != table]
+def clean_catalog(store: TableStore, licensed_ids: Collection[int] = LICENSED_THEME_IDS) -> Catalog:
+    """The clean layer as a catalog."""
+    return Catalog.from_tables(lambda table: read_clean(store, table), licensed_ids)
 
 
-def _with_reason(rows: DataFrame, table: str, clean: Callable[[str], DataFrame]) -> DataFrame:
-    """Add the ``reason`` to reject each row, if there is one.
+def with_verdict(rows: DataFrame, table: str, clean: Callable[[str], DataFrame]) -> DataFrame:
+    """Add each row's ``verdict``: the reason to reject it, or else ``clean``.
 
-    Rows are joined to the few values that their parents lack, and not to the parents. Those
-    values are stored, so that Spark sees their size and need not shuffle the rows to meet them.
+    One pass finds the values of all links. Rows are then joined to the few values that their
+    parents lack, and not to the parents. Those values are stored, so that Spark sees their size and
+    need not shuffle the rows to meet them.
     """
+    links = _enforced_links(table)
+    columns = [link.column for link in links]
+    used = rows
+    if len(links) > 1:
+        used = materialize(rows.groupingSets([[column] for column in columns], *columns).count())
 
     def missing_values(link: Link) -> DataFrame:
-        found = orphans(rows, clean(link.parent), link)
+        found = orphans(used, clean(link.parent), link)
         return materialize(found.select(link.column, F.lit("link").alias(f"fault_{link.column}")))
 
     flags = [name for name in FLAG_COLUMNS if name in rows.columns]
     reasons = [F.when(is_misspelled_flag(F.col(name)), "flag") for name in flags]
-    missing = run_for_each(rows.sparkSession, missing_values, _enforced_links(table))
     joined = rows
-    for link, values in missing.items():
+    for link, values in run_for_each(rows.sparkSession, missing_values, links).items():
         joined = joined.join(values, link.column, "left")
         reasons.append(F.col(f"fault_{link.column}"))
-    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
-    return joined.select(*rows.columns, first_reason.alias("reason"))
+    return joined.select(*rows.columns, F.coalesce(*reasons, F.lit(CLEAN)).alias("verdict"))
 
 
-def _rejected(checked: DataFrame, table: str) -> DataFrame:
-    record = F.to_json(F.struct(*CATALOG_SCHEMAS[table].names), {"ignoreNullFields": "false"})
-    return checked.where("reason IS NOT NULL").select(
-        F.lit(table).alias("table_name"), "reason", "source_file", record.alias("record")
-    )
+def _results(steps: Mapping[str, Future]) -> dict[str, DataFrame]:
+    return {table: step.result() for table, step in steps.items()}
+
+
+def _enforced_links(table: str) -> list[Link]:
+    """A theme with a missing parent is still a theme, so only links to other tables count."""
+    return [link for link in LINKS if link.table == table and link.parent != table]
+
+
+def _read_checked(store: TableStore, table: str) -> DataFrame:
+    columns = [
+        f"{field.name} {'boolean' if field.name in FLAG_COLUMNS else field.dataType.simpleString()}"
+        for field in CATALOG_SCHEMAS[table]
+    ]
+    schema = ", ".join([*columns, "source_file string, record string, verdict string"])
+    folder = escape_glob(store.location(f"checked_{table}"))
+    return store.spark.read.schema(schema).parquet(f"{folder}/rows")
+
+
+def _rejected(store: TableStore, table: str) -> DataFrame:
+    rows = _read_checked(store, table).where(F.col("verdict") != CLEAN)
+    return rows.selectExpr(f"'{table}' AS table_name", "verdict AS reason", "source_file", "record")
 
 
 def _summary(

@@ -12,6 +12,7 @@ from studwork.operators.features import FEATURES, retirement_features, with_age_
 from studwork.operators.lifecycle import on_sale
 from studwork.operators.ranking import number_rows
 from studwork.plans.risk_training import RISK_MODEL
+from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
 
 FEATURE_TABLE = "set_retirement_features"
@@ -28,8 +29,8 @@ def write_features(traits: DataFrame, store: TableStore, as_of_year: int) -> Dat
     return store.replace(FEATURE_TABLE, retirement_features(traits, as_of_year))
 
 
-def write_scores(traits: DataFrame, history: DataFrame, store: TableStore, day: date) -> DataFrame:
-    """Score the sets on sale on ``day`` with the saved model, replacing that day's scores.
+def ranked_scores(traits: DataFrame, history: DataFrame, store: TableStore, day: date) -> DataFrame:
+    """The sets on sale on ``day``, scored with the store's saved model.
 
     ``risk_rank`` counts from the highest risk; ties go to the lower set number.
     """
@@ -40,9 +41,13 @@ def write_scores(traits: DataFrame, history: DataFrame, store: TableStore, day:
         .select("set_num", "theme_id", "segment", *FEATURES)
     )
     ranked = number_rows(with_risk(sets, model), [F.desc("risk"), "set_num"])
-    return store.replace(
-        scores_table(day), ranked.withColumnRenamed("row_no", "risk_rank").drop("group_rows")
-    )
+    return ranked.withColumnRenamed("row_no", "risk_rank").drop("group_rows")
+
+
+def write_scores(traits: DataFrame, history: DataFrame, store: TableStore, day: date) -> DataFrame:
+    """Replace one day's ``ranked_scores``."""
+    with scratch_scope(store.spark):
+        return store.replace(scores_table(day), ranked_scores(traits, history, store, day))
 
 
 def write_report(scores: DataFrame, store: TableStore) -> DataFrame:

@@ -24,6 +24,7 @@ from studwork.operators.frames import literal_rows
 from studwork.operators.survival import with_durations
 from studwork.parameters import RiskCalendar
 from studwork.session import run_for_each, run_together
+from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
 
 EXAMPLES = "risk_examples"
@@ -85,7 +86,8 @@ class RiskTraining:
         """
         examples = self._store_examples()
         train_sets = training_rows(examples).count()
-        mean_aucs = tuning.cross_validate(training_rows(examples), candidates)
+        with scratch_scope(self._spark):
+            mean_aucs = tuning.cross_validate(training_rows(examples), candidates)
         best = tuning.best_candidate(mean_aucs)
         evaluation = self._train_on(examples, candidates[best]).evaluation
         test_aucs = {best: evaluation.where("stratum = 'all'").first().auc}
@@ -105,7 +107,8 @@ class RiskTraining:
     def train_per_segment(self) -> DataFrame:
         """Fit and save a model per licence status and segment, and return the scored examples."""
         examples = with_segments(self._store_examples())
-        fitted = fit_segment_models(examples)
+        with scratch_scope(self._spark):
+            fitted = fit_segment_models(examples)
         scored = self._store.replace("segment_scored_examples", fitted.score(examples))
         measures = measure_groups(held_out_rows(scored), ["model"]).collect()
         metrics = {row.model: {"test_sets": row.sets, "auc": row.auc} for row in measures}
@@ -132,7 +135,8 @@ class RiskTraining:
         count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         coefficients = dict.fromkeys(["intercept", *interaction.TERMS])
         if 0 < positives < count:
-            model, loss = interaction.fit_interaction_model(examples)
+            with scratch_scope(self._spark):
+                model, loss = interaction.fit_interaction_model(examples)
             coefficients = interaction.coefficients(model)
             self._registry.save(
                 INTERACTION_MODEL,
@@ -151,25 +155,27 @@ class RiskTraining:
         durations = self._store.replace(
             "lifetime_examples", with_durations(self._traits, self._history, self._days.history_end)
         )
-        model = lifetime.fit_lifetime_model(durations)
+        with scratch_scope(self._spark):
+            model = lifetime.fit_lifetime_model(durations)
         self._registry.save(LIFETIME_MODEL, model, lifetime.SETTINGS | asdict(self._days))
         return lifetime.with_median_lifetime(durations, model)
 
     def _store_examples(self) -> DataFrame:
         examples = labelled_examples(self._traits, self._history, self._days)
-        return self._store.replace(EXAMPLES, stratified_split(examples))
+        with scratch_scope(self._spark):
+            return self._store.replace(EXAMPLES, stratified_split(examples))
 
     def _parameters(self, learner: Learner) -> dict[str, Any]:
         return learner.parameters() | asdict(self._days)
 
     def _train_on(self, examples: DataFrame, learner: Learner) -> TrainedRiskModel:
-        model = fit_classifier(training_rows(examples), learner)
-        scored = with_risk(held_out_rows(examples), model)
+        with scratch_scope(self._spark):
+            model = fit_classifier(training_rows(examples), learner)
+        scored = self._store.replace(SCORED_TEST_SETS, with_risk(held_out_rows(examples), model))
         evaluation = evaluate(scored)
-        strata, *_ = run_together(
+        strata, _ = run_together(
             self._spark,
             evaluation.collect,
-            lambda: self._store.replace(SCORED_TEST_SETS, scored),
             lambda: self._registry.save(RISK_MODEL, model, self._parameters(learner)),
         )
         measures = [name for name in evaluation.columns if name != "stratum"]

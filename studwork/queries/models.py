@@ -6,7 +6,8 @@ from studwork.models import examples
 from studwork.models.backtest import backtest
 from studwork.models.classifier import with_risk
 from studwork.models.evaluation import calibration
-from studwork.operators import lifecycle, metrics
+from studwork.models.signals import screen_signals
+from studwork.operators import inventory, lifecycle, metrics
 from studwork.parameters import RiskCalendar
 from studwork.plans import risk_scoring
 from studwork.plans.risk_run import run_retirement_risk
@@ -80,6 +81,16 @@ def backtest_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(*_traits_and_history(spark, folder))
 
 
+def retirement_signal_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """How well theme, age, licence, each segment and part category predict retirement alone."""
+    catalog = Catalog.from_folder(spark, folder)
+    categories = inventory.main_categories(
+        catalog["inventories"], catalog["inventory_parts"], catalog["brick_parts"]
+    )
+    traits, history = _traits_and_history(spark, folder)
+    return screen_signals(traits, categories, history)
+
+
 def score_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the risk model, then load it to score and rank every set now on sale."""
     scores = _scores(folder, scratch_store(spark))

@@ -4,7 +4,7 @@ from studwork.queries.inventory_sql import TRANSPARENT_RATIO
 from studwork.queries.metrics_sql import IP_DEPENDENCY_FLAG, SET_PROFILE, SET_SEGMENTS
 
 
-def _age_bin(as_of_year: int) -> str:
+def age_bin(as_of_year: int) -> str:
     age = f"{as_of_year} - year::BIGINT"
     return f"""CASE
         WHEN {age} BETWEEN 0 AND 1 THEN '0-1'
@@ -25,7 +25,7 @@ WHERE released_on IS NOT NULL AND (retired_on IS NULL OR retired_on >= released_
 """
 
 SET_AGES = f"""
-SELECT set_num, name, year, theme_id, 2026 - year::BIGINT AS age, {_age_bin(2026)} AS age_bin
+SELECT set_num, name, year, theme_id, 2026 - year::BIGINT AS age, {age_bin(2026)} AS age_bin
 FROM brick_sets
 """
 
@@ -37,7 +37,7 @@ WHERE age > 3 AND NOT EXISTS (FROM inventories WHERE set_num = aged.set_num AND
 RETIREMENT_FEATURES = f"""
 SELECT
     set_num, ip_dependent, set_complexity_score, figure_density,
-    {_age_bin(2026)} AS age_bin,
+    {age_bin(2026)} AS age_bin,
     coalesce(transparent_ratio, 0) AS transparent_ratio
 FROM ({SET_PROFILE}) LEFT JOIN ({TRANSPARENT_RATIO}) USING (set_num)
 """
@@ -54,7 +54,7 @@ WHERE released_on <= DATE '2026-01-01' AND (retired_on IS NULL OR retired_on > D
 """
 
 LABELLED_SETS = f"""
-SELECT set_num, ip_dependent, {_age_bin(2024)} AS age_bin, label
+SELECT set_num, ip_dependent, {age_bin(2024)} AS age_bin, label
 FROM brick_sets
 JOIN ({IP_DEPENDENCY_FLAG}) USING (set_num)
 JOIN ({RETIREMENT_LABELS}) USING (set_num)
@@ -76,7 +76,7 @@ FROM ({LABELLED_SETS}) labelled GROUP BY ROLLUP (labelled.age_bin)
 UPLIFT_BASELINE_RISK = f"""
 WITH originals AS (SELECT * FROM ({LABELLED_SETS}) WHERE NOT ip_dependent),
 selling AS (
-    SELECT set_num, ip_dependent, {_age_bin(2026)} AS age_bin
+    SELECT set_num, ip_dependent, {age_bin(2026)} AS age_bin
     FROM brick_sets JOIN ({IP_DEPENDENCY_FLAG}) USING (set_num) JOIN ({ON_SALE}) USING (set_num)
 ),
 rated AS (
