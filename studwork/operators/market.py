@@ -77,11 +77,10 @@ def premiums_by_segment(segments: DataFrame, prices: DataFrame) -> DataFrame:
     ).withColumnRenamed("median", "median_premium")
 
 
-def monthly_price_index(sets: DataFrame, prices: DataFrame) -> DataFrame:
-    """A monthly resale index for licensed and for original sets, where 100 is list price.
+def monthly_levels(prices: DataFrame) -> DataFrame:
+    """Each set's ``level`` in each month with usable ``quotes``.
 
-    A set's level is its median ratio of resale to list price, which a mistyped quote cannot move
-    far. The index is the geometric mean of the levels, so a much-quoted set counts only once.
+    That is its median ratio of resale to list price, which a mistyped quote cannot move far.
     """
     ratios = usable_quotes(prices).select(
         "set_num",
@@ -89,22 +88,63 @@ def monthly_price_index(sets: DataFrame, prices: DataFrame) -> DataFrame:
         price_ratio().alias("ratio"),
     )
     quotes = F.count("*").alias("quotes")
-    levels = exact_medians(ratios, "ratio", ["set_num", "month_start"], quotes)
+    medians = exact_medians(ratios, "ratio", ["set_num", "month_start"], quotes)
+    return medians.withColumnRenamed("median", "level")
+
+
+def _a_month_before(column: str, within: str) -> Column:
+    """The value in the preceding calendar month; null if that month has no row."""
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    return F.max(column).over(Window.partitionBy(within).orderBy(month_number).rangeBetween(-1, -1))
+
+
+def monthly_price_index(sets: DataFrame, prices: DataFrame) -> DataFrame:
+    """A monthly resale index for licensed and for original sets, where 100 is list price.
+
+    It is the geometric mean of the sets' levels, so a much-quoted set counts only once.
+    """
     index = (
-        levels.join(sets, "set_num")
+        monthly_levels(prices)
+        .join(sets, "set_num")
         .groupBy("month_start", "ip_dependent")
         .agg(
             F.sum("quotes").alias("quote_count"),
             F.count("*").alias("set_count"),
-            (100 * F.exp(F.avg(F.ln("median")))).alias("price_index"),
+            (100 * F.exp(F.avg(F.ln("level")))).alias("price_index"),
         )
     )
-    month_number = F.year("month_start") * 12 + F.month("month_start")
-    month_before = Window.partitionBy("ip_dependent").orderBy(month_number).rangeBetween(-1, -1)
-    change = F.col("price_index") / F.max("price_index").over(month_before) - 1
+    change = F.col("price_index") / _a_month_before("price_index", within="ip_dependent") - 1
     return index.withColumn("monthly_change", change)
 
 
+def price_volatility(sets: DataFrame, prices: DataFrame) -> DataFrame:
+    """How much resale prices move from month to month, by licence status, per theme and for ``all``.
+
+    A move is the logarithm of a set's level over that of the month before; gaps are not bridged. A
+    set's volatility is the standard deviation of its moves, of which it needs two.
+    """
+    move = F.ln(F.col("level") / _a_month_before("level", within="set_num"))
+    volatilities = (
+        monthly_levels(prices)
+        .withColumn("move", move)
+        .groupBy("set_num")
+        .agg(F.count("move").alias("moves"), F.stddev_samp("move").alias("volatility"))
+        .where("moves >= 2")
+        .join(sets, "set_num")
+        .selectExpr(
+            "ip_dependent", "explode(array(string(theme_id), 'all')) AS bucket", "moves", "volatility"
+        )
+    )
+    return exact_medians(
+        volatilities,
+        "volatility",
+        ["ip_dependent", "bucket"],
+        F.count("*").alias("set_count"),
+        F.sum("moves").alias("move_count"),
+        F.avg("volatility").alias("mean_volatility"),
+    ).withColumnRenamed("median", "median_volatility")
+
+
 def premiums_around_retirement(sets: DataFrame, history: DataFrame, prices: DataFrame) -> DataFrame:
     """The mean premium of retired sets by month before or after their retirement."""
     set_months = (

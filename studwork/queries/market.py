@@ -25,6 +25,12 @@ def price_index_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return market.monthly_price_index(sets, read_table(spark, folder, "set_prices"))
 
 
+def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How much resale prices move from month to month, in licensed and in original themes."""
+    sets = metrics.sets_with_licence(Catalog.from_folder(spark, folder))
+    return market.price_volatility(sets, read_table(spark, folder, "set_prices"))
+
+
 def premium_around_retirement(spark: SparkSession, folder: str) -> DataFrame:
     """How resale premiums move in the months before and after a set is retired."""
     return market.premiums_around_retirement(

@@ -28,16 +28,39 @@ FROM ({SET_SEGMENTS}) JOIN ({SECONDARY_MARKET_PREMIUM}) USING (set_num)
 GROUP BY ip_dependent, segment
 """
 
-PRICE_INDEX_MONTHLY = f"""
-WITH levels AS (
+_LEVELS = f"""
+SELECT
+    set_num, theme_id, ip_dependent,
+    date_trunc('month', quoted_at)::DATE AS month_start,
+    count(*) AS quotes,
+    median(secondary_price::DOUBLE / original_rrp::DOUBLE) AS level
+FROM ({USABLE_QUOTES}) JOIN ({IP_DEPENDENCY_FLAG}) USING (set_num)
+GROUP BY ALL
+"""
+
+PRICE_VOLATILITY = f"""
+WITH levels AS ({_LEVELS}),
+volatilities AS (
     SELECT
-        set_num, ip_dependent,
-        date_trunc('month', quoted_at)::DATE AS month_start,
-        count(*) AS quotes,
-        median(secondary_price::DOUBLE / original_rrp::DOUBLE) AS level
-    FROM ({USABLE_QUOTES}) JOIN ({IP_DEPENDENCY_FLAG}) USING (set_num)
-    GROUP BY ALL
-),
+        set_num, later.theme_id, later.ip_dependent,
+        count(*) AS moves,
+        stddev_samp(ln(later.level / earlier.level)) AS volatility
+    FROM levels later JOIN levels earlier USING (set_num)
+    WHERE earlier.month_start + INTERVAL 1 MONTH = later.month_start
+    GROUP BY ALL HAVING moves >= 2
+)
+SELECT
+    ip_dependent,
+    coalesce(theme_id::VARCHAR, 'all') AS bucket,
+    count(*) AS set_count,
+    sum(moves)::BIGINT AS move_count,
+    avg(volatility) AS mean_volatility,
+    median(volatility) AS median_volatility
+FROM volatilities GROUP BY ip_dependent, ROLLUP (theme_id)
+"""
+
+PRICE_INDEX_MONTHLY = f"""
+WITH levels AS ({_LEVELS}),
 months AS (
     SELECT
         month_start, ip_dependent,
