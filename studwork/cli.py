@@ -6,18 +6,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studwork.models.registry import ModelRegistry
 from studwork.operators import metrics
+from studwork.operators.recordings.annotations import numbered_cues
 from studwork.parameters import LICENSED_THEME_IDS, RiskCalendar
-from studwork.plans import data_guide, semantic_layer
+from studwork.plans import data_guide, recording_tables, risk_publish, semantic_layer
 from studwork.plans.catalog_load import load_catalog
 from studwork.plans.layered_ingest import ingest
 from studwork.plans.recording_publish import PUBLISHED_ANNOTATIONS, publish_recordings
 from studwork.plans.risk_run import run_retirement_risk
 from studwork.plans.risk_training import RiskTraining
-from studwork.plans.weekly_refresh import run_weekly_refresh
+from studwork.plans.weekly_refresh import run_weekly_refresh, write_set_history
 from studwork.queries.index import all_queries
 from studwork.session import build_session
 from studwork.sources import recording_files
@@ -44,10 +46,11 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder with a <table>.parquet for each input table"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--landing": {"required": True, "help": "folder with the catalog's CSV files"},
+    "--from-landing": {"help": "folder with CSV files to ingest first (default: use what is loaded)"},
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--location": {"help": "folder of the database (default: in Spark's warehouse)"},
     "--files": {"required": True, "help": "folder with one JSON file per recording"},
-    "--export": {"help": "new folder for the files that a player loads"},
+    "--export": {"help": "folder for the files that a player loads"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--licensed-ids": {"type": int, "nargs": "*", "default": LICENSED_THEME_IDS, "metavar": "ID"},
@@ -82,6 +85,32 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return semantic_layer.list_published(database)
 
 
+def _publish_premiums(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the resale quotes in a database and define the premium view over them."""
+    quotes = read_table(spark, args.input, "set_prices")
+    database = semantic_layer.publish_premiums(spark, quotes, args.database, args.location)
+    return database.table(semantic_layer.PREMIUM_VIEW)
+
+
+def _publish_risk(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish feature, score and report tables, from CSV files or from a loaded database."""
+    history, settings = read_table(spark, args.input, "set_lifecycle"), (_calendar(args), args.licensed_ids)
+    if args.from_landing:
+        database = risk_publish.publish_from_landing(
+            spark, args.from_landing, history, args.database, args.location, *settings
+        )
+    else:
+        database = Database(spark, args.database, args.location)
+        risk_publish.publish_risk(database, history, *settings)
+    return risk_publish.set_outlook(database).sort(F.asc_nulls_last("risk_rank"))
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write every set's dated history, from the catalog and the supplier feed."""
+    files, catalog = read_table(spark, args.input, "supplier_files"), Catalog.from_folder(spark, args.input)
+    return write_set_history(files, catalog, TableStore(spark, args.output))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the supplier feed to a loaded database and show how the scores moved."""
     database = Database(spark, args.database, args.location)
@@ -120,15 +149,24 @@ def _import_recordings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Edit, redact and publish the session recordings."""
-    store = TableStore(spark, args.output)
-    published = publish_recordings(read_table(spark, args.input, "recordings"), store)
+    store, uploads = TableStore(spark, args.output), read_table(spark, args.input, "recordings")
+    published = publish_recordings(uploads, store)
     if args.export:
-        cues = store.read(PUBLISHED_ANNOTATIONS)
-        recording_files.write_recording_files(published, f"{args.export}/events")
-        recording_files.write_annotation_files(cues, f"{args.export}/annotations")
+        cues = numbered_cues(store.read(PUBLISHED_ANNOTATIONS))
+        documents = recording_files.annotation_documents(cues, uploads)
+        recording_files.write_recording_files(published, args.export)
+        recording_files.write_annotation_files(documents, args.export)
     return published
 
 
+def _bookmarks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Draft each recording's bookmarks and export them as the player's Markdown files."""
+    store = TableStore(spark, args.output)
+    exported = recording_tables.export_bookmarks(read_table(spark, args.input, "recordings"), store)
+    print(f"Files: {store.location(recording_tables.BOOKMARK_FILES)}")
+    return exported.drop("markdown")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint in the output folder."""
     await_all(_start_streams(spark, args))
@@ -163,6 +201,12 @@ _COMMANDS = {
     "query": (_query, ["name", "--input", "--save"]),
     "load": (_load, ["--landing", *_DATABASE, "--licensed-ids"]),
     "publish": (_publish, [*_DATABASE, "--licensed-ids"]),
+    "publish-premiums": (_publish_premiums, ["--input", *_DATABASE]),
+    "publish-risk": (
+        _publish_risk,
+        ["--input", "--from-landing", *_DATABASE, *_CALENDAR, "--licensed-ids"],
+    ),
+    "history": (_history, ["--input", "--output"]),
     "refresh": (_refresh, ["--input", *_DATABASE]),
     "ingest": (_ingest, ["--input", "--output"]),
     "risk": (_risk, ["--input", "--output", *_CALENDAR, "--licensed-ids"]),
@@ -170,6 +214,7 @@ _COMMANDS = {
     "runs": (_runs, ["--output"]),
     "import-recordings": (_import_recordings, ["--files", "--input"]),
     "recordings": (_recordings, ["--input", "--output", "--export"]),
+    "bookmarks": (_bookmarks, ["--input", "--output"]),
     "stream": (
         _stream,
         ["stream", "--input", "--output", "--interval", "--scoring-day", "--licensed-ids"],

@@ -38,6 +38,40 @@ OBJECTS = {
     ),
 }
 
+# With what the market and risk jobs add to the catalog's own objects.
+ALL_OBJECTS = OBJECTS | {
+    "set_prices": (
+        "Resale quotes as the community sent them, with copies and unusable prices. For a set's "
+        "current price take secondary_market_premium."
+    ),
+    "secondary_market_premium": (
+        "Certified. premium = (secondary_price - original_rrp) / original_rrp, from each set's "
+        "latest usable quote. A negative value marks an underperformer."
+    ),
+    "set_retirement_features": (
+        "The inputs of the retirement-risk model, for every set that has all three certified "
+        "metrics, retired or not."
+    ),
+    "set_retirement_scores": (
+        "One row per set on sale on the scoring day, with its risk of being retired within the "
+        "model's horizon and the features that it was scored on."
+    ),
+    "set_retirement_report": (
+        "The scores summed by theme, by segment and by age. Every set counts once in each "
+        "dimension, so filter on one dimension before adding rows up."
+    ),
+}
+
+_FEATURES = {
+    "set_num": "The key, in brick_sets.set_num.",
+    "theme_id": "The set's own theme, in themes.id. It is not a feature.",
+    "ip_dependent": "True if the set's theme, or any above it, is licensed.",
+    "set_complexity_score": "The certified score: size within the theme, weighted by colours.",
+    "figure_density": "The certified number of figures per current non-spare line.",
+    "age_bin": "Years since release, as of the scoring year: 0-1, 2-3, 4-5, 6-10, 11+ or unknown.",
+    "transparent_ratio": "The share of see-through lines among those of a known colour.",
+}
+
 COLUMNS = {
     "brick_sets": {
         "set_num": "The key. It is opaque text: '0013-2' and '13-2' are different sets.",
@@ -101,4 +135,29 @@ COLUMNS = {
         "fig_num": "The figure, in minifigs.fig_num.",
         "quantity": "Copies of the figure on this line.",
     },
+    "set_prices": {
+        "quote_id": "Identifies a quote. Rows with the same id are copies.",
+        "set_num": "The set, in brick_sets.set_num, as the reporter typed it.",
+        "reporter_id": "Who sent the quote; null if anonymous.",
+        "original_rrp": "The list price. A quote is usable only if both prices are above 0.",
+        "secondary_price": "The resale price, in the currency of the list price.",
+        "quoted_at": "When the price was seen, in UTC. This decides which quote is the latest.",
+        "received_at": "When the quote first arrived, in UTC; sometimes weeks later.",
+    },
+    "set_retirement_features": _FEATURES,
+    "set_retirement_scores": {
+        **_FEATURES,
+        "segment": "collector, transparent, both or standard.",
+        "risk": "The model's probability of retirement within the horizon, from 0 to 1.",
+        "risk_rank": "1 for the highest risk; ties go to the lower set number.",
+    },
+    "set_retirement_report": {
+        "dimension": "What the sets are grouped by: theme, segment or age.",
+        "bucket": "The theme's id, the segment or the age bin, as text.",
+        "ip_dependent": "Licensed and original sets are never pooled.",
+        "set_count": "The scored sets in the bucket.",
+        "expected_retirements": "The sum of their risks.",
+        "mean_risk": "The mean of their risks.",
+        "high_risk_sets": "How many of them are at least as likely to retire as not.",
+    },
 }

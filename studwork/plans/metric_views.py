@@ -1,6 +1,6 @@
 """The certified metrics as Spark SQL, which is the only form a permanent view can take.
 
-They give the same rows as the functions in ``operators.metrics``. ``{db}`` is the database.
+They give the same rows as the operators of the same metrics. ``{db}`` is the database.
 """
 
 # A walk of unlimited depth cannot be a view, so each theme's answer is stored in this table.
@@ -66,3 +66,23 @@ VIEWS = {
     "set_complexity_score": _SET_COMPLEXITY_SCORE,
     "figure_density": _FIGURE_DENSITY,
 }
+
+# The fourth metric needs the resale quotes, so it is published by a job of its own.
+PREMIUM_VIEW = "secondary_market_premium"
+PREMIUM_QUERY = """
+WITH latest_quotes AS (
+    SELECT set_num, max(struct(quoted_at, quote_id, original_rrp, secondary_price)) AS quote
+    FROM {db}.set_prices
+    WHERE set_num IS NOT NULL AND quoted_at IS NOT NULL AND original_rrp > 0 AND secondary_price > 0
+    GROUP BY set_num
+)
+SELECT
+    set_num,
+    quote.quote_id,
+    quote.quoted_at,
+    quote.original_rrp,
+    quote.secondary_price,
+    double(quote.secondary_price - quote.original_rrp) / double(quote.original_rrp) AS premium,
+    quote.secondary_price < quote.original_rrp AS underperformer
+FROM latest_quotes
+"""

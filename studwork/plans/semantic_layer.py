@@ -10,11 +10,12 @@ from studwork.operators.metrics import theme_licences
 from studwork.operators.profiling import row_counts
 from studwork.parameters import LICENSED_THEME_IDS
 from studwork.plans import descriptions
-from studwork.plans.metric_views import THEME_LICENCES, VIEWS
+from studwork.plans.metric_views import PREMIUM_QUERY, PREMIUM_VIEW, THEME_LICENCES, VIEWS
 from studwork.session import run_for_each
 from studwork.sources.catalog import decode_flags, flag_licensed_roots
 from studwork.sources.database import Database, DatabaseObject, column_description
 from studwork.sources.schemas import CATALOG_TABLES
+from studwork.sources.scratch import scratch_scope
 
 
 def publish(
@@ -36,7 +37,7 @@ def publish(
         if table == "themes":
             replace_themes(database, rows, licensed_ids)
         elif table in tables:
-            database.replace(table, _described(rows, table), descriptions.OBJECTS[table])
+            store_described(database, table, rows)
         else:
             database.redescribe(table, _described(rows, table).schema, descriptions.OBJECTS[table])
 
@@ -49,6 +50,36 @@ def publish(
     return database
 
 
+def publish_premiums(
+    spark: SparkSession, prices: DataFrame, database_name: str, location: str | None = None
+) -> Database:
+    """Store the resale quotes, and define the fourth certified metric as a view over them.
+
+    The view follows whatever quotes are stored later. The database's other objects stay as they are.
+    """
+    database = Database(spark, database_name, location)
+    store_described(database, "set_prices", prices)
+    query = PREMIUM_QUERY.format(db=database.name)
+    database.replace_view(PREMIUM_VIEW, query, descriptions.ALL_OBJECTS[PREMIUM_VIEW])
+    return database
+
+
+def premiums_with_metrics(database: Database) -> DataFrame:
+    """Each quoted set's premium beside its name and its other metrics, all read by name."""
+    wanted = {"brick_sets": "name", "ip_dependency_flag": "ip_dependent"}
+    wanted |= {view: view for view in ("set_complexity_score", "figure_density")}
+    rows = database.table(PREMIUM_VIEW)
+    for source, column in wanted.items():
+        rows = rows.join(database.table(source).select("set_num", column), "set_num", "left")
+    name, *metrics = wanted.values()
+    return rows.select("set_num", name, "quote_id", "premium", "underperformer", *metrics)
+
+
+def store_described(database: Database, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table, with the descriptions that analysts are given of it and its columns."""
+    return database.replace(table, _described(rows, table), descriptions.ALL_OBJECTS[table])
+
+
 def is_published(database: Database) -> bool:
     """Whether the database holds licences that must be kept in step with its themes."""
     return database.exists(THEME_LICENCES)
@@ -58,9 +89,9 @@ def replace_themes(
     database: Database, themes: DataFrame, licensed_ids: Collection[int]
 ) -> DataFrame:
     """Store the themes with ``is_licensed_root`` filled, and the licences that follow from it."""
-    flagged = _described(flag_licensed_roots(themes, licensed_ids), "themes")
-    stored = database.replace("themes", flagged, descriptions.OBJECTS["themes"])
-    database.replace(THEME_LICENCES, theme_licences(stored))
+    stored = store_described(database, "themes", flag_licensed_roots(themes, licensed_ids))
+    with scratch_scope(database.spark):
+        database.replace(THEME_LICENCES, theme_licences(stored))
     return stored
 
 

@@ -16,6 +16,15 @@ def semantic_layer_publish(spark: SparkSession, folder: str) -> DataFrame:
     return semantic_layer.list_published(_published(spark, folder))
 
 
+def premium_view_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the resale premium as a fourth metric view, and join it to the other three."""
+    name, location = unused_database_name(), scratch_folder(spark)
+    semantic_layer.publish(spark, read_catalog_tables(spark, folder), name, location)
+    prices = read_table(spark, folder, "set_prices")
+    database = semantic_layer.publish_premiums(spark, prices, name, location)
+    return semantic_layer.premiums_with_metrics(database)
+
+
 def profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write the data guide, and return every published column's type, description and contents."""
     return data_guide.write_data_guide(_published(spark, folder))

@@ -1,6 +1,8 @@
 """DuckDB statements for the results of the catalog jobs."""
 
 from studwork.parameters import LICENSED_THEME_IDS
+from studwork.queries.market_sql import SECONDARY_MARKET_PREMIUM
+from studwork.queries.metrics_sql import FIGURE_DENSITY, IP_DEPENDENCY_FLAG, SET_COMPLEXITY_SCORE
 from studwork.sources.schemas import CATALOG_TABLES
 
 FLAG_LICENSED_ROOTS = f"SELECT *, id IN {LICENSED_THEME_IDS} AS is_licensed_root FROM themes"
@@ -58,3 +60,14 @@ judged_inventory_minifigs AS (
     """
     for table in CATALOG_TABLES
 )
+
+PREMIUM_VIEW_PUBLISH = f"""
+SELECT
+    set_num, name, quote_id, premium, underperformer,
+    ip_dependent, set_complexity_score, figure_density
+FROM ({SECONDARY_MARKET_PREMIUM})
+LEFT JOIN brick_sets USING (set_num)
+LEFT JOIN ({IP_DEPENDENCY_FLAG}) USING (set_num)
+LEFT JOIN ({SET_COMPLEXITY_SCORE}) USING (set_num)
+LEFT JOIN ({FIGURE_DENSITY}) USING (set_num)
+"""

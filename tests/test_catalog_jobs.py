@@ -3,19 +3,23 @@
 import csv
 import gzip
 import json
+from collections import Counter
 from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from studwork.operators.market import latest_premiums
 from studwork.operators.metrics import complexity_scores, figure_densities, ip_dependency_flags
 from studwork.plans import data_guide, descriptions, key_audit, layered_ingest, semantic_layer
 from studwork.plans.catalog_load import load_catalog, load_tables
+from studwork.session import session_settings
 from studwork.sources.catalog import Catalog
 from studwork.sources.csv_files import read_csv, write_csv
-from studwork.sources.database import Database
+from studwork.sources.database import Database, column_description
 from studwork.sources.parquet import read_catalog_tables
 from studwork.sources.schemas import CATALOG_SCHEMAS
 from tests.awkward_tables import TABLES
@@ -71,7 +75,61 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path, line_breaks):
     keys = ["".join(letters) for n in (1, 2, 3) for letters in product(alphabet, repeat=n)]
     rows = [(key, key, 1, key) for key in keys]
     write_csv(frame(spark, "brick_parts", rows), str(tmp_path / "parts"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "parts"), "brick_parts"), rows)
+    loaded = read_csv(spark, str(tmp_path / "parts"), "brick_parts")
+    assert_same_rows(loaded.drop("source_file"), rows)
+
+
+# These files are broken on purpose.
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        ('a,"open,1\nb,x,2\nc,y,3\n', "unclosed quote"),
+        ('a,12" doll,1\nb,x,2\nc,8" doll,3\n', "is misquoted"),
+        ('a,"closed"early,1\n', "is misquoted"),
+        ("a,short\n", "has 2 fields instead of 3"),
+        ('a,"two\nlines",1,surplus\n', "has 4 fields instead of 3"),
+        ("a,x,1\nfig_num,name,num_parts\n", "num_parts must be int"),
+    ],
+)
+def test_a_broken_file_is_named_and_leaves_the_earlier_table(spark, landing, name, records, complaint):
+    database = Database(spark, name)
+    load_tables(database, str(landing), ["minifigs"])
+    (landing / "minifigs.csv").write_text(f"fig_num,name,num_parts\n{records}")
+    with pytest.raises((ValueError, PySparkException), match=complaint) as failure:
+        load_tables(database, str(landing), ["minifigs"])
+    assert "minifigs.csv" in str(failure.value)
+    assert_same_rows(database.table("minifigs"), TABLES["minifigs"])
+
+
+def test_the_files_of_a_folder_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "one two.csv").write_text("\ufefffig_num,name,num_parts\r\na,x,1\r\n\r\n")
+    (tmp_path / "three.csv.gz").write_bytes(gzip.compress(b'num_parts,extra,"name",fig_num\n2,,y,b'))
+    loaded = read_csv(spark, str(tmp_path), "minifigs").drop("source_file")
+    assert_same_rows(loaded, [("a", "x", 1), ("b", "y", 2)])
+
+    (tmp_path / "one two.csv").write_text("fig_num,title,num_parts\n")
+    with pytest.raises(ValueError, match="name, in .*one%20two.csv"):
+        read_csv(spark, str(tmp_path), "minifigs")
+
+
+@pytest.mark.parametrize(("file_name", "opener"), [("m.csv", open), ("m.csv.gz", gzip.open)])
+def test_one_file_with_quoted_line_breaks_is_loaded_by_many_tasks(
+    spark, tmp_path, monkeypatch, file_name, opener
+):
+    names = ["plain"] * 300 + ['say "a"\n\n"b"', "x,\n" * 9_000, "fig_num,name,num_parts\r\n"]
+    rows = [(f"fig-{n}", names[n % 303] if n < 1_000 else "plain", n) for n in range(20_000)]
+    with opener(tmp_path / file_name, "wt", newline="") as file:
+        csv.writer(file).writerows([["fig_num", "name", "num_parts"], *rows])
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    monkeypatch.setattr("studwork.sources.csv_records.LINES_PER_BLOCK", 2_000)
+    with session_settings(spark, small_splits):
+        loaded = read_csv(spark, str(tmp_path / file_name), "minifigs").drop("source_file")
+        loaded = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in loaded], rows)
+    assert max(Counter(row.task for row in loaded).values()) < len(rows) / 4
 
 
 def test_a_missing_column_is_named_before_anything_is_replaced(spark, landing, name):
@@ -123,6 +181,35 @@ def test_publishing_again_and_reloading_change_nothing(
     assert_same_rows(semantic_layer.list_published(published), listing)
 
 
+def test_descriptions_outlast_a_stop_between_dropping_and_creating_a_name(
+    spark, published, landing, name, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    listing = semantic_layer.list_published(published).collect()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark.catalog, "createTable", stop)
+        published.replace("inventories", spark.range(1))
+    assert not published.has("inventories")
+
+    load_catalog(spark, str(landing), name)
+    assert_same_rows(semantic_layer.list_published(published), listing)
+
+
+def test_the_premium_view_is_described_and_follows_reloaded_quotes(spark, published, name):
+    listing = semantic_layer.list_published(published).collect()
+    semantic_layer.publish_premiums(spark, frame(spark, "set_prices", TABLES["set_prices"][:2]), name)
+    quotes = published.replace("set_prices", frame(spark, "set_prices", TABLES["set_prices"]))
+
+    view = spark.table(f"{name}.secondary_market_premium")
+    assert view.dtypes == latest_premiums(quotes).dtypes
+    assert_same_rows(view, latest_premiums(quotes))
+    assert "underperformer" in published.describe("secondary_market_premium").description
+    assert all(map(column_description, published.describe("set_prices").schema))
+    assert_same_rows(semantic_layer.list_published(published), listing)
+
+
 def test_another_list_of_licences_replaces_all_flags_and_reaches_the_view(published):
     themes = semantic_layer.set_licensed_roots(published, [4, 12345])
     assert_same_rows(themes.where("is_licensed_root").select("id"), [(4,)])
@@ -155,7 +242,7 @@ def test_rejections_cascade_and_a_rerun_duplicates_nothing(spark, awkward_folder
     assert reasons["inventory_parts", 8, "48", 1, -1, "f"] == "link"
     assert reasons["inventory_parts", 3, "48", 1, 10, "True"] == "flag"
     assert all(row.source_file.endswith(f"{row.table_name}.parquet") for row in rejected)
-    assert ("is_spare", "boolean") in store.read("clean_inventory_parts").dtypes
+    assert ("is_spare", "boolean") in layered_ingest.read_clean(store, "inventory_parts").dtypes
 
 
 def test_repeated_keys_are_stored_with_their_counts(spark, awkward_folder, store):

@@ -45,6 +45,9 @@ def test_a_database_is_loaded_published_and_refreshed(spark, run, awkward_folder
     flags = spark.table("from_the_command_line.ip_dependency_flag")
     assert flags.where("set_num = 'N1'").first().ip_dependent
 
+    assert "underperformer" in run("publish-premiums", "--input", awkward_folder, *database)
+    assert "N1" in run("publish-risk", "--input", awkward_folder, *database)
+
 
 def test_the_model_of_a_risk_run_scores_a_stream(run, awkward_folder, tmp_path):
     folders = ["--input", awkward_folder, "--output", tmp_path]
@@ -68,5 +71,11 @@ def test_exported_recordings_go_from_files_to_files(run, tmp_path):
 
     assert "first demo.json" in run("import-recordings", "--files", tmp_path, "--input", tmp_path)
     run("recordings", "--input", tmp_path, "--output", tmp_path, "--export", tmp_path / "site")
-    [published] = (tmp_path / "site").glob("events/recording_id=*/part-*")
-    assert published.read_text() == '[{"data":{"text":"[REDACTED]"},"timestamp":1,"type":2}]\n'
+    [published] = (tmp_path / "site").glob("*/*.json")
+    assert published.read_text() == '[{"data": {"text": "[REDACTED]"}, "timestamp": 1, "type": 2}]'
+
+
+def test_bookmarks_and_the_history_are_written(run, awkward_folder, tmp_path):
+    assert "bookmark_count" in run("bookmarks", "--input", awkward_folder, "--output", tmp_path)
+    assert list(tmp_path.glob("bookmark_files/*/001/1.annotations.md"))
+    assert "valid_from" in run("history", "--input", awkward_folder, "--output", tmp_path)

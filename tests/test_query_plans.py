@@ -3,16 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from studwork.operators import feed as feed_operators
 from studwork.operators import inventory as inventory_operators
-from studwork.operators import merges
+from studwork.operators import lineage, merges, reports
+from studwork.operators import market as market_operators
 from studwork.operators.ranking import number_rows
 from studwork.plans.feed_layers import check_files
-from studwork.queries import inventory, market, metrics, quality, recordings, sketches
+from studwork.plans.layered_ingest import with_verdict
+from studwork.queries import catalog, feed, inventory, market, metrics, quality, recordings, sketches
 from studwork.session import session_settings
+from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table
 
 # At these settings a few megabytes are planned the way terabytes would be.
@@ -36,6 +39,26 @@ def final_plan(capsys):
     return run
 
 
+@pytest.fixture
+def all_plans(final_plan, monkeypatch):
+    """Give the plans of everything that a function writes on the way, and then of its result."""
+    write, written = DataFrameWriter.parquet, []
+
+    def noting_plan(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        writer._df.toArrow()
+        written.append(execution.executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    def run(build) -> str:
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", noting_plan)
+            result = build()
+        return "\n".join(map(operator_tree, [*written, final_plan(result)]))
+
+    return run
+
+
 def operator_tree(plan: str) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
@@ -49,13 +72,20 @@ def operator_tree(plan: str) -> str:
         quality.check_references,
         market.price_index_monthly,
         sketches.approx_common_parts,
-        recordings.log_cut,
-        recordings.log_contents,
+        catalog.layered_ingest,
+        feed.set_history,
+        feed.element_lineage,
     ],
 )
-def test_work_stays_in_the_jvm_and_joins_on_keys(spark, sample_folder, final_plan, query):
-    plan = operator_tree(final_plan(query(spark, sample_folder)))
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+def test_work_stays_in_the_jvm_and_joins_on_keys(spark, sample_folder, all_plans, query):
+    plans = all_plans(lambda: query(spark, sample_folder))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize("query", [recordings.log_cut, recordings.log_contents])
+def test_only_parsing_leaves_the_jvm_in_edits_of_the_timeline(spark, sample_folder, all_plans, query):
+    plans = all_plans(lambda: query(spark, sample_folder))
+    assert re.findall(r"\w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)\w*", plans) == ["ArrowEvalPython"]
 
 
 def test_the_scan_of_lines_drops_spares_and_unused_columns(spark, sample_folder, final_plan):
@@ -68,7 +98,19 @@ def test_the_scan_of_lines_drops_spares_and_unused_columns(spark, sample_folder,
 def test_recordings_are_shuffled_and_parsed_once(spark, sample_folder, final_plan):
     plan = final_plan(recordings.log_compress_idle(spark, sample_folder))
     assert operator_tree(plan).count("Exchange") == 1
-    assert max(line.count("from_json") for line in plan.splitlines()) == 1
+    assert operator_tree(plan).count("ArrowEvalPython") == 1
+
+
+def test_publishing_reads_and_parses_the_raw_json_once(spark, sample_folder, all_plans):
+    plans = all_plans(lambda: recordings.recording_edit_publish(spark, sample_folder))
+    readers = re.findall(r"(FileScan|ArrowEvalPython) .*events_json", plans)
+    assert sorted(readers) == ["ArrowEvalPython", "FileScan"]
+
+
+def test_ingesting_reads_the_raw_lines_twice(spark, sample_folder, all_plans):
+    plans = all_plans(lambda: catalog.layered_ingest(spark, sample_folder))
+    with_all_links = re.findall(r"FileScan parquet \[inventory_id#\w+,part_num#\w+,color_id", plans)
+    assert len(with_all_links) == len(["the input", "the links' values", "the verdicts"])
 
 
 def test_feed_files_are_shuffled_once(spark, sample_folder, final_plan):
@@ -93,20 +135,49 @@ def skewed(spark):
     delivered = lines.where("inventory_id > 3000").selectExpr(
         "*", "DATE '2025-01-06' AS feed_week", "1L AS file_id"
     )
+    colors = spark.range(200).selectExpr("id", "false AS is_trans")
+    sets = keys.selectExpr("string(id) AS set_num", "1L AS theme_id", "2020 AS year", "'' AS name")
+    tables = {
+        "inventory_parts": lines,
+        "inventories": inventories,
+        "brick_parts": parts,
+        "colors": colors,
+        "brick_sets": sets,
+        "themes": spark.range(1, 2).selectExpr("id", "'' AS name", "id AS parent_id"),
+        "minifigs": keys.selectExpr("string(id) AS fig_num", "1 AS num_parts"),
+        "inventory_minifigs": keys.selectExpr("id AS inventory_id", "'1' AS fig_num", "1 AS quantity"),
+    }
+    whole = Catalog.from_tables(tables.get)
+    quotes = lines.selectExpr(
+        "quantity AS quote_id",
+        "string(inventory_id) AS set_num",
+        "color_id AS reporter_id",
+        *(f"10.0 AS {name}" for name in ("original_rrp", "secondary_price")),
+        *(f"TIMESTAMP_NTZ '2025-01-01' AS {name}" for name in ("quoted_at", "received_at")),
+    )
     with session_settings(spark, AS_IF_LARGE):
         yield {
             "current lines": lambda: inventory_operators.current_lines(inventories, lines),
             "materials": lambda: inventory_operators.material_mix(inventories, lines, parts),
             "version changes": lambda: inventory_operators.version_changes(inventories, lines),
             "replaced lists": lambda: merges.replace_lists(lines, delivered, "inventory_id"),
+            "linked lines": lambda: feed_operators.link_part_lines(lines, parts, colors),
+            "licensed traits": lambda: reports.licensed_trait_comparison(whole),
+            "reporters": lambda: market_operators.reporter_reliability(quotes),
+            "verdicts": lambda: with_verdict(lines, "inventory_parts", lambda t: tables[t].limit(99)),
+            "lineage": lambda: lineage.element_lineage(whole),
         }
 
 
 @pytest.mark.parametrize(
-    "operator", ["current lines", "materials", "version changes", "replaced lists"]
+    "operator",
+    [
+        *["current lines", "materials", "version changes", "replaced lists", "linked lines"],
+        *["licensed traits", "reporters", "verdicts", "lineage"],
+    ],
 )
-def test_joins_of_single_lines_split_their_hot_key(skewed, final_plan, operator):
-    assert "skew=true" in final_plan(skewed[operator]())
+def test_joins_of_single_lines_split_their_hot_key(skewed, all_plans, operator):
+    assert "skew=true" in all_plans(skewed[operator])
 
 
 def test_one_large_group_is_numbered_by_many_tasks(spark):

@@ -4,11 +4,17 @@ from datetime import date
 
 import pytest
 
+from studwork.cli import main
+from studwork.models.registry import ModelRegistry
+from studwork.operators.features import FEATURES
 from studwork.parameters import RiskCalendar
-from studwork.plans import layered_ingest, risk_scoring
+from studwork.plans import layered_ingest, risk_publish, risk_scoring
 from studwork.plans.risk_run import run_retirement_risk
 from studwork.queries import models
 from studwork.session import run_together
+from studwork.sources.csv_files import write_csv
+from studwork.sources.database import Database, column_description
+from studwork.sources.parquet import read_catalog_tables
 from tests.helpers import assert_same_rows
 
 
@@ -32,13 +38,46 @@ def test_a_stopped_run_resumes_and_gives_the_rows_of_an_unbroken_one(
     scores = store.read(risk_scoring.scores_table(RiskCalendar().scoring_day))
     highest = scores.sort(scores.risk.desc(), "set_num").limit(100)
     assert_same_rows(top.select("set_num", "risk"), highest.select("set_num", "risk"))
-    assert scores.join(store.read("clean_brick_sets"), "set_num", "anti").isEmpty()
+    assert scores.join(layered_ingest.read_clean(store, "brick_sets"), "set_num", "anti").isEmpty()
     assert store.exists(risk_scoring.FEATURE_TABLE) and store.exists(risk_scoring.REPORT)
 
     with pytest.raises(ValueError, match="other arguments"):
         run_retirement_risk(spark, sample_folder, store.root, RiskCalendar(date(2023, 1, 1)))
 
 
+def test_one_command_goes_from_csv_files_to_described_tables_despite_a_stop(
+    spark, sample_folder, tmp_path, monkeypatch
+):
+    for table, rows in read_catalog_tables(spark, sample_folder).items():
+        write_csv(rows, str(tmp_path / table))
+    command = ["publish-risk", "--from-landing", str(tmp_path), "--input", sample_folder]
+    monkeypatch.setattr("studwork.cli.build_session", lambda: spark)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(risk_publish, "ranked_scores", stop)
+        main([*command, "--database", "landed"])
+    with monkeypatch.context() as patch:
+        patch.setattr(layered_ingest, "ingest", stop)
+        main([*command, "--database", "landed"])
+
+    database = Database(spark, "landed")
+    for kind in ("features", "scores", "report"):
+        table = database.describe(f"set_retirement_{kind}")
+        assert table.description and all(map(column_description, table.schema))
+    outlook = risk_publish.set_outlook(database)
+    compared = ["risk_rank", "set_num", *FEATURES]
+    from_parquet = models.retirement_risk_run(spark, sample_folder)
+    assert_same_rows(outlook.where("risk_rank <= 100")[compared], from_parquet[compared])
+    assert_same_rows(
+        outlook.where("on_sale").select("theme_id", "theme_sets", "theme_mean_risk").distinct(),
+        spark.sql("SELECT theme_id, count(*), avg(risk) FROM landed.set_retirement_scores GROUP BY 1"),
+    )
+    assert outlook.count() == outlook.select("set_num").distinct().count() > outlook.where("on_sale").count()
+
+    work = risk_publish.working_store(database)
+    assert work.read(layered_ingest.QUARANTINE).first().source_file.endswith(".csv")
+    assert ModelRegistry(work).runs().first().metrics["all_auc"] > 0.5
+
+
 @pytest.mark.parametrize(
     ("query", "rows_of_few", "rows_of_none"),
     [
