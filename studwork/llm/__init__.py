@@ -3,10 +3,3 @@
 A function named ``with_...`` returns every row and column that it was given and adds its own
 columns, which replace any of the same name. The others say which columns they return.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,6 +60,9 @@ class ContextTree:
         self._excluded_in_parent = np.append(np.bincount(nodes, in_parent), 0)
         self._unseen_bytes = 256 - np.count_nonzero(orders == 0)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, keys: np.ndarray) -> np.ndarray:
         """The bits that an arithmetic coder would spend on the last byte of each full gram."""
         bits = np.zeros(len(keys))

@@ -7,14 +7,13 @@ Google Cloud Storage or Azure.
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from math import ceil
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +32,9 @@ from studwork.llm.warc_format import (
 )
 from studwork.sources import files
 from studwork.sources.scratch import materialize
+from studwork.sources.task_files import BUFFER_BYTES, locate, write_whole
 
 SPLIT_BYTES = (256 << 10, 128 << 20)
-BUFFER_BYTES = 1 << 20
 COMPRESSION_LEVEL = 4
 DAMAGED = "damaged"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -120,9 +119,9 @@ def write_archives(
             for page in batch[rows].to_pylist()
         )
         if first := next(members, None):
-            name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-            count = _write_file(folder, name, chain([first], members))
-            yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
+            path = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
+            count = write_whole(*locate(path), chain([first], members))
+            yield pa.record_batch({"path": [path], "records": [count]})
 
     manifest = materialize(records.mapInArrow(write, "path string, records long"))
     files.write_text(spark, f"{folder}/_SUCCESS", "")
@@ -194,20 +193,8 @@ def _target_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f<>]", lambda unsafe: quote(unsafe[0]), url or "about:blank")
 
 
-def _write_file(folder: str, name: str, members: Iterable[bytes]) -> int:
-    file_system, location = _locate(folder)
-    file_system.create_dir(location)
-    draft, count = f"{location}/_{uuid.uuid4().hex}.open", 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as file:
-        for member in members:
-            file.write(member)
-            count += 1
-    file_system.move(draft, f"{location}/{name}")
-    return count
-
-
 def _read_range(path: str, size: int, start: int, end: int, strict: bool) -> Iterator[pa.RecordBatch]:
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with io.BufferedReader(file_system.open_input_file(location), BUFFER_BYTES) as file:
         rows, held = [], 0
         for member in Archive(file, size).members(start, end):
@@ -248,9 +235,3 @@ def _describe(member: Member) -> dict:
         "payload_bytes": whole_number(about_payload.get("content-length")),
         "payload_digest": digest if algorithm == "SHA1" else None,
     }
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a fully qualified Hadoop path."""
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
