@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studwork.functions.masking import mask_secrets
+from studwork.functions.python_columns import computed_by
 from studwork.operators.frames import union_all
 from studwork.operators.recordings.events import (
     CUSTOM,
@@ -11,7 +13,6 @@ from studwork.operators.recordings.events import (
     up_to_here,
     whole_recording,
 )
-from studwork.operators.recordings.redaction import redact
 from studwork.operators.recordings.timeline import retime, with_latest_marks
 
 # The tags of the custom events that are key moments, with their captions.
@@ -61,23 +62,23 @@ def bookmarks(events: DataFrame) -> DataFrame:
         .when(is_click(), "click")
         .when((event_type == CUSTOM) & tag.isin(*_TAG_CAPTIONS), tag)
     )
-    moments = events.withColumns({"kind": kind, "node_id": F.col("data.id")}).dropna(subset="kind")
+    moments = events.withColumn("kind", kind).where("kind IS NOT NULL").withColumns(
+        {
+            "bookmark_no": F.row_number().over(up_to_here()),
+            "section_no": F.count_if(event_type == PAGE_LOAD).over(up_to_here()).cast("int"),
+        }
+    )
 
-    path = F.nullif(F.regexp_extract("href", _URL_PATH, 1), F.lit(""))
+    address = computed_by(mask_secrets, "string", F.coalesce("data.href", F.lit("")))
+    path = F.nullif(F.regexp_extract(address, _URL_PATH, 1), F.lit(""))
     captions = {
         "navigation": F.concat(F.lit("Opened "), F.coalesce(path, F.lit("a page"))),
-        "click": F.concat_ws(" on element ", F.lit("Click"), "node_id"),
+        "click": F.concat_ws(" on element ", F.lit("Click"), "data.id"),
         **_TAG_CAPTIONS,
     }
     title = F.coalesce(*(F.when(F.col("kind") == name, text) for name, text in captions.items()))
-    return redact(moments).select(
-        "recording_id",
-        "pos",
-        F.row_number().over(up_to_here()).alias("bookmark_no"),
-        F.count_if(event_type == PAGE_LOAD).over(up_to_here()).cast("int").alias("section_no"),
-        "t_ms",
-        "kind",
-        title.alias("title"),
+    return moments.select(
+        "recording_id", "pos", "bookmark_no", "section_no", "t_ms", "kind", title.alias("title")
     )
 
 

@@ -5,6 +5,7 @@ in the array, counted from 0, and its ``t_ms`` its offset from the recording's e
 ``event_json`` is its text as it was exported, and ``data`` holds the members that jobs ask for.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,7 +27,8 @@ DATA_MEMBERS = {
     **dict.fromkeys(["tag", "text", "href", "inputType"], "string"),
 }
 _DATA = ", ".join(f"{name}: {kind}" for name, kind in DATA_MEMBERS.items())
-_EVENT = f"pos: int, event_type: int, timestamp_ms: bigint, data: struct<{_DATA}>, event_json: string"
+# What can be read of an event beyond its place, type and time, with the column types.
+DETAILS = {"data": f"struct<{_DATA}>", "event_json": "string"}
 _READERS = [(name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()]
 
 
@@ -61,13 +63,17 @@ def distinct_recordings(recordings: DataFrame) -> DataFrame:
     return recordings.dropDuplicates(["recording_id"])
 
 
-def parse(recordings: DataFrame) -> DataFrame:
+def parse(recordings: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
     """Replace ``events_json`` by its ``element_count`` and the array of its ``events``.
 
     Both are null unless the text is exactly one well-formed JSON array, of whatever size or depth.
     """
-    returns = f"struct<element_count: bigint, events: array<struct<{_EVENT}>>>"
-    parsed = computed_by(partial(_parse, Reader()), returns, F.make_valid_utf8("events_json"))
+    fields = {"pos": "int", "event_type": "int", "timestamp_ms": "bigint"}
+    fields |= {name: DETAILS[name] for name in details}
+    event = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    returns = f"struct<element_count: bigint, events: array<struct<{event}>>>"
+    helper = partial(_parse, Reader(), details)
+    parsed = computed_by(helper, returns, F.make_valid_utf8("events_json"))
     with_parsed = with_column_once(recordings, "parsed", parsed)
     return with_parsed.select("*", "parsed.*").drop("events_json", "parsed")
 
@@ -83,9 +89,14 @@ def events_of(parsed: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def scan_events(recordings: DataFrame) -> DataFrame:
-    """The events of distinct recordings. Malformed recordings give no rows."""
-    return events_of(parse(recordings.select("recording_id", "events_json")))
+def scan_events(recordings: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
+    """The events of each recording, once. Malformed recordings give no rows.
+
+    Copies are dropped after parsing, so only the wanted ``details`` are shuffled, and windows over
+    the events need no shuffle of their own.
+    """
+    parsed = parse(recordings.select("recording_id", "events_json"), details)
+    return events_of(distinct_recordings(parsed))
 
 
 def with_seq(events: DataFrame, *order: str) -> DataFrame:
@@ -135,20 +146,25 @@ def findings(parsed: DataFrame, *carried: str) -> DataFrame:
 
 
 def validate(recordings: DataFrame) -> DataFrame:
-    """The ``findings`` for distinct recordings."""
-    return findings(parse(recordings.select("recording_id", "events_json")))
+    """The ``findings`` for each row of a recordings table."""
+    return findings(parse(recordings.select("recording_id", "events_json"), details=()))
 
 
-def _parse(reader: Reader, text: str | None) -> tuple[int, list[tuple]] | None:
+def _parse(reader: Reader, details: Collection[str], text: str | None) -> tuple | None:
     events, pos = [], -1
     try:
         for pos, (_, element, start, end) in enumerate(reader.entries(text or "", "[]")):
             members = as_object(element)
             kind, timestamp = as_integer(members.get("type")), as_integer(members.get("timestamp"))
-            if kind is not None and timestamp is not None:
+            if kind is None or timestamp is None:
+                continue
+            event = {"pos": pos, "event_type": as_integer(kind, 32), "timestamp_ms": timestamp}
+            if "data" in details:
                 data = as_object(members.get("data"))
-                fields = tuple(read(data[name]) if name in data else None for name, read in _READERS)
-                events.append((pos, as_integer(kind, 32), timestamp, fields, text[start:end]))
+                event["data"] = {name: read(data[name]) for name, read in _READERS if name in data}
+            if "event_json" in details:
+                event["event_json"] = text[start:end]
+            events.append(event)
     except ValueError:
         return None
     return pos + 1, events

@@ -97,17 +97,13 @@ def inject_clicks(events: DataFrame, recordings: DataFrame) -> DataFrame:
         or_end_of_time(F.try_add("start_ms", "t_ms")).alias("timestamp"),
         F.struct(named(members)).alias("data"),
     )
+    details = {"data": F.struct(named(data)), "event_json": F.to_json(click)}
+    filled = {name: F.coalesce(name, details[name]) for name in details.keys() & events.columns}
     return (
         union_all([events, requests])
         .withColumn("start_ms", F.max("start_ms").over(whole_recording()))
         .where("start_ms IS NOT NULL")
-        .withColumns(
-            {
-                "data": F.coalesce("data", F.struct(named(data))),
-                "event_json": F.coalesce("event_json", F.to_json(click)),
-                "injected": F.col("node").isNotNull(),
-            }
-        )
+        .withColumns({**filled, "injected": F.col("node").isNotNull()})
         .drop("node")
     )
 

@@ -22,19 +22,21 @@ UNREADABLE = "unreadable_recordings"
 
 def write_events(recordings: DataFrame, store: TableStore) -> DataFrame:
     """Store one row per event, in playing order, and list the recordings that gave none."""
-    distinct = events.distinct_recordings(recordings)
-    table = events.with_seq(events.with_data_fields(events.scan_events(distinct))).select(
+    scanned = events.with_data_fields(events.scan_events(recordings, ["data"]))
+    table = events.with_seq(scanned).select(
         "recording_id", "pos", "seq", "t_ms", "event_type", "source", "node_id", "text", "href"
     )
     stored = store.replace(EVENTS, table)
-    without_events = distinct.join(stored.where("seq = 1"), "recording_id", "anti")
-    store.replace(UNREADABLE, events.validate(without_events).select("recording_id", "status"))
+    without_events = recordings.select("recording_id").subtract(stored.select("recording_id"))
+    with staged(without_events) as ids:
+        statuses = events.validate(recordings.join(ids, "recording_id", "semi"))
+        store.replace(UNREADABLE, statuses.select("recording_id", "status").distinct())
     return stored
 
 
 def write_redacted_events(recordings: DataFrame, store: TableStore) -> DataFrame:
     """Store every event as JSON with its secrets masked."""
-    redacted = redact(events.scan_events(events.distinct_recordings(recordings))).select(
+    redacted = redact(events.events_of(events.parse(events.distinct_recordings(recordings)))).select(
         "recording_id", "pos", "text", "href", "changed", "event_json"
     )
     return store.replace(REDACTED_EVENTS, redacted)
@@ -42,7 +44,7 @@ def write_redacted_events(recordings: DataFrame, store: TableStore) -> DataFrame
 
 def write_draft_annotations(recordings: DataFrame, store: TableStore) -> DataFrame:
     """Store each recording's key moments together, section by section."""
-    drafts = bookmarks(events.scan_events(events.distinct_recordings(recordings)))
+    drafts = bookmarks(events.scan_events(recordings, ["data"]))
     grouped = drafts.sortWithinPartitions("recording_id", "section_no", "bookmark_no")
     return store.replace(DRAFT_ANNOTATIONS, grouped)
 
@@ -53,7 +55,7 @@ def export_bookmarks(recordings: DataFrame, store: TableStore) -> DataFrame:
     The files replace those of the earlier export all at once; ``store.location(BOOKMARK_FILES)`` is
     their folder. Returns the stored list of the files, each with its ``markdown`` as read back.
     """
-    cues = bookmarks_as_cues(bookmarks(events.scan_events(events.distinct_recordings(recordings))))
+    cues = bookmarks_as_cues(bookmarks(events.scan_events(recordings, ["data"])))
     with staged(annotation_documents(cues, recordings)) as documents:
         folder = store.save(BOOKMARK_FILES, partial(write_annotation_files, documents))
         listed = documents.drop("markdown").withColumnRenamed("cue_count", "bookmark_count")

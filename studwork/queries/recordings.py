@@ -1,6 +1,6 @@
 """Reading, editing and annotating recorded browser sessions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def log_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recording is a well-formed log that a player can start from."""
-    return events.validate(events.distinct_recordings(_uploads(spark, folder)))
+    return events.validate(_uploads(spark, folder)).distinct()
 
 
 def log_redact(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +36,12 @@ def log_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_replay_safe_cut(spark: SparkSession, folder: str) -> DataFrame:
     """The events that remain after the cuts, with fresh page snapshots to bridge the gaps."""
-    return replay.replay_safe_cut(*_events_and_recordings(spark, folder))
+    return replay.replay_safe_cut(*_events_and_recordings(spark, folder, events.DETAILS))
 
 
 def log_inject(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's events with its requested clicks among them, renumbered."""
-    with_clicks = timeline.inject_clicks(*_events_and_recordings(spark, folder))
+    with_clicks = timeline.inject_clicks(*_events_and_recordings(spark, folder, ["data"]))
     numbered = events.with_seq(events.with_data_fields(with_clicks), *timeline.ORDER_WITH_CLICKS)
     return numbered.select(
         "recording_id", "seq", "t_ms", "event_type", "source", "node_id", "injected"
@@ -103,7 +103,7 @@ def _over_both_tables(
     spark: SparkSession, folder: str, operator: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     def for_table(table: str) -> DataFrame:
-        rows = operator(*_events_and_recordings(spark, folder, table))
+        rows = operator(*_events_and_recordings(spark, folder, events.DETAILS, table))
         return rows.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(for_table, RECORDING_TABLES))
@@ -114,7 +114,7 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _events_and_recordings(
-    spark: SparkSession, folder: str, table: str = "recordings"
+    spark: SparkSession, folder: str, details: Collection[str] = (), table: str = "recordings"
 ) -> tuple[DataFrame, DataFrame]:
-    recordings = events.distinct_recordings(read_table(spark, folder, table))
-    return events.scan_events(recordings), recordings
+    uploads = read_table(spark, folder, table)
+    return events.scan_events(uploads, details), events.distinct_recordings(uploads)
