@@ -54,7 +54,8 @@ def test_the_packed_pieces_decode_to_the_surviving_texts(spark, tmp_path, librar
         assert piece.start == len(ids.setdefault(piece.doc_id, []))
         assert piece.offset + piece.length <= 1024
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
-    decoded = [(doc_id, library_tokenizer.decode(own)) for doc_id, own in ids.items()]
+    assert {own[-1] for own in ids.values()} == {2}
+    decoded = [(doc_id, library_tokenizer.decode(own[:-1])) for doc_id, own in ids.items()]
     assert decoded == [row[:2] for row in [*CLEAN, MASKED]]
 
 
