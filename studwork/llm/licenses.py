@@ -22,7 +22,7 @@ from studwork.llm.license_templates import TEMPLATES, Template
 from studwork.operators.frames import literal_rows
 from studwork.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Templates too short for the long runs vote with the short ones.
 SHORT_GRAM, LONG_GRAM = 2, 4
 MAX_DIAGONAL_GAP = 8
@@ -65,7 +65,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
     """Every run of words of every template. Their number is limited, as they are broadcast."""
     rows, lower = [], str.maketrans(ascii_uppercase, ascii_lowercase)
     for number, (label, text, min_coverage) in enumerate(templates):
-        words = re.findall(WORD, text.translate(lower))
+        words = [word for word in re.split(BETWEEN_WORDS, text.translate(lower)) if word]
         if len(words) < SHORT_GRAM:
             raise ValueError(f"A template needs at least {SHORT_GRAM} words: {text!r}")
         k = LONG_GRAM if len(words) >= LONG_GRAM else SHORT_GRAM
@@ -81,7 +81,7 @@ def _hits(documents: DataFrame, grams: DataFrame) -> DataFrame:
     """The runs that documents share with templates, and one row for the place where each text ends."""
     lowered = F.translate(whole_text("text"), ascii_uppercase, ascii_lowercase)
     # The null after the last word marks the end, so that texts without a hit keep a row.
-    words = F.array_append(F.regexp_extract_all(lowered, F.lit(WORD), 0), F.lit(None))
+    words = F.array_append(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.lit(None))
     names = [f"word_{i}" for i in range(LONG_GRAM)]
     shifted = [F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)]
     hashes = F.array([F.xxhash64(F.lit(k), *names[:k]) for k in (SHORT_GRAM, LONG_GRAM)])

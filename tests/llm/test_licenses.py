@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from studwork.llm import queries
 from studwork.llm.license_templates import NOTICE_TEXTS, NOTICES, Template
-from studwork.llm.licenses import WORD, aligned_span, find_licenses
+from studwork.llm.licenses import aligned_span, find_licenses
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -26,7 +26,7 @@ PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general pub
 
 
 def words_of(text):
-    return re.findall(WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[a-z0-9\x80-\U0010FFFF]+", (text or "").encode().lower().decode())
 
 
 def named_families(doc_id, text):
