@@ -21,11 +21,15 @@ from studwork.operators.frames import with_column_once
 
 
 class Detector(NamedTuple):
-    """A kind of personal data, the lower-case ASCII anchors that hint at it, and its parser."""
+    """A kind of personal data, the lower-case ASCII anchors that hint at it, and its parser.
+
+    A fallback passes over anchors in what an earlier detector, of that other kind, has found.
+    """
 
     kind: str
     anchors: Sequence[str]
     parse: Parser
+    fallback_for: str | None = None
 
 
 class PersonalDatum(NamedTuple):
@@ -36,14 +40,20 @@ class PersonalDatum(NamedTuple):
     end: int
 
 
+PHONE_STARTS = tuple(f"+{digit}" for digit in digits)
 # Kinds that their form alone gives away.
 FORMAT_DETECTORS = (
     Detector("email", ["@"], parsers.email),
     Detector("ip", [f"{digit}." for digit in digits], parsers.ip_address),
     Detector("card", list(digits), parsers.card_number),
-    Detector("phone", [f"+{digit}" for digit in digits], parsers.phone_number),
+    Detector("phone", PHONE_STARTS, parsers.phone_number),
+)
+# Where numbers stand side by side, their run fails as a whole, and these look for the boundaries.
+BOUNDARY_DETECTORS = (
+    Detector("card_in_run", list(parsers.CARD_NETWORKS), parsers.card_among_numbers, "card"),
+    Detector("phone_in_run", PHONE_STARTS, parsers.phone_among_numbers, "phone"),
 )
-STREET_WORDS = ("street", "st.", "avenue", "ave", "road", "rd", "boulevard", "blvd", "lane", "drive")
+STREET_WORDS = "street st. avenue ave road rd boulevard blvd lane drive".split()
 PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax", "sms", "callto")
 # Kinds that need a scheme or a cue word beside them.
 CONTEXT_DETECTORS = (
@@ -56,7 +66,7 @@ CONTEXT_DETECTORS = (
     Detector("routing", ["routing", "aba"], after_cue(parsers.routing_number)),
     Detector("ssn", ["ssn", "social security"], after_cue(parsers.social_security_number)),
 )
-DETECTORS = FORMAT_DETECTORS + CONTEXT_DETECTORS
+DETECTORS = FORMAT_DETECTORS + BOUNDARY_DETECTORS + CONTEXT_DETECTORS
 
 
 class Scanner:
@@ -78,15 +88,17 @@ class Scanner:
         """
         # One ASCII character for each code point, so that places in both texts agree.
         folded = text.encode("ascii", "replace").lower().decode()
-        floors, found = [0] * len(self._detectors), []
+        floors, found_until, found = [0] * len(self._detectors), {}, []
         for last, (length, numbers) in self._anchors.iter(folded):
             start = last + 1 - length
             for number in numbers:
-                if start < floors[number]:
+                kind, _, parse, fallback_for = self._detectors[number]
+                if start < floors[number] or start < found_until.get(fallback_for, 0):
                     continue
-                if reading := self._detectors[number].parse(text, start, last + 1, floors[number]):
+                if reading := parse(text, start, last + 1, floors[number]):
                     floors[number] = reading.end
                     if reading.valid:
+                        found_until[kind] = reading.end
                         found.append((number, reading.start, reading.end))
         return [PersonalDatum(self._detectors[n].kind, *span) for n, *span in sorted(found)]
 

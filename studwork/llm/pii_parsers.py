@@ -24,6 +24,9 @@ CUE_PUNCTUATION = frozenset(" \t:#=.-\"'")
 CUE_FILLERS = frozenset({"number", "num", "no", "nr", "is"})
 ROUTING_WEIGHTS = (3, 7, 1) * 3
 MAX_STREET_NAME_WORDS = 4
+# The first digits of the big card networks, and the sizes of the groups that cards are written in.
+CARD_NETWORKS = frozenset("23456")
+CARD_LAYOUTS = frozenset({(14,), (15,), (16,), (19,), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4)})
 
 
 class Reading(NamedTuple):
@@ -44,7 +47,8 @@ def email(text: str, start: int, end: int, floor: int) -> Reading | None:
 
 def spelled_email(text: str, start: int, end: int, floor: int) -> Reading | None:
     """An address whose at-sign, and perhaps its dots, are spelled out."""
-    return _address(text, _back(text, start, SPACE, floor), _skip(text, end, SPACE), floor, SPELLED_DOTS)
+    start, end = _back(text, start, SPACE, floor), _skip(text, end, SPACE)
+    return _address(text, start, end, floor, SPELLED_DOTS)
 
 
 def ip_address(text: str, start: int, end: int, floor: int) -> Reading | None:
@@ -73,6 +77,30 @@ def phone_number(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(start, last, 9 <= len(_digits_of(text[start:last])) <= 15)
 
 
+def card_among_numbers(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A card that other numbers stand right beside. Only its usual layout shows where it ends."""
+    if text[start] not in CARD_NETWORKS or text[start - 1 : start].isalnum():
+        return None
+    layout, at = (), start
+    while len(layout) < 4 and text[at : at + 1] in DIGITS:
+        end = _skip(text, at, DIGITS)
+        layout += (end - at,)
+        if layout in CARD_LAYOUTS and not text[end : end + 1].isalnum():
+            return Reading(start, end) if _passes_luhn(_digits_of(text[start:end])) else None
+        at = end + (text[end : end + 1] in GROUP_SEPARATORS)
+    return None
+
+
+def phone_among_numbers(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """An international number that runs into others, up to the last space that can end it."""
+    longest, count = None, 1
+    while count <= 15 and text[end : end + 1] in PHONE_BODY:
+        if count >= 9 and text[end] == " ":
+            longest = end
+        count, end = count + (text[end] in DIGITS), end + 1
+    return longest and Reading(start, _back(text, longest, PHONE_BODY - DIGITS, start))
+
+
 def url_login(text: str, start: int, end: int, floor: int) -> Reading | None:
     """The user, and any password, between a URL's scheme and its host."""
     last = _skip(text, end, URL_USER)
@@ -157,12 +185,13 @@ def iban(text: str, start: int) -> Reading:
 
 
 def _address(text: str, start: int, end: int, floor: int, dots: tuple[str, ...]) -> Reading | None:
-    first, last, labels = _back(text, start, LOCAL_PART, floor), end, 0
+    last, labels = end, 0
     while text[end : end + 1] in DOMAIN_LABEL:
         last = _skip(text, end, DOMAIN_LABEL)
         end = last + next((len(dot) for dot in dots if text.startswith(dot, last)), 0)
         labels += 1
-    return Reading(first, last) if first < start and labels > 1 else None
+    first = _back(text, start, LOCAL_PART, floor) if labels > 1 else start
+    return Reading(first, last) if first < start else None
 
 
 def _skip(text: str, at: int, allowed: frozenset[str]) -> int:

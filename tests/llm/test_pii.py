@@ -3,11 +3,14 @@
 import random
 import re
 from hashlib import sha256
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from studwork.llm import queries
 from studwork.llm.pii import Scanner, mask_personal_data, with_personal_data
+from studwork.llm.spans import mask_spans
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, read_rows, with_clashing_columns
 
@@ -79,6 +82,14 @@ def test_a_cue_is_expanded_to_the_boundaries_of_its_datum(before, kind, datum, a
     assert SCANNER.find(before + datum + after) == [(kind, len(before), len(before + datum))]
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"])
+def test_numbers_side_by_side_are_all_masked(card):
+    for data in permutations([card, card, "+1 (555) 555-0100", "192.0.2.14"], 3):
+        text = f"see {' '.join(data)} now"
+        assert not digits_of(mask_spans(text, SCANNER.find(text))), text
+    assert [span.kind for span in SCANNER.find(f"{card} or +1 555 555 0100 12")] == ["card", "phone"]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -89,8 +100,11 @@ def test_a_cue_is_expanded_to_the_boundaries_of_its_datum(before, kind, datum, a
         "account 1234, accountant 12345678, account 12345678x",
         "walked 3 miles down the road past 12 Main Streetlights",
         "version 1.2.3 or 300.1.1.1 costs +12",
+        "1999 2000 2001 2002 2003 2004 and 4111111111111112 20250101",
         "9" * 5_000 + ".1.1.1",
+        "%40" * 100_000,
     ],
+    ids=lambda text: text[:12],
 )
 def test_look_alikes_are_left_alone(text):
     assert SCANNER.find(text) == []
@@ -122,4 +136,6 @@ def test_the_query_counts_and_digests_the_four_formats(spark, sample_folder):
         return row["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed
 
     result = queries.personal_data_findings(spark, sample_folder)
-    assert_same_rows(result, map(expected, read_rows(sample_folder, "documents")))
+    without_fallbacks = F.regexp_replace("spans", r",?\w+_in_run:\d+:\d+", "")
+    rows = read_rows(sample_folder, "documents")
+    assert_same_rows(result.withColumn("spans", without_fallbacks), map(expected, rows))
