@@ -1,4 +1,4 @@
-"""Unwrapping the encoded layers of a text: escapes, base64, hex and compression, in any nesting.
+"""Unwrapping the encoded layers of a text: escapes, UTF-16, base64, hex and compression.
 
 Layers are bytes. Each knows how to map its own spans back to the text that it came from.
 """
@@ -38,6 +38,8 @@ CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
 # Either base64 alphabet. A run goes on after a line break if the line was a full one.
 BASE64_RUN = re.compile(rb"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}")
 HEX_RUN = re.compile(rb"(?:[0-9A-Fa-f]{2}){12,}+")
+# ASCII text in UTF-16 of either byte order, as some shells encode their commands.
+WIDE_TEXT = re.compile(rb"(?:[\t-~]\x00){8,}+[\t-~]?")
 STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 MAX_WINDOW_BYTES = 128 << 20
 
@@ -131,6 +133,8 @@ def _inner_layers(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]
         if not is_plain_word:
             yield from _from_base64(layer, *run.span())
             yield from _from_hex(layer, *run.span())
+    for run in WIDE_TEXT.finditer(layer.data) if b"\x00" in layer.data else ():
+        yield layer.inner(run[0][::2], "utf-16", partial(_from_pairs, *run.span()))
     # Compressed data is not valid UTF-8, so the text itself holds none.
     for encoding, (magic, decompressor) in COMPRESSIONS.items() if layer.wrapping else ():
         for found in magic.finditer(layer.data):
@@ -200,11 +204,13 @@ def _from_base64(layer: Layer, run_start: int, run_end: int) -> Iterator[Layer]:
 
 
 def _from_hex(layer: Layer, run_start: int, run_end: int) -> Iterator[Layer]:
-    def to_outer(first: int, start: int, end: int) -> Span:
-        return first + 2 * start, first + 2 * end
-
     for run in HEX_RUN.finditer(layer.data, run_start, run_end):
-        yield layer.inner(binascii.unhexlify(run[0]), "hex", partial(to_outer, run.start()))
+        yield layer.inner(binascii.unhexlify(run[0]), "hex", partial(_from_pairs, *run.span()))
+
+
+def _from_pairs(run_start: int, run_end: int, start: int, end: int) -> Span:
+    """Where a span lies in a run that takes two bytes for each decoded one."""
+    return run_start + 2 * start, min(run_start + 2 * end, run_end)
 
 
 def _decompressed(

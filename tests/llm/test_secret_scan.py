@@ -31,6 +31,7 @@ WRAPPERS = {
     "html": lambda data: b"".join(b"&#%d;" % byte for byte in data),
     "hex": lambda data: data.hex().upper().encode(),
     "base64": base64.urlsafe_b64encode,
+    "wide": lambda data: base64.b64encode(data.decode().encode("utf-16-le")),
     "base64 gzip": lambda data: base64.b64encode(gzip.compress(data, mtime=0)),
     "base64 zlib": lambda data: base64.b64encode(zlib.compress(data)),
     "base64 bzip2": lambda data: base64.b64encode(bz2.compress(data)),
