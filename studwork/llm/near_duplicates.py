@@ -5,7 +5,8 @@
 3. Each bucket's members are compared with its hub, the member with the most company in all its
    buckets. That links a group of near copies with one comparison per member, whatever its size.
 4. Members that this leaves in different classes might still be alike, but in large buckets they
-   mostly just share boilerplate. An exact prefix filter finds the few pairs worth comparing.
+   mostly just share boilerplate. Exact filters on their rarest shingles and on a bitmap of all
+   shared ones find the few pairs worth comparing.
 
 Every link is verified on the whole texts, no bucket is capped, and no step pairs a whole bucket.
 """
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studwork.llm.columns import map_texts, spare_name, text_chunks, whole_text
@@ -29,6 +30,8 @@ from studwork.sources.scratch import materialize, materialize_result
 ROUNDING = 1e-9
 # However short a text is, its darts take about as much memory as this many bytes of text.
 SIGNATURE_ROW_BYTES = 2048
+BITMAP_WORDS = 16
+POSTINGS_PER_LANE = 1_000
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,8 @@ def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         _with_class(spokes, stars, "class_id"), "bucket", mixed, "doc_id", having="mixed"
     )
     unsettled = lookup_side(unsettled.select("doc_id", "class_id").distinct())
-    prefixes = _prefixes(texts.join(unsettled, "doc_id"), similarity)
+    postings = _postings(texts.join(unsettled, "doc_id"), similarity.shingling)
+    prefixes = _prefixes(postings, similarity)
     return stars.union(_verified(_pairs_across_classes(prefixes, similarity), texts, similarity))
 
 
@@ -164,25 +168,29 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     )
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each text that could be the rarest it shares with a text of another class.
-
-    ``rest`` is the text's weight in that shingle and all more common ones, which bounds what the
-    two can share. Shingles that stay within one class count as the rarest of all.
-    """
+def _postings(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """One row per text and shingle, with its ``weight`` and the ``mass`` of the whole text."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_chunks(batch["text"]):
-                sets = similarity.shingling.sets(batch["text"][rows])
+                sets = shingling.sets(batch["text"][rows])
                 owners = sets.owners()
                 ids = {name: batch[name][rows].take(owners) for name in ("doc_id", "class_id")}
                 shingles = {"shingle": sets.elements.view(np.int64), "weight": sets.weights}
                 yield pa.record_batch({**ids, "mass": sets.masses()[owners], **shingles})
 
-    postings = materialize(
-        texts.mapInArrow(post, "doc_id long, class_id long, mass double, shingle long, weight double")
-    )
+    columns = "doc_id long, class_id long, mass double, shingle long, weight double"
+    return materialize(texts.mapInArrow(post, columns))
+
+
+def _prefixes(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each text that could be the rarest it shares with a text of another class.
+
+    Only shingles that occur in several classes can be shared. ``shared`` is a text's weight in
+    them, and each flips one bit of its ``bitmap``. ``rest`` is its weight in this shingle and all
+    more common ones, which bounds what two texts share if this is the rarest.
+    """
     about_holders = {
         "holders": F.count("*"),
         "lightest": F.min("mass"),
@@ -191,34 +199,53 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = with_group_values(postings, "shingle", about_holders, "doc_id", having="mixed")
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     lightest_partner = F.greatest("lightest", similarity.threshold * F.col("mass"))
+    in_prefix = F.col("rest") >= _needed_overlap(F.col("mass"), lightest_partner, similarity)
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)]
     return materialize(
         shared.withColumn("rest", F.sum("weight").over(common_first))
-        .where(F.col("rest") >= _needed_overlap(F.col("mass"), lightest_partner, similarity))
-        .select("shingle", "class_id", "doc_id", "mass", "rest")
+        .groupBy("doc_id", "class_id", "mass")
+        .agg(
+            F.sum("weight").alias("shared"),
+            F.array(bitmap).alias("bitmap"),
+            F.collect_list(F.when(in_prefix, F.struct("shingle", "rest"))).alias("prefix"),
+        )
+        .select("doc_id", "class_id", "mass", "shared", "bitmap", F.inline("prefix"))
     )
 
 
 def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Texts of different classes that meet in a shingle with enough weight left on both sides.
+    """Texts of different classes that meet in a prefix, and that no bound keeps apart.
 
-    A text first meets a summary of each other class, so pairs within a class are never formed.
+    The class with the most texts at a shingle does not ask, so its members never meet each other.
+    The texts that are asked about are dealt into lanes of bounded size.
     """
-    others = prefixes.toDF("shingle", "other_class", "other", "other_mass", "other_rest")
-    summaries = others.groupBy("shingle", "other_class").agg(
-        F.min("other_mass").alias("other_mass"), F.max("other_rest").alias("other_rest")
+    classes = prefixes.groupBy("shingle", "class_id").count()
+    crowds = classes.groupBy("shingle").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("main_class"),
+        F.ceil(F.sum("count") / POSTINGS_PER_LANE).alias("lanes"),
+    )
+    placed = prefixes.join(lookup_side(crowds), "shingle")
+    asking = placed.where("class_id != main_class").selectExpr(
+        "shingle", "explode(sequence(0, lanes - 1)) AS lane", "struct(*) AS own"
+    )
+    asked = placed.selectExpr("shingle", "pmod(hash(doc_id), lanes) AS lane", "struct(*) AS other")
+
+    own, other = F.col("own"), F.col("other")
+    # Each bit in which the bitmaps differ stands for a shingle that only one of the texts has.
+    differences = sum(
+        F.bit_count(own.bitmap[n].bitwiseXOR(other.bitmap[n])) for n in range(BITMAP_WORDS)
     )
-    needed = _needed_overlap(F.col("mass"), F.col("other_mass"), similarity)
-    could_match = F.least("rest", "other_rest") >= needed
+    most_overlap = F.least(own.rest, other.rest, (own.shared + other.shared - differences) / 2)
     return (
-        prefixes.join(materialize(summaries), "shingle")
-        .where((F.col("class_id") > F.col("other_class")) & could_match)
-        .drop("other_mass", "other_rest")
-        .join(others, ["shingle", "other_class"])
-        .where(could_match)
-        .select("doc_id", "other")
+        asking.join(asked, ["shingle", "lane"])
+        .where((other.class_id == other.main_class) | (other.class_id < own.class_id))
+        .where(most_overlap >= _needed_overlap(own.mass, other.mass, similarity))
+        .select(own.doc_id, other.doc_id)
     )
 
 
-def _needed_overlap(mass, other_mass, similarity: Similarity):
+def _needed_overlap(mass: Column, other_mass: Column, similarity: Similarity) -> Column:
     """The least weight that two sets of these masses must share to reach the threshold."""
     return (similarity.threshold / (1 + similarity.threshold) - ROUNDING) * (mass + other_mass)

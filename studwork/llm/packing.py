@@ -39,7 +39,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    texts = documents.select("doc_id", whole_text("text"))
+    texts = documents.select("doc_id", whole_text("text").alias("text"))
     fields = StructType.fromDDL("piece int, start long, length long, ids binary").fields
     schema = StructType([texts.schema.fields[0], *fields])
 

@@ -94,12 +94,13 @@ def test_the_query_finds_the_classes_of_all_pairs(spark, sample_folder):
 
 def test_crowded_buckets_lose_no_link_and_are_not_compared_in_pairs(spark, monkeypatch):
     cloud = [edited(prose(150, "base"), 1 + n % 5, n) for n in range(200)]
+    just_apart = [edited(prose(150, "absent"), 3, n) for n in range(300)]
     boilerplate = [f"{prose(70, 'footer')} {prose(25, n)}" for n in range(200)]
     twins = [f"{text} again" for text in boilerplate[:20]]
     drifting = [prose(120, "chain")]
     for step in range(20):
         drifting.append(edited(drifting[-1], 2, step))
-    texts = [*cloud, *boilerplate, *twins, *drifting]
+    texts = [*cloud, *just_apart, *boilerplate, *twins, *drifting]
 
     verify, compared = near_duplicates._verified, []
 
@@ -118,6 +119,7 @@ def test_links_that_no_hub_has_are_found_by_the_prefix_filter(spark, monkeypatch
         return sketches.selectExpr("0L AS bucket", "doc_id", "0L AS hub")
 
     monkeypatch.setattr(near_duplicates, "_bucket_members", one_bucket)
+    monkeypatch.setattr(near_duplicates, "POSTINGS_PER_LANE", 3)
     words = prose(104, "edge").split()
     at_threshold, below = " ".join(words[:84]), " ".join(words[21:])
     texts = [prose(50, "hub"), " ".join(words), at_threshold, below]
