@@ -4,9 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Its result is written as Parquet and read again, so a lost executor costs at most part of one stage.
 All stages but the last return the columns that they were given, whatever these are called, and no
 rows give no rows.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
-from functools import partial
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,12 @@ from pyspark.sql import functions as F
 from studwork.llm import language, near_duplicates, packing, pii, quality
 from studwork.llm.tables import read_corpus_table
 from studwork.llm.tokenization import load_tokenizer
-from studwork.sources.scratch import materialize_result
+from studwork.operators.profiling import row_counts
+from studwork.session import build_session
+from studwork.sources.scratch import materialize_result, scratch_scope
+from studwork.sources.store import TableStore
 
+SEQUENCES = "sequences"
 MIN_LANGUAGE_SCORE = 0.5
 # A text that the best model cannot make smaller than its raw bytes is in none of the languages.
 MAX_BITS_PER_BYTE = 8.0
@@ -89,13 +96,50 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the packed pieces."""
+    """Take the folder's documents through all stages, and return the packed pieces.
+
+    A stage's table is scratch data, and is removed as soon as the next one is written.
+    """
+
+    def through(stages: Sequence[tuple]) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_result(spark, lambda: stage(spark, through(earlier), sf_dir))
+
+    return through(STAGES)
+
+
+def publish(sf_dir: str, store: TableStore) -> DataFrame:
+    """Keep every stage's table and the assembled ``sequences`` in a store, and count their rows.
+
+    A store belongs to one run: called again after a stop, this goes on behind the last finished
+    stage. New documents need a new store.
+    """
+    spark, tables = store.spark, {}
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    for name, stage in STAGES:
+        if not store.exists(name):
+            with scratch_scope(spark):
+                store.replace(name, stage(spark, docs, sf_dir))
+        docs = tables[name] = store.read(name)
+    tables[SEQUENCES] = store.replace(SEQUENCES, packing.assemble_sequences(docs))
+    return row_counts(tables)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents.parquet into training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents.parquet")
+    parser.add_argument("output", help="folder for the stages' tables and the sequences")
+    folders = parser.parse_args(arguments)
+    publish(folders.input, TableStore(build_session(), folders.output)).show()
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and the whole row where its output cannot clash with it."""
+    """The columns that an operator needs, and the whole row out of the way of its output."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
