@@ -59,6 +59,23 @@ def test_the_packed_pieces_decode_to_the_surviving_texts(spark, tmp_path, librar
     assert decoded == [row[:2] for row in [*CLEAN, MASKED]]
 
 
+def test_a_stopped_run_goes_on_behind_its_last_stage(spark, tmp_path, store, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    folders = [in_folder(tmp_path, documents=documents(spark, CLEAN[:4])), store.root]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("studwork.llm.pii.mask_personal_data", stop)
+        corpus_pipeline.main(folders)
+    monkeypatch.setattr("studwork.llm.quality.with_signals", stop)
+    corpus_pipeline.main(folders)
+
+    assert "near_dedup" in capsys.readouterr().out
+    sequences = store.read(corpus_pipeline.SEQUENCES).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize(("stage", "rows_left"), list(zip(corpus_pipeline.STAGES, [0, 5, 9, 9, 57])))
 def test_a_stage_takes_rows_that_are_null_but_for_their_text(spark, stage, rows_left):
     docs = documents(spark, [(None, text, None, None) for text in ODD_TEXTS])
