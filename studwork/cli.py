@@ -28,7 +28,6 @@ from studwork.sources.database import Database
 from studwork.sources.parquet import read_catalog_tables, read_table, stream_table
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
-from studwork.streaming.runner import await_all
 
 _STREAM_INPUTS = {
     "feed": "supplier_files",
@@ -169,28 +168,28 @@ def _bookmarks(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint in the output folder."""
-    await_all(_start_streams(spark, args))
+    _start_stream(spark, args).awaitTermination()
 
 
-def _start_streams(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
     store, interval = TableStore(spark, args.output), args.interval
     catalog = Catalog.from_folder(spark, args.input, args.licensed_ids)
     source = stream_table(spark, args.input, _STREAM_INPUTS[args.stream])
     match args.stream:
         case "feed":
-            return [feed.start_feed_ingest(source, store, interval)]
+            return feed.start_feed_ingest(source, store, interval)
         case "parts":
-            return [feed.start_parts_refresh(source, catalog["inventory_parts"], store, interval)]
+            return feed.start_parts_refresh(source, catalog["inventory_parts"], store, interval)
         case "scores":
             traits, year = metrics.set_traits(catalog), args.scoring_day.year
-            return [scoring.start_delivery_scoring(source, catalog, traits, store, year, interval)]
+            return scoring.start_delivery_scoring(source, catalog, traits, store, year, interval)
         case "premiums":
             return prices.start_latest_premiums(source, store, interval)
         case "price-weeks":
             flags = metrics.ip_dependency_flags(catalog)
-            return [prices.start_price_weeks(source, flags, store, interval)]
+            return prices.start_price_weeks(source, flags, store, interval)
         case _:
-            return [recordings.start_recording_intake(source, store, interval)]
+            return recordings.start_recording_intake(source, store, interval)
 
 
 def _calendar(args: Namespace) -> RiskCalendar:

@@ -9,7 +9,6 @@ from studwork.queries.workspace import scratch_store
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table, stream_table
 from studwork.streaming import feed, prices, recordings, scoring
-from studwork.streaming.runner import await_all
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +30,8 @@ def stream_parts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every set's current resale premium up to date from the stream of quotes."""
     store = scratch_store(spark)
-    await_all(prices.start_latest_premiums(stream_table(spark, folder, "set_prices"), store))
+    quotes = stream_table(spark, folder, "set_prices")
+    prices.start_latest_premiums(quotes, store).awaitTermination()
     return prices.live_premiums(store).read()
 
 

@@ -32,10 +32,15 @@ def write_whole(file_system: FileSystem, path: str, parts: Iterable[bytes]) -> i
     folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
     draft, count = f"{folder}/_{uuid4().hex}.open", 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as file:
-        for part in parts:
-            file.write(part)
-            count += 1
+    file = file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+    try:
+        with file:
+            for part in parts:
+                file.write(part)
+                count += 1
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
     return count
 
@@ -51,7 +56,8 @@ def write_texts(rows: DataFrame, folder: str, name: Column | str, text: Column |
                 write_whole(file_system, f"{root}/{path}", [content.as_buffer()])
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    rows.select(name, text).mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    written = rows.select(name, text).toDF("name", "text").mapInArrow(write, "files long")
+    written.write.format("noop").mode("append").save()
 
 
 def text_of_file(spark: SparkSession, folder: str, name: Column | str) -> Column:

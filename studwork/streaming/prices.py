@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studwork.functions.aggregates import sums_of
 from studwork.operators.frames import literal_rows, union_all
-from studwork.operators.market import is_late, is_usable, latest_quote, premium
+from studwork.operators.market import is_late, is_usable, premium
+from studwork.session import run_together
 from studwork.sources.scratch import staged
 from studwork.sources.store import TableStore
 from studwork.streaming.copies import first_deliveries
@@ -26,35 +27,33 @@ _WEEK_COLUMNS = (
 
 def live_premiums(store: TableStore, snapshot_every: int = 50) -> LiveTable:
     """Each set's current premium, as kept by ``start_latest_premiums``."""
-    return LiveTable(store, "live_premiums", _newest_per_set, snapshot_every)
+    return LiveTable(store, "premiums_per_set", _latest_per_set, snapshot_every)
 
 
 def start_latest_premiums(
     quotes: DataFrame, store: TableStore, interval: str | None = None, snapshot_every: int = 50
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert each quoted set's latest premium, and set unusable quotes aside.
 
-    These are two streams. The latest quote of each set is streaming state, so a batch yields
-    only the sets that it touched, and a quote that comes late cannot displace a newer one.
+    A batch stores one row for each set that it touched. Rows merge by the time of their quote, so
+    one that comes late cannot displace a newer one.
     """
     table = live_premiums(store, snapshot_every)
     table.start_from(literal_rows(store.spark, [], _PREMIUM_COLUMNS))
-    premiums = (
-        first_deliveries(quotes.where(is_usable()), "quote_id")
-        .groupBy("set_num")
-        .agg(F.count("*").alias("quote_count"), latest_quote().alias("latest"))
-        .select("set_num", "quote_count", "latest.*")
-        .select("set_num", "quote_count", "quote_id", "quoted_at", premium().alias("premium"))
-    )
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        store.append(UNUSABLE_QUOTES, batch, batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as new_quotes:
+            premiums = new_quotes.where(is_usable()).withColumns(
+                {"quote_count": F.lit(1), "premium": premium()}
+            )
+            run_together(
+                store.spark,
+                lambda: table.apply(_latest_per_set(premiums), batch_id),
+                lambda: store.append(UNUSABLE_QUOTES, new_quotes.where(~is_usable()), batch_id),
+            )
 
-    unusable = first_deliveries(quotes.where(~is_usable()), "quote_id")
-    return [
-        start_stream("latest_premiums", premiums, store, table.apply, interval, "update"),
-        start_stream(UNUSABLE_QUOTES, unusable, store, set_aside, interval),
-    ]
+    once_each = first_deliveries(quotes, "quote_id")
+    return start_stream("quote_premiums", once_each, store, write_batch, interval)
 
 
 def start_price_weeks(
@@ -103,11 +102,11 @@ def _sum_per_week(*sums: DataFrame) -> DataFrame:
     return union_all(sums).groupBy("week_start", "ip_dependent").agg(*measures)
 
 
-def _newest_per_set(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """A set's count of quotes only ever rises, so it tells which of its rows is the newest."""
+def _latest_per_set(*premiums: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("quoted_at", "quote_id", "premium")).alias("latest")
     return (
-        snapshot.unionByName(changes)
+        union_all(premiums)
         .groupBy("set_num")
-        .agg(F.max_by(F.struct(*snapshot.columns), "quote_count").alias("newest"))
-        .select("newest.*")
+        .agg(*sums_of(["quote_count"]), latest)
+        .select("set_num", "quote_count", "latest.quote_id", "latest.quoted_at", "latest.premium")
     )

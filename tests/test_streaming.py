@@ -21,7 +21,7 @@ from studwork.sources.parquet import read_table, stream_table
 from studwork.sources.store import TableStore
 from studwork.streaming import feed, prices, recordings, scoring
 from studwork.streaming.copies import first_deliveries
-from studwork.streaming.runner import await_all, start_stream
+from studwork.streaming.runner import start_stream
 from tests.awkward_tables import RECORDINGS, SET_PRICES
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
 
@@ -49,8 +49,7 @@ def run_roughly(spark, sample_folder, store, tmp_path, monkeypatch):
 
         def work_off():
             arrivals = stream_table(spark, str(tmp_path), table, max_files_per_batch=1)
-            started = start(arrivals, store)
-            await_all(started if isinstance(started, list) else [started])
+            start(arrivals, store).awaitTermination()
 
         pq.write_table(rows.take(order[0::3]), landing / "first.parquet")
         pq.write_table(rows.take(order[1::3]), landing / "second.parquet")
@@ -161,13 +160,12 @@ def test_a_running_stream_updates_its_table_as_files_land(spark, store, tmp_path
             pq.write_table(arrow_table("set_prices", [by_id[arriving]]), landing / "_upload")
             (landing / "_upload").rename(landing / f"{arriving}.parquet")
             # The first wait can end on a look at the folder that began before the file landed.
-            running[0].processAllAvailable()
-            running[0].processAllAvailable()
+            running.processAllAvailable()
+            running.processAllAvailable()
             stored = prices.live_premiums(store).read().select("quote_count", "quote_id")
             assert_same_rows(stored, [(count, latest)])
     finally:
-        for stream in running:
-            stream.stop()
+        running.stop()
 
 
 @pytest.mark.parametrize(
