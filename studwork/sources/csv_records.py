@@ -1,15 +1,14 @@
 """Cutting CSV files into records in parallel, even where quoted fields hold line breaks.
 
 Files are read as lines, in Spark's usual splits. A line break lies inside quotes exactly if an odd
-number of quotes comes before it in the file. A first pass counts the lines with an odd number of
-quotes in each split, and the running total tells every split whether it starts inside a field.
-Splits with no such line, which are most, then stream through. Only the others are shuffled, to join
-their lines into records.
+number of quotes comes before it in the file. So a first pass finds each file's header and counts
+its odd lines: those with an odd number of quotes. Files without any then stream straight through.
+The others are cut into blocks, and a running total of odd lines tells each block whether it starts
+inside a field. Only blocks that hold part of such a field are shuffled, to join their lines.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,142 +19,150 @@ from studwork.sources import files
 from studwork.sources.scratch import materialize
 
 UNSPLITTABLE = (".gz", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
-# A compressed file is unpacked once, by one task, and then dealt with in blocks of this many lines.
-LINES_PER_BLOCK = 1 << 20
+LINES_PER_BLOCK = 1 << 16
 
-_BLOCK_COLUMNS = (
-    "block_id bigint, is_first boolean, is_simple boolean, odd_before bigint,"
-    " field_count int, places array<int>"
-)
+
+class _Layout(NamedTuple):
+    """Where a file has the wanted columns. In a simple file, every line is a whole record."""
+
+    file: str
+    is_simple: bool
+    field_count: int
+    places: list[int]
 
 
 def read_records(spark: SparkSession, path: str, columns: Sequence[str], subject: str) -> DataFrame:
     """The named columns of the headered CSV files at a path, as text, with their ``source_file``.
 
     Each file may order its columns in its own way. One that lacks a column or leaves a quote open
-    fails at once. A record that is misquoted, or has more or fewer fields than its header, fails the
-    job that reads it. All of these name the file. Empty lines are no records.
+    fails at once. A record that is misquoted, or has more or fewer fields than its header, fails
+    the job that reads it. All of these name the file. Empty lines are no records.
     """
-    lines = _lines(spark, path)
-    like_header = F.lit(True)
+    lines, like_header = _lines(spark, path), F.lit(True)
     for name in sorted(columns, key=len, reverse=True):
         like_header &= F.col("line").contains(name)
+    layouts = [_layout(spark, file, columns, subject) for file in _summarize(lines, like_header)]
+
+    is_tangled = F.col("file").isin([layout.file for layout in layouts if not layout.is_simple])
+    records = lines.where(~is_tangled & ~like_header).select("file", "line")
+    if not all(layout.is_simple for layout in layouts):
+        records = records.union(_joined_lines(materialize(lines.where(is_tangled))))
+    records = _with_layout(records.where(~F.col("line").isin("", "\r")), layouts)
 
-    summaries = sorted(_summarize(lines, like_header), key=attrgetter("file", "block", "place"))
-    layout = [
-        block
-        for _, of_file in groupby(summaries, attrgetter("file"))
-        for block in _lay_out(spark, list(of_file), columns, subject)
-    ]
-    placed = lines.join(literal_rows(spark, layout, _BLOCK_COLUMNS), "block_id")
-    records = placed.where(F.col("is_simple") & ~like_header)
-    if not all(is_simple for _, _, is_simple, *_ in layout):
-        records = records.unionByName(_joined(placed.where("NOT is_simple")), allowMissingColumns=True)
-
-    record = _without_carriage_return(F.col("line"))
-    records = with_column_once(records.where("line NOT IN ('', '\\r')"), "fields", split_fields(record))
+    records = with_column_once(records, "fields", _fields_of(F.col("line")))
     fault = F.when(F.col("fields").isNull(), "is misquoted").otherwise(
         F.format_string("has %s fields instead of %s", F.size("fields"), "field_count")
     )
-    failure = F.raise_error(F.format_string("A record of %s %s: %s", "file", fault, "line"))
-    sound = records.where(F.when(F.size("fields") == F.col("field_count"), True).otherwise(failure))
-    picked = [F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(columns)]
-    return sound.select(*picked, F.col("file").alias("source_file"))
+    is_sound = F.when(F.size("fields") == F.col("field_count"), True).otherwise(_failure(fault))
+    picked = [F.get("fields", F.get("places", n)).alias(name) for n, name in enumerate(columns)]
+    return records.where(is_sound).select(*picked, F.col("file").alias("source_file"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``file``. Blocks rise within a file, and places within a block."""
+    """Each ``line`` with its ``file``, in which it is ordered by ``split`` and ``place``.
+
+    A compressed file can be unpacked by one task only. That happens once, and its lines are spread.
+    """
     scan = spark.read.text(files.escape_glob(path), lineSep="\n")
     lines = scan.selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
+        "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line",
     )
-    if any(file.endswith(UNSPLITTABLE) for file in scan.inputFiles()):
-        is_packed = F.concat(F.lit("."), F.substring_index("file", ".", -1)).isin(*UNSPLITTABLE)
-        block = F.when(is_packed, F.expr(f"place DIV {LINES_PER_BLOCK}")).otherwise(F.col("block"))
-        lines = materialize(lines.withColumn("block", block).hint("rebalance", "place"))
-    return lines.withColumn("block_id", F.xxhash64("file", "block"))
+    is_packed = any(file.endswith(UNSPLITTABLE) for file in scan.inputFiles())
+    return materialize(lines.hint("rebalance", "place")) if is_packed else lines
 
 
-def _has_odd_quotes() -> Column:
+def _is_odd() -> Column:
     line = F.col("line")
-    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _fields_of(line: Column) -> Column:
+    without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return split_fields(without_end)
+
+
+def _failure(fault: Column) -> Column:
+    return F.raise_error(F.format_string("A record of %s %s: %s", "file", fault, "line"))
 
 
 def _summarize(lines: DataFrame, like_header: Column) -> list[Row]:
-    """Two rows at most for each block: for its lines that name all columns, and for the others."""
-    groups = lines.groupBy("file", "block", F.when(like_header, F.col("line")).alias("header")).agg(
-        F.min("place").alias("place"),
-        F.count("*").alias("lines"),
-        F.count_if(_has_odd_quotes()).alias("odd"),
-    )
-    header = split_fields(_without_carriage_return(F.min_by("header", "place")))
+    """One row per file. It has ``names`` only if its first line is like a header."""
+    header, odd_lines = F.when(like_header, F.col("line")).alias("header"), F.count_if(_is_odd())
     return (
-        groups.groupBy("file", "block", F.col("header").isNotNull().alias("like_header"))
-        .agg(*map(F.expr, ["min(place) place", "sum(lines) lines", "sum(odd) odd"]), header.alias("names"))
-        .withColumn("block_id", F.xxhash64("file", "block"))
+        lines.groupBy("file", "split", header)
+        .agg(F.min("place").alias("place"), F.count("*").alias("n"), odd_lines.alias("odd"))
+        .groupBy("file")
+        .agg(
+            _fields_of(F.min_by("header", F.struct("split", "place"))).alias("names"),
+            F.expr("sum(n) FILTER (WHERE header IS NOT NULL) AS headers"),
+            F.sum("odd").alias("odd_lines"),
+        )
         .collect()
     )
 
 
-def _lay_out(
-    spark: SparkSession, summaries: list[Row], columns: Sequence[str], subject: str
-) -> Iterator[tuple]:
-    """The ``_BLOCK_COLUMNS`` of one file's blocks. In a simple block every line is a whole record."""
-    first, odd_before = summaries[0], 0
-    names = first.names or _first_fields(spark, first.file)
+def _layout(spark: SparkSession, summary: Row, columns: Sequence[str], subject: str) -> _Layout:
+    file, names, headers, odd_lines = summary
+    if names is None:
+        first_line = spark.read.text(files.escape_glob(files.path_of_uri(spark, file))).limit(1)
+        names = first_line.select(split_fields(F.col("value"))).first()[0] or []
     if missing := [name for name in columns if name not in names]:
-        raise ValueError(f"{subject} lacks the column(s) {', '.join(missing)}, in {first.file}")
+        raise ValueError(f"{subject} lacks the column(s) {', '.join(missing)}, in {file}")
     if repeated := [name for name in columns if names.count(name) > 1]:
-        raise ValueError(f"{subject} repeats the column(s) {', '.join(repeated)}, in {first.file}")
-    places = [names.index(name) for name in columns]
-    for block_id, parts in groupby(summaries, attrgetter("block_id")):
-        parts, is_first = list(parts), block_id == first.block_id
-        odd = sum(part.odd for part in parts)
-        headers = sum(part.lines for part in parts if part.like_header)
-        is_simple = odd == odd_before % 2 == 0 and headers == is_first
-        yield block_id, is_first, is_simple, odd_before, len(names), places
-        odd_before += odd
-    if odd_before % 2:
-        raise ValueError(f"{subject} has a stray or unclosed quote, in {first.file}")
-
-
-def _first_fields(spark: SparkSession, file: str) -> list[str]:
-    first_line = spark.read.text(files.escape_glob(files.path_of_uri(spark, file))).limit(1)
-    return first_line.select(split_fields(F.col("value"))).first()[0] or []
-
-
-def _joined(lines: DataFrame) -> DataFrame:
-    """The records of blocks that are not simple, each as one ``line``, without the header."""
-    in_block = Window.partitionBy("block_id").orderBy("place")
-    odd = _has_odd_quotes()
-    lines = (
-        lines.withColumn("is_odd", odd)
+        raise ValueError(f"{subject} repeats the column(s) {', '.join(repeated)}, in {file}")
+    if odd_lines % 2 or summary.names is None:
+        raise ValueError(f"{subject} has a stray or unclosed quote, in {file}")
+    return _Layout(file, headers == 1 and not odd_lines, len(names), [*map(names.index, columns)])
+
+
+def _with_layout(records: DataFrame, layouts: list[_Layout]) -> DataFrame:
+    """Add each file's ``field_count`` and ``places``. As a rule all agree, which needs no join."""
+    spark = records.sparkSession
+    if layouts and all(layout[2:] == layouts[0][2:] for layout in layouts):
+        _, _, field_count, places = layouts[0]
+        return records.withColumns({"field_count": F.lit(field_count), "places": F.lit(places)})
+    columns = "file string, is_simple boolean, field_count int, places array<int>"
+    return records.join(literal_rows(spark, layouts, columns), "file")
+
+
+def _joined_lines(stored_lines: DataFrame) -> DataFrame:
+    """The records after each file's header, each as one ``line``.
+
+    The lines must be stored, since Spark may split a file elsewhere when it reads it again.
+    """
+    block = F.struct("split", F.expr(f"place DIV {LINES_PER_BLOCK} AS part"))
+    lines = stored_lines.withColumns({"block": block, "is_odd": _is_odd()})
+    in_file = Window.partitionBy("file").orderBy("block")
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    blocks = materialize(
+        lines.groupBy("file", "block")
+        .agg(F.count_if("is_odd").alias("odd"), F.min("place").alias("first_place"))
         .withColumns(
             {
-                "odd_so_far": F.col("odd_before") + F.count_if("is_odd").over(in_block),
-                "is_header": F.col("is_first") & (F.row_number().over(in_block) == 1),
+                "odd_before": F.sum("odd").over(in_file) - F.col("odd"),
+                "header_place": F.first("first_place").over(in_file),
             }
         )
-        .where("NOT is_header")
     )
+    lines = lines.join(blocks, ["file", "block"]).where("place != header_place")
+    is_simple = F.expr("odd = 0 AND odd_before % 2 = 0")
+
     # The lines from an odd one up to the next odd one belong together; any other stands alone.
+    odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(in_block)
     goes_on = F.col("odd_so_far") % 2 == 1
-    alone = F.when(~goes_on & ~F.col("is_odd"), F.struct("block", "place"))
-    record = F.struct(F.expr("(odd_so_far + 1) DIV 2"), alone)
-
+    record = [F.expr("(odd_so_far + 1) DIV 2"), F.when(~goes_on & ~F.col("is_odd"), F.col("place"))]
     # A stray quote must fail here, before it gathers all lines up to the next one in one task.
     is_stray = goes_on & F.col("is_odd") & split_fields(F.concat("line", F.lit('"'))).isNull()
-    failure = F.raise_error(F.format_string("A record of %s is misquoted: %s", "file", "line"))
-    part = F.struct("block", "place", F.when(is_stray, failure).otherwise(F.col("line")).alias("line"))
-    return (
-        lines.groupBy("file", "field_count", "places", record.alias("record"))
-        .agg(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("line"))
-        .drop("record")
+    checked = F.when(is_stray, _failure(F.lit("is misquoted"))).otherwise(F.col("line"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", checked.alias("line"))))
+    joined = (
+        lines.where(~is_simple)
+        .withColumn("odd_so_far", odd_so_far)
+        .groupBy("file", *record)
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
     )
+    return lines.where(is_simple).select("file", "line").union(joined.select("file", "line"))

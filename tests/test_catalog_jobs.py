@@ -91,7 +91,7 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path, line_breaks):
         ("a,x,1\nfig_num,name,num_parts\n", "num_parts must be int"),
     ],
 )
-def test_a_broken_file_is_named_and_leaves_the_earlier_table(spark, landing, name, records, complaint):
+def test_a_broken_file_is_named_and_replaces_nothing(spark, landing, name, records, complaint):
     database = Database(spark, name)
     load_tables(database, str(landing), ["minifigs"])
     (landing / "minifigs.csv").write_text(f"fig_num,name,num_parts\n{records}")
@@ -102,10 +102,11 @@ def test_a_broken_file_is_named_and_leaves_the_earlier_table(spark, landing, nam
 
 
 def test_the_files_of_a_folder_may_differ_in_their_columns(spark, tmp_path):
-    (tmp_path / "one two.csv").write_text("\ufefffig_num,name,num_parts\r\na,x,1\r\n\r\n")
-    (tmp_path / "three.csv.gz").write_bytes(gzip.compress(b'num_parts,extra,"name",fig_num\n2,,y,b'))
+    (tmp_path / "one two.csv").write_text("\ufefffig_num,name,num_parts\r\na,\"x\nx\",1\r\n\r\n")
+    reordered = b'num_parts,extra,"name",fig_num\n2,,y,b'
+    (tmp_path / "three.csv.gz").write_bytes(gzip.compress(reordered))
     loaded = read_csv(spark, str(tmp_path), "minifigs").drop("source_file")
-    assert_same_rows(loaded, [("a", "x", 1), ("b", "y", 2)])
+    assert_same_rows(loaded, [("a", "x\nx", 1), ("b", "y", 2)])
 
     (tmp_path / "one two.csv").write_text("fig_num,title,num_parts\n")
     with pytest.raises(ValueError, match="name, in .*one%20two.csv"):
@@ -127,9 +128,10 @@ def test_one_file_with_quoted_line_breaks_is_loaded_by_many_tasks(
     monkeypatch.setattr("studwork.sources.csv_records.LINES_PER_BLOCK", 2_000)
     with session_settings(spark, small_splits):
         loaded = read_csv(spark, str(tmp_path / file_name), "minifigs").drop("source_file")
-        loaded = loaded.withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in loaded], rows)
-    assert max(Counter(row.task for row in loaded).values()) < len(rows) / 4
+        by_task = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in by_task], rows)
+    assert max(Counter(row.task for row in by_task).values()) < len(rows) / 4
+    assert_same_rows(loaded, rows)
 
 
 def test_a_missing_column_is_named_before_anything_is_replaced(spark, landing, name):
@@ -199,7 +201,8 @@ def test_descriptions_outlast_a_stop_between_dropping_and_creating_a_name(
 
 def test_the_premium_view_is_described_and_follows_reloaded_quotes(spark, published, name):
     listing = semantic_layer.list_published(published).collect()
-    semantic_layer.publish_premiums(spark, frame(spark, "set_prices", TABLES["set_prices"][:2]), name)
+    first_quotes = frame(spark, "set_prices", TABLES["set_prices"][:2])
+    semantic_layer.publish_premiums(spark, first_quotes, name)
     quotes = published.replace("set_prices", frame(spark, "set_prices", TABLES["set_prices"]))
 
     view = spark.table(f"{name}.secondary_market_premium")
