@@ -45,7 +45,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder with a <table>.parquet for each input table"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--landing": {"required": True, "help": "folder with the catalog's CSV files"},
-    "--from-landing": {"help": "folder with CSV files to ingest first (default: use what is loaded)"},
+    "--from-landing": {"help": "folder with CSV files to ingest first"},
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--location": {"help": "folder of the database (default: in Spark's warehouse)"},
     "--files": {"required": True, "help": "folder with one JSON file per recording"},
@@ -93,7 +93,8 @@ def _publish_premiums(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish feature, score and report tables, from CSV files or from a loaded database."""
-    history, settings = read_table(spark, args.input, "set_lifecycle"), (_calendar(args), args.licensed_ids)
+    history = read_table(spark, args.input, "set_lifecycle")
+    settings = _calendar(args), args.licensed_ids
     if args.from_landing:
         database = risk_publish.publish_from_landing(
             spark, args.from_landing, history, args.database, args.location, *settings
@@ -106,7 +107,8 @@ def _publish_risk(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write every set's dated history, from the catalog and the supplier feed."""
-    files, catalog = read_table(spark, args.input, "supplier_files"), Catalog.from_folder(spark, args.input)
+    files = read_table(spark, args.input, "supplier_files")
+    catalog = Catalog.from_folder(spark, args.input)
     return write_set_history(files, catalog, TableStore(spark, args.output))
 
 

@@ -61,7 +61,9 @@ class Reader:
                 done = end
         return "".join([*parts, text[done:]])
 
-    def _advance(self, text: str, at: int, closer: str, first: bool) -> tuple[bool, str | None, int]:
+    def _advance(
+        self, text: str, at: int, closer: str, first: bool
+    ) -> tuple[bool, str | None, int]:
         """Whether another entry follows, its name, and where it starts or the container ends."""
         at = _SPACE.match(text, at).end()
         if text.startswith(closer, at):
@@ -124,9 +126,10 @@ def write(value: Any) -> str:
             inner[-1] = (*inner[-1][:2], "]}"[is_object] + after)
             parts.append(before + "[{"[is_object])
             pending += reversed(inner)
+        elif isinstance(value, float):
+            parts += [before, json.dumps(value).replace("Infinity", "1e999"), after]
         else:
-            text = json.dumps(value)
-            parts += [before, text.replace("Infinity", "1e999") if type(value) is float else text, after]
+            parts += [before, json.dumps(value), after]
     return "".join(parts)
 
 
@@ -143,7 +146,7 @@ def as_integer(value: Any, bits: int = 64) -> int | None:
 def as_text(value: Any) -> str | None:
     """A string as a column can hold it, with lone surrogates as U+FFFD; other values as JSON."""
     if isinstance(value, str):
-        return value if value.isascii() else _SURROGATE.sub("�", value)
+        return value if value.isascii() else _SURROGATE.sub("\ufffd", value)
     return None if value is None else write(value)
 
 

@@ -13,7 +13,7 @@ _ROWS_AT_A_TIME = 256
 
 
 def computed_by(helper: Callable[..., Any], returns: str, *columns: Column | str) -> Column:
-    """Apply ``helper`` to each row's values. They cross in Arrow batches, a few being unpacked at once."""
+    """Apply ``helper`` to each row's values. They cross to Python in Arrow batches."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

@@ -42,7 +42,8 @@ def screen_signals(
     def tallies(year: int) -> DataFrame:
         labels = retirement_labels(history, days_of_year(days, year))
         examples = with_age_bin(sets, year).join(labels, "set_num")
-        return examples.unpivot("label", values, "signal", "value").groupBy("signal", "value", "label").count()
+        per_signal = examples.unpivot("label", values, "signal", "value")
+        return per_signal.groupBy("signal", "value", "label").count()
 
     training = materialize(tallies(test_year - years_until_known(days)))
     rate = total("count", F.col("label") == 1) / F.sum("count")

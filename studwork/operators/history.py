@@ -17,15 +17,9 @@ from studwork.operators.metrics import transparency
 from studwork.sources.catalog import Catalog
 from studwork.sources.scratch import materialize
 
-STATE = (
-    "year",
-    "theme_id",
-    "version",
-    "non_spare_parts",
-    "unique_colors",
-    "total_figures",
-    "transparent_ratio",
-)
+_LISTING = ("year", "theme_id")
+_CONTENTS = ("version", "non_spare_parts", "unique_colors", "total_figures", "transparent_ratio")
+STATE = (*_LISTING, *_CONTENTS)
 
 # Days are counted from 1970. The catalog's own rows hold from before any date.
 _BEFORE_THE_FEED = -(2**40)
@@ -39,13 +33,13 @@ def set_history(catalog: Catalog, checked: DataFrame) -> DataFrame:
     null for a state from before the feed, and ``valid_to``, which is exclusive, for the last one.
     """
     sets = _versions(catalog, checked, "brick_sets").select(
-        "set_num", "day", F.struct("year", "theme_id").alias("listing")
+        "set_num", "day", F.struct(*_LISTING).alias("listing")
     )
     moments = _carried_forward("set_num", listing=sets, contents=_contents(catalog, checked))
     states = (
         moments.where("listing IS NOT NULL")
         .select("set_num", "day", "listing.*", "contents.*")
-        .fillna(0, STATE[3:])
+        .fillna(0, _CONTENTS[1:])
     )
     in_time, state = Window.partitionBy("set_num").orderBy("day"), F.struct(*STATE)
     valid_from = F.date_from_unix_date(F.col("day").try_cast("int"))
@@ -98,8 +92,9 @@ def _carried_forward(key: str, **changes: DataFrame) -> DataFrame:
 
 
 def _lists(catalog: Catalog, checked: DataFrame) -> DataFrame:
-    """Each inventory's list from each ``day``, summed in ``blocks`` of colours. Spares add nothing."""
-    lines = union_all([catalog["inventory_parts"], feed.accepted_records(checked, "inventory_parts")])
+    """Each inventory's list from each ``day``, without spares, summed in ``blocks`` of colours."""
+    delivered = feed.accepted_records(checked, "inventory_parts")
+    lines = union_all([catalog["inventory_parts"], delivered])
     counts = ~F.col("is_spare")
     lines = lines.withColumn("color_id", F.when(counts, F.col("color_id")))
     measures = {"non_spare_parts": F.count_if(counts), **inventory.transparency_counts()}
@@ -120,11 +115,13 @@ def _inventory_periods(catalog: Catalog, checked: DataFrame) -> DataFrame:
     headers = _versions(catalog, checked, "inventories").select(
         F.col("id").alias("inventory_id"), "day", F.struct("set_num", "version").alias("header")
     )
-    figures = catalog["inventory_minifigs"].groupBy("inventory_id").agg(F.sum("quantity").alias("figures"))
+    figure_lines = catalog["inventory_minifigs"]
+    figures = figure_lines.groupBy("inventory_id").agg(F.sum("quantity").alias("figures"))
     closes = F.lead("day").over(Window.partitionBy("inventory_id").orderBy("day"))
     return (
         _carried_forward("inventory_id", header=headers, blocks=_lists(catalog, checked))
-        .select("inventory_id", "header.*", "blocks", F.col("day").alias("opens"), closes.alias("closes"))
+        .withColumn("closes", closes)
+        .selectExpr("inventory_id", "header.*", "blocks", "day AS opens", "closes")
         .dropna(subset=["set_num", "version"])
         .join(figures, "inventory_id", "left")
     )
@@ -135,9 +132,6 @@ def _contents(catalog: Catalog, checked: DataFrame) -> DataFrame:
     periods = materialize(_inventory_periods(catalog, checked))
     ends = F.explode(F.array_compact(F.array("opens", "closes")))
     days = materialize(periods.select("set_num", ends.alias("day")).distinct())
-    contents = F.struct(
-        "version", "non_spare_parts", "unique_colors", "total_figures", transparency().alias("transparent_ratio")
-    )
     versions = (
         periods.join(days, "set_num")
         .where("opens <= day AND (day < closes OR closes IS NULL)")
@@ -151,8 +145,10 @@ def _contents(catalog: Catalog, checked: DataFrame) -> DataFrame:
         )
         .groupBy("set_num", "day", "version")
         .agg(*sums_of([*_LINE_COUNTS, "total_figures"]), inventory.colors_in_masks())
-        .select("set_num", "day", contents.alias("contents"))
+        .withColumn("transparent_ratio", transparency())
+        .select("set_num", "day", F.struct(*_CONTENTS).alias("contents"))
     )
     # A set that has lost its last inventory gets contents of nulls, which end the earlier ones.
-    highest = union_all([versions, days]).groupBy("set_num", "day").agg(F.max("contents").alias("top"))
+    every_day = union_all([versions, days])
+    highest = every_day.groupBy("set_num", "day").agg(F.max("contents").alias("top"))
     return highest.select("set_num", "day", F.struct("top.*").alias("contents"))

@@ -118,7 +118,7 @@ def monthly_price_index(sets: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def price_volatility(sets: DataFrame, prices: DataFrame) -> DataFrame:
-    """How much resale prices move from month to month, by licence status, per theme and for ``all``.
+    """How much resale prices move between months, by licence status, per theme and for all.
 
     A move is the logarithm of a set's level over that of the month before; gaps are not bridged. A
     set's volatility is the standard deviation of its moves, of which it needs two.
@@ -131,9 +131,8 @@ def price_volatility(sets: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(F.count("move").alias("moves"), F.stddev_samp("move").alias("volatility"))
         .where("moves >= 2")
         .join(sets, "set_num")
-        .selectExpr(
-            "ip_dependent", "explode(array(string(theme_id), 'all')) AS bucket", "moves", "volatility"
-        )
+        .withColumn("bucket", F.expr("explode(array(string(theme_id), 'all'))"))
+        .select("ip_dependent", "bucket", "moves", "volatility")
     )
     return exact_medians(
         volatilities,

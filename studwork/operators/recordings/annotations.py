@@ -104,13 +104,13 @@ def bookmarks_as_cues(drafts: DataFrame) -> DataFrame:
 
 
 def numbered_cues(annotations: DataFrame) -> DataFrame:
-    """A presenter's annotations like ``bookmarks_as_cues``, with a new section where its name changes."""
+    """A presenter's annotations like ``bookmarks_as_cues``; each change of name opens a section."""
     in_order = whole_recording().orderBy("t_ms", "annotation_pos")
     opens_section = ~F.col("section").eqNullSafe(F.lag("section").over(in_order))
-    return annotations.withColumn("section_no", opens_section).withColumns(
+    return annotations.withColumn("opens_section", opens_section).withColumns(
         {
             "cue_no": F.row_number().over(in_order),
-            "section_no": F.count_if("section_no").over(in_order),
+            "section_no": F.count_if("opens_section").over(in_order),
             "description": F.lit(None).cast("string"),
         }
     )

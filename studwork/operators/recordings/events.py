@@ -29,7 +29,9 @@ DATA_MEMBERS = {
 _DATA = ", ".join(f"{name}: {kind}" for name, kind in DATA_MEMBERS.items())
 # What can be read of an event beyond its place, type and time, with the column types.
 DETAILS = {"data": f"struct<{_DATA}>", "event_json": "string"}
-_READERS = [(name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()]
+_READERS = [
+    (name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()
+]
 
 
 def whole_recording() -> WindowSpec:
@@ -79,7 +81,7 @@ def parse(recordings: DataFrame, details: Collection[str] = DETAILS) -> DataFram
 
 
 def events_of(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per event of parsed recordings. ``start_ms`` is the recording's earliest timestamp."""
+    """One row per event of parsed recordings. ``start_ms`` is their earliest timestamp."""
     # A generator's output is not inlined, so the minimum is taken once and not for every event.
     return (
         with_column_once(parsed, "start_ms", F.array_min("events.timestamp_ms"))
@@ -133,14 +135,14 @@ def findings(parsed: DataFrame, *carried: str) -> DataFrame:
     """Each parsed recording's ``status`` and counts of what is in it."""
     stamps = F.col("events.timestamp_ms")
     count = F.array_size(stamps).cast("bigint")
-    steps_back = F.zip_with(stamps, F.slice(stamps, 2, F.size(stamps)), lambda now, then: then < now)
+    falls = F.zip_with(stamps, F.slice(stamps, 2, F.size(stamps)), lambda now, then: then < now)
     return parsed.select(
         "recording_id",
         *carried,
         status().alias("status"),
         count.alias("event_count"),
         (F.col("element_count") - count).alias("bad_elements"),
-        F.array_size(F.filter(steps_back, lambda back: back)).cast("bigint").alias("backward_steps"),
+        F.array_size(F.filter(falls, lambda fall: fall)).cast("bigint").alias("backward_steps"),
         F.try_subtract(F.array_max(stamps), F.array_min(stamps)).alias("duration_ms"),
     )
 

@@ -39,7 +39,7 @@ class Node:
             node = node.parent
 
     def walk(self) -> Iterator[tuple["Node", int | None]]:
-        """This node and all below it, parents first, those below with their place among siblings."""
+        """This node and all below it, parents first, with their places among siblings."""
         pending = [(self, None)]
         while pending:
             node, place = pending.pop()
@@ -56,7 +56,8 @@ class Node:
 
     def insert(self, child: "Node", following: "Node | None" = None) -> None:
         """Put a node below this one: before ``following`` if that is a child, or else last."""
-        child.parent, child.after = self, following if following and following.parent is self else None
+        child.after = following if following and following.parent is self else None
+        child.parent = self
         child.before = child.after.before if child.after else self.last_child
         self._join(child.before, child)
         self._join(child, child.after)

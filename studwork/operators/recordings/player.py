@@ -54,7 +54,10 @@ def alters_screen() -> Column:
 
 
 def play(
-    rows: DataFrame, order: Iterable[Column | str], report: Callable[[Playback], Iterable[dict]], columns: str
+    rows: DataFrame,
+    order: Iterable[Column | str],
+    report: Callable[[Playback], Iterable[dict]],
+    columns: str,
 ) -> DataFrame:
     """Play each recording's rows in ``order``, and return the rows that ``report`` makes of that.
 
@@ -126,7 +129,8 @@ def _nodes_at_cues(playback: Playback) -> Iterator[dict]:
         if row["annotation_pos"] is None:
             continue
         for node, place in page.walk():
-            typed, scrolled = (node.state.get(source, {}).get("data", {}) for source in (INPUT, SCROLL))
+            latest = {source: event["data"] for source, event in node.state.items()}
+            typed, scrolled = latest.get(INPUT, {}), latest.get(SCROLL, {})
             yield row | {
                 "node_id": node.id,
                 "parent_id": node.parent and node.parent.id,
@@ -144,6 +148,7 @@ def _located_steps(playback: Playback) -> Iterator[dict]:
         if row["action"] == "open":
             yield row
         elif row["action"] and (node := page.find(row["node_id"])):
-            yield row | {"found": True, "text_content": node.text("textContent"), "locator": node.locator()}
+            shown = {"text_content": node.text("textContent"), "locator": node.locator()}
+            yield row | shown | {"found": True}
         elif row["action"]:
             yield row | {"found": False}

@@ -77,6 +77,7 @@ def _plan_gaps(events: DataFrame) -> DataFrame:
 
     same_page = Window.partitionBy("recording_id", "page_no")
     needed_until = F.max(F.when(F.col("ends_changes"), seq)).over(same_page)
+    is_needed = (F.col("page_no") > 0) & (seq <= needed_until)
     return (
         with_seq(events)
         .withColumn("page_no", F.count_if(event_type == SNAPSHOT).over(up_to_here()))
@@ -88,7 +89,7 @@ def _plan_gaps(events: DataFrame) -> DataFrame:
                 "ends_changes": last_in_gap(alters_screen()),
             }
         )
-        .withColumn("builds_screen", alters_screen() & (F.col("page_no") > 0) & (seq <= needed_until))
+        .withColumn("builds_screen", alters_screen() & is_needed)
     )
 
 

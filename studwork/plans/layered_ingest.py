@@ -43,8 +43,9 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     def write_checked(table: str) -> DataFrame:
         rows = with_verdict(raw[table].result(), table, lambda parent: clean[parent].result())
         record = F.to_json(F.struct(*CATALOG_SCHEMAS[table].names), {"ignoreNullFields": "false"})
-        rows = decode_flags(rows.withColumn("record", F.when(F.col("verdict") != CLEAN, record)))
-        writer = rows.write.partitionBy("verdict")
+        traces = {"source_file": F.col("source_file"), "record": record}
+        traces = {name: F.when(F.col("verdict") != CLEAN, trace) for name, trace in traces.items()}
+        writer = decode_flags(rows.withColumns(traces)).write.partitionBy("verdict")
         store.save(f"checked_{table}", lambda folder: writer.parquet(f"{folder}/rows"))
         return read_clean(store, table)
 

@@ -69,8 +69,11 @@ def _edit(parsed: DataFrame, speeds: DataFrame) -> DataFrame:
     marked = timeline.with_latest_marks(with_clicks, cut=timeline.cut_marks(parsed), speed=speeds)
     offset_ms = events.or_end_of_time(F.rint(timeline.playing_time()).try_cast("bigint"))
     timestamp = events.or_end_of_time(F.try_add("start_ms", "offset_ms"))
-    remaining = marked.where(F.col("injected") | ~timeline.is_cut()).withColumn("offset_ms", offset_ms)
-    return redact(remaining).withColumn("event_json", events.restamped("event_json", timestamp))
+    return (
+        redact(marked.where(F.col("injected") | ~timeline.is_cut()))
+        .withColumn("offset_ms", offset_ms)
+        .withColumn("event_json", events.restamped("event_json", timestamp))
+    )
 
 
 def _assemble(edited: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def _assemble(edited: DataFrame) -> DataFrame:
         in_order.alias("events"), F.min("offset_ms").alias("lead_in_ms")
     )
     array = F.concat(F.lit("["), F.array_join("events.event_json", ","), F.lit("]"))
-    return recordings.select("recording_id", array.alias("events_json"), "events.injected", "lead_in_ms")
+    return recordings.select(
+        "recording_id", array.alias("events_json"), "events.injected", "lead_in_ms"
+    )
 
 
 def _move_annotations(recordings: DataFrame, speeds: DataFrame, published: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def write_events(recordings: DataFrame, store: TableStore) -> DataFrame:
 
 def write_redacted_events(recordings: DataFrame, store: TableStore) -> DataFrame:
     """Store every event as JSON with its secrets masked."""
-    redacted = redact(events.events_of(events.parse(events.distinct_recordings(recordings)))).select(
+    parsed = events.parse(events.distinct_recordings(recordings))
+    redacted = redact(events.events_of(parsed)).select(
         "recording_id", "pos", "text", "href", "changed", "event_json"
     )
     return store.replace(REDACTED_EVENTS, redacted)

@@ -59,7 +59,8 @@ def ingest_landing(store: TableStore, landing_folder: str) -> None:
     spark = store.spark
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     landed = listing.load(files.escape_glob(landing_folder))
-    fingerprint = str(landed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    fingerprint = str(landed.agg(F.bit_xor(file_hash)).first()[0])
     if store.read_note(_INGESTED_FILES) != fingerprint:
         store.write_note(_INGESTED_FILES, "unfinished")
         with scratch_scope(spark):

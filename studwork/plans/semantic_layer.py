@@ -55,7 +55,7 @@ def publish_premiums(
 ) -> Database:
     """Store the resale quotes, and define the fourth certified metric as a view over them.
 
-    The view follows whatever quotes are stored later. The database's other objects stay as they are.
+    The view follows whatever quotes are stored later. All other objects stay as they are.
     """
     database = Database(spark, database_name, location)
     store_described(database, "set_prices", prices)

@@ -65,7 +65,7 @@ def refresh_tables(
 
 
 def write_set_history(files: DataFrame, initial: Catalog, store: TableStore) -> DataFrame:
-    """Replace the table of the sets' dated states. ``initial`` is the catalog before any delivery."""
+    """Replace the table of the sets' dated states. ``initial`` is the catalog before the feed."""
     with scratch_scope(store.spark):
         return store.replace(SET_HISTORY, set_history(initial, materialize(check_files(files))))
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,15 @@ MODULES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of one query module."""
     return {
         name: member
-        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all modules."""
+    return {name: query for module in MODULES for name, query in queries_of(module).items()}

@@ -95,7 +95,7 @@ def log_page_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_test_steps(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recording as the steps of a browser test, with a locator for what is clicked or typed in."""
+    """Each recording as the steps of a browser test, with a locator for every target."""
     return _over_both_tables(spark, folder, lambda scanned, _: player.browser_steps(scanned))
 
 

@@ -106,31 +106,33 @@ class Database(TableStore):
         """Make the name stand for the stored table as it is now."""
         name, folder = self.qualified(table.name), self.location(table.name)
         patched = self._patched_query(table.name)
-        wanted = self._with_descriptions(table._replace(kind="view" if patched else "table"), earlier)
+        kind = "view" if patched else "table"
+        wanted = self._with_descriptions(table._replace(kind=kind), earlier)
+        _, _, description, schema = wanted
         if wanted == earlier and not patched:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
             self.spark.catalog.refreshTable(name)
             return
-        if earlier and not earlier.kind == wanted.kind == "view":
+        if earlier and not earlier.kind == kind == "view":
             self.spark.sql(f"DROP {earlier.kind} {name}")
         if patched:
-            columns = ", ".join(quoted(f.name) + _comment(column_description(f)) for f in wanted.schema)
-            heading = f"{name} ({columns}){_comment(wanted.description)}"
+            columns = ", ".join(quoted(f.name) + _comment(column_description(f)) for f in schema)
+            heading = f"{name} ({columns}){_comment(description)}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {patched}")
         else:
-            self.spark.catalog.createTable(name, folder, "parquet", wanted.schema, wanted.description)
+            self.spark.catalog.createTable(name, folder, "parquet", schema, description)
 
-    def _with_descriptions(self, table: DatabaseObject, earlier: DatabaseObject | None) -> DatabaseObject:
-        """Fill in the descriptions that the table had, and store them before its name is touched."""
+    def _with_descriptions(
+        self, table: DatabaseObject, earlier: DatabaseObject | None
+    ) -> DatabaseObject:
+        """Fill in the descriptions that the table had, and store them before its name changes."""
         note = f"_descriptions/{table.name}"
         stored = json.loads(self.read_note(note) or "{}")
         texts = stored | (_descriptions(earlier) if earlier else {}) | _descriptions(table)
         if texts != stored:
             self.write_note(note, json.dumps(texts))
-        fields = [
-            StructField(f.name, f.dataType, True, {"comment": texts[f.name]} if f.name in texts else {})
-            for f in table.schema
-        ]
+        comments = {name: {"comment": text} for name, text in texts.items()}
+        fields = [StructField(f.name, f.dataType, True, comments.get(f.name)) for f in table.schema]
         return table._replace(description=texts.get(""), schema=StructType(fields))
 
 

@@ -118,7 +118,7 @@ class TableStore:
     ) -> None:
         """Add a batch of rows. A ``batch_id`` that is written twice is still read only once.
 
-        With ``merge``, small batches are merged as they pile up, so n of them take O(log n) folders.
+        With ``merge``, small batches are merged as they pile up, into O(log n) folders.
         """
         number = self._next_number(name) if batch_id is None else batch_id
         self._write(name, rows, number, partition_by)
@@ -128,7 +128,7 @@ class TableStore:
     def read_appended(
         self, name: str, schema: StructType | str | None = None, after: int = -1
     ) -> DataFrame:
-        """All batches, or the unmerged ones above ``after``. With a ``schema`` there need be none."""
+        """All batches, or the unmerged ones above ``after``. With a ``schema``, maybe none."""
         folders = [folder for number, folder in self.commits(name).items() if number > after]
         if not folders and schema is None:
             raise FileNotFoundError(f"{self.root} holds no {name}")
@@ -174,7 +174,8 @@ class TableStore:
         live, numbers = self.commits(name), range(last + 1 - span, last + 1)
         self._remove_own({commit.folder for commit in self._all_commits(name)} - {*live.values()})
         run = [folder for number, folder in live.items() if number in numbers]
-        if len(run) > 1 and sum(files.size(self.spark, folder) for folder in run) <= MAX_MERGE_BYTES:
+        size = sum(files.size(self.spark, folder) for folder in run)
+        if len(run) > 1 and size <= MAX_MERGE_BYTES:
             self._write(name, self._read(run, schema).hint("rebalance", *by), numbers, by)
 
     def _remove_own(self, folders: Iterable[str]) -> None:
@@ -195,8 +196,8 @@ class TableStore:
         keys, key = _in_sql(f"{newest}/keys"), quoted(self._read([f"{newest}/keys"]).columns[0])
         columns = [quoted(field.name) for field in fields]
         or_null = [
-            column if field.name in known else f"CAST(NULL AS {field.dataType.simpleString()}) {column}"
-            for field, column in zip(fields, columns)
+            name if field.name in known else f"CAST(NULL AS {field.dataType.simpleString()}) {name}"
+            for field, name in zip(fields, columns)
         ]
         delivered = " UNION ALL ".join(
             f"SELECT *, {number} AS _patch FROM {_in_sql(f'{folder}/rows')}"

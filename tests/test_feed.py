@@ -102,13 +102,15 @@ def test_a_later_run_parses_only_new_files_and_writes_only_their_lists(
 
     def refresh(files):
         earlier = set(Path(store.root).rglob("*.parquet"))
-        tables = weekly_refresh.refresh_tables(files_of(spark, files), catalog, store, ["inventory_parts"])
+        files = files_of(spark, files)
+        tables = weekly_refresh.refresh_tables(files, catalog, store, ["inventory_parts"])
         written = map(pq.read_table, set(Path(store.root).rglob("*.parquet")) - earlier)
         lines_written = sum(len(table) for table in written if "part_num" in table.column_names)
         return tables["inventory_parts"].drop("source_week").collect(), lines_written
 
     monkeypatch.setattr(weekly_refresh, "check_files", noting_files)
-    with_one_more = [*SUPPLIER_FILES, supplier_file(0, "inventory_parts", 9, f"{PARTS_HEADER}\n1,x,1,5,f")]
+    one_more = supplier_file(0, "inventory_parts", 9, f"{PARTS_HEADER}\n1,x,1,5,f")
+    with_one_more = [*SUPPLIER_FILES, one_more]
     before, _ = refresh(SUPPLIER_FILES)
     expected = [*(line for line in before if line.inventory_id != 1), (1, "x", 1, 5, False, 0)]
     for lines_to_write in (1, 0):
@@ -127,7 +129,8 @@ def test_a_day_of_the_history_shows_nothing_that_was_delivered_later(spark, stor
         supplier_file(21, "inventories", 8, "id,version,set_num\n9,1,G"),
     ]
     files = files_of(spark, SUPPLIER_FILES + moved_away_and_back)
-    periods = weekly_refresh.write_set_history(files, Catalog.from_folder(spark, awkward_folder), store)
+    catalog = Catalog.from_folder(spark, awkward_folder)
+    periods = weekly_refresh.write_set_history(files, catalog, store)
     week = {number: date.fromisocalendar(2025, number, 1) for number in range(1, 9)}
     assert_same_rows(
         periods.where("set_num IN ('A', 'G')"),

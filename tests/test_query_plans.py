@@ -13,7 +13,16 @@ from studwork.operators import market as market_operators
 from studwork.operators.ranking import number_rows
 from studwork.plans.feed_layers import check_files
 from studwork.plans.layered_ingest import with_verdict
-from studwork.queries import catalog, feed, inventory, market, metrics, quality, recordings, sketches
+from studwork.queries import (
+    catalog,
+    feed,
+    inventory,
+    market,
+    metrics,
+    quality,
+    recordings,
+    sketches,
+)
 from studwork.session import session_settings
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table
@@ -83,9 +92,10 @@ def test_work_stays_in_the_jvm_and_joins_on_keys(spark, sample_folder, all_plans
 
 
 @pytest.mark.parametrize("query", [recordings.log_cut, recordings.log_contents])
-def test_only_parsing_leaves_the_jvm_in_edits_of_the_timeline(spark, sample_folder, all_plans, query):
+def test_timeline_edits_leave_the_jvm_only_to_parse(spark, sample_folder, all_plans, query):
     plans = all_plans(lambda: query(spark, sample_folder))
-    assert re.findall(r"\w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)\w*", plans) == ["ArrowEvalPython"]
+    unwanted = re.findall(r"\w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)\w*", plans)
+    assert unwanted == ["ArrowEvalPython"]
 
 
 def test_the_scan_of_lines_drops_spares_and_unused_columns(spark, sample_folder, final_plan):
@@ -137,6 +147,8 @@ def skewed(spark):
     )
     colors = spark.range(200).selectExpr("id", "false AS is_trans")
     sets = keys.selectExpr("string(id) AS set_num", "1L AS theme_id", "2020 AS year", "'' AS name")
+    figures = keys.selectExpr("string(id) AS fig_num", "11 AS num_parts")
+    figure_lines = lines.selectExpr("inventory_id", "part_num AS fig_num", "quantity")
     tables = {
         "inventory_parts": lines,
         "inventories": inventories,
@@ -144,9 +156,10 @@ def skewed(spark):
         "colors": colors,
         "brick_sets": sets,
         "themes": spark.range(1, 2).selectExpr("id", "'' AS name", "id AS parent_id"),
-        "minifigs": keys.selectExpr("string(id) AS fig_num", "1 AS num_parts"),
-        "inventory_minifigs": keys.selectExpr("id AS inventory_id", "'1' AS fig_num", "1 AS quantity"),
+        "minifigs": figures,
+        "inventory_minifigs": figure_lines.limit(10),
     }
+    incomplete = {name: rows.limit(99) for name, rows in tables.items()}
     whole = Catalog.from_tables(tables.get)
     quotes = lines.selectExpr(
         "quantity AS quote_id",
@@ -164,7 +177,10 @@ def skewed(spark):
             "linked lines": lambda: feed_operators.link_part_lines(lines, parts, colors),
             "licensed traits": lambda: reports.licensed_trait_comparison(whole),
             "reporters": lambda: market_operators.reporter_reliability(quotes),
-            "verdicts": lambda: with_verdict(lines, "inventory_parts", lambda t: tables[t].limit(99)),
+            "verdicts": lambda: with_verdict(lines, "inventory_parts", incomplete.get),
+            "figures": lambda: inventory_operators.premium_figures(
+                inventories, figure_lines, figures
+            ),
             "lineage": lambda: lineage.element_lineage(whole),
         }
 
@@ -173,7 +189,7 @@ def skewed(spark):
     "operator",
     [
         *["current lines", "materials", "version changes", "replaced lists", "linked lines"],
-        *["licensed traits", "reporters", "verdicts", "lineage"],
+        *["licensed traits", "reporters", "verdicts", "figures", "lineage"],
     ],
 )
 def test_joins_of_single_lines_split_their_hot_key(skewed, all_plans, operator):

@@ -232,7 +232,8 @@ def test_annotations_are_exported_in_playing_order_under_their_sections(spark, s
 BOOKMARK_FILE = re.compile(
     r"---\nversion: 1\ntitle: (?P<title>.+)\n---\n"
     r"(## Section: \S.* \{#[a-z0-9-]+}\n"
-    r"(### Annotation: \S.* \{#[a-z0-9-]+}\n---\ntimestamp: \d+\ncolor: #[0-9A-F]{6}\n---\n\w.*\n)+)+"
+    r"(### Annotation: \S.* \{#[a-z0-9-]+}\n"
+    r"---\ntimestamp: \d+\ncolor: #[0-9A-F]{6}\n---\n\w.*\n)+)+"
 )
 
 
@@ -243,7 +244,8 @@ def test_every_recording_with_bookmarks_gets_a_file_that_lists_them(spark, store
     found = []
     for row in exported.collect():
         assert BOOKMARK_FILE.fullmatch(re.sub("\n+", "\n", row.markdown))["title"] == row.title
-        assert len(set(re.findall(r"\{#.*}", row.markdown))) == row.section_count + row.bookmark_count
+        ids = set(re.findall(r"\{#.*}", row.markdown))
+        assert len(ids) == row.section_count + row.bookmark_count
         times = list(map(int, re.findall(r"\ntimestamp: (\d+)", row.markdown)))
         found.append((row.recording_id, row.section_count, row.bookmark_count, times))
     expected = f"""
@@ -269,7 +271,7 @@ def deep_page(depth):
     return '{"childNodes":[' * depth + '{"textContent":"%s"}' + "]}" * depth
 
 
-# Each event's text with a place for an address, which redaction must mask, or without one.
+# Each event's text, with a place for an address that redaction must mask.
 DELICATE_EVENTS = [
     '{"type":2,"timestamp":0,"data":{"node":' + deep_page(5_000) + "}}",
     '{"type":3,"timestamp":1,"data":{"image":"' + "QUJD" * 7_500_000 + ' %s"}}',
@@ -292,13 +294,17 @@ def test_deep_long_and_unusual_events_are_kept_exactly_by_every_job(spark, store
     folder = write_tables(tmp_path, {"recordings": uploads})
     table = read_table(spark, folder, "recordings")
 
-    assert_same_rows(events.validate(table)["status", "event_count"], [("ok", 6), ("malformed", None)])
+    statuses = events.validate(table).select("status", "event_count")
+    assert_same_rows(statuses, [("ok", 6), ("malformed", None)])
     assert recording_tables.write_events(table, store).count() == 6
     published = recording_publish.publish_recordings(table, store).first().events_json
-    assert [published] == [f"[{','.join(expected)}]"], "the published array differs"
+    is_exact = published == f"[{','.join(expected)}]"
+    assert is_exact
 
-    intake.start_recording_intake(stream_table(spark, folder, "recordings"), store).awaitTermination()
-    for stored in (recording_tables.write_redacted_events(table, store), store.read_appended(intake.EVENTS)):
+    arrivals = stream_table(spark, folder, "recordings")
+    intake.start_recording_intake(arrivals, store).awaitTermination()
+    in_batch = recording_tables.write_redacted_events(table, store)
+    for stored in (in_batch, store.read_appended(intake.EVENTS)):
         rows = sorted(tuples(stored.where("pos < 5").select("pos", "changed", "event_json")))
         assert [row[1:] == (False, text) for row, text in zip(rows, expected)] == [True] * 5
     assert spark.conf.getAll == settings
@@ -306,7 +312,8 @@ def test_deep_long_and_unusual_events_are_kept_exactly_by_every_job(spark, store
 
 def test_two_hundred_thousand_clicks_are_published_and_flagged(spark, store):
     _, uploads = session(spark, *(edit("click", n, node=1) for n in range(200_000)))
-    published = recording_publish.published_events(recording_publish.publish_recordings(uploads, store))
+    arrays = recording_publish.publish_recordings(uploads, store)
+    published = recording_publish.published_events(arrays)
     assert_same_rows(published.groupBy("injected").count(), [(True, 200_000), (False, len(TIMES))])
 
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import reduce
 
 import pytest
 
@@ -50,6 +51,14 @@ def with_child(tree, parent_id, added, next_id):
     return tree | {"childNodes": children}
 
 
+def with_addition(page, addition):
+    present, added, parent_id = paths(page), addition["node"], addition["parentId"]
+    if parent_id not in present or added["id"] in [above["id"] for above in present[parent_id]]:
+        return page
+    added = present[added["id"]][-1] if added["id"] in present else pruned(added, set(present))
+    return with_child(pruned(page, {added["id"]}), parent_id, added, addition.get("nextId"))
+
+
 def play(session):
     """The address, the page, and each node's latest input and scroll, after each event."""
     address, page, states = None, None, {}
@@ -65,11 +74,7 @@ def play(session):
         elif source == 0:
             page = pruned(page, {removal["id"] for removal in data.get("removes") or []})
             states = {key: state for key, state in states.items() if key[0] in paths(page)}
-            for addition in data.get("adds") or []:
-                present, added, parent_id = paths(page), addition["node"], addition["parentId"]
-                if added["id"] not in [above["id"] for above in present.get(parent_id, [added])]:
-                    added = present[added["id"]][-1] if added["id"] in present else pruned(added, {*present})
-                    page = with_child(pruned(page, {added["id"]}), parent_id, added, addition.get("nextId"))
+            page = reduce(with_addition, data.get("adds") or [], page)
         yield address, page, states
 
 
@@ -77,7 +82,7 @@ def sessions(folder, table):
     """Each recording's id, its annotations, and its events as (t_ms, pos, event, screen)."""
     scanned = f"WITH recordings AS (FROM main.{table}) SELECT * FROM ({recordings_sql.LOG_SCAN})"
     statement = f"""
-        SELECT recording_id, any_value(events_json), any_value(annotations), list([t_ms, pos] ORDER BY seq)
+        SELECT recording_id, first(events_json), first(annotations), list([t_ms, pos] ORDER BY seq)
         FROM (SELECT DISTINCT * FROM {table}) JOIN ({scanned}) USING (recording_id)
         GROUP BY recording_id"""
     for recording_id, text, annotations, order in tuples(run_sql(folder, statement)):
@@ -93,7 +98,8 @@ def restless_folder(tmp_path_factory):
 
     def tree(depth):
         children = [tree(depth - 1) for _ in range(draw.randint(0, 3) if depth else 0)]
-        return node(draw.randrange(12), *children) | draw.choice([{}, {"tagName": "a"}, {"tagName": "A"}])
+        tag = draw.choice([{}, {"tagName": "a"}, {"tagName": "A"}])
+        return node(draw.randrange(12), *children) | tag
 
     def step(t_ms):
         ids = [draw.randrange(12) for _ in range(7)]
@@ -111,7 +117,8 @@ def restless_folder(tmp_path_factory):
     def upload(recording_id):
         times = [draw.randrange(60) for _ in range(46)]
         cuts = [edit("cut", start, start + draw.choice([1, 9])) for start in times[:3]]
-        return recording(recording_id, list(map(step, times[6:])), [cue("", t) for t in times[3:6]], cuts)
+        annotations = [cue("", t_ms) for t_ms in times[3:6]]
+        return recording(recording_id, list(map(step, times[6:])), annotations, cuts)
 
     tables = {table: [upload(n) for n in range(60)] for table in RECORDING_TABLES}
     return write_tables(tmp_path_factory.mktemp("restless"), tables)
@@ -170,8 +177,9 @@ def browser_steps(_, steps):
         elif action:
             path, locator = paths(page).get(data.get("id"), ()), ""
             for parent, own in zip([{"childNodes": path[:1]}, *path], path):
-                alike = [n["id"] for n in parent["childNodes"] if n.get("tagName") == own.get("tagName")]
-                locator += f"/{own.get('tagName') or ''}[{alike.index(own['id']) + 1}]"
+                tag = own.get("tagName")
+                alike = [n["id"] for n in parent["childNodes"] if n.get("tagName") == tag]
+                locator += f"/{tag or ''}[{alike.index(own['id']) + 1}]"
             target = (True, path[-1].get("textContent"), locator) if path else (False, None, None)
             typed = data.get("text") if action == "type" else None
             yield number, pos, t_ms, action, address, typed, data.get("id"), *target
@@ -200,7 +208,8 @@ def test_a_page_five_thousand_nodes_deep_is_rebuilt_and_located(spark):
     uploads = [recording(1, f"[{snapshot % 0},{click}]", edits=[edit("cut", 0, 0)])]
     uploads = frame(spark, "recordings", uploads)
     scanned = events.scan_events(uploads)
-    assert_same_rows(replay_safe_cut(scanned, uploads)["seq", "event_json"], [(1, snapshot % 9), (2, click)])
+    after_the_cut = replay_safe_cut(scanned, uploads).select("seq", "event_json")
+    assert_same_rows(after_the_cut, [(1, snapshot % 9), (2, click)])
     assert player.browser_steps(scanned).first().locator == "/i[1]" * 5_000
 
 

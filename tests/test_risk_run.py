@@ -67,11 +67,12 @@ def test_one_command_goes_from_csv_files_to_described_tables_despite_a_stop(
     compared = ["risk_rank", "set_num", *FEATURES]
     from_parquet = models.retirement_risk_run(spark, sample_folder)
     assert_same_rows(outlook.where("risk_rank <= 100")[compared], from_parquet[compared])
+    on_sale, scores = outlook.where("on_sale"), "landed.set_retirement_scores"
     assert_same_rows(
-        outlook.where("on_sale").select("theme_id", "theme_sets", "theme_mean_risk").distinct(),
-        spark.sql("SELECT theme_id, count(*), avg(risk) FROM landed.set_retirement_scores GROUP BY 1"),
+        on_sale.select("theme_id", "theme_sets", "theme_mean_risk").distinct(),
+        spark.sql(f"SELECT theme_id, count(*), avg(risk) FROM {scores} GROUP BY theme_id"),
     )
-    assert outlook.count() == outlook.select("set_num").distinct().count() > outlook.where("on_sale").count()
+    assert outlook.count() == outlook.select("set_num").distinct().count() > on_sale.count()
 
     work = risk_publish.working_store(database)
     assert work.read(layered_ingest.QUARANTINE).first().source_file.endswith(".csv")

@@ -73,7 +73,7 @@ def test_a_live_table_releases_its_own_old_folders_but_not_those_of_an_earlier_r
     assert of_first_run < folders and len(folders - of_first_run) == 4
 
 
-def test_patches_replace_whole_keys_by_name_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
+def test_patches_replace_whole_keys_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
     def rows(*values):
         return spark.sql(f"FROM VALUES {', '.join(values)} AS t(key, value, note)")
 
@@ -87,7 +87,8 @@ def test_patches_replace_whole_keys_by_name_until_the_table_is_rewritten(spark,
         (["(2, 'h', 3)"], "table", [(1, "e", 1), (2, "h", 3), (3, "g", 2), (3, "g", 2)]),
     ]
     for patch, kind, expected in steps:
-        assert_same_rows(database.patch("lists", "key", rows(*patch)), [*expected, (None, "d", None)])
+        patched = database.patch("lists", "key", rows(*patch))
+        assert_same_rows(patched, [*expected, (None, "d", None)])
         assert_same_rows(spark.table("patched.lists"), database.read("lists"))
         table = database.describe("lists")
         assert (*table[1:3], column_description(table.schema["key"])) == (kind, "Lists", "The key")
