@@ -9,6 +9,7 @@ from studwork.llm.columns import spare_name
 from studwork.sources.scratch import materialize
 
 LANES = 1024
+ROWS_PER_LANE = 256
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -37,6 +38,22 @@ def with_group_values(
     return rows.join(groups.withColumn(lane, F.explode(lane)), [key, lane]).drop(lane)
 
 
+def join_in_lanes(rows: DataFrame, table: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """Join rows to a wide table with one row per key, copying that row only for common keys.
+
+    ``keys`` is the rows' key column on its own, which is cheaper to count than they are. A key gets
+    a lane for every ``ROWS_PER_LANE`` of its rows.
+    """
+    (key,) = keys.columns
+    lane = spare_name(rows, spare_name(table, "lane"))
+    lanes = keys.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias(lane))
+    common, width = lookup_side(lanes.where(F.col(lane) > 1)), F.coalesce(lane, F.lit(1))
+    rows = rows.join(common, key, "left").withColumn(lane, F.pmod(F.xxhash64(spread_by), width))
+    every_lane = F.explode(F.sequence(F.lit(0), width - 1))
+    copies = table.join(common, key, "left").withColumn(lane, every_lane)
+    return rows.join(copies, [key, lane]).drop(lane)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Store the narrow side of a join, marked for broadcast only if it is measured to be small.
 

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studwork.llm.columns import map_texts, spare_name, text_chunks, whole_text
+from studwork.llm.columns import map_texts, text_chunks, whole_text
 from studwork.llm.components import link_to_smallest
 from studwork.llm.dart_minhash import band_keys, signatures
-from studwork.llm.groups import lookup_side, with_group_values
+from studwork.llm.groups import join_in_lanes, lookup_side, with_group_values
 from studwork.llm.shingles import Shingling
 from studwork.sources.scratch import materialize, materialize_result
 
@@ -59,9 +59,10 @@ def with_duplicate_class(documents: DataFrame, similarity: Similarity = Similari
 
     Texts exactly at the threshold are linked. Null and empty texts, and those of whitespace alone,
     are copies of each other. A row without a doc_id is not compared and has no class. Rows with the
-    same doc_id are one document; should their texts differ, the least one is compared.
+    same doc_id are one document, whose text is the least of theirs. No rows give no rows.
     """
-    return _with_class(documents, _duplicates(documents, similarity), "class_id")
+    firsts = _one_row_per_id(documents.select("doc_id", "text"))
+    return _with_class(documents, _duplicates(firsts, similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,42 +70,42 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Rows without a doc_id stay. The columns are those of ``documents``.
     """
-    duplicates = _duplicates(documents, similarity).selectExpr("node AS doc_id")
+    firsts = _one_row_per_id(documents)
+    duplicates = lookup_side(_duplicates(firsts, similarity).select("node"))
+    return firsts.join(duplicates, F.col("doc_id") == duplicates["node"], "left_anti")
+
+
+def _one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows with the same doc_id, the one with the least text. Only those rows are grouped."""
     ids = documents.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows"))
-    repeated = lookup_side(ids.where("n_rows > 1").select("doc_id").subtract(duplicates))
-    single = documents.join(lookup_side(duplicates.union(repeated)), "doc_id", "left_anti")
+    repeated = lookup_side(ids.where("n_rows > 1").selectExpr("doc_id AS repeated_id"))
     if repeated.isEmpty():
-        return _in_column_order(single, documents)
-    row = spare_name(documents, "row")
+        return documents
+    is_repeated = F.col("doc_id") == repeated["repeated_id"]
     firsts = (
-        documents.join(repeated, "doc_id", "left_semi")
-        .withColumn(row, F.struct("*"))
+        documents.join(repeated, is_repeated, "left_semi")
         .groupBy("doc_id")
-        .agg(F.min_by(row, whole_text("text")).alias(row))
+        .agg(F.min_by(F.struct("*"), whole_text("text")).alias("row"))
     )
-    return _in_column_order(single.union(firsts.select(f"{row}.*")), documents)
-
+    return documents.join(repeated, is_repeated, "left_anti").union(firsts.select("row.*"))
 
-def _in_column_order(rows: DataFrame, model: DataFrame) -> DataFrame:
-    return rows.select([f"`{name.replace('`', '``')}`" for name in model.columns])
 
-
-def _with_class(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
-    classes = lookup_side(stars.toDF("doc_id", name))
-    return rows.drop(name).join(classes, "doc_id", "left").withColumn(name, F.coalesce(name, "doc_id"))
+def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    classes = lookup_side(stars.toDF("doc_id", "class_id"))
+    joined = rows.drop("class_id").join(classes, "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """A link from each document (``node``) to the first of its class (``parent``), if that differs."""
+    """A link from each document (``node``) but the first of its class to that one (``parent``)."""
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text")
     )
+    digest = F.unhex(F.sha2("text", 224)).alias("digest")
+    buckets = map_texts("text", similarity.buckets, "array<long>", row_bytes=SIGNATURE_ROW_BYTES)
 
     def find() -> DataFrame:
-        buckets = map_texts("text", similarity.buckets, "array<long>", row_bytes=SIGNATURE_ROW_BYTES)
-        sketches = materialize(
-            texts.select("doc_id", F.unhex(F.sha1("text")).alias("digest"), buckets.alias("buckets"))
-        )
+        sketches = materialize(texts.select("doc_id", digest, buckets.alias("buckets")))
         first = {"first": F.min("doc_id")}
         copies = with_group_values(sketches.drop("buckets"), "digest", first, spread_by="doc_id")
         copies = lookup_side(copies.where("doc_id != first").select("doc_id", "first"))
@@ -119,7 +120,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = with_group_values(entries, "bucket", {"size": F.count("*")}, "doc_id", "size > 1")
     company = F.sum("size").over(Window.partitionBy("doc_id"))
-    members = materialize(shared.distinct().withColumn("company", company))
+    members = materialize(shared.withColumn("company", company))
     hub = {"hub": F.max(F.struct("company", "doc_id"))["doc_id"]}
     return materialize(
         with_group_values(members, "bucket", hub, "doc_id").select("bucket", "doc_id", "hub")
@@ -129,16 +130,12 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all near duplicates that share a bucket."""
     wanted = lookup_side(members.select("doc_id").distinct())
-    texts = materialize(
-        texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    )
+    texts = materialize(texts.join(wanted, "doc_id", "left_semi"))
     spokes = members.where("doc_id != hub")
     stars = link_to_smallest(_verified(spokes.select("doc_id", "hub"), texts, similarity))
 
     mixed = {"mixed": F.min("class_id") != F.max("class_id")}
-    unsettled = with_group_values(
-        _with_class(spokes, stars, "class_id"), "bucket", mixed, "doc_id", having="mixed"
-    )
+    unsettled = with_group_values(_with_class(spokes, stars), "bucket", mixed, "doc_id", "mixed")
     unsettled = lookup_side(unsettled.select("doc_id", "class_id").distinct())
     postings = _postings(texts.join(unsettled, "doc_id"), similarity.shingling)
     prefixes = _prefixes(postings, similarity)
@@ -146,11 +143,7 @@ def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids whose texts are similar enough.
-
-    The second id may be a hub. It is joined last, when its rows weigh what they cost, so that the
-    skew join of adaptive execution splits them.
-    """
+    """The pairs of ids whose texts are similar enough. The second id may be a very common hub."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,13 +152,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 found = similarity.shingling.similarities(chunk["text"], chunk["other_text"])
                 yield chunk.select(["doc_id", "other"]).filter(found >= similarity.threshold)
 
-    return (
-        pairs.toDF("doc_id", "other")
-        .distinct()
-        .join(texts, "doc_id")
-        .join(texts.toDF("other", "other_text"), "other")
-        .mapInArrow(verify, "doc_id long, other long")
-    )
+    pairs = materialize(pairs.toDF("doc_id", "other").distinct())
+    others = texts.toDF("other", "other_text")
+    both = join_in_lanes(pairs.join(texts, "doc_id"), others, pairs.select("other"), "doc_id")
+    return both.mapInArrow(verify, "doc_id long, other long")
 
 
 def _postings(texts: DataFrame, shingling: Shingling) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on a key that holds a third of the rows, when nothing may be broadcast."""
+"""Joins on a key that holds a third of the rows, when the sides are too large to broadcast."""
 
 from collections import Counter
 
@@ -25,7 +25,7 @@ def rows(spark, monkeypatch):
 
 def assert_balanced(joined, value, hot_value):
     tasks = joined.select(F.spark_partition_id(), value).collect()
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert len(tasks) == ROWS and sum(row[1] == hot_value for row in tasks) == ROWS // 3
     assert max(Counter(task for task, _ in tasks).values()) < ROWS // 10
 
@@ -35,6 +35,13 @@ def test_group_values_reach_a_hot_group_in_many_tasks(rows):
     assert_balanced(sized, "size", ROWS // 3)
 
 
+def test_a_wide_row_is_copied_to_the_lanes_of_its_hot_key(rows, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 100)
+    table = rows.select("key").distinct().withColumn("text", F.concat(F.lit("of "), "key"))
+    joined = groups.join_in_lanes(rows, table, rows.select("key"), spread_by="id")
+    assert_balanced(joined, "text", "of 0")
+
+
 def test_verdicts_reach_a_hot_host_in_many_tasks(rows):
     signals = rows.toDF("doc_id", "source").withColumns(dict.fromkeys(quality.SIGNALS, F.lit(0)))
     assert_balanced(quality.with_verdicts(signals), "host", "0")

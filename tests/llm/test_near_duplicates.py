@@ -138,6 +138,7 @@ ODD_ROWS = [
     (5, "Two  WORDS"),
     (5, "Two  WORDS"),
     (6, "other words"),
+    (6, "two words"),
     (None, "two words"),
     (8, prose(60_000, "long")),
     (-7, edited(prose(60_000, "long"), 500, 0)),
@@ -146,7 +147,7 @@ ODD_ROWS = [
 
 def test_odd_rows_get_their_classes(spark):
     rows = with_clashing_columns(documents(spark, ODD_ROWS), "class_id", "node", "bucket")
-    classes = [1, 1, 1, 4, 4, 4, 4, 6, None, -7, -7]
+    classes = [1, 1, 1, 4, 4, 4, 4, 6, 6, None, -7, -7]
     assert_same_rows(
         with_duplicate_class(rows).select("doc_id", "class_id", "node"),
         [(row[0], first, "mine") for row, first in zip(ODD_ROWS, classes)],
@@ -155,10 +156,10 @@ def test_odd_rows_get_their_classes(spark):
 
 def test_one_row_of_each_class_stays(spark):
     rows = documents(spark, ODD_ROWS).select("text", "doc_id")
-    rows = with_clashing_columns(rows, "n_rows", "class_id")
+    rows = with_clashing_columns(rows, "n_rows", "class_id", "node", "repeated_id")
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [ODD_ROWS[n] for n in (0, 3, 7, 8, 10)])
+    assert_same_rows(kept.select("doc_id", "text"), [ODD_ROWS[n] for n in (0, 3, 7, 9, 11)])
 
 
 def test_no_documents_give_no_classes(spark):
