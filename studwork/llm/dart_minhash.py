@@ -24,7 +24,7 @@ SPARE_HITS_PER_COORDINATE = 2
 
 
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
-    """For each set (rows) and coordinate (columns), the fingerprint of the earliest dart to hit it."""
+    """For each set (rows) and coordinate (columns), the fingerprint of the earliest hit."""
     owners, masses = sets.owners(), sets.masses()
     earliest = np.full((len(masses), size), np.inf)
     fingerprints = np.zeros((len(masses), size), np.uint64)
@@ -78,7 +78,7 @@ def _hits(
 def _darts_in_rectangles(
     seeds: np.ndarray, widths: np.ndarray, heights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The darts in a corner of each seed's grid of unit cells: rectangle, height and fingerprint."""
+    """The rectangle, height and fingerprint of each dart in a corner of a seed's unit grid."""
     columns = np.ceil(widths).astype(np.int64)
     rectangle, cell = enumerate_runs(columns * np.ceil(heights).astype(np.int64))
     row, column = np.divmod(cell, columns[rectangle])

@@ -36,7 +36,8 @@ class LanguageModel:
             codes, distinct = pd.factorize(keys, size_hint=1 << 16)
             present = np.flatnonzero(np.diff(offsets))
             for total, tree in zip(bits, self.trees.values()):
-                total[present] += np.add.reduceat(tree.code_lengths(distinct)[codes], offsets[present])
+                per_byte = tree.code_lengths(distinct)[codes]
+                total[present] += np.add.reduceat(per_byte, offsets[present])
         return bits
 
     def predict(self, texts: pa.Array) -> pa.StructArray:

@@ -48,10 +48,9 @@ def find_licenses(
     spark = documents.sparkSession
     hits = materialize(_hits(documents, _template_grams(spark, templates)))
     spans = _verified(_merged_diagonals(hits.where("template IS NOT NULL"), max_gap))
+    matches = F.collect_list(F.struct("start", "end", "label", "template", "coverage"))
     found = spans.groupBy(F.struct(*DOCUMENT).alias("document")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "label", "template", "coverage"))).alias(
-            "licenses"
-        )
+        F.sort_array(matches).alias("licenses")
     )
     ends = hits.where("template IS NULL").withColumn("document", F.struct(*DOCUMENT))
     return ends.join(found, "document", "left").select(
@@ -69,8 +68,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         if len(words) < SHORT_GRAM:
             raise ValueError(f"A template needs at least {SHORT_GRAM} words: {text!r}")
         k = LONG_GRAM if len(words) >= LONG_GRAM else SHORT_GRAM
-        for place in range(len(words) - k + 1):
-            rows.append((number, label, len(words), min_coverage, k, place, words[place : place + k]))
+        about = number, label, len(words), min_coverage, k
+        rows += [(*about, place, words[place : place + k]) for place in range(len(words) - k + 1)]
     if len(rows) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
     columns = "template int, label string, size int, min_coverage double, k int, template_place int"
@@ -78,7 +77,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _hits(documents: DataFrame, grams: DataFrame) -> DataFrame:
-    """The runs that documents share with templates, and one row for the place where each text ends."""
+    """The runs that documents share with templates, and a row for where each text ends."""
     lowered = F.translate(whole_text("text"), ascii_uppercase, ascii_lowercase)
     # The null after the last word marks the end, so that texts without a hit keep a row.
     words = F.array_append(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.lit(None))
@@ -93,8 +92,9 @@ def _hits(documents: DataFrame, grams: DataFrame) -> DataFrame:
     )
     wanted = [F.get("gram", i) for i in range(LONG_GRAM)]
     same_words = [word.isNull() | (word == F.col(name)) for word, name in zip(wanted, names)]
+    same_hash = F.col("hash") == F.xxhash64("k", *wanted)
     return (
-        runs.join(F.broadcast(grams), [F.col("hash") == F.xxhash64("k", *wanted), *same_words], "left")
+        runs.join(F.broadcast(grams), [same_hash, *same_words], "left")
         .where("template IS NOT NULL OR word_0 IS NULL AND variant = 0")
         .drop("variant", "hash", "gram", *names)
     )
@@ -137,7 +137,7 @@ def _verified(bands: DataFrame) -> DataFrame:
 
 
 def aligned_span(votes: Iterable[tuple[int, int]], k: int) -> tuple[int, int, int]:
-    """The start, end and matched words of the longest chain of votes that is in order on both sides.
+    """The start, end and matched words of the longest chain of votes that rises on both sides.
 
     A vote is the place of a run of ``k`` words in the document and its place in the template.
     """

@@ -11,12 +11,11 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studwork.llm import pii_parsers as parsers
 from studwork.llm.columns import map_texts
 from studwork.llm.pii_parsers import Parser, after_cue
-from studwork.llm.spans import SPAN_FIELDS, mask_spans
+from studwork.llm.spans import SPAN_FIELDS, masked
 from studwork.operators.frames import with_column_once
 
 
@@ -128,13 +127,4 @@ def mask_personal_data(
 
     Texts without any, null and empty ones included, stay exactly as they are.
     """
-    scanner = Scanner(detectors)
-
-    def mask_if_needed(original: str) -> str | None:
-        spans = scanner.find(original)
-        return mask_spans(original, spans) if spans else None
-
-    def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([mask_if_needed(text) for text in texts.to_pylist()], pa.string())
-
-    return documents.withColumn(text, F.coalesce(map_texts(text, mask, "string"), text))
+    return documents.withColumn(text, masked(text, Scanner(detectors).find))

@@ -20,7 +20,7 @@ from studwork.sources.scratch import staged
 
 SYMBOLS = b"#*$%&|<>"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-# The prior weighs at least as much as a uniform one, and never so much that no host can outweigh it.
+# The prior weighs at least as much as a uniform one, and never more than a large host.
 PRIOR_DOCUMENTS = (2.0, 1000.0)
 # The host of a URL, or a bare host name, without a user, "www." or a port.
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
@@ -74,7 +74,7 @@ def with_signals(documents: DataFrame, text: str = "text") -> DataFrame:
 def with_verdicts(
     signals: DataFrame, rules: QualityRules = QualityRules(), source: str = "source"
 ) -> DataFrame:
-    """Add failed_rules, host, host_failure_rate (shrunk), host_rejected and kept to rows of signals.
+    """Add failed_rules, host, host_failure_rate (shrunk), host_rejected and kept to signals.
 
     A document is kept if it breaks no rule and its host is not rejected; a value exactly at a
     limit passes. ``source`` holds URLs or host names. Without one, a document has no host and is

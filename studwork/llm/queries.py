@@ -51,7 +51,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the kinds known by form, and all spans."""
+    """Each document's personal data: counts and a digest of the four formats, and all spans."""
     kinds = [detector.kind for detector in pii.FORMAT_DETECTORS]
     by_form = F.filter("personal_data", lambda datum: datum.kind.isin(kinds))
     return pii.with_personal_data(_documents(spark, folder)).select(
@@ -60,7 +60,7 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best matches, among all other embeddings, of each one whose id is divisible by 100."""
+    """The ten best matches, among all others, of each embedding whose id is divisible by 100."""
     vectors = vector_search.quantize(read_corpus_table(spark, folder, "embeddings"))
     return vector_search.top_matches(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
 
@@ -69,10 +69,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer = tokenization.load_tokenizer()
     encoded = tokenization.with_token_ids(_documents(spark, folder), tokenizer).drop("text")
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return tokenization.with_decoded_text(encoded, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -107,7 +108,10 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, from a model that never saw the third of them that is held out."""
+    """Each document's language, from a model that never saw the third of them that is held out.
+
+    A document without an id is not learned from either, and its ``held_out`` is null.
+    """
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     documents = _documents(spark, folder, "lang").withColumn("held_out", fold == HELD_OUT_FOLD)
     model = language.train_languages(documents.where("NOT held_out"))
@@ -117,7 +121,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licenses: where it names a common family, all labels, and the best coverage."""
+    """Each document's licenses: where it names a common family, all labels and a score."""
     family_names = [TEMPLATES.index(template) for template in FAMILY_NAMES]
     named = F.filter("licenses", lambda match: match.template.isin(family_names))
 

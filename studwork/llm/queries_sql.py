@@ -20,6 +20,7 @@ FROM scores
 QUALIFY rank <= 10
 """
 
+# For sources that are plain host names.
 QUALITY_VERDICTS = r"""
 WITH texts AS (
     SELECT
@@ -37,7 +38,8 @@ triples AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1), range(3) r(step)
+    FROM (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1),
+        range(3) r(step)
     GROUP BY doc_id
 ),
 judged AS (
@@ -68,14 +70,15 @@ prior AS (
         avg(rate) AS mean,
         (nullif(var_samp(rate), 0) / (mean * (1 - mean)) - avg(1 / n)) / nullif(1 - avg(1 / n), 0)
             AS correlation,
-        CASE WHEN correlation > 1 / 1001 THEN greatest(2, 1 / correlation - 1) ELSE 1000 END AS weight
+        if(correlation > 1 / 1001, greatest(2, 1 / correlation - 1), 1000) AS weight
     FROM hosts
 ),
 verdicts AS (
     SELECT
         host,
         (n * rate + weight * mean) / (n + weight) AS shrunk,
-        shrunk - 2 * sqrt(shrunk * (1 - shrunk) / (n + weight + 1)) > greatest(0.5, mean) AS rejected
+        sqrt(shrunk * (1 - shrunk) / (n + weight + 1)) AS deviation,
+        shrunk - 2 * deviation > greatest(0.5, mean) AS rejected
     FROM hosts, prior
 )
 SELECT

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from studwork.llm.columns import map_texts
 from studwork.llm.layers import Span, unwrap
-from studwork.llm.spans import SPAN_FIELDS
+from studwork.llm.spans import SPAN_FIELDS, masked
 from studwork.operators.frames import with_column_once
 
 OPAQUE = "opaque"
@@ -75,6 +77,16 @@ def with_secrets(
     return with_column_once(documents, "secrets", map_texts(text, scan, returns))
 
 
+def mask_secrets(
+    documents: DataFrame, text: str = "text", rules: Sequence[SecretRule] = RULES
+) -> DataFrame:
+    """The same rows and columns, with each secret replaced by a mark such as ``[ACCESS]``.
+
+    Texts without any, null and empty ones included, stay exactly as they are.
+    """
+    return documents.withColumn(text, masked(text, partial(find_secrets, rules=rules)))
+
+
 def find_secrets(
     text: str, rules: Sequence[SecretRule] = RULES, allowance: int = DECODING_ALLOWANCE
 ) -> list[Secret]:
@@ -105,7 +117,7 @@ def find_secrets(
 
     return [
         Secret(kinds[number], code_point(start), code_point(end), found[start, end, number])
-        for start, end, number in sorted(_uncovered(found))
+        for start, end, number in sorted(_uncovered(found), key=itemgetter(0, 2, 1))
     ]
 
 

@@ -66,7 +66,7 @@ class Shingling:
         return WeightedSets(np.searchsorted(firsts, offsets), shingles[firsts], weights)
 
     def similarities(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
-        """The weighted Jaccard similarity of each text with the one in the same row of ``others``."""
+        """The weighted Jaccard similarity of each text with the other text of its row."""
         distinct = pa.concat_arrays([texts, others]).dictionary_encode()
         left, right = distinct.indices.to_numpy().reshape(2, -1)
         sets = self.sets(distinct.dictionary)

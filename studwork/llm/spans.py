@@ -1,10 +1,13 @@
 """Stretches of a text that a scan has found, counted in code points with the end exclusive."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from studwork.llm.columns import map_texts
+
 SPAN_FIELDS = "kind: string, start: long, end: long"
 
 
@@ -18,6 +21,19 @@ def mask_spans(text: str, spans: Iterable[Sequence]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def masked(text: Column | str, find: Callable[[str], Sequence[Sequence]]) -> Column:
+    """The text with the spans that ``find`` gives masked. Without any it stays as it is."""
+
+    def mask_if_needed(original: str) -> str | None:
+        spans = find(original)
+        return mask_spans(original, spans) if spans else None
+
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(mask_if_needed, texts.to_pylist())), pa.string())
+
+    return F.coalesce(map_texts(text, mask, "string"), text)
+
+
 def listed(spans: Column | str) -> Column:
     """An array of spans as ``kind:start:end``, joined by commas."""
     items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

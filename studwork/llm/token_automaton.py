@@ -68,7 +68,8 @@ class TokenAutomaton:
     def spell(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The labels of the tokens' arcs as bytes and offsets. An unknown token spells nothing."""
         unknown = len(self.labels) - 1
-        return bytes_of(self.labels.take(np.where(tokens < 0, unknown, np.minimum(tokens, unknown))))
+        tokens = np.where(tokens < 0, unknown, np.minimum(tokens, unknown))
+        return bytes_of(self.labels.take(tokens))
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The list of tokens of each word, none of which may be empty."""

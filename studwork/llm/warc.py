@@ -74,12 +74,14 @@ def mark_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    content = F.when(F.length("payload") >= min_payload_bytes, F.unhex(F.sha2("payload", 256)))
+    is_large = F.length("payload") >= min_payload_bytes
+    content = F.when(is_large, F.unhex(F.sha2("payload", 256)))
     records = records.withColumns({"content": content, "lane": lane_of("page_id", "url")})
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     originals = (
-        records.groupBy("content")
-        .agg(first.alias("first"), F.count("content").alias("n"), F.collect_set("lane").alias("lanes"))
+        records.where(is_large)
+        .groupBy("content")
+        .agg(first.alias("first"), F.count("*").alias("n"), F.collect_set("lane").alias("lanes"))
         .where("n > 1")
         .selectExpr("content", "explode(lanes) AS lane", "first.page_id AS id", "first.url AS at")
     )
@@ -99,7 +101,7 @@ def write_archives(
     captured_at: datetime | None = None,
     level: int = COMPRESSION_LEVEL,
 ) -> DataFrame:
-    """Write the rows of ``mark_revisits`` to an empty folder, and return each file's path and count.
+    """Write the rows of ``mark_revisits`` to an empty folder; list the files and their records.
 
     Each partition becomes one archive, which gets its name only once it is complete; a retried task
     replaces it whole. ``_SUCCESS`` marks the folder as finished, also if there were no rows. Spaces
@@ -151,7 +153,8 @@ def read_archives(
     least, most = SPLIT_BYTES
     step = split_bytes or min(most, max(least, ceil(total / spark.sparkContext.defaultParallelism)))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step)))
-    ranges = archives.withColumn("start", starts).repartitionByRange(ceil(total / step), "path", "start")
+    ranges = archives.withColumn("start", starts)
+    ranges = ranges.repartitionByRange(ceil(total / step), "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
@@ -193,16 +196,19 @@ def _target_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f<>]", lambda unsafe: quote(unsafe[0]), url or "about:blank")
 
 
-def _read_range(path: str, size: int, start: int, end: int, strict: bool) -> Iterator[pa.RecordBatch]:
+def _read_range(
+    path: str, size: int, start: int, end: int, strict: bool
+) -> Iterator[pa.RecordBatch]:
     file_system, location = locate(path)
     with io.BufferedReader(file_system.open_input_file(location), BUFFER_BYTES) as file:
         rows, held = [], 0
         for member in Archive(file, size).members(start, end):
             if strict and member.fields is None:
                 raise ValueError(f"{path} has no sound WARC record at byte {member.offset}")
-            place = {"path": path, "offset": member.offset, "stored_bytes": member.end - member.offset}
+            stored_bytes = member.end - member.offset
+            place = {"path": path, "offset": member.offset, "stored_bytes": stored_bytes}
             rows.append(place | _describe(member))
-            held += len(member.block) + place["stored_bytes"]
+            held += len(member.block) + stored_bytes
             if held >= CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
                 rows, held = [], 0

@@ -24,8 +24,10 @@ def character_kinds() -> np.ndarray:
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def kind_of(character: str) -> int:
-        examples = {"\t": WHITESPACE, "x": LETTER, "1": NUMBER}
-        return next((k for known, k in examples.items() if len(split(known + character)) == 1), OTHER)
+        for example, kind in {"\t": WHITESPACE, "x": LETTER, "1": NUMBER}.items():
+            if len(split(example + character)) == 1:
+                return kind
+        return OTHER
 
     kinds = np.full(CODE_POINTS, OTHER, np.uint8)
     for points in CLASSIFIED_RANGES:

@@ -69,5 +69,6 @@ def assert_matches_statement(result: DataFrame, folder: str, table: str, stateme
         connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         expected: pa.Table = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

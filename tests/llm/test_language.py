@@ -48,7 +48,8 @@ def textbook_bits(training, text, order):
 @pytest.fixture(scope="module")
 def model(spark):
     ignored = [(7, None, "xx"), (8, "", "xx"), (9, "unlabelled", None), EXAMPLES[0]]
-    return train_languages(with_clashing_columns(documents(spark, EXAMPLES + ignored), "draw", "place"))
+    examples = documents(spark, EXAMPLES + ignored)
+    return train_languages(with_clashing_columns(examples, "draw", "place"))
 
 
 def test_code_lengths_are_those_of_textbook_ppm_across_windows(model, monkeypatch):
@@ -108,5 +109,6 @@ def test_held_out_documents_get_their_language(spark, sample_folder):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(n, prose(50, n), "leak" if is_held_out(n) else "en") for n in range(30)]
-    result = queries.language_predictions(spark, in_folder(tmp_path, documents=documents(spark, rows)))
+    folder = in_folder(tmp_path, documents=documents(spark, rows))
+    result = queries.language_predictions(spark, folder)
     assert {row.lang_pred for row in result.collect()} == {"en"}

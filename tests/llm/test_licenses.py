@@ -37,8 +37,9 @@ def named_families(doc_id, text):
         for start in range(len(words))
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
-    starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    starts, labels = [start for start, _ in places], sorted({label for _, label in places})
+    ends = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), *ends, ",".join(labels)
 
 
 def test_the_query_finds_every_place_that_names_a_family(spark, sample_folder, tmp_path):

@@ -87,7 +87,8 @@ def test_numbers_side_by_side_are_all_masked(card):
     for data in permutations([card, card, "+1 (555) 555-0100", "192.0.2.14"], 3):
         text = f"see {' '.join(data)} now"
         assert not digits_of(mask_spans(text, SCANNER.find(text))), text
-    assert [span.kind for span in SCANNER.find(f"{card} or +1 555 555 0100 12")] == ["card", "phone"]
+    standing_alone = SCANNER.find(f"{card} or +1 555 555 0100 12")
+    assert [span.kind for span in standing_alone] == ["card", "phone"]
 
 
 @pytest.mark.parametrize(
@@ -112,7 +113,8 @@ def test_look_alikes_are_left_alone(text):
 
 def test_odd_rows_are_scanned_whole(spark):
     texts = [*ODD_TEXTS, "@1." * 100_000, "é " * 500_000 + "ann@mail.example"]
-    rows = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "personal_data")
+    rows = documents(spark, [(None, text) for text in texts])
+    rows = with_clashing_columns(rows, "personal_data")
     scanned = with_personal_data(rows)
     assert scanned.columns == rows.columns
     assert_same_rows(scanned.select("personal_data.start"), [([],)] * 10 + [([1_000_000],)])

@@ -16,11 +16,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-CLEAN = [(n, prose(120 + 40 * n, n, language), language) for n, language in enumerate(["en", "de"] * 6)]
+CLEAN = [(n, prose(120 + 40 * n, n, lang), lang) for n, lang in enumerate(["en", "de"] * 6)]
 CLEAN += [(12, prose(90, "unlabelled"), None, None), (13, prose(30_000, "long"), "en")]
 WITH_ADDRESS = (20, f"{prose(70, 20)} ann@mail.example {prose(9, 21)}")
 MASKED = (20, WITH_ADDRESS[1].replace("ann@mail.example", "[EMAIL]"))
-POOR = [(30, None), (31, "too short"), (32, "buy now please " * 40), (33, "#$ ".join(map(str, range(80))))]
+POOR = [(30, None), (31, "too short"), (32, "buy now please " * 40)]
+POOR += [(33, "#$ ".join(map(str, range(80))))]
 NO_LANGUAGE = [
     (40, " ".join(str(n * n) for n in range(10, 90)), None),
     (41, " ".join(chr(0x4E00 + 7 * n) + chr(0x6E00 + n) for n in range(80)), None),
@@ -76,10 +77,13 @@ def test_a_stopped_run_goes_on_behind_its_last_stage(spark, tmp_path, store, mon
     assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == {0, 1, 2, 3}
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), list(zip(corpus_pipeline.STAGES, [0, 5, 9, 9, 57])))
+@pytest.mark.parametrize(
+    ("stage", "rows_left"),
+    [("quality_rules", 0), ("language_id", 5), ("near_dedup", 9), ("pii", 9), ("packing", 57)],
+)
 def test_a_stage_takes_rows_that_are_null_but_for_their_text(spark, stage, rows_left):
     docs = documents(spark, [(None, text, None, None) for text in ODD_TEXTS])
-    assert len(stage[1](spark, docs, "").collect()) == rows_left
+    assert len(dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()) == rows_left
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -26,7 +26,7 @@ def signals_of(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     triples = list(zip(words, words[1:], words[2:]))
     times = Counter(triples)
-    repeated = {n + step for n, triple in enumerate(triples) if times[triple] > 1 for step in range(3)}
+    repeated = {n + step for n, run in enumerate(triples) if times[run] > 1 for step in range(3)}
     counts = len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text))
     return *counts, len(lines), len(lines) - len(set(lines)), len(repeated)
 
@@ -41,7 +41,7 @@ def corpus(spark, pages):
 
 def test_signals_equal_counting_by_hand(spark):
     draw = random.Random(3)
-    pieces = ["a", "a ", "b ", "é🚀", " ", "\n", "\r", "\x0b", "\x1c", "\xa0", " ", "#", "<|"]
+    pieces = ["a", "a ", "b ", "é🚀", " ", "\n", "\r", "\x0b", "\x1c", "\xa0", "\u2028", "#", "<|"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(3_000)]
     texts += [*ODD_TEXTS, prose(250_000, "long")]
     result = with_signals(numbered(spark, texts)).select("doc_id", *SIGNALS)
@@ -75,14 +75,16 @@ def test_only_a_host_with_enough_failures_takes_its_good_documents_along(spark,
 
     sound = {row.host: row for row in result.where("failed_rules = ''").collect()}
     assert [host for host, row in sound.items() if not row.kept] == ["spam.example"]
-    assert sound["tiny.example"].host_failure_rate < 0.6 < 0.9 < sound["spam.example"].host_failure_rate
+    assert sound["tiny.example"].host_failure_rate < 0.6
+    assert sound["spam.example"].host_failure_rate > 0.9
 
 
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     draw = random.Random(4)
     sizes = [draw.randint(1, 60) for _ in range(5_000)]
     tallies = [(size, draw.binomialvariate(size, draw.betavariate(2, 8))) for size in sizes]
-    prior = fit_prior(literal_rows(spark, [*tallies, (10**9, 10**9)], "documents long, failures long"))
+    with_one_giant = [*tallies, (10**9, 10**9)]
+    prior = fit_prior(literal_rows(spark, with_one_giant, "documents long, failures long"))
     assert (prior.mean, prior.weight) == pytest.approx((0.2, 10), rel=0.1)
 
 

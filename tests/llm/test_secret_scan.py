@@ -15,13 +15,14 @@ import pytest
 import zstandard
 
 from studwork.llm import layers, queries
-from studwork.llm.secret_scan import Secret, find_secrets, with_secrets
+from studwork.llm.secret_scan import Secret, find_secrets, mask_secrets, with_secrets
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, read_rows, with_clashing_columns
 
 KEY = "AKIA" + "MADEUP0123456789"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -78,7 +79,7 @@ def test_a_finding_names_its_encodings_from_the_outside_in():
 
 def test_spans_in_decoded_text_cover_only_the_secret():
     assert found_texts("a%20b password%3Dmadeup1&c") == [("assign", "password%3Dmadeup1")]
-    assert found_texts("ｔｏｋｅｎ=made​up1 x") == [("assign", "ｔｏｋｅｎ=made​up1")]
+    assert found_texts("ｔｏｋｅｎ=made\u200bup1 x") == [("assign", "ｔｏｋｅｎ=made\u200bup1")]
     twice_quoted = json.dumps(json.dumps({"secret": "madeup1", "more": 1}))
     assert found_texts(twice_quoted) == [("assign", 'secret\\": \\"madeup1')]
 
@@ -131,6 +132,12 @@ def test_odd_rows_are_scanned_whole(spark):
     assert with_secrets(numbered(spark, [])).isEmpty()
 
 
+def test_masking_replaces_plain_and_encoded_secrets(spark):
+    texts = [None, f"é {KEY} and {WRAPPERS['base64 gzip'](b'token: madeup1').decode()}."]
+    result = mask_secrets(numbered(spark, texts)).select("text")
+    assert_same_rows(result, [(None,), ("é [ACCESS] and [ASSIGN].",)])
+
+
 def test_the_query_counts_and_digests_the_plain_secrets(spark, sample_folder):
     def expected(row):
         spans = plain_spans(row["text"] or "")

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, read_rows, with_cla
 def random_merges(seed):
     draw, labels, merges = random.Random(seed), [b"a", b"b"], []
     while len(merges) < 12:
-        left, right = draw.choices(range(len(labels)), [1 / len(label) ** 2 for label in labels], k=2)
+        short_first = [1 / len(label) ** 2 for label in labels]
+        left, right = draw.choices(range(len(labels)), short_first, k=2)
         if labels[left] + labels[right] not in labels:
             merges.append(Merge(left, right, len(labels)))
             labels.append(labels[left] + labels[right])
@@ -58,8 +59,9 @@ def test_merges_out_of_order_and_other_kinds_of_tokenizer_are_refused():
 
 
 def test_awkward_texts_encode_as_in_the_library(tokenizer, library_tokenizer):
-    pieces = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\t", "\xa0", "　", "\x85", "\x1c"]
-    pieces += ["a", "é", "1", "²", "!", "<|endoftext|>", "<|endof", "text|>", "漢", "😀", "́", "="]
+    pieces = ["'", "s", "t", "re", "ll", "S", "a", "é", "1", "²", "!", "漢", "😀", "\u0301", "="]
+    pieces += [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85", "\x1c"]
+    pieces += ["<|endoftext|>", "<|endof", "text|>"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 10))) for _ in range(20_000)]
     points = [*range(0, 0xD800, 3), *range(0xE000, 0x34000, 7), *range(0x34000, 0x110000, 997)]

@@ -54,7 +54,8 @@ def test_components_are_floored_and_unusable_vectors_left_out(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = enumerate([[0.5, -0.0001, 0.0009], [], *unusable])
     embeddings = literal_rows(spark, rows, "vec_id long, embedding array<float>")
-    assert_same_rows(quantize(with_clashing_columns(embeddings, "vector")), [(0, [512, -1, 0]), (1, [])])
+    quantized = quantize(with_clashing_columns(embeddings, "vector"))
+    assert_same_rows(quantized, [(0, [512, -1, 0]), (1, [])])
 
 
 def test_odd_rows_count_once_or_not_at_all(spark):

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from hashlib import sha1
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PythonException
@@ -16,7 +17,7 @@ from studwork.operators.frames import literal_rows
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import in_folder, prose, read_rows, with_clashing_columns
 
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01T00:00:00Z"}
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01"}
 
 
 def pages(spark, rows):
@@ -29,14 +30,14 @@ def record(block, level=6):
 
 def read_in_splits(data, step):
     archive = Archive(io.BytesIO(data), len(data))
-    starts = range(0, len(data), step)
-    return [member for start in starts for member in archive.members(start, min(start + step, len(data)))]
+    ranges = pairwise([*range(0, len(data), step), len(data)])
+    return [member for start, end in ranges for member in archive.members(start, end)]
 
 
 def expected_records(rows):
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        first = min(other for other, _, same in rows if (same or "") == (html or "") and other is not None)
+        first = min({other for other, _, same in rows if (same or "") == (html or "")} - {None})
         kind = ("response", None) if page_id == first else ("revisit", first)
         yield page_id, len(payload), base64.b32encode(sha1(payload).digest()).decode(), *kind
 
