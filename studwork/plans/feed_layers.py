@@ -46,7 +46,7 @@ def read_raw(store: TableStore, table: str | None = None, week: date | None = No
 
 def land_files(files: DataFrame, store: TableStore) -> DataFrame:
     """Add to the raw layer the files that it does not hold yet, and return the whole layer."""
-    append_raw(_from_new_files(feed.distinct_files(files), store, RAW), store)
+    append_raw(feed.distinct_files(_from_new_files(files, store, RAW)), store)
     return read_raw(store)
 
 
@@ -86,7 +86,12 @@ def _folder_of(table_name: Column) -> Column:
 
 
 def _from_new_files(rows: DataFrame, store: TableStore, layer: str) -> DataFrame:
-    if not store.exists(layer):
+    """The rows of files that a layer lacks. Its ledger catches up on new batches first."""
+    ledger = f"{layer}_files"
+    written, entered = (max(store.commits(name), default=-1) for name in (layer, ledger))
+    if written < 0:
         return rows
-    known_files = store.read_appended(layer, "file_id bigint").select("file_id").distinct()
-    return rows.join(known_files, "file_id", "anti")
+    if entered < written:
+        batches = store.read_appended(layer, "file_id bigint", after=entered)
+        store.append(ledger, batches.select("file_id").distinct(), written)
+    return rows.join(store.read_appended(ledger), "file_id", "anti")

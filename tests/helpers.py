@@ -37,10 +37,9 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS FROM '{source}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return connection.sql(statement).to_arrow_table()
 
 
