@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from studwork.llm.arrays import binary_array, enumerate_runs, list_lengths, offsets_of
 from studwork.llm.best_fit import Placement, plan_best_fit
 from studwork.llm.columns import text_chunks, whole_text
-from studwork.llm.tokenization import ENCODING_CHUNK_BYTES, Tokenizer
+from studwork.llm.tokenization import Tokenizer
 from studwork.operators.frames import literal_rows
 from studwork.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, batch in (batch.columns for batch in batches):
-            for rows in text_chunks(batch, limit=ENCODING_CHUNK_BYTES):
+            for rows in text_chunks(batch):
                 owners, columns = _cut(tokenizer.encode(batch[rows]), capacity, end_id)
                 yield pa.record_batch([doc_ids[rows].take(owners), *columns], schema.names)
 

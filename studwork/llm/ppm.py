@@ -13,13 +13,15 @@ import pyarrow as pa
 from studwork.llm.arrays import bytes_of
 
 MAX_ORDER = 6
-WINDOW_BYTES = 2 << 20
+WINDOW_BYTES = 768 << 10
 
 
-def shortened(keys, order):
+def shortened(keys: np.ndarray, order: int | np.ndarray) -> np.ndarray:
     """The keys of the same grams with only the last ``order`` bytes of their contexts."""
     lead = 1 << 8 * (order + 1)
-    return keys & lead - 1 | lead
+    keys = keys & lead - 1
+    keys |= lead
+    return keys
 
 
 def gram_windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

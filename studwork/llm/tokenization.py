@@ -18,8 +18,6 @@ from studwork.llm.token_automaton import NO_TOKEN, Merge, TokenAutomaton, compil
 from studwork.llm.word_split import WordSplitter, character_kinds
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Each distinct word of a chunk is encoded once, so chunks are larger than for other operators.
-ENCODING_CHUNK_BYTES = 4 << 20
 DECODING_CHUNK_TOKENS = 1 << 18
 
 # Bytes that a vocabulary writes as themselves; the others take the characters from U+0100 on.
@@ -38,7 +36,7 @@ class Tokenizer:
     automaton: TokenAutomaton
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text. Each distinct word among them is encoded once."""
         data, offsets = bytes_of(texts)
         word_offsets = self.splitter.word_offsets(data, offsets)
         words = binary_array(data, word_offsets).dictionary_encode()
@@ -59,7 +57,7 @@ def with_token_ids(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") ->
     A null or empty text has no ids. The string of a special token in a text becomes that token.
     Each row is encoded on its own, so repeated rows stay repeated, and nothing is shuffled.
     """
-    ids = map_texts(text, tokenizer.encode, "array<int>", ENCODING_CHUNK_BYTES)
+    ids = map_texts(text, tokenizer.encode, "array<int>")
     return rows.withColumn("token_ids", ids)
 
 
