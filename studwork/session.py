@@ -15,7 +15,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+# Recordings and documents are wide rows. Arrow batches of the default size keep hundreds of
+# megabytes of an executor's memory outside its heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -44,6 +49,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and restore the earlier ones after it."""

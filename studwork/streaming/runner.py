@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from studwork.session import is_local, session_settings
+from studwork.session import is_local, left_unset, session_settings
 from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
 
@@ -65,4 +65,4 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return left_unset(spark, defaults)
