@@ -9,7 +9,8 @@ rows give no rows.
 """
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,35 @@ from studwork.llm import language, near_duplicates, packing, pii, quality
 from studwork.llm.tables import read_corpus_table
 from studwork.llm.tokenization import load_tokenizer
 from studwork.operators.profiling import row_counts
-from studwork.session import build_session
+from studwork.session import SMALL_BATCHES, build_session, left_unset, session_settings
 from studwork.sources.scratch import materialize_result, scratch_scope
 from studwork.sources.store import TableStore
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 SEQUENCES = "sequences"
 MIN_LANGUAGE_SCORE = 0.5
 # A text that the best model cannot make smaller than its raw bytes is in none of the languages.
 MAX_BITS_PER_BYTE = 8.0
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the Arrow batches in which a stage's texts go to Python, unless the session does.
+
+    A stage's rows are computed after it has returned, so the setting has to stay behind. ``run``
+    and ``publish`` take it back when they end.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in left_unset(spark, SMALL_BATCHES).items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule or come from a rejected host.
 
@@ -38,6 +58,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.with_verdicts(signals).where("kept").select("document.*")
 
 
+@in_small_batches
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that the corpus is labelled with.
 
@@ -56,6 +77,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     )
 
 
+@in_small_batches
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of exact and near copies.
 
@@ -64,6 +86,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``, and correct n_chars where that happens.
 
@@ -76,6 +99,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return masked.select(document.alias("document")).select("document.*")
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give every piece, with its ids, a place in a training sequence.
 
@@ -101,13 +125,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stage's table is scratch data, and is removed as soon as the next one is written.
     """
 
-    def through(stages: Sequence[tuple]) -> DataFrame:
+    def through(stages: Sequence[tuple[str, Stage]]) -> DataFrame:
         if not stages:
             return read_corpus_table(spark, sf_dir, "documents")
         *earlier, (_, stage) = stages
         return materialize_result(spark, lambda: stage(spark, through(earlier), sf_dir))
 
-    return through(STAGES)
+    with session_settings(spark, left_unset(spark, SMALL_BATCHES)):
+        return through(STAGES)
 
 
 def publish(sf_dir: str, store: TableStore) -> DataFrame:
@@ -120,7 +145,7 @@ def publish(sf_dir: str, store: TableStore) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not store.exists(name):
-            with scratch_scope(spark):
+            with session_settings(spark, left_unset(spark, SMALL_BATCHES)), scratch_scope(spark):
                 store.replace(name, stage(spark, docs, sf_dir))
         docs = tables[name] = store.read(name)
     tables[SEQUENCES] = store.replace(SEQUENCES, packing.assemble_sequences(docs))
