@@ -49,7 +49,7 @@ _OPTIONS = {
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--location": {"help": "folder of the database (default: in Spark's warehouse)"},
     "--files": {"required": True, "help": "folder with one JSON file per recording"},
-    "--export": {"help": "folder for the files that a player loads"},
+    "--export": {"help": "new folder for the files that a player loads"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--licensed-ids": {"type": int, "nargs": "*", "default": LICENSED_THEME_IDS, "metavar": "ID"},
@@ -155,8 +155,8 @@ def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.export:
         cues = numbered_cues(store.read(PUBLISHED_ANNOTATIONS))
         documents = recording_files.annotation_documents(cues, uploads)
-        recording_files.write_recording_files(published, args.export)
-        recording_files.write_annotation_files(documents, args.export)
+        recording_files.write_recording_files(published, f"{args.export}/events")
+        recording_files.write_annotation_files(documents, f"{args.export}/annotations")
     return published
 
 

@@ -1,7 +1,7 @@
 """Reading and editing recorded browser sessions.
 
 A recording arrives as one row, so a window over its events never holds more than that row did.
-Dropping redelivered recordings leaves the rows partitioned by ``recording_id``, and the windows
+Dropping redelivered recordings leaves the events partitioned by ``recording_id``, and the windows
 in this package reuse that partitioning. Edits and cues meet events in a sorted sweep, never in a
 range join, so the work grows with their sum and not with their product.
 """

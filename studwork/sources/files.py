@@ -35,6 +35,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
 
 
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """The absolute path of a folder that may be filled: one that is missing or holds nothing."""
+    if find(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
+    return absolute(spark, folder)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, location = _locate(spark, path)

@@ -32,7 +32,7 @@ def read_recording_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_recording_files(recordings: DataFrame, folder: str) -> None:
-    """Write each recording's array to a file ``<shard>/<id>.json``, replacing any of that name."""
+    """Write each recording's array to a file ``<shard>/<id>.json`` in an empty folder."""
     write_texts(recordings, folder, _file_name("json"), "events_json")
 
 
@@ -78,7 +78,7 @@ def annotation_documents(cues: DataFrame, recordings: DataFrame) -> DataFrame:
 
 
 def write_annotation_files(documents: DataFrame, folder: str) -> None:
-    """Write ``annotation_documents`` to their files, replacing any of the same names."""
+    """Write ``annotation_documents`` to their files, in an empty folder."""
     write_texts(documents, folder, "file_name", "markdown")
 
 

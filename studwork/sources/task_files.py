@@ -46,8 +46,8 @@ def write_whole(file_system: FileSystem, path: str, parts: Iterable[bytes]) -> i
 
 
 def write_texts(rows: DataFrame, folder: str, name: Column | str, text: Column | str) -> None:
-    """Write each row's text as a UTF-8 file of its own, at the relative path ``name``."""
-    folder = files.absolute(rows.sparkSession, folder)
+    """Write each row's text as a UTF-8 file, at the path ``name`` in an empty folder."""
+    folder = files.empty_folder(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = locate(folder)

@@ -6,17 +6,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+RECENT_KEYS = 10_000
+
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once, by its non-null integer ``key``, however late a copy comes.
 
     Spark's streaming deduplication has no map-side step, so a flood of copies of one row would
-    all be shuffled to one task. They are thinned out first, within each Arrow batch.
+    all be shuffled to one task. So each task first drops those whose key it has just seen.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = np.empty(0, np.int64)
         for batch in batches:
-            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+            keys, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            is_new = ~np.isin(keys, recent)
+            recent = np.concatenate([recent, keys[is_new]])[-RECENT_KEYS:]
+            yield batch.take(first_places[is_new])
 
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])

@@ -71,7 +71,7 @@ def test_exported_recordings_go_from_files_to_files(run, tmp_path):
 
     assert "first demo.json" in run("import-recordings", "--files", tmp_path, "--input", tmp_path)
     run("recordings", "--input", tmp_path, "--output", tmp_path, "--export", tmp_path / "site")
-    [published] = (tmp_path / "site").glob("*/*.json")
+    [published] = (tmp_path / "site").glob("events/*/*.json")
     assert published.read_text() == '[{"data": {"text": "[REDACTED]"}, "timestamp": 1, "type": 2}]'
 
 
