@@ -108,9 +108,7 @@ def write_archives(
     and control characters in URLs are percent-encoded, and a missing URL becomes ``about:blank``.
     """
     spark = records.sparkSession
-    folder = files.absolute(spark, folder)
-    if files.find(spark, folder, "*"):
-        raise FileExistsError(f"{folder} is not empty")
+    folder = files.empty_folder(spark, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from studwork.session import SMALL_BATCHES
 from studwork.sources.scratch import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import (
@@ -86,5 +87,10 @@ def test_a_stage_takes_rows_that_are_null_but_for_their_text(spark, stage, rows_
     assert len(dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()) == rows_left
 
 
-def test_no_documents_give_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, in_folder(tmp_path, documents=numbered(spark, []))).isEmpty()
+def test_no_documents_give_no_pieces_and_the_session_keeps_its_settings(spark, tmp_path):
+    plain = spark.newSession()
+    for key in SMALL_BATCHES:
+        plain.conf.unset(key)
+    settings = plain.conf.getAll
+    assert corpus_pipeline.run(plain, in_folder(tmp_path, documents=numbered(spark, []))).isEmpty()
+    assert plain.conf.getAll == settings
