@@ -74,11 +74,13 @@ def play(
         for some in batched(reported, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
+    # The window obliges Spark to keep a recording in one task. A repartition would not: above a
+    # union it can be optimized away, and the union's sides are then merged in different ways.
     return (
         rows.withColumn("event_json", F.when(alters_screen(), F.col("event_json")))
         .drop("data")
-        .repartition("recording_id")
-        .sortWithinPartitions("recording_id", *order)
+        .withColumn("turn", F.row_number().over(up_to_here(*order)))
+        .sortWithinPartitions("recording_id", "turn")
         .mapInArrow(play_partition, schema)
     )
 

@@ -10,6 +10,7 @@ from studwork.operators.recordings import events, player
 from studwork.operators.recordings.page_tree import Page
 from studwork.operators.recordings.replay import replay_safe_cut
 from studwork.queries import recordings, recordings_sql
+from studwork.session import session_settings
 from studwork.sources.parquet import read_table
 from studwork.sources.schemas import RECORDING_TABLES
 from tests.awkward_tables import START, cue, edit, event, recording
@@ -201,6 +202,16 @@ def test_what_is_on_screen_equals_playing_by_hand(spark, played, empty_folder, q
     assert query(spark, empty_folder).isEmpty()
 
 
+def test_cues_meet_their_events_however_partitions_are_merged(spark, sample_folder):
+    unevenly_merged = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    with session_settings(spark, unevenly_merged):
+        nodes = tuples(recordings.log_page_replay(spark, sample_folder))
+    assert_same_rows(nodes, recordings.log_page_replay(spark, sample_folder))
+
+
 def test_a_page_five_thousand_nodes_deep_is_rebuilt_and_located(spark):
     tree = "".join(f'{{"id":{n},"tagName":"i","childNodes":[' for n in range(5_000)) + "]}" * 5_000
     click = json.dumps({"type": 3, "timestamp": 9, "data": {"source": 2, "type": 2, "id": 4_999}})
