@@ -2,9 +2,7 @@
 
 Queries and candidates are both dealt into blocks of bounded size, and each pair of blocks is one
 task, so neither side is broadcast or has to fit anywhere. A task lays its candidates out by
-dimension and adds up scores a few dimensions at a time. After each step it drops the candidates
-that could not reach the top k even if all their remaining mass pointed the query's way; see de
-Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (2002).
+dimension and passes on only the top k of each query, which ``vertical_search`` finds.
 """
 
 from math import ceil
@@ -15,15 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studwork.llm.arrays import list_lengths
+from studwork.llm.vertical_search import VerticalBlock, exact_type
 
 SCALE = 1024
-BLOCK_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 22
 MIN_BLOCK_ROWS = 1024
-DIMENSIONS_PER_STEP = 16
-# How many times k of the leading candidates are scored in full to set the bar for the others.
-LEADERS_PER_RESULT = 4
-# Bounds are square roots in floating point; this widens them beyond any rounding error.
-BOUND_MARGIN = 1 + 1e-9
 SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -54,7 +48,8 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    (n_queries, query_width), (n_candidates, candidate_width) = map(_extent, (queries, candidates))
+    queries, n_queries, query_width = _one_vector_per_id(queries)
+    candidates, n_candidates, candidate_width = _one_vector_per_id(candidates)
     block_rows = max(1, block_values // max(query_width, candidate_width, 1))
     query_blocks = max(1, ceil(n_queries / block_rows))
     idle_cores = candidates.sparkSession.sparkContext.defaultParallelism // query_blocks
@@ -77,60 +72,19 @@ def top_matches(
     )
 
 
-class VerticalBlock:
-    """Candidates stored dimension by dimension, starting with those that hold the most mass."""
-
-    def __init__(self, vectors: np.ndarray):
-        self._order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0), kind="stable")
-        self._columns = np.ascontiguousarray(vectors.T[self._order])
-        self._remaining = _norms_after_each_step(self._columns)
-
-    def survivors(
-        self, query: np.ndarray, alive: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the rows ``alive`` that no bound rules out of the top k, and their scores."""
-        query = query[self._order]
-        query_remaining = _norms_after_each_step(query) * BOUND_MARGIN
-        scores, bar = np.zeros(len(alive), self._columns.dtype), -np.inf
-        n_leaders = LEADERS_PER_RESULT * k
-        for step, first in enumerate(range(0, len(query), DIMENSIONS_PER_STEP)):
-            if step and len(alive) > n_leaders:
-                leaders = alive[np.argpartition(scores, -n_leaders)[-n_leaders:]]
-                bar = max(bar, np.sort(query @ self._columns[:, leaders])[-k])
-                reach = query_remaining[step - 1] * self._remaining[step - 1][alive]
-                hopeful = np.flatnonzero(bar - scores <= reach)
-                alive, scores = alive[hopeful], scores[hopeful]
-            dimensions = slice(first, first + DIMENSIONS_PER_STEP)
-            weights, columns = query[dimensions], self._columns[dimensions]
-            # Gathering a candidate's values costs about as much as streaming over four.
-            if 4 * len(alive) < columns.shape[1]:
-                scores += weights @ columns.take(alive, axis=1)
-            else:
-                scores += (weights @ columns)[alive]
-        return alive, scores
-
-
-def _norms_after_each_step(values: np.ndarray) -> np.ndarray:
-    tails = np.cumsum(np.square(values[::-1].astype(float)), axis=0)[::-1]
-    return np.sqrt(tails[DIMENSIONS_PER_STEP::DIMENSIONS_PER_STEP])
-
-
 def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     if not queries.num_rows or not candidates.num_rows:
         return SCORES.empty_table()
-    candidates = candidates.sort_by("vec_id")
-    ids = candidates["vec_id"].to_numpy()
+    query_ids = queries["vec_id"].to_numpy()
+    ids, by_id = np.unique(candidates["vec_id"].to_numpy(), return_index=True)
     query_vectors, vectors = _exact_matrices(queries["vector"], candidates["vector"])
-    block, limits = VerticalBlock(vectors), np.iinfo(np.int64)
-    found = {name: [] for name in SCORES.names}
-    for query_id, query in zip(queries["vec_id"].to_pylist(), query_vectors):
-        rows = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))
-        rows, scores = block.survivors(query, rows, k)
-        best = np.argsort(-scores, kind="stable")[:k]
-        found["query_id"] += [query_id] * len(best)
-        found["vec_id"] += ids[rows[best]].tolist()
-        found["score"] += [min(max(int(score), limits.min), limits.max) for score in scores[best]]
-    return pa.table(found, SCORES)
+    places = np.searchsorted(ids[:-1], query_ids)
+    own = np.where((ids[places] == query_ids) & skip_own_id, places, -1)
+    found = [
+        pa.record_batch([query_ids[query], ids[candidate], _as_longs(score)], SCORES)
+        for query, candidate, score in VerticalBlock(vectors[by_id]).best(query_vectors, k, own)
+    ]
+    return pa.Table.from_batches(found).combine_chunks()
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
@@ -140,26 +94,34 @@ def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     matrices = [np.zeros((len(side), width), np.int64) for side in sides]
     for side, matrix in zip(sides, matrices):
         matrix[np.arange(width) < list_lengths(side)[:, None]] = side.flatten().fill_null(0)
-    largest = np.prod([np.linalg.norm(matrix.astype(float), axis=1).max() for matrix in matrices])
-    exact = np.float64 if largest < 2**51 else np.int64 if largest < 2**61 else object
+    exact = exact_type(*matrices)
     return [matrix.astype(exact) for matrix in matrices]
 
 
-def _extent(vectors: DataFrame) -> tuple[int, int]:
-    rows, width = vectors.agg(F.count("vector"), F.max(F.array_size("vector"))).first()
-    return rows, width or 0
+def _as_longs(scores: np.ndarray) -> np.ndarray:
+    limits = np.iinfo(np.int64)
+    fitting = scores.clip(limits.min, limits.max) if scores.dtype == object else scores
+    return fitting.astype(np.int64)
+
+
+def _one_vector_per_id(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number and their greatest width.
+
+    Counting shuffles the ids alone. Vectors are grouped only if that shows a repeated id.
+    """
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector").dropna()
+    rows, ids, width = vectors.agg(
+        F.count("*"), F.count_distinct("vec_id"), F.max(F.array_size("vector"))
+    ).first()
+    if ids < rows:
+        vectors = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return vectors, ids, width or 0
 
 
 def _dealt(vectors: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
     """Each vector in one block of its own side, once for every block of the other side."""
     (other,) = blocks.keys() - {own}
-    distinct = (
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
-        .dropna()
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-    )
-    return distinct.select(
+    return vectors.select(
         "*",
         F.pmod(F.hash("vec_id"), F.lit(blocks[own])).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from studwork.llm import queries, queries_sql
-from studwork.llm.vector_search import VerticalBlock, quantize, top_matches
+from studwork.llm import queries, queries_sql, vertical_search
+from studwork.llm.vector_search import quantize, top_matches
+from studwork.llm.vertical_search import VerticalBlock, exact_type
 from studwork.operators.frames import literal_rows
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_matches_statement, with_clashing_columns
@@ -42,12 +43,47 @@ def test_many_blocks_give_the_exact_top(spark, largest):
     assert_same_rows(result, by_all_pairs(asking, rows, 3))
 
 
-def test_bounds_rule_out_most_candidates_but_none_of_the_best():
-    matrix = np.random.default_rng(0).integers(-300, 300, (5_000, 64)).astype(float)
-    alive, scores = VerticalBlock(matrix).survivors(matrix[0], np.arange(1, 5_000), 10)
-    exact = matrix @ matrix[0]
-    assert set(np.argsort(-exact)[1:11]) <= set(alive) and len(alive) < len(matrix) / 4
-    assert (scores == exact[alive]).all()
+def assert_block_finds_the_top(asking, offered, k):
+    exact, barred = exact_type(asking, offered), np.arange(len(asking))
+    tiles = VerticalBlock(offered.astype(exact)).best(asking.astype(exact), k, barred)
+    found = [tuple(map(int, pair)) for tile in tiles for pair in zip(*tile)]
+    expected = by_all_pairs(enumerate(asking.tolist()), list(enumerate(offered.tolist())), k)
+    assert found == [(query, candidate, score) for query, _, candidate, score in expected]
+
+
+@pytest.mark.parametrize("seed", range(120))
+def test_tiles_and_strips_give_the_exact_top_in_every_type(seed, monkeypatch):
+    monkeypatch.setattr(vertical_search, "TILE_QUERIES", 3)
+    monkeypatch.setattr(vertical_search, "GATHER_COST", [1, 4, 32][seed % 3])
+    draw = np.random.default_rng(seed)
+    largest = draw.choice([1, 3, 700, 2**11, 2**24, 2**29, 2**62])
+    shape = draw.choice([1, 5, 33, 400]), draw.choice([0, 1, 3, 9, 20])
+    offered = draw.integers(-largest, largest, shape, endpoint=True)
+    offered = offered[draw.integers(0, len(offered), len(offered))]
+    assert_block_finds_the_top(offered[:7], offered, k=int(draw.choice([1, 4, 40])))
+
+
+@pytest.mark.parametrize("size", [700, 2**23, 2**28], ids=["single", "double", "long"])
+def test_a_bound_that_is_met_exactly_loses_no_candidate(size):
+    # Each candidate beats all before it by 1, and its last dimensions point the query's way.
+    offered = np.array([[n, n, *[size] * 6] for n in range(200)])
+    offered[:, :2] += size
+    assert_block_finds_the_top(np.array([[1, 0, *[size // 2] * 6]]), offered, k=1)
+
+
+def test_bounds_rule_out_most_candidates_but_none_of_the_best(monkeypatch):
+    matrix = np.random.default_rng(0).integers(-300, 300, (5_000, 64))
+    add_products, gathered = vertical_search._with_products, []
+
+    def counting(pairs, *values):
+        gathered.append(len(pairs.score))
+        return add_products(pairs, *values)
+
+    monkeypatch.setattr(vertical_search, "GATHER_COST", 1)
+    monkeypatch.setattr(vertical_search, "_with_products", counting)
+    assert_block_finds_the_top(matrix[:1], matrix, 10)
+    steps = len(vertical_search.STEP_ENDS)
+    assert 0 < sum(gathered[steps - 1 :: steps]) < len(matrix) / 4
 
 
 def test_components_are_floored_and_unusable_vectors_left_out(spark):
