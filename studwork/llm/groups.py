@@ -54,14 +54,31 @@ def join_in_lanes(rows: DataFrame, table: DataFrame, keys: DataFrame, spread_by:
     return rows.join(copies, [key, lane]).drop(lane)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, lane: Column, how: str) -> DataFrame:
+    """Join wide rows to one narrow row per key, whose ``lanes`` is the set of its rows' ``lane``.
+
+    The groups are stored, and broadcast without their lanes if they are measured to be small.
+    Otherwise the rows are shuffled, and a group is copied to each lane that it has rows in.
+    """
+    groups = materialize(groups)
+    if _fits_broadcast(groups.drop("lanes")):
+        return rows.join(F.broadcast(groups.drop("lanes")), key, how)
+    name = spare_name(rows, spare_name(groups, "lane"))
+    copies = groups.withColumn(name, F.explode("lanes")).drop("lanes")
+    return rows.withColumn(name, lane).join(copies, [key, name], how).drop(name)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Store the narrow side of a join, marked for broadcast only if it is measured to be small.
 
     Beyond ``MAX_BROADCAST_BYTES`` the join shuffles both sides. Columns must not be nested.
     """
     rows = materialize(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(8 + 8 * len(rows.columns)).cast("long")
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studwork.llm.arrays import struct_array
-from studwork.llm.columns import map_texts, spare_name, with_fields
-from studwork.llm.groups import lane_of, lookup_side
+from studwork.llm.columns import map_texts, with_fields
+from studwork.llm.groups import join_groups, lane_of
 from studwork.sources.scratch import staged
 
 SYMBOLS = b"#*$%&|<>"
@@ -83,31 +83,28 @@ def with_verdicts(
     The input is read twice, so store it first if it is narrow. It is shuffled only if the hosts
     are too many to broadcast, and then a large host is spread over many tasks.
     """
-    broken = [F.when(fails, name) for name, fails in rules.failures().items()]
-    host = F.nullif(F.trim(F.regexp_extract(F.lower(source), HOST_PATTERN, 1)), F.lit(""))
-    lane = spare_name(signals, "lane")
-    judged = signals.withColumns(
-        {"failed_rules": F.array_compact(F.array(broken)), "host": host, lane: lane_of("doc_id")}
-    ).drop("host_failure_rate", "host_rejected")
-    failed = F.size("failed_rules") > 0
-
-    tallies = judged.where("host IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("documents"),
-        F.count_if(failed).alias("failures"),
-        F.collect_set(lane).alias("lanes"),
-    )
-    with staged(tallies) as hosts:
-        verdicts = lookup_side(
-            judge_hosts(hosts, fit_prior(hosts), rules).select(
-                "host", F.explode("lanes").alias(lane), "host_failure_rate", "host_rejected"
-            )
-        )
+    judged = _with_failed_rules(signals, rules, source).drop("host_failure_rate", "host_rejected")
+    with staged(_host_tallies(judged)) as hosts:
+        verdicts = judge_hosts(hosts, fit_prior(hosts), rules).drop("documents", "failures")
+        judged = join_groups(judged, verdicts, "host", lane_of("doc_id"), "left")
     rejected = F.coalesce("host_rejected", F.lit(False))
-    return (
-        judged.join(verdicts, ["host", lane], "left")
-        .drop(lane)
-        .withColumns({"host_rejected": rejected, "kept": ~failed & ~rejected})
-    )
+    return judged.withColumns({"host_rejected": rejected, "kept": ~_breaks_a_rule() & ~rejected})
+
+
+def drop_poor_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``with_verdicts`` keeps, with just their own columns, whatever their names.
+
+    Null and empty texts are too short, repeated rows stay or go together, and no rows give no rows.
+    Only rejected hosts are joined back, so the texts are not shuffled however many good hosts there
+    are. They are read twice.
+    """
+    needed = documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    judged = _with_failed_rules(with_signals(needed).drop("text"), rules, "source")
+    sound = judged.where(~_breaks_a_rule())
+    with staged(_host_tallies(judged)) as hosts:
+        rejected = judge_hosts(hosts, fit_prior(hosts), rules).where("host_rejected")
+        kept = join_groups(sound, rejected["host", "lanes"], "host", lane_of("doc_id"), "left_anti")
+    return kept.select("document.*")
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -140,6 +137,24 @@ def judge_hosts(hosts: DataFrame, prior: BetaPrior, rules: QualityRules) -> Data
     )
 
 
+def _with_failed_rules(signals: DataFrame, rules: QualityRules, source: str) -> DataFrame:
+    broken = [F.when(fails, name) for name, fails in rules.failures().items()]
+    host = F.nullif(F.trim(F.regexp_extract(F.lower(source), HOST_PATTERN, 1)), F.lit(""))
+    return signals.withColumns({"failed_rules": F.array_compact(F.array(broken)), "host": host})
+
+
+def _breaks_a_rule() -> Column:
+    return F.size("failed_rules") > 0
+
+
+def _host_tallies(judged: DataFrame) -> DataFrame:
+    return judged.where("host IS NOT NULL").groupBy("host").agg(
+        F.count("*").alias("documents"),
+        F.count_if(_breaks_a_rule()).alias("failures"),
+        F.collect_set(lane_of("doc_id")).alias("lanes"),
+    )
+
+
 def _measure(texts: pa.Array) -> pa.StructArray:
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.not_equal(parts.flatten(), "")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studwork.llm.columns import CHUNK_BYTES, text_chunks
-from studwork.llm.groups import lane_of, lookup_side
+from studwork.llm.groups import join_groups, lane_of
 from studwork.llm.warc_format import (
     BLANK_LINE,
     Archive,
@@ -76,17 +76,17 @@ def mark_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     )
     is_large = F.length("payload") >= min_payload_bytes
     content = F.when(is_large, F.unhex(F.sha2("payload", 256)))
-    records = records.withColumns({"content": content, "lane": lane_of("page_id", "url")})
+    records, lane = records.withColumn("content", content), lane_of("page_id", "url")
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     originals = (
         records.where(is_large)
         .groupBy("content")
-        .agg(first.alias("first"), F.count("*").alias("n"), F.collect_set("lane").alias("lanes"))
+        .agg(first.alias("first"), F.count("*").alias("n"), F.collect_set(lane).alias("lanes"))
         .where("n > 1")
-        .selectExpr("content", "explode(lanes) AS lane", "first.page_id AS id", "first.url AS at")
+        .selectExpr("content", "lanes", "first.page_id AS id", "first.url AS at")
     )
     revisits = ~F.col("page_id").eqNullSafe(F.col("id"))
-    return records.join(lookup_side(originals), ["content", "lane"], "left").select(
+    return join_groups(records, originals, "content", lane, "left").select(
         "page_id",
         "url",
         "payload",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studwork.llm import groups, quality, warc
 from studwork.session import session_settings
+from tests.llm.corpus import prose
 
 WITHOUT_HELP = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,6 +48,27 @@ def test_verdicts_reach_a_hot_host_in_many_tasks(rows):
     assert_balanced(quality.with_verdicts(signals), "host", "0")
 
 
+def is_shuffled(rows):
+    return "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_lanes_of_large_hosts_do_not_count_against_a_broadcast(rows, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 200)
+    three_hosts = rows.selectExpr("id AS doc_id", "string(id % 3) AS source")
+    signals = three_hosts.withColumns(dict.fromkeys(quality.SIGNALS, F.lit(0)))
+    assert not is_shuffled(quality.with_verdicts(signals))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 200])
+def test_texts_are_shuffled_only_if_the_rejected_hosts_are_many(rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    text = F.when(F.expr("key != '0' OR id % 30 = 0"), prose(50, 0)).alias("text")
+    source = F.expr("if(key = '0', 'spam', string(id % 1000))").alias("source")
+    kept = quality.drop_poor_documents(rows.select(F.col("id").alias("doc_id"), text, source))
+    assert is_shuffled(kept) == (not broadcast_bytes)
+    assert sorted(kept.toArrow()["doc_id"].to_pylist()) == [n for n in range(ROWS) if n % 3]
+
+
 def test_copies_of_a_hot_payload_are_marked_in_many_tasks(rows):
     marked = warc.mark_revisits(rows.selectExpr("id AS page_id", "'u' AS url", "key AS html"))
     assert_balanced(marked, F.coalesce("refers_to", "page_id"), 0)

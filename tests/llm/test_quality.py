@@ -7,7 +7,13 @@ from collections import Counter
 import pytest
 
 from studwork.llm import queries, queries_sql
-from studwork.llm.quality import SIGNALS, fit_prior, with_signals, with_verdicts
+from studwork.llm.quality import (
+    SIGNALS,
+    drop_poor_documents,
+    fit_prior,
+    with_signals,
+    with_verdicts,
+)
 from studwork.operators.frames import literal_rows
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import (
@@ -77,6 +83,8 @@ def test_only_a_host_with_enough_failures_takes_its_good_documents_along(spark,
     assert [host for host, row in sound.items() if not row.kept] == ["spam.example"]
     assert sound["tiny.example"].host_failure_rate < 0.6
     assert sound["spam.example"].host_failure_rate > 0.9
+    kept = drop_poor_documents(corpus(spark, pages))
+    assert_same_rows(kept.select("doc_id"), result.where("kept").select("doc_id"))
 
 
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
