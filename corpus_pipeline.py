@@ -54,8 +54,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts are too short. Without a source, a document is judged alone. Repeated rows
     stay or go together.
     """
-    signals = quality.with_signals(_set_aside(docs, "doc_id", "text", "source"))
-    return quality.with_verdicts(signals).where("kept").select("document.*")
+    return quality.drop_poor_documents(docs)
 
 
 @in_small_batches
