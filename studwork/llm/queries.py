@@ -43,9 +43,9 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those in the clear, and the spans of all."""
-    plain = F.filter("secrets", lambda secret: F.size(secret.encodings) == 0)
-    kinds = [rule.kind for rule in secret_scan.RULES]
+    """Each document's secrets: counts and a digest of general ones in the clear, and all spans."""
+    kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
+    plain = F.filter("secrets", lambda one: one.kind.isin(kinds) & (F.size(one.encodings) == 0))
     scanned = secret_scan.with_secrets(_documents(spark, folder))
     return scanned.select("doc_id", *_span_summary(plain, kinds), listed("secrets").alias("spans"))
 

@@ -40,11 +40,29 @@ class SecretRule(NamedTuple):
 
 
 ASSIGNMENT = rb"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([a-z0-9+/_.=-]+)"""
-RULES = (
+GENERAL_RULES = (
     SecretRule("assign", re.compile(ASSIGNMENT), min_length=6, any_case=True),
     SecretRule("access", re.compile(rb"AKIA[A-Z0-9]{16,}")),
     SecretRule("hex", re.compile(rb"[0-9a-f]{24,}")),
 )
+# An armoured key: its first line, a few headers, full lines of base64, and its end if it has one.
+PRIVATE_KEY = (
+    rb"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rb"(?:\s++[A-Za-z-]{1,20}: [^\n]{0,200}+){0,8}+(?:\s*+[A-Za-z0-9+/=]{40,}+)++"
+    rb"(?:[\sA-Za-z0-9+/=]{0,100}+-----END [A-Z0-9 ]{1,40}-----)?"
+)
+# Credentials that their issuers' published formats give away, without a word that names them.
+FORMAT_RULES = (
+    SecretRule("private_key", re.compile(PRIVATE_KEY)),
+    SecretRule("web_token", re.compile(rb"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]++\.[\w-]{16,}")),
+    SecretRule("github", re.compile(rb"gh[opsur]_[A-Za-z0-9]{36,}")),
+    SecretRule("github", re.compile(rb"github_pat_\w{60,}")),
+    SecretRule("gitlab", re.compile(rb"glpat-[\w-]{20,}")),
+    SecretRule("google", re.compile(rb"AIza(?<![\w-]AIza)[\w-]{35}(?![\w-])")),
+    SecretRule("slack", re.compile(rb"xox[abprs]-[0-9]{8,}+-[A-Za-z0-9-]{12,}")),
+    SecretRule("stripe", re.compile(rb"sk_live_[A-Za-z0-9]{24,}")),
+)
+RULES = GENERAL_RULES + FORMAT_RULES
 
 
 class Secret(NamedTuple):
@@ -64,8 +82,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``secrets``: what ``find_secrets`` gives for the whole text.
 
-    A null or empty text has none. Each row is scanned on its own, so repeated rows stay repeated,
-    and nothing is shuffled.
+    A null or empty text has none, and a text of any length is scanned to its end. Each row is
+    scanned on its own, so repeated rows stay repeated, no rows give no rows, and nothing is
+    shuffled. A column of the same name is replaced; all others stay as they are.
     """
     types = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()))
     arrow_type = pa.list_(pa.struct(zip(Secret._fields, types)))

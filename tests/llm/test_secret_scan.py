@@ -17,7 +17,14 @@ import zstandard
 from studwork.llm import layers, queries
 from studwork.llm.secret_scan import Secret, find_secrets, mask_secrets, with_secrets
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, read_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_folder,
+    numbered,
+    read_rows,
+    with_clashing_columns,
+)
 
 KEY = "AKIA" + "MADEUP0123456789"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -26,6 +33,19 @@ PLAIN_RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
+KEY_LINES = f"{'MadeUp00' * 8}\n" * 3 + "MadeUp=="
+ARMOURED = f"-----BEGIN RSA PRIVATE KEY-----\n{KEY_LINES}\n-----END RSA PRIVATE KEY-----"
+IN_KNOWN_FORMATS = [
+    ("private_key", ARMOURED),
+    ("private_key", ARMOURED.replace("\n", "\nProc-Type: 4,ENCRYPTED\n\n", 1)),
+    ("web_token", f"eyJ{'MadeUp' * 3}.eyJ{'MadeUp' * 3}.{'MadeUp' * 7}"),
+    ("github", f"ghp_{'MadeUp' * 6}"),
+    ("github", f"github_pat_{'MadeUp_' * 12}"),
+    ("gitlab", f"glpat-{'MadeUp' * 4}"),
+    ("google", f"AIza{'Made-Up' * 5}"),
+    ("slack", f"xoxb-{'0' * 11}-{'MadeUp' * 4}"),
+    ("stripe", f"sk_live_{'MadeUp' * 4}"),
+]
 WRAPPERS = {
     "url": lambda data: b"".join(b"%%%02X" % byte for byte in data),
     "unicode": lambda data: b"".join(b"\\u%04X" % byte for byte in data),
@@ -64,6 +84,25 @@ def test_secrets_in_the_clear_are_exactly_the_matches_of_the_rules():
         assert [s[:3] for s in find_secrets(text) if not s.encodings] == plain_spans(text)
 
 
+@pytest.mark.parametrize(("kind", "credential"), IN_KNOWN_FORMATS)
+def test_a_known_format_is_found_in_the_clear_quoted_and_compressed(kind, credential):
+    compressed = WRAPPERS["base64 gzip"](credential.encode()).decode()
+    for written in (credential, json.dumps(credential).strip('"'), compressed):
+        assert found_texts(f"é🚀 {written}\nand more") == [(kind, written)]
+
+
+@pytest.mark.parametrize("start", ["eyJ", "AIza", "ghp_ ", "-----BEGIN PRIVATE KEY-----\nA: "])
+def test_many_mere_beginnings_of_credentials_are_no_secret(start):
+    assert find_secrets(start * 50_000) == []
+
+
+def test_the_query_lists_known_formats_without_counting_them(spark, tmp_path):
+    folder = in_folder(tmp_path, documents=numbered(spark, [f"ghp_{'MadeUp' * 6} {KEY}"]))
+    digest = sha256(b"access:41:61").hexdigest()
+    expected = [(0, 0, 1, 0, digest, "github:0:40,access:41:61")]
+    assert_same_rows(queries.secret_findings(spark, folder), expected)
+
+
 @pytest.mark.parametrize("outer", WRAPPERS)
 def test_any_nesting_is_unwrapped_and_mapped_to_its_characters(outer):
     for middle, inner in product(WRAPPERS, repeat=2):
