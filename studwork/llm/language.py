@@ -85,7 +85,8 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
     The score is the language's probability if all are equally likely beforehand; a tie goes to the
     first in alphabetical order. A text that is null or has no letter, and any text if the model
     has no language, is ``und`` with a score of 0 and null bits. Each row is scored on its own, so
-    repeated rows stay repeated, and nothing is shuffled.
+    repeated rows stay repeated, no rows give no rows, and nothing is shuffled. A long text is
+    scored to its end, a window at a time. Columns of the same names are replaced.
     """
     returns = "lang_pred string, score double, bits_per_byte double"
     return with_fields(documents, map_texts(text, model.predict, returns, WINDOW_BYTES, MAX_ORDER))

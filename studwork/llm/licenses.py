@@ -43,7 +43,8 @@ def find_licenses(
     ``max_gap`` words more or fewer at any one point. Matches may overlap.
 
     A null or empty text has no words and no licenses. Rows with a null or repeated doc_id each get
-    the result for their own text. Other columns go. Texts are read once and never shuffled.
+    the result for their own text, and no rows give no rows. Other columns go, whatever their
+    names. Texts of any length are read once, to their end, and never shuffled.
     """
     spark = documents.sparkSession
     hits = materialize(_hits(documents, _template_grams(spark, templates)))

@@ -59,7 +59,8 @@ def with_duplicate_class(documents: DataFrame, similarity: Similarity = Similari
 
     Texts exactly at the threshold are linked. Null and empty texts, and those of whitespace alone,
     are copies of each other. A row without a doc_id is not compared and has no class. Rows with the
-    same doc_id are one document, whose text is the least of theirs. No rows give no rows.
+    same doc_id are one document, whose text is the least of theirs. No rows give no rows. Texts of
+    any length are compared whole. A column of the same name is replaced; all others stay.
     """
     firsts = _one_row_per_id(documents.select("doc_id", "text"))
     return _with_class(documents, _duplicates(firsts, similarity))

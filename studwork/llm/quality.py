@@ -78,7 +78,8 @@ def with_verdicts(
 
     A document is kept if it breaks no rule and its host is not rejected; a value exactly at a
     limit passes. ``source`` holds URLs or host names. Without one, a document has no host and is
-    judged alone. Repeated rows each count, and no rows give no rows.
+    judged alone. Repeated rows each count, and no rows give no rows. Columns of the same names are
+    replaced; all others stay.
 
     The input is read twice, so store it first if it is narrow. It is shuffled only if the hosts
     are too many to broadcast, and then a large host is spread over many tasks.

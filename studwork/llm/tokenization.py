@@ -55,7 +55,8 @@ def with_token_ids(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") ->
     """Add ``token_ids``, the encoding of the whole text, without padding or added tokens.
 
     A null or empty text has no ids. The string of a special token in a text becomes that token.
-    Each row is encoded on its own, so repeated rows stay repeated, and nothing is shuffled.
+    Long texts are never truncated. Each row is encoded on its own, so repeated rows stay repeated,
+    no rows give no rows, and nothing is shuffled. A column of the same name is replaced.
     """
     ids = map_texts(text, tokenizer.encode, "array<int>")
     return rows.withColumn("token_ids", ids)

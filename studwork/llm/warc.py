@@ -64,7 +64,8 @@ def mark_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
 
     The payload is ``html`` in UTF-8, or empty if that is null. Among equal payloads of at least
     ``min_payload_bytes``, all rows refer to the smallest page_id, except those that have it. A page
-    without an id can revisit but is never referred to. Other columns go.
+    without an id can revisit but is never referred to. Payloads of any size stay whole, repeated
+    rows stay repeated, and no rows give no rows. Other columns go, whatever their names.
 
     Only digests are grouped. Payloads are shuffled only if the repeated ones are too many to
     broadcast, and then a large group is spread over many tasks.
