@@ -5,15 +5,20 @@ in the array, counted from 0, and its ``t_ms`` its offset from the recording's e
 ``event_json`` is its text as it was exported, and ``data`` holds the members that jobs ask for.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from studwork.functions.json_text import Reader, as_integer, as_object, as_text
 from studwork.functions.python_columns import computed_by
 from studwork.operators.frames import with_column_once
+from studwork.session import limit_arrow_batches
 
 # Values of an event's ``type``.
 SNAPSHOT, CHANGE, PAGE_LOAD, CUSTOM = 2, 3, 4, 5
@@ -32,6 +37,7 @@ DETAILS = {"data": f"struct<{_DATA}>", "event_json": "string"}
 _READERS = [
     (name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()
 ]
+_EVENTS_AT_A_TIME = 2_000
 
 
 def whole_recording() -> WindowSpec:
@@ -70,12 +76,17 @@ def parse(recordings: DataFrame, details: Collection[str] = DETAILS) -> DataFram
 
     Both are null unless the text is exactly one well-formed JSON array, of whatever size or depth.
     """
+    limit_arrow_batches(recordings.sparkSession)
     fields = {"pos": "int", "event_type": "int", "timestamp_ms": "bigint"}
     fields |= {name: DETAILS[name] for name in details}
     event = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    returns = f"struct<element_count: bigint, events: array<struct<{event}>>>"
-    helper = partial(_parse, Reader(), details)
-    parsed = computed_by(helper, returns, F.make_valid_utf8("events_json"))
+    returns = DataType.fromDDL(f"struct<element_count: bigint, events: array<struct<{event}>>>")
+    reader, arrow_type = Reader(), to_arrow_type(returns)
+
+    def parse_batch(texts: pa.Array) -> pa.Array:
+        return _parse(reader, details, arrow_type, texts)
+
+    parsed = F.arrow_udf(parse_batch, returns)(F.make_valid_utf8("events_json"))
     with_parsed = with_column_once(recordings, "parsed", parsed)
     return with_parsed.select("*", "parsed.*").drop("events_json", "parsed")
 
@@ -112,9 +123,14 @@ def with_data_fields(events: DataFrame) -> DataFrame:
     return events.select("*", source, F.col("data.id").alias("node_id"), "data.text", "data.href")
 
 
-def restamped(event_json: Column | str, timestamp_ms: Column) -> Column:
+def restamp(reader: Reader, event_json: str, timestamp_ms: int) -> str:
     """An event's text with another timestamp, and nothing else changed."""
-    return computed_by(partial(_restamp, Reader()), "string", event_json, timestamp_ms)
+    return reader.edit_member(event_json, "timestamp", lambda *_: str(timestamp_ms))
+
+
+def restamped(event_json: Column | str, timestamp_ms: Column | str) -> Column:
+    """``restamp`` as a column."""
+    return computed_by(partial(restamp, Reader()), "string", event_json, timestamp_ms)
 
 
 def status() -> Column:
@@ -152,25 +168,54 @@ def validate(recordings: DataFrame) -> DataFrame:
     return findings(parse(recordings.select("recording_id", "events_json"), details=()))
 
 
-def _parse(reader: Reader, details: Collection[str], text: str | None) -> tuple | None:
-    events, pos = [], -1
-    try:
-        for pos, (_, element, start, end) in enumerate(reader.entries(text or "", "[]")):
-            members = as_object(element)
-            kind, timestamp = as_integer(members.get("type")), as_integer(members.get("timestamp"))
-            if kind is None or timestamp is None:
-                continue
-            event = {"pos": pos, "event_type": as_integer(kind, 32), "timestamp_ms": timestamp}
-            if "data" in details:
-                data = as_object(members.get("data"))
-                event["data"] = {name: read(data[name]) for name, read in _READERS if name in data}
-            if "event_json" in details:
-                event["event_json"] = text[start:end]
-            events.append(event)
-    except ValueError:
-        return None
-    return pos + 1, events
-
-
-def _restamp(reader: Reader, event_json: str, timestamp_ms: int) -> str:
-    return reader.edit_member(event_json, "timestamp", lambda *_: str(timestamp_ms))
+def _parse(
+    reader: Reader, details: Collection[str], returns: pa.StructType, texts: pa.Array
+) -> pa.Array:
+    """Events are packed into Arrow as they are read, so few are Python objects at any time."""
+    counts, offsets = [], [0]
+
+    def all_events() -> Iterator[dict]:
+        for text in texts:
+            counts.append(0)
+            offsets.append(offsets[-1])
+            try:
+                for event in _elements(reader, details, text.as_buffer() or b""):
+                    counts[-1] += 1
+                    if event:
+                        offsets[-1] += 1
+                        yield event
+            except ValueError:
+                counts[-1] = None
+
+    list_type = returns.field("events").type
+    pack = partial(pa.array, type=list_type.value_type)
+    events = pa.concat_arrays([pack([]), *map(pack, batched(all_events(), _EVENTS_AT_A_TIME))])
+    element_counts = pa.array(counts, pa.int64())
+    columns = [element_counts, pa.ListArray.from_arrays(offsets, events, list_type)]
+    return pa.StructArray.from_arrays(columns, fields=list(returns), mask=element_counts.is_null())
+
+
+def _elements(
+    reader: Reader, details: Collection[str], utf8: pa.Buffer | bytes
+) -> Iterator[dict | None]:
+    """Each element of a JSON array as an event, or None if it is not one."""
+    # JSON's syntax is ASCII, so the array can be split at one byte per character. Decoded as a
+    # whole, a single emoji would make it take four.
+    text = str(utf8, "latin-1")
+    for pos, (_, element, start, end) in enumerate(reader.entries(text, "[]")):
+        members = as_object(element)
+        kind, timestamp = as_integer(members.get("type")), as_integer(members.get("timestamp"))
+        if kind is None or timestamp is None:
+            yield None
+            continue
+        event = {"pos": pos, "event_type": as_integer(kind, 32), "timestamp_ms": timestamp}
+        event_json = text[start:end]
+        if details and not event_json.isascii():
+            event_json = event_json.encode("latin-1").decode()
+            members = reader.members(event_json)
+        if "data" in details:
+            data = as_object(members.get("data"))
+            event["data"] = {name: read(data[name]) for name, read in _READERS if name in data}
+        if "event_json" in details:
+            event["event_json"] = event_json
+        yield event

@@ -6,6 +6,7 @@ to bring the screen to where it stood at that point.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from studwork.operators.recordings.events import (
     PAGE_LOAD,
     SNAPSHOT,
     or_end_of_time,
+    restamp,
     restamped,
     up_to_here,
     with_seq,
@@ -25,7 +27,7 @@ from studwork.operators.recordings.timeline import with_cut_flag
 from studwork.sources.scratch import materialize
 
 _BRIDGE_COLUMNS = (
-    "recording_id bigint, resume_seq int, resume_ms bigint, start_ms bigint,"
+    "recording_id bigint, resume_seq int, resume_ms bigint,"
     " step int, pos int, event_type int, origin string, event_json string"
 )
 
@@ -41,16 +43,19 @@ def replay_safe_cut(events: DataFrame, recordings: DataFrame) -> DataFrame:
     rebuilt snapshot.
     """
     plan = materialize(_plan_gaps(with_cut_flag(events, recordings)))
-    loads = plan.where("ends_loads").withColumns({"origin": F.lit("moved"), "step": F.lit(-1)})
-    screens = play(plan.where("builds_screen"), ["seq"], _bridges, _BRIDGE_COLUMNS)
-    timestamp = or_end_of_time(F.try_add("start_ms", "resume_ms"))
-    bridges = union_all([loads.select(screens.columns), screens]).withColumns(
+    timed = plan.withColumn("resume_at", or_end_of_time(F.try_add("start_ms", "resume_ms")))
+    loads = timed.where("ends_loads").withColumns(
         {
-            "seq": F.col("resume_seq") - 1,
-            "t_ms": F.col("resume_ms"),
-            "event_json": restamped("event_json", timestamp),
+            "origin": F.lit("moved"),
+            "step": F.lit(-1),
+            "event_json": restamped("event_json", "resume_at"),
         }
     )
+    report = partial(_bridges, json_text.Reader())
+    screens = play(timed.where("builds_screen"), ["seq"], report, _BRIDGE_COLUMNS)
+    bridges = union_all([loads.select(screens.columns), screens]).withColumns(
+        {"seq": F.col("resume_seq") - 1, "t_ms": F.col("resume_ms")}
+    )
     kept = plan.where("NOT is_cut").withColumn("origin", F.lit("kept"))
     return with_seq(union_all([kept, bridges]), "seq", "step").select(
         "recording_id", "seq", "pos", "t_ms", "event_type", "origin", "event_json"
@@ -93,25 +98,28 @@ def _plan_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def _bridges(playback: Playback) -> Iterator[dict]:
-    """At the end of each gap, the events that restore the screen, numbered by ``step``."""
-    gap = []
+def _bridges(reader: json_text.Reader, playback: Playback) -> Iterator[dict]:
+    """At the end of each gap, the events that restore the screen, numbered by ``step``.
+
+    A gap can be of any length, so only its start and the nodes that it touched are remembered.
+    """
+    since, altered, nodes = None, False, set()
     for row, page in playback:
         if row["is_cut"]:
-            gap.append(row)
+            since, altered = since or row["seq"], altered or row["alters_page"]
+            if not altered and (touched := page.find(row["data"].get("id"))):
+                nodes.add(touched)
         if not row["ends_changes"]:
             continue
-        if any(cut["alters_page"] for cut in gap):
-            snapshot = {"type": SNAPSHOT, "timestamp": 0, "data": {"node": page.snapshot()}}
+        timestamp = row["resume_at"]
+        if altered:
+            snapshot = {"type": SNAPSHOT, "timestamp": timestamp, "data": {"node": page.snapshot()}}
             rebuilt = {"pos": None, "event_type": SNAPSHOT, "event_json": json_text.write(snapshot)}
             yield row | rebuilt | {"origin": "rebuilt", "step": 0}
-            nodes = [node for node, _ in page.walk()]
-            since = 0
-        else:
-            nodes = {page.find(cut["data"].get("id")) for cut in gap} - {None}
-            since = gap[0]["seq"]
+            since, nodes = 0, {node for node, _ in page.walk()}
         for latest in (event for node in nodes for event in node.state.values()):
             if latest["seq"] >= since:
-                moved = {name: latest[name] for name in ("pos", "event_type", "event_json")}
+                moved = {name: latest[name] for name in ("pos", "event_type")}
+                moved["event_json"] = restamp(reader, latest["event_json"], timestamp)
                 yield row | moved | {"origin": "moved", "step": latest["seq"]}
-        gap = []
+        since, altered, nodes = None, False, set()

@@ -54,6 +54,15 @@ def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in small batches, unless the session has a limit of its own.
+
+    The setting stays, because Spark reads it only when the rows are computed.
+    """
+    for key, value in left_unset(spark, SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and restore the earlier ones after it."""
