@@ -28,6 +28,7 @@ from studwork.operators.recordings.events import (
     up_to_here,
 )
 from studwork.operators.recordings.page_tree import Page
+from studwork.session import limit_arrow_batches
 
 # One recording's rows in order, each with the page after it.
 Playback = Iterator[tuple[dict, Page]]
@@ -64,6 +65,7 @@ def play(
     Only events that alter the screen keep their ``event_json``. An input or a scroll is noted in
     its node's ``state`` under its source, as its row with the parsed ``data``.
     """
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 

@@ -10,8 +10,10 @@ import pytest
 from studwork.functions.json_text import Reader
 from studwork.operators.recordings import events, replay
 from studwork.operators.recordings.page_tree import Page
+from studwork.operators.recordings.player import pages_at_cues
 from studwork.queries import recordings
 from studwork.session import SMALL_BATCHES, session_settings
+from studwork.sources.scratch import materialize
 from tests.awkward_tables import cue, event, recording
 from tests.helpers import frame, tuples
 
@@ -82,3 +84,11 @@ def test_the_events_of_a_long_gap_are_not_kept():
 
     (bridge,) = replay._bridges(Reader(), playback())
     assert bridge["event_json"] == '{"type":2,"timestamp":7,"data":{"node":{"id":1}}}'
+
+
+def test_stored_events_are_played_in_small_batches(plain_session):
+    uploads = frame(plain_session, "recordings", [UPLOAD])
+    stored = materialize(events.scan_events(uploads))
+    plain_session.conf.unset(BATCH_LIMIT)
+    assert tuples(pages_at_cues(stored, uploads).select("node_id", "input_text")) == [(1, TYPED)]
+    assert largest_batch_mb(plain_session) < 4
