@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studwork.functions.aggregates import named, total
+from studwork.functions.aggregates import total
 from studwork.operators import inventory
 from studwork.operators.merges import with_source
 from studwork.operators.metrics import theme_licences
+from studwork.operators.sizing import as_lookup, spread_by
 from studwork.sources.catalog import Catalog
 from studwork.sources.scratch import materialize
 
+_COUNTS = ["line_count", "set_count", "licensed_sets", "pieces", "delivered_lines", "source_files"]
+
 
 def element_lineage(catalog: Catalog) -> DataFrame:
     """One row per element, used or not, over the current lines of the catalog's sets.
@@ -24,25 +27,49 @@ def element_lineage(catalog: Catalog) -> DataFrame:
         .join(sets, "set_num")
         .select("inventory_id", "set_num", "ip_dependent")
     )
-    per_set = (
-        inventory.without_spares(with_source(catalog["inventory_parts"]))
-        .join(owners, "inventory_id")
-        .groupBy("part_num", "set_num", "ip_dependent", "source_week", "source_file_id")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("pieces"))
+    lines = inventory.without_spares(with_source(catalog["inventory_parts"]))
+    return (
+        catalog["brick_parts"]
+        .select("part_num")
+        .join(_uses(lines, owners), "part_num", "left")
+        .join(_deliveries(lines, owners), "part_num", "left")
+        .fillna(0, _COUNTS)
+    )
+
+
+def _uses(lines: DataFrame, owners: DataFrame) -> DataFrame:
+    current = lines.join(as_lookup(owners), "inventory_id")
+    return (
+        spread_by(current, "part_num", "set_num", row_count=lines.count())
+        .groupBy("part_num", "set_num")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("pieces"),
+            F.bool_or("ip_dependent").alias("is_licensed"),
+        )
+        .groupBy("part_num")
+        .agg(
+            total("lines").alias("line_count"),
+            F.count("*").alias("set_count"),
+            F.count_if("is_licensed").alias("licensed_sets"),
+            total("pieces").alias("pieces"),
+        )
     )
-    counts = {
-        "line_count": total("lines"),
-        "set_count": F.count_distinct("set_num"),
-        "licensed_sets": F.expr("count(DISTINCT set_num) FILTER (WHERE ip_dependent)"),
-        "pieces": total("pieces"),
-        "delivered_lines": total("lines", F.col("source_file_id").isNotNull()),
-        "source_files": F.count_distinct("source_file_id"),
-    }
+
+
+def _deliveries(lines: DataFrame, owners: DataFrame) -> DataFrame:
+    delivered = lines.where("source_file_id IS NOT NULL")
+    current = delivered.join(as_lookup(owners.select("inventory_id")), "inventory_id")
     newest = F.max(F.struct("source_week", "source_file_id"))
-    uses = per_set.groupBy("part_num").agg(
-        *named(counts),
-        newest["source_file_id"].alias("last_file_id"),
-        newest["source_week"].alias("last_feed_week"),
+    return (
+        spread_by(current, "part_num", "source_file_id", row_count=delivered.count())
+        .groupBy("part_num", "source_file_id")
+        .agg(F.count("*").alias("lines"), F.max("source_week").alias("source_week"))
+        .groupBy("part_num")
+        .agg(
+            total("lines").alias("delivered_lines"),
+            F.count("*").alias("source_files"),
+            newest["source_file_id"].alias("last_file_id"),
+            newest["source_week"].alias("last_feed_week"),
+        )
     )
-    elements = catalog["brick_parts"].select("part_num")
-    return elements.join(uses, "part_num", "left").fillna(0, list(counts))

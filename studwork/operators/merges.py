@@ -7,6 +7,7 @@ came from an earlier one, so merging is idempotent and does not depend on the or
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studwork.operators.sizing import as_lookup
 from studwork.sources.scratch import materialize
 
 # The type and the description of each column that a merge adds.
@@ -55,7 +56,7 @@ def _winning_files(stored: DataFrame, records: DataFrame, key: str) -> DataFrame
         offer = F.struct(*SOURCE_COLUMNS, F.lit(is_stored).alias("is_stored"))
         return rows.where("source_file_id IS NOT NULL").select(key, offer.alias("offer"))
 
-    return materialize(
+    winners = materialize(
         offers(stored, True)
         .unionByName(offers(_with_own_source(records), False))
         .groupBy(key)
@@ -63,6 +64,7 @@ def _winning_files(stored: DataFrame, records: DataFrame, key: str) -> DataFrame
         .where("NOT best.is_stored")
         .select(key, "best.source_file_id")
     )
+    return as_lookup(winners)
 
 
 def _rows_of(winners: DataFrame, records: DataFrame, like: DataFrame) -> DataFrame:
