@@ -11,6 +11,7 @@ from studwork.functions.json_text import Reader, as_object, as_text, edit_string
 from studwork.functions.masking import PASSWORD_MASK, mask_secrets, may_hold_secret
 from studwork.functions.python_columns import computed_by
 from studwork.operators.frames import with_column_once
+from studwork.session import limit_arrow_batches
 
 
 def redact(events: DataFrame) -> DataFrame:
@@ -20,6 +21,7 @@ def redact(events: DataFrame) -> DataFrame:
     ``data`` gives way to the redacted ``text`` and ``href``, and whether either of those
     ``changed``. Events that hold nothing suspicious, which are most, are not sent to Python.
     """
+    limit_arrow_batches(events.sparkSession)
     original = F.col("event_json")
     suspicious = (F.col("data.inputType") == "password") | may_hold_secret(original)
     returns = "struct<event_json: string, text: string, href: string>"

@@ -11,6 +11,7 @@ from studwork.functions.json_text import Reader
 from studwork.operators.recordings import events, replay
 from studwork.operators.recordings.page_tree import Page
 from studwork.operators.recordings.player import pages_at_cues
+from studwork.operators.recordings.redaction import redact
 from studwork.queries import recordings
 from studwork.session import SMALL_BATCHES, session_settings
 from studwork.sources.scratch import materialize
@@ -92,3 +93,10 @@ def test_stored_events_are_played_in_small_batches(plain_session):
     plain_session.conf.unset(BATCH_LIMIT)
     assert tuples(pages_at_cues(stored, uploads).select("node_id", "input_text")) == [(1, TYPED)]
     assert largest_batch_mb(plain_session) < 4
+
+
+def test_stored_events_are_redacted_in_small_batches(plain_session):
+    stored = materialize(events.scan_events(frame(plain_session, "recordings", [UPLOAD])))
+    plain_session.conf.unset(BATCH_LIMIT)
+    assert tuples(redact(stored).where("changed").select("text")) == [("süß 🧱 [REDACTED]",)]
+    assert largest_batch_mb(plain_session) < 4
