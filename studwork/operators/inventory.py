@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studwork.functions.aggregates import named, sums_of, total
+from studwork.operators.sizing import as_lookup
 from studwork.parameters import PREMIUM_FIGURE_PIECES
 
 
@@ -33,7 +34,7 @@ def without_spares(lines: DataFrame) -> DataFrame:
 
 def in_current_inventory(rows: DataFrame, inventories: DataFrame) -> DataFrame:
     """The rows whose ``inventory_id`` is current, with the ``set_num`` that it belongs to."""
-    return rows.join(current_inventories(inventories).drop("version"), "inventory_id")
+    return rows.join(as_lookup(current_inventories(inventories).drop("version")), "inventory_id")
 
 
 def current_lines(inventories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def with_material(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Add each line's ``material``, trimmed and in lower case; ``unknown`` if there is none."""
     material = F.nullif(F.lower(F.trim("part_material")), F.lit(""))
     materials = parts.select("part_num", material.alias("material"))
-    return lines.join(materials, "part_num", "left").fillna({"material": "unknown"})
+    return lines.join(as_lookup(materials), "part_num", "left").fillna({"material": "unknown"})
 
 
 def is_non_plastic() -> Column:
@@ -171,7 +172,7 @@ def material_mix(inventories: DataFrame, lines: DataFrame, parts: DataFrame) ->
 def main_categories(inventories: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Each set's ``part_cat_id``: the one most of its current lines have; the lowest of a tie."""
     categories = parts.select("part_num", "part_cat_id").dropna()
-    labelled = without_spares(lines).join(categories, "part_num")
+    labelled = without_spares(lines).join(as_lookup(categories), "part_num")
     counts = sum_per_set(inventories, labelled, by=["part_cat_id"], line_count=F.count("*"))
     most_lines = F.min_by("part_cat_id", F.struct(-F.col("line_count"), "part_cat_id"))
     return counts.groupBy("set_num").agg(most_lines.alias("part_cat_id"))
@@ -221,7 +222,7 @@ def version_changes(inventories: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         without_spares(lines)
         .dropna(subset=["part_num", "color_id", "quantity"])
-        .join(compared, "inventory_id")
+        .join(as_lookup(compared), "inventory_id")
         .groupBy("set_num", "part_num", "color_id", "old_version", "new_version")
         .agg(
             quantity_in("old_version").alias("old_quantity"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from studwork.operators import lineage, merges, sizing
+from studwork.operators.inventory import current_lines
 from studwork.session import session_settings
 from tests.helpers import catalog_of, tuples
 
@@ -43,3 +44,11 @@ def test_lists_are_replaced_without_sorting_the_lines(large, capsys):
     delivered = lines.limit(1).selectExpr("*", "DATE '2025-01-06' AS feed_week", "1L AS file_id")
     replaced = merges.replace_lists(lines, delivered, "inventory_id")
     assert "Sort [inventory_id" not in plan_of(replaced, capsys)
+
+
+def test_current_lines_are_not_sorted(spark, large, capsys):
+    tables = large["inventories"], large["inventory_parts"]
+    assert "Sort [inventory_id" not in plan_of(current_lines(*tables), capsys)
+    assert current_lines(*tables).count() == 1_200
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "BroadcastHashJoin [inventory_id" in plan_of(current_lines(*tables), capsys)
