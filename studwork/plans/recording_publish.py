@@ -53,7 +53,7 @@ def check_published(published: DataFrame) -> None:
 def published_events(published: DataFrame) -> DataFrame:
     """One row per event of the published arrays, parsed from what was written."""
     flagged = F.inline(F.arrays_zip("events", "injected"))
-    return events.parse(published).select("recording_id", flagged).selectExpr(
+    return events.parse(published, ["data"]).select("recording_id", flagged).selectExpr(
         "recording_id",
         "events.pos + 1 AS seq",
         "events.event_type",

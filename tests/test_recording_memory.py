@@ -16,7 +16,7 @@ from studwork.queries import recordings
 from studwork.session import SMALL_BATCHES, session_settings
 from studwork.sources.scratch import materialize
 from tests.awkward_tables import cue, event, recording
-from tests.helpers import frame, tuples
+from tests.helpers import frame, tuples, write_tables
 
 (BATCH_LIMIT,) = SMALL_BATCHES
 TYPED = "süß 🧱 ann@mail.example"
@@ -100,3 +100,10 @@ def test_stored_events_are_redacted_in_small_batches(plain_session):
     plain_session.conf.unset(BATCH_LIMIT)
     assert tuples(redact(stored).where("changed").select("text")) == [("süß 🧱 [REDACTED]",)]
     assert largest_batch_mb(plain_session) < 4
+
+
+def test_recordings_are_published_in_small_batches(plain_session, tmp_path):
+    folder = write_tables(tmp_path, {"recordings": [UPLOAD]})
+    published = recordings.recording_edit_publish(plain_session, folder)
+    assert tuples(published.select("seq", "text")) == [(1, None), (2, "süß 🧱 [REDACTED]")]
+    assert largest_batch_mb(plain_session) < 4
