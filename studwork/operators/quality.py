@@ -9,6 +9,7 @@ from studwork.functions.aggregates import total
 from studwork.operators import hierarchy, inventory
 from studwork.operators.frames import union_all
 from studwork.operators.reports import sets_per_theme
+from studwork.operators.sizing import spread_by
 from studwork.sources.catalog import Catalog
 from studwork.sources.schemas import KEYS, LINKS, Key, Link
 
@@ -23,7 +24,9 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every complete key value that several rows hold, as JSON, with its number of rows."""
 
     def repeats(key: Key) -> DataFrame:
-        counts = tables[key.table].select(*key.columns).dropna().groupBy(*key.columns).count()
+        values = tables[key.table].select(*key.columns)
+        complete = spread_by(values.dropna(), *key.columns, row_count=values.count())
+        counts = complete.groupBy(*key.columns).count()
         return counts.where("count > 1").select(
             F.to_json(F.struct(*key.columns)).alias("key_value"), F.col("count").alias("key_rows")
         )

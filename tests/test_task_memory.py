@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from studwork.operators import lineage, merges, sizing
 from studwork.operators.inventory import current_lines
+from studwork.operators.quality import repeated_keys
 from studwork.session import session_settings
 from tests.helpers import catalog_of, tuples
 
@@ -52,3 +53,8 @@ def test_current_lines_are_not_sorted(spark, large, capsys):
     assert current_lines(*tables).count() == 1_200
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "BroadcastHashJoin [inventory_id" in plan_of(current_lines(*tables), capsys)
+
+
+def test_keys_are_dealt_out_before_they_are_counted(large, capsys):
+    plan = plan_of(repeated_keys(large), capsys)
+    assert re.search(r"hashpartitioning\(inventory_id.*is_spare#\w+, 12\), REPARTITION", plan)
