@@ -11,8 +11,9 @@ from studwork.functions.flags import is_misspelled_flag
 from studwork.operators.frames import union_all
 from studwork.operators.profiling import row_counts
 from studwork.operators.quality import orphans
+from studwork.operators.sizing import as_lookup
 from studwork.parameters import LICENSED_THEME_IDS
-from studwork.session import background_steps, run_for_each
+from studwork.session import background_steps, run_for_each, session_settings
 from studwork.sources.catalog import Catalog, decode_flags
 from studwork.sources.files import escape_glob
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS, Link
@@ -22,6 +23,9 @@ from studwork.sources.store import TableStore
 QUARANTINE = "catalog_quarantine"
 CLEAN = "clean"
 
+# A task that may keep more files open than there are verdicts need not sort its rows by verdict.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Write the raw layer, the clean layer and the quarantine, and count what they hold.
@@ -50,7 +54,11 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
         return read_clean(store, table)
 
     parents = {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
-    with scratch_scope(store.spark), background_steps(store.spark) as start:
+    with (
+        session_settings(store.spark, _UNSORTED_WRITES),
+        scratch_scope(store.spark),
+        background_steps(store.spark) as start,
+    ):
         for table in CATALOG_TABLES:
             raw[table] = start(write_raw, table)
         for table in TopologicalSorter(parents).static_order():
@@ -92,7 +100,7 @@ def with_verdict(rows: DataFrame, table: str, clean: Callable[[str], DataFrame])
     reasons = [F.when(is_misspelled_flag(F.col(name)), "flag") for name in flags]
     joined = rows
     for link, values in run_for_each(rows.sparkSession, missing_values, links).items():
-        joined = joined.join(values, link.column, "left")
+        joined = joined.join(as_lookup(values), link.column, "left")
         reasons.append(F.col(f"fault_{link.column}"))
     return joined.select(*rows.columns, F.coalesce(*reasons, F.lit(CLEAN)).alias("verdict"))
 

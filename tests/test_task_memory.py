@@ -3,11 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from studwork.operators import lineage, merges, sizing
 from studwork.operators.inventory import current_lines
 from studwork.operators.quality import repeated_keys
+from studwork.queries.catalog import layered_ingest
 from studwork.session import session_settings
 from tests.helpers import catalog_of, tuples
 
@@ -58,3 +59,23 @@ def test_current_lines_are_not_sorted(spark, large, capsys):
 def test_keys_are_dealt_out_before_they_are_counted(large, capsys):
     plan = plan_of(repeated_keys(large), capsys)
     assert re.search(r"hashpartitioning\(inventory_id.*is_spare#\w+, 12\), REPARTITION", plan)
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch):
+    """For each write with a folder per verdict, at how many open files a task starts to sort."""
+    partition_by, limits = DataFrameWriter.partitionBy, []
+
+    def noting_limit(writer, *columns):
+        if columns == ("verdict",):
+            limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_limit)
+    return limits
+
+
+def test_ingesting_does_not_sort_rows_by_verdict(spark, awkward_folder, open_files):
+    layered_ingest(spark, awkward_folder)
+    assert min(open_files) > len(["clean", "flag", "link"])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
