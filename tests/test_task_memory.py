@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from studwork.operators import lineage, merges, sizing
 from studwork.operators.inventory import current_lines
 from studwork.operators.quality import repeated_keys
+from studwork.plans import risk_run
 from studwork.queries.catalog import layered_ingest
 from studwork.session import session_settings
 from tests.helpers import catalog_of, tuples
@@ -79,3 +80,13 @@ def test_ingesting_does_not_sort_rows_by_verdict(spark, awkward_folder, open_fil
     layered_ingest(spark, awkward_folder)
     assert min(open_files) > len(["clean", "flag", "link"])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_risk_run_cleans_without_sorting(spark, awkward_folder, store, open_files, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    monkeypatch.setattr(risk_run, "set_traits", stop)
+    with pytest.raises(InterruptedError):
+        risk_run.run_retirement_risk(spark, awkward_folder, store.root)
+    assert min(open_files) > len(["clean", "flag", "link"])
