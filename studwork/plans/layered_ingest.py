@@ -13,7 +13,7 @@ from studwork.operators.profiling import row_counts
 from studwork.operators.quality import orphans
 from studwork.operators.sizing import as_lookup
 from studwork.parameters import LICENSED_THEME_IDS
-from studwork.session import background_steps, run_for_each, session_settings
+from studwork.session import background_steps, run_for_each, unsorted_writes
 from studwork.sources.catalog import Catalog, decode_flags
 from studwork.sources.files import escape_glob
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES, FLAG_COLUMNS, LINKS, Link
@@ -23,9 +23,6 @@ from studwork.sources.store import TableStore
 QUARANTINE = "catalog_quarantine"
 CLEAN = "clean"
 
-# A task that may keep more files open than there are verdicts need not sort its rows by verdict.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Write the raw layer, the clean layer and the quarantine, and count what they hold.
@@ -55,7 +52,7 @@ def ingest(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
 
     parents = {table: [link.parent for link in _enforced_links(table)] for table in CATALOG_TABLES}
     with (
-        session_settings(store.spark, _UNSORTED_WRITES),
+        unsorted_writes(store.spark),
         scratch_scope(store.spark),
         background_steps(store.spark) as start,
     ):

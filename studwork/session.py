@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session, one entry per open ``unsorted_writes`` block. The first restores the settings.
+_unsorted_blocks: dict[SparkSession, list[ExitStack]] = {}
+_unsorted_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,6 +84,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task that writes to a few folders keep a file open in each, instead of sorting.
+
+    Blocks may overlap in threads; the last one to end restores the settings.
+    """
+    with _unsorted_lock, ExitStack() as settings:
+        if spark not in _unsorted_blocks:
+            # A planned write reads the number of open files twice, and fails if it fell between.
+            # Planning is therefore turned off first, and on again last.
+            for setting in (
+                {"spark.sql.optimizer.plannedWrite.enabled": "false"},
+                {"spark.sql.maxConcurrentOutputFileWriters": "8"},
+            ):
+                settings.enter_context(session_settings(spark, setting))
+        _unsorted_blocks.setdefault(spark, []).append(settings.pop_all())
+    try:
+        yield
+    finally:
+        with _unsorted_lock:
+            blocks = _unsorted_blocks[spark]
+            if len(blocks) == 1:
+                del _unsorted_blocks[spark]
+            blocks.pop().close()
+
+
 @contextmanager
 def background_steps(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a function that starts a step, so that small jobs fill the gaps left by large ones.

@@ -10,7 +10,7 @@ from studwork.operators.inventory import current_lines
 from studwork.operators.quality import repeated_keys
 from studwork.plans import risk_run
 from studwork.queries.catalog import layered_ingest
-from studwork.session import session_settings
+from studwork.session import session_settings, unsorted_writes
 from tests.helpers import catalog_of, tuples
 
 
@@ -82,6 +82,16 @@ def test_ingesting_does_not_sort_rows_by_verdict(spark, awkward_folder, open_fil
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_an_ingest_that_ends_leaves_the_settings_to_one_that_goes_on(spark):
+    first = unsorted_writes(spark)
+    first.__enter__()
+    with unsorted_writes(spark):
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "8"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert spark.conf.get("spark.sql.optimizer.plannedWrite.enabled") == "true"
+
+
 def test_the_risk_run_cleans_without_sorting(spark, awkward_folder, store, open_files, monkeypatch):
     def stop(_):
         raise InterruptedError
