@@ -6,6 +6,7 @@ import weakref
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from studwork.functions.json_text import Reader
 from studwork.operators.recordings import events, replay
@@ -107,3 +108,10 @@ def test_recordings_are_published_in_small_batches(plain_session, tmp_path):
     published = recordings.recording_edit_publish(plain_session, folder)
     assert tuples(published.select("seq", "text")) == [(1, None), (2, "süß 🧱 [REDACTED]")]
     assert largest_batch_mb(plain_session) < 4
+
+
+def test_browser_steps_are_found_in_small_batches(plain_session, tmp_path):
+    folder = write_tables(tmp_path, {"nested_recordings": [UPLOAD]})
+    steps = recordings.log_test_steps(plain_session, folder)
+    assert tuples(steps.select("typed_text", "locator")) == [(TYPED, "/[1]")]
+    assert largest_batch_mb(plain_session) < 4
