@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studwork.operators.features import retirement_features
 from studwork.operators.lifecycle import retirement_labels
 from studwork.operators.ranking import number_rows
+from studwork.operators.sizing import as_peer
 from studwork.parameters import RiskCalendar
 
 FOLDS = 3
@@ -16,7 +17,7 @@ def labelled_examples(traits: DataFrame, history: DataFrame, days: RiskCalendar)
 
     Inventories carry no date, so features other than age describe the set as it is today.
     """
-    labels = retirement_labels(history, days).select("set_num", "label")
+    labels = as_peer(retirement_labels(history, days).select("set_num", "label"))
     return retirement_features(traits, days.training_day.year).join(labels, "set_num")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studwork.functions.aggregates import named, sums_of, total
-from studwork.operators.sizing import as_lookup
+from studwork.operators.sizing import as_lookup, as_peer
 from studwork.parameters import PREMIUM_FIGURE_PIECES
 
 
@@ -22,7 +22,8 @@ def top_versions(inventories: DataFrame) -> DataFrame:
 
 def current_inventories(inventories: DataFrame) -> DataFrame:
     """The inventories at their set's highest version; all of them if several are tied."""
-    return inventories.join(top_versions(inventories), ["set_num", "version"], "semi").select(
+    highest = as_peer(top_versions(inventories))
+    return inventories.join(highest, ["set_num", "version"], "semi").select(
         F.col("id").alias("inventory_id"), "set_num", "version"
     )
 
@@ -49,7 +50,7 @@ def sum_per_set(
 ) -> DataFrame:
     """Additive aggregates over the lines of each set's current inventories."""
     per_inventory = lines.groupBy("inventory_id", *by).agg(*named(measures))
-    current = in_current_inventory(per_inventory, inventories)
+    current = _current_sums(per_inventory, inventories)
     return current.groupBy("set_num", *by).agg(*sums_of(measures))
 
 
@@ -82,7 +83,7 @@ def sum_with_unique_colors(
         .agg(*named(measures), color_mask())
     )
     return (
-        in_current_inventory(per_inventory, inventories)
+        _current_sums(per_inventory, inventories)
         .groupBy("set_num", "block")
         .agg(*sums_of(measures), F.bit_or("mask").alias("mask"))
         .groupBy("set_num")
@@ -231,3 +232,9 @@ def version_changes(inventories: DataFrame, lines: DataFrame) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", kind)
     )
+
+
+def _current_sums(per_inventory: DataFrame, inventories: DataFrame) -> DataFrame:
+    """``in_current_inventory`` for sums, which unlike lines are cheap to shuffle."""
+    current = as_peer(current_inventories(inventories).drop("version"))
+    return per_inventory.join(current, "inventory_id")

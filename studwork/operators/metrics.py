@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studwork.functions.aggregates import total
 from studwork.operators import hierarchy, inventory
+from studwork.operators.sizing import as_peer
 from studwork.session import run_together
 from studwork.sources.catalog import Catalog
 from studwork.sources.scratch import materialize
@@ -61,7 +62,7 @@ def sized_sets(catalog: Catalog, *set_columns: str, **measures: Column) -> DataF
         catalog["inventories"], catalog["inventory_parts"], non_spare_parts=F.count("*"), **measures
     )
     sets = catalog["brick_sets"].select("set_num", "theme_id", *set_columns)
-    return sets.where("theme_id IS NOT NULL").join(totals, "set_num")
+    return as_peer(sets.where("theme_id IS NOT NULL")).join(totals, "set_num")
 
 
 def theme_means(sets: DataFrame, size: str = "non_spare_parts") -> DataFrame:

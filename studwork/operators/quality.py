@@ -9,7 +9,7 @@ from studwork.functions.aggregates import total
 from studwork.operators import hierarchy, inventory
 from studwork.operators.frames import union_all
 from studwork.operators.reports import sets_per_theme
-from studwork.operators.sizing import spread_by
+from studwork.operators.sizing import as_peer, spread_by
 from studwork.sources.catalog import Catalog
 from studwork.sources.schemas import KEYS, LINKS, Key, Link
 
@@ -65,7 +65,7 @@ def orphans(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
         child.where(F.col(link.column).isNotNull())
         .groupBy(link.column)
         .agg(F.count("*").alias("orphan_rows"))
-        .join(keys, link.column, "anti")
+        .join(as_peer(keys), link.column, "anti")
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 1_000_000
 # Fewer rows than this are not worth a task of their own.
 _FEW_ROWS = 50_000
+# Spark sizes a table by its compressed files. A hash table of its keys is about this much larger.
+_HASH_TABLE_GROWTH = 25
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -15,9 +17,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     It is left to be broadcast if Spark finds it small enough. Otherwise each task hashes its share
     of it and streams the other side past, however many rows that has for one key.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if size <= limit else rows.hint("shuffle_hash")
+    return _split_unless_small(rows, growth=1)
+
+
+def as_peer(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides have few rows per key.
+
+    A broadcast saves little there, so it is allowed only if the hash table, and not just the files
+    behind it, is small. Otherwise each task hashes its own share of the keys.
+    """
+    return _split_unless_small(rows, _HASH_TABLE_GROWTH)
 
 
 def spread_by(rows: DataFrame, *keys: str, row_count: int) -> DataFrame:
@@ -29,3 +38,9 @@ def spread_by(rows: DataFrame, *keys: str, row_count: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(row_count / ROWS_PER_TASK), min(cores, row_count // _FEW_ROWS), 1)
     return rows.repartition(tasks, *keys)
+
+
+def _split_unless_small(rows: DataFrame, growth: int) -> DataFrame:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if size * growth <= limit else rows.hint("shuffle_hash")

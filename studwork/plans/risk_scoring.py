@@ -11,6 +11,7 @@ from studwork.models.registry import ModelRegistry
 from studwork.operators.features import FEATURES, retirement_features, with_age_bin, with_segments
 from studwork.operators.lifecycle import on_sale
 from studwork.operators.ranking import number_rows
+from studwork.operators.sizing import as_peer
 from studwork.plans.risk_training import RISK_MODEL
 from studwork.sources.scratch import scratch_scope
 from studwork.sources.store import TableStore
@@ -37,7 +38,7 @@ def ranked_scores(traits: DataFrame, history: DataFrame, store: TableStore, day:
     model = ModelRegistry(store).load(RISK_MODEL)
     sets = (
         with_segments(with_age_bin(traits, day.year))
-        .join(on_sale(history, day), "set_num", "semi")
+        .join(as_peer(on_sale(history, day)), "set_num", "semi")
         .select("set_num", "theme_id", "segment", *FEATURES)
     )
     ranked = number_rows(with_risk(sets, model), [F.desc("risk"), "set_num"])

@@ -5,12 +5,19 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from studwork.models.examples import labelled_examples
 from studwork.operators import lineage, merges, sizing
-from studwork.operators.inventory import current_lines
-from studwork.operators.quality import repeated_keys
+from studwork.operators.features import NUMERIC_FEATURES
+from studwork.operators.inventory import current_lines, line_counts
+from studwork.operators.metrics import sized_sets
+from studwork.operators.quality import orphans, repeated_keys
+from studwork.parameters import RiskCalendar
 from studwork.plans import risk_run
 from studwork.queries.catalog import layered_ingest
 from studwork.session import session_settings, unsorted_writes
+from studwork.sources.catalog import Catalog
+from studwork.sources.schemas import Link
+from studwork.sources.scratch import materialize
 from tests.helpers import catalog_of, tuples
 
 
@@ -100,3 +107,36 @@ def test_the_risk_run_cleans_without_sorting(spark, awkward_folder, store, open_
     with pytest.raises(InterruptedError):
         risk_run.run_retirement_risk(spark, awkward_folder, store.root)
     assert min(open_files) > len(["clean", "flag", "link"])
+
+
+@pytest.fixture(scope="module")
+def key_joins(spark):
+    """Joins of 50,000 keys, which take less than a megabyte as files and several when hashed."""
+
+    def stored(*columns: str) -> DataFrame:
+        keys = spark.range(50_000, numPartitions=1)
+        return materialize(keys.selectExpr("string(id) AS set_num", *columns))
+
+    features = [f"0D AS {name}" for name in NUMERIC_FEATURES]
+    sets = stored("1L AS theme_id", "2000 AS year", "true AS ip_dependent", *features)
+    inventories = stored("id", "1 AS version")
+    lines = stored("id AS inventory_id", "1L AS color_id", "false AS is_spare").drop("set_num")
+    history = stored("DATE '2000-01-01' AS released_on", "date(NULL) AS retired_on")
+    tables = {"brick_sets": sets, "inventories": inventories, "inventory_parts": lines}
+    unknown = sets.selectExpr("set_num || '?' AS set_num")
+    link = Link("inventories", "set_num", "brick_sets", "set_num")
+    return {
+        "links": lambda: orphans(unknown, sets, link),
+        "sums": lambda: line_counts(inventories, lines),
+        "sizes": lambda: sized_sets(Catalog.from_tables(tables.get)),
+        "labels": lambda: labelled_examples(sets, history, RiskCalendar()),
+    }
+
+
+@pytest.mark.parametrize("join", ["links", "sums", "sizes", "labels"])
+def test_keys_that_are_small_only_as_files_are_not_broadcast(spark, key_joins, join, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "Broadcast" not in plan_of(key_joins[join](), capsys)
+        assert key_joins[join]().count() == 50_000
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100m"}):
+        assert "BroadcastHashJoin" in plan_of(key_joins[join](), capsys)
