@@ -7,13 +7,13 @@ in the array, counted from 0, and its ``t_ms`` its offset from the recording's e
 
 from collections.abc import Collection, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from studwork.functions.json_text import Reader, as_integer, as_object, as_text
 from studwork.functions.python_columns import computed_by
@@ -77,10 +77,8 @@ def parse(recordings: DataFrame, details: Collection[str] = DETAILS) -> DataFram
     Both are null unless the text is exactly one well-formed JSON array, of whatever size or depth.
     """
     limit_arrow_batches(recordings.sparkSession)
-    fields = {"pos": "int", "event_type": "int", "timestamp_ms": "bigint"}
-    fields |= {name: DETAILS[name] for name in details}
-    event = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    returns = DataType.fromDDL(f"struct<element_count: bigint, events: array<struct<{event}>>>")
+    event = _event_struct(details)
+    returns = DataType.fromDDL(f"struct<element_count: bigint, events: array<{event}>>")
     reader, arrow_type = Reader(), to_arrow_type(returns)
 
     def parse_batch(texts: pa.Array) -> pa.Array:
@@ -97,8 +95,7 @@ def events_of(parsed: DataFrame, *carried: str) -> DataFrame:
     return (
         with_column_once(parsed, "start_ms", F.array_min("events.timestamp_ms"))
         .select("recording_id", *carried, "start_ms", F.inline("events"))
-        .withColumn("t_ms", or_end_of_time(F.try_subtract("timestamp_ms", "start_ms")))
-        .drop("timestamp_ms")
+        .transform(_with_offsets)
     )
 
 
@@ -108,6 +105,8 @@ def scan_events(recordings: DataFrame, details: Collection[str] = DETAILS) -> Da
     Copies are dropped after parsing, so only the wanted ``details`` are shuffled, and windows over
     the events need no shuffle of their own.
     """
+    if "event_json" in details:
+        return _scan_in_batches(recordings, details)
     parsed = parse(recordings.select("recording_id", "events_json"), details)
     return events_of(distinct_recordings(parsed))
 
@@ -168,6 +167,62 @@ def validate(recordings: DataFrame) -> DataFrame:
     return findings(parse(recordings.select("recording_id", "events_json"), details=()))
 
 
+def _event_struct(details: Collection[str]) -> str:
+    fields = {"pos": "int", "event_type": "int", "timestamp_ms": "bigint"}
+    fields |= {name: DETAILS[name] for name in details}
+    members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    return f"struct<{members}>"
+
+
+def _scan_in_batches(recordings: DataFrame, details: Collection[str]) -> DataFrame:
+    """``scan_events`` without an array per recording, which with the texts outgrows the recording.
+
+    Events leave Python as they are read. Spark then finds what is known only at a recording's end:
+    when it starts, and whether it is well-formed.
+    """
+    limit_arrow_batches(recordings.sparkSession)
+    uploads = recordings.select(
+        "recording_id",
+        F.monotonically_increasing_id().alias("upload"),
+        F.make_valid_utf8("events_json").alias("events_json"),
+    )
+    schema = StructType([*uploads.schema[:2], *DataType.fromDDL(_event_struct(details))])
+    split = partial(_split, Reader(), details, to_arrow_schema(schema))
+    # Nulls come first, so a malformed upload has no start.
+    first = F.min(F.struct("upload", "timestamp_ms")).over(whole_recording())
+    return (
+        uploads.mapInArrow(split, schema)
+        .withColumn("first", first)
+        .withColumn("start_ms", F.col("first.timestamp_ms"))
+        .where("upload = first.upload AND start_ms IS NOT NULL")
+        .select("recording_id", "start_ms", *schema.names[2:])
+        .transform(_with_offsets)
+    )
+
+
+def _with_offsets(events: DataFrame) -> DataFrame:
+    t_ms = or_end_of_time(F.try_subtract("timestamp_ms", "start_ms"))
+    return events.withColumn("t_ms", t_ms).drop("timestamp_ms")
+
+
+def _split(
+    reader: Reader, details: Collection[str], schema: pa.Schema, uploads: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row per event, and one without a timestamp where an upload turns out to be malformed."""
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        keys = batch.drop_columns("events_json").to_pylist()
+        for key, utf8 in zip(keys, _bytes_of(batch["events_json"])):
+            try:
+                for event in filter(None, _elements(reader, details, utf8)):
+                    yield key | event
+            except ValueError:
+                yield key
+
+    for some in batched(chain.from_iterable(map(rows_of, uploads)), _EVENTS_AT_A_TIME):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
 def _parse(
     reader: Reader, details: Collection[str], returns: pa.StructType, texts: pa.Array
 ) -> pa.Array:
@@ -175,11 +230,11 @@ def _parse(
     counts, offsets = [], [0]
 
     def all_events() -> Iterator[dict]:
-        for text in texts:
+        for utf8 in _bytes_of(texts):
             counts.append(0)
             offsets.append(offsets[-1])
             try:
-                for event in _elements(reader, details, text.as_buffer() or b""):
+                for event in _elements(reader, details, utf8):
                     counts[-1] += 1
                     if event:
                         offsets[-1] += 1
@@ -195,6 +250,15 @@ def _parse(
     return pa.StructArray.from_arrays(columns, fields=list(returns), mask=element_counts.is_null())
 
 
+def _bytes_of(texts: pa.Array) -> Iterator[pa.Buffer | bytes]:
+    """Each text where it lies in the array, since a scalar would be a copy. A null is empty."""
+    binary = texts.cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = pairwise(memoryview(offsets).cast("q")[binary.offset :])
+    for is_valid, (start, end) in zip(binary.is_valid().to_pylist(), bounds):
+        yield data[start:end] if is_valid and start < end else b""
+
+
 def _elements(
     reader: Reader, details: Collection[str], utf8: pa.Buffer | bytes
 ) -> Iterator[dict | None]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studwork.functions.json_text import Reader
 from studwork.operators.recordings import events, replay
 from studwork.operators.recordings.page_tree import Page
-from studwork.operators.recordings.player import pages_at_cues
+from studwork.operators.recordings.player import browser_steps, pages_at_cues
 from studwork.operators.recordings.redaction import redact
 from studwork.queries import recordings
 from studwork.session import SMALL_BATCHES, session_settings
@@ -115,3 +115,39 @@ def test_browser_steps_are_found_in_small_batches(plain_session, tmp_path):
     steps = recordings.log_test_steps(plain_session, folder)
     assert tuples(steps.select("typed_text", "locator")) == [(TYPED, "/[1]")]
     assert largest_batch_mb(plain_session) < 4
+
+
+def test_the_events_of_a_long_recording_leave_python_as_they_are_read(spark, monkeypatch):
+    class Watching(Reader):
+        def entries(self, text, brackets):
+            before = pa.total_allocated_bytes()
+            for entry in super().entries(text, brackets):
+                assert pa.total_allocated_bytes() - before < 2_000_000
+                yield entry
+
+    monkeypatch.setattr(events, "Reader", Watching)
+    uploads = frame(spark, "recordings", [recording(1, STEPS * 20_000)])
+    steps = browser_steps(events.scan_events(uploads))
+    assert tuples(steps.groupBy("typed_text", "locator").count()) == [(TYPED, "/[1]", 20_000)]
+
+
+def test_events_read_in_batches_are_those_of_whole_recordings(spark):
+    starts_last = json.dumps([*STEPS * 1_500, None, event(4, -7, href="/")])
+    texts = [starts_last, starts_last[:-1], starts_last + "]", "[]", "[1]", None]
+    rows = [recording(n, text) for n, text in enumerate(texts)] + [(None, *UPLOAD[1:])]
+    uploads = frame(spark, "recordings", rows * 2)
+    whole = events.events_of(events.parse(events.distinct_recordings(uploads)))
+    scanned = events.scan_events(uploads)
+    assert scanned.dtypes == whole.dtypes
+    found, expected = (tuples(side.sort("recording_id", "pos")) for side in (scanned, whole))
+    assert found == expected and len(found) == 3_003
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+def test_recordings_are_read_where_they_lie_in_their_batch(text_type):
+    texts = pa.array(["[1]", None, "", f"[1,{' ' * 1_000_000}2]", "[]", "[1]"], text_type)[1:5]
+    before = pa.total_allocated_bytes()
+    found = list(events._bytes_of(texts))
+    assert list(map(bytes, found)) == [(text or "").encode() for text in texts.to_pylist()]
+    assert found[2].address == texts.buffers()[2].address + len("[1]")
+    assert pa.total_allocated_bytes() - before < 1_000
