catalog_load: check the headers and quotes of all inputs in one query

Symptom: Loading the catalog ran the same three-stage header and quote query eight times, once per table.
Evidence: At 10 times sf0.1 the plans held 24 exchanges and 16 sorts; 16 of each came from those eight queries.
Fix: The lines of all inputs go through one shared aggregation, and each table's reader gets the summaries of its own files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 764 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 3.76 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3299 -> 2979 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.88 -> 23.60 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 690 -> 656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 3.80 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,6 +1,7 @@
 """Loading the catalog's CSV files into typed tables."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from studwork.plans.semantic_layer import is_published, replace_themes
 from studwork.session import run_for_each
 from studwork.sources.catalog import decode_flags
 from studwork.sources.csv_files import find_csv, read_csv
+from studwork.sources.csv_records import outline_inputs
 from studwork.sources.database import Database
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
 from studwork.sources.scratch import scratch_scope
@@ -19,9 +21,12 @@ def read_landing(
     spark: SparkSession, landing_folder: str, tables: Sequence[str] = CATALOG_TABLES
 ) -> dict[str, DataFrame]:
     """The CSV input of each table, with all headers checked."""
+    paths = run_for_each(spark, partial(find_csv, spark, landing_folder), tables)
+    columns = {path: CATALOG_SCHEMAS[table].names for table, path in paths.items()}
+    outlines = outline_inputs(spark, columns)
 
     def read(table: str) -> DataFrame:
-        return read_csv(spark, find_csv(spark, landing_folder, table), table)
+        return read_csv(spark, paths[table], table, outlines[paths[table]])
 
     return run_for_each(spark, read, tables)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from studwork.functions.csv_text import parse_integer
 from studwork.sources import files
-from studwork.sources.csv_records import read_records
+from studwork.sources.csv_records import Outline, read_records
 from studwork.sources.schemas import CATALOG_SCHEMAS
 
 # RFC 4180: inner quotes are doubled, and spaces and backslashes mean nothing special.
@@ -33,14 +33,16 @@ def find_csv(spark: SparkSession, landing_folder: str, table: str) -> str:
     return found[0]
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, table: str, outline: Outline | None = None
+) -> DataFrame:
     """A table's CSV input in its declared schema, picked by header name; flags stay text.
 
     No row is dropped, merged or padded: bad quoting, a wrong number of fields or a value that is
     not an integer fails the read. Each row also has its ``source_file``.
     """
     schema = CATALOG_SCHEMAS[table]
-    text = read_records(spark, path, schema.names, f"The input for {table}")
+    text = read_records(spark, path, schema.names, f"The input for {table}", outline)
     return text.select(*(_typed(table, field).alias(field.name) for field in schema), "source_file")
 
 

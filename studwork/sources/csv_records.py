@@ -7,14 +7,16 @@ The others are cut into blocks, and a running total of odd lines tells each bloc
 inside a field. Only blocks that hold part of such a field are shuffled, to join their lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studwork.functions.csv_text import split_fields
-from studwork.operators.frames import literal_rows, with_column_once
+from studwork.operators.frames import literal_rows, union_all, with_column_once
+from studwork.session import run_for_each
 from studwork.sources import files
 from studwork.sources.scratch import materialize
 
@@ -31,20 +33,44 @@ class _Layout(NamedTuple):
     places: list[int]
 
 
-def read_records(spark: SparkSession, path: str, columns: Sequence[str], subject: str) -> DataFrame:
+class Outline(NamedTuple):
+    """The lines at a path, and what the first pass found in each of its files."""
+
+    lines: DataFrame
+    summaries: list[Row]
+
+
+def outline_inputs(spark: SparkSession, columns: Mapping[str, Sequence[str]]) -> dict[str, Outline]:
+    """The first pass over several paths as one query. ``columns`` has the wanted ones by path."""
+    if not columns:
+        return {}
+    lines = run_for_each(spark, partial(_lines, spark), columns)
+    outlines = {path: Outline(lines[path], []) for path in columns}
+    for summary in _summarize(lines, columns):
+        outlines[summary.path].summaries.append(summary)
+    return outlines
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    subject: str,
+    outline: Outline | None = None,
+) -> DataFrame:
     """The named columns of the headered CSV files at a path, as text, with their ``source_file``.
 
     Each file may order its columns in its own way. One that lacks a column or leaves a quote open
     fails at once. A record that is misquoted, or has more or fewer fields than its header, fails
     the job that reads it. All of these name the file. Empty lines are no records.
+
+    The first pass is made here, unless its ``outline`` is given.
     """
-    lines, like_header = _lines(spark, path), F.lit(True)
-    for name in sorted(columns, key=len, reverse=True):
-        like_header &= F.col("line").contains(name)
-    layouts = [_layout(spark, file, columns, subject) for file in _summarize(lines, like_header)]
+    lines, summaries = outline or outline_inputs(spark, {path: columns})[path]
+    layouts = [_layout(spark, summary, columns, subject) for summary in summaries]
 
     is_tangled = F.col("file").isin([layout.file for layout in layouts if not layout.is_simple])
-    records = lines.where(~is_tangled & ~like_header).select("file", "line")
+    records = lines.where(~is_tangled & ~_like_header(columns)).select("file", "line")
     if not all(layout.is_simple for layout in layouts):
         records = records.union(_joined_lines(materialize(lines.where(is_tangled))))
     records = _with_layout(records.where(~F.col("line").isin("", "\r")), layouts)
@@ -74,6 +100,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines.hint("rebalance", "place")) if is_packed else lines
 
 
+def _like_header(columns: Sequence[str]) -> Column:
+    like_header = F.lit(True)
+    for name in sorted(columns, key=len, reverse=True):
+        like_header &= F.col("line").contains(name)
+    return like_header
+
+
 def _is_odd() -> Column:
     line = F.col("line")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -89,13 +122,19 @@ def _failure(fault: Column) -> Column:
     return F.raise_error(F.format_string("A record of %s %s: %s", "file", fault, "line"))
 
 
-def _summarize(lines: DataFrame, like_header: Column) -> list[Row]:
-    """One row per file. It has ``names`` only if its first line is like a header."""
-    header, odd_lines = F.when(like_header, F.col("line")).alias("header"), F.count_if(_is_odd())
+def _summarize(lines: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> list[Row]:
+    """One row per file of each path. It has ``names`` only if its first line is like a header."""
+    paths, odd_lines = list(lines), F.count_if(_is_odd())
+
+    def marked(number: int, path: str) -> DataFrame:
+        header = F.when(_like_header(columns[path]), F.col("line"))
+        return lines[path].withColumns({"path_no": F.lit(number), "header": header})
+
     return (
-        lines.groupBy("file", "split", header)
+        union_all(marked(number, path) for number, path in enumerate(paths))
+        .groupBy("path_no", "file", "split", "header")
         .agg(F.min("place").alias("place"), F.count("*").alias("n"), odd_lines.alias("odd"))
-        .groupBy("file")
+        .groupBy(F.get(F.lit(paths), "path_no").alias("path"), "file")
         .agg(
             _fields_of(F.min_by("header", F.struct("split", "place"))).alias("names"),
             F.expr("sum(n) FILTER (WHERE header IS NOT NULL) AS headers"),
@@ -106,7 +145,7 @@ def _summarize(lines: DataFrame, like_header: Column) -> list[Row]:
 
 
 def _layout(spark: SparkSession, summary: Row, columns: Sequence[str], subject: str) -> _Layout:
-    file, names, headers, odd_lines = summary
+    _, file, names, headers, odd_lines = summary
     if names is None:
         first_line = spark.read.text(files.escape_glob(files.path_of_uri(spark, file))).limit(1)
         names = first_line.select(split_fields(F.col("value"))).first()[0] or []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from studwork.operators.market import latest_premiums
 from studwork.operators.metrics import complexity_scores, figure_densities, ip_dependency_flags
 from studwork.plans import data_guide, descriptions, key_audit, layered_ingest, semantic_layer
-from studwork.plans.catalog_load import load_catalog, load_tables
+from studwork.plans.catalog_load import load_catalog, load_tables, read_landing
 from studwork.session import session_settings
 from studwork.sources.catalog import Catalog
 from studwork.sources.csv_files import read_csv, write_csv
@@ -57,6 +57,43 @@ def test_loading_twice_gives_the_same_tables(spark, landing, name):
     assert_same_rows(spark.table(f"{name}.inventories"), TABLES["inventories"])
 
 
+def test_checking_eight_inputs_takes_no_more_jobs_than_checking_one(spark, tmp_path):
+    context = spark.sparkContext
+    for table, schema in CATALOG_SCHEMAS.items():
+        (tmp_path / f"{table}.csv").write_text(",".join(schema.names) + "\n")
+
+    def jobs_for(tables) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            read_landing(spark, str(tmp_path), tables)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_for(list(CATALOG_SCHEMAS)) <= jobs_for(["colors"])
+    assert jobs_for([]) == 0
+
+
+def test_inputs_that_are_checked_together_keep_their_own_headers_and_rows(spark, tmp_path):
+    # Made-up files: nulls, repeats, another table's header as a name, a line break, and nothing.
+    (tmp_path / "minifigs.csv").write_text(
+        'name,fig_num,num_parts\n"id,name,parent_id",a,1\n,,\n,,\n\nx,a,2\n'
+    )
+    (tmp_path / "themes.csv.gz").write_bytes(gzip.compress(b'id,name,parent_id\n1,"a\nb",\n'))
+    (tmp_path / "colors.csv").write_text("id,name,rgb,is_trans\n")
+    (tmp_path / "inventories.csv").write_text("")
+    expected = {
+        "minifigs": [("a", "id,name,parent_id", 1), *[(None, None, None)] * 2, ("a", "x", 2)],
+        "themes": [(1, "a\nb", None)],
+        "colors": [],
+        "inventories": [],
+    }
+    inputs = read_landing(spark, str(tmp_path), list(expected))
+    for table, rows in expected.items():
+        assert_same_rows(inputs[table].drop("source_file"), rows)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_compressed_download_keeps_its_text(spark, tmp_path, name, line_end):
     names = ['a,"b"', " c ", "d\\", '\\"', "e\nf", "g\r\nh", "i\rj", "#k", '""', "null"]
