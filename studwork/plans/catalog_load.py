load_inventory_parts: read the CSV lines once instead of twice

Symptom: The largest CSV input was scanned in full just to find its headers and count its quotes, then scanned again to load it.
Evidence: At 10 times sf0.1, 32,833,726 rows were read to return 8,208,426, with two text scans in the plans.
Fix: Headers come from the start of each file, and the job that writes the table also proves that every line is a whole record. If one is not, nothing is committed and the input is read with the quote count as before, at the cost of the failed attempt. Tables with free text still count first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 581 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.04 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3011 -> 2946 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.47 -> 19.19 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 615 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.10 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from studwork.operators.profiling import load_summary
@@ -11,19 +12,26 @@ from studwork.plans.semantic_layer import is_published, replace_themes
 from studwork.session import run_for_each
 from studwork.sources.catalog import decode_flags
 from studwork.sources.csv_files import find_csv, read_csv
-from studwork.sources.csv_records import outline_inputs
+from studwork.sources.csv_records import LineLikeHeader, SinglePass, outline_inputs
 from studwork.sources.database import Database
 from studwork.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
 from studwork.sources.scratch import scratch_scope
+from studwork.sources.store import Check
+
+# By far the largest input. It has no free text, so a record hardly ever spans lines.
+_READ_ONCE = "inventory_parts"
 
 
 def read_landing(
-    spark: SparkSession, landing_folder: str, tables: Sequence[str] = CATALOG_TABLES
+    spark: SparkSession,
+    landing_folder: str,
+    tables: Sequence[str] = CATALOG_TABLES,
+    single_pass: SinglePass | None = None,
 ) -> dict[str, DataFrame]:
     """The CSV input of each table, with all headers checked."""
     paths = run_for_each(spark, partial(find_csv, spark, landing_folder), tables)
     columns = {path: CATALOG_SCHEMAS[table].names for table, path in paths.items()}
-    outlines = outline_inputs(spark, columns)
+    outlines = outline_inputs(spark, columns, single_pass)
 
     def read(table: str) -> DataFrame:
         return read_csv(spark, paths[table], table, outlines[paths[table]])
@@ -41,18 +49,30 @@ def load_tables(
 
     All headers are checked before any table is touched. Where the metric views are already
     published, the new themes get their licence flag at once, so that the views keep working.
+
+    The inventory lines are checked while they are written, and read again only if that fails. They
+    are stored first, so that a quote left open in them also stops the load before any change.
     """
     spark = database.spark
 
-    def store(table: str) -> DataFrame:
+    def store(table: str, check: Check | None = None) -> DataFrame:
         rows = decode_flags(inputs[table].drop("source_file"))
         if table == "themes" and is_published(database):
             return replace_themes(database, rows, licensed_ids)
-        return database.replace(table, rows)
+        return database.replace(table, rows, check=check)
 
+    stored, single_pass = {}, None
+    if _READ_ONCE in tables:
+        single_pass = SinglePass.over(spark, find_csv(spark, landing_folder, _READ_ONCE))
     with scratch_scope(spark):
-        inputs = read_landing(spark, landing_folder, tables)
-        return run_for_each(spark, store, tables)
+        inputs = read_landing(spark, landing_folder, tables, single_pass)
+        if single_pass:
+            try:
+                stored[_READ_ONCE] = store(_READ_ONCE, check=lambda _: single_pass.confirm())
+            except (SparkRuntimeException, LineLikeHeader):
+                inputs |= read_landing(spark, landing_folder, [_READ_ONCE])
+        stored |= run_for_each(spark, store, [table for table in tables if table not in stored])
+    return {table: stored[table] for table in tables}
 
 
 def load_catalog(

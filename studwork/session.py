@@ -54,6 +54,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with its settings, for queries that carry an ``Observation``.
+
+    Spark 4.1 cannot serialize a session that has had one, and a freshly fitted model holds its own.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the defaults for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -5,23 +5,26 @@ number of quotes comes before it in the file. So a first pass finds each file's
 its odd lines: those with an odd number of quotes. Files without any then stream straight through.
 The others are cut into blocks, and a running total of odd lines tells each block whether it starts
 inside a field. Only blocks that hold part of such a field are shuffled, to join their lines.
+
+Where such fields are unlikely, a ``SinglePass`` limits the first pass to the headers.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studwork.functions.csv_text import split_fields
 from studwork.operators.frames import literal_rows, union_all, with_column_once
-from studwork.session import run_for_each
+from studwork.session import run_for_each, side_session
 from studwork.sources import files
 from studwork.sources.scratch import materialize
 
 UNSPLITTABLE = (".gz", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 LINES_PER_BLOCK = 1 << 16
+# A longer header is left for the first pass to read.
+_HEADER_BYTES = 4096
 
 
 class _Layout(NamedTuple):
@@ -40,13 +43,64 @@ class Outline(NamedTuple):
     summaries: list[Row]
 
 
-def outline_inputs(spark: SparkSession, columns: Mapping[str, Sequence[str]]) -> dict[str, Outline]:
+class LineLikeHeader(ValueError):
+    """A single pass took a line for a header although it was not the first of its file."""
+
+
+class SinglePass:
+    """Reading a path just once, on the presumption that every line is a whole record.
+
+    If a record spans lines, its first one is misquoted and fails the job that reads it. If one is
+    like a header, ``confirm`` fails. Reading the path without this then gives the records, or the
+    true fault.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, headers: Mapping[str, str]):
+        rows = [(file, 0, 0, line) for file, line in headers.items()]
+        self.headers = literal_rows(spark, rows, "file string, split long, place long, line string")
+        self.path, self._file_count, self._skipped = path, len(rows), Observation()
+
+    @classmethod
+    def over(cls, spark: SparkSession, path: str) -> Self | None:
+        """A single pass, if the path has files and all of them start with the same line."""
+
+        def first_line(file: str) -> str | None:
+            return files.first_line(spark, files.path_of_uri(spark, file), _HEADER_BYTES)
+
+        found = spark.read.text(files.escape_glob(path)).inputFiles()
+        headers = run_for_each(spark, first_line, found)
+        are_alike = len(set(headers.values())) == 1 and all(headers.values())
+        return cls(spark, path, headers) if are_alike else None
+
+    def lines(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """All lines. The job that reads them also counts those that are like a header."""
+        like_header = F.count_if(_like_header(columns)).alias("lines")
+        return _lines(side_session(spark), self.path).observe(self._skipped, like_header)
+
+    def confirm(self) -> None:
+        """Fail unless only headers were skipped. This waits for the job that reads the records."""
+        if self._skipped.get["lines"] != self._file_count:
+            raise LineLikeHeader(f"{self.path} has a record that is like its header")
+
+
+def outline_inputs(
+    spark: SparkSession,
+    columns: Mapping[str, Sequence[str]],
+    single_pass: SinglePass | None = None,
+) -> dict[str, Outline]:
     """The first pass over several paths as one query. ``columns`` has the wanted ones by path."""
     if not columns:
         return {}
-    lines = run_for_each(spark, partial(_lines, spark), columns)
+    only_headers = {single_pass.path: single_pass.headers} if single_pass else {}
+
+    def all_lines(path: str) -> DataFrame:
+        if path in only_headers:
+            return single_pass.lines(spark, columns[path])
+        return _lines(spark, path)
+
+    lines = run_for_each(spark, all_lines, columns)
     outlines = {path: Outline(lines[path], []) for path in columns}
-    for summary in _summarize(lines, columns):
+    for summary in _summarize(lines | only_headers, columns):
         outlines[summary.path].summaries.append(summary)
     return outlines
 

@@ -58,6 +58,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str, max_bytes: int) -> str | None:
+    """Line 1 of a UTF-8 file, plain or compressed; None unless an LF ends it in ``max_bytes``."""
+    _, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), location)
+    try:
+        line, ending, _ = stream.readNBytes(max_bytes).partition(b"\n")
+    finally:
+        stream.close()
+    return line.decode("utf-8-sig", "replace") if ending else None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Fails if the path exists."""
     file_system, location = _locate(spark, path)

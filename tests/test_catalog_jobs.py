@@ -94,6 +94,91 @@ def test_inputs_that_are_checked_together_keep_their_own_headers_and_rows(spark,
         assert_same_rows(inputs[table].drop("source_file"), rows)
 
 
+LINES_HEADER = "inventory_id,part_num,color_id,quantity,is_spare"
+
+
+def load_lines(spark, landing, name):
+    return load_tables(Database(spark, name), str(landing), ["inventory_parts"])["inventory_parts"]
+
+
+def test_the_inventory_lines_are_read_once(spark, tmp_path, name):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    text = f"{LINES_HEADER}\n" + "1,3001,4,2,f\n" * 40_000
+    (folder := tmp_path / "inventory_parts").mkdir()
+    for file_name in ("one two.csv", "three.csv"):
+        (folder / file_name).write_text(text)
+    before = bytes_read()
+    stored = load_lines(spark, tmp_path, name)
+    assert 1 <= (bytes_read() - before) / (2 * len(text)) < 1.5
+    assert stored.count() == 80_000
+
+
+def test_loading_the_lines_leaves_the_session_fit_to_be_sent_with_a_model(spark, tmp_path, name):
+    (tmp_path / "inventory_parts.csv").write_text(f"{LINES_HEADER}\n1,3001,4,2,f\n")
+    session, io = spark.newSession(), spark._jvm.java.io
+    assert load_lines(session, tmp_path, name).sparkSession is session
+    io.ObjectOutputStream(io.ByteArrayOutputStream()).writeObject(session._jsparkSession)
+
+
+# These files are made up to be awkward. Each lies beside an ordinary one.
+@pytest.mark.parametrize(
+    ("file_name", "text", "rows"),
+    [
+        (
+            "dirty.csv.gz",
+            f'\ufeff{LINES_HEADER}\n,,,,\n,"",,,\n\n1," 0,""7",-1,0,True\r\n1,a,1,1,t',
+            [*[(None,) * 5] * 2, (1, ' 0,"7', -1, 0, False), (1, "a", 1, 1, True)],
+        ),
+        (
+            "line_breaks.csv",
+            f'{LINES_HEADER}\n2,"b\n3,c,3,3,t\nd",2,2,f\n',
+            [(2, "b\n3,c,3,3,t\nd", 2, 2, False)],
+        ),
+        (
+            "like_header.csv",
+            f'{LINES_HEADER}\n2,"{LINES_HEADER}",2,2,f\n',
+            [(2, LINES_HEADER, 2, 2, False)],
+        ),
+        (
+            "reordered.csv",
+            "inventory_id,part_num,quantity,color_id,is_spare\n2,b,3,4,f\n",
+            [(2, "b", 4, 3, False)],
+        ),
+        ("header_only.csv", f"{LINES_HEADER}\n", []),
+        ("empty.csv", "", []),
+    ],
+)
+def test_awkward_inventory_lines_load_row_for_row(spark, tmp_path, name, file_name, text, rows):
+    (folder := tmp_path / "inventory_parts").mkdir()
+    (folder / "ordinary.csv").write_text(f"{LINES_HEADER}\n1,a,1,1,t\n")
+    pack = gzip.compress if file_name.endswith(".gz") else bytes
+    (folder / file_name).write_bytes(pack(text.encode()))
+    assert_same_rows(load_lines(spark, tmp_path, name), [(1, "a", 1, 1, True), *rows])
+
+
+# These files are broken on purpose.
+@pytest.mark.parametrize(
+    ("text", "complaint", "loaded"),
+    [
+        ("inventory_id,part_num,quantity,is_spare\n1,a,1,t\n", "lacks .* color_id", []),
+        (f'{LINES_HEADER}\n1,"open,1,1,t\n2,b,2,2,f\n', "unclosed quote", []),
+        (f"{LINES_HEADER}\n1,a,1,1,t\n{LINES_HEADER}\n", "must be (big)?int", ["colors"]),
+        (f"{LINES_HEADER}\n1,a,1,1.5,t\n", "quantity must be int", ["colors"]),
+    ],
+)
+def test_broken_inventory_lines_are_named_and_not_stored(
+    spark, landing, name, text, complaint, loaded
+):
+    (landing / "inventory_parts.csv").write_text(text)
+    database, tables = Database(spark, name), ["colors", "inventory_parts"]
+    with pytest.raises((ValueError, PySparkException), match=f"{complaint}.*inventory_parts.csv"):
+        load_tables(database, str(landing), tables)
+    assert list(filter(database.exists, tables)) == loaded
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_compressed_download_keeps_its_text(spark, tmp_path, name, line_end):
     names = ['a,"b"', " c ", "d\\", '\\"', "e\nf", "g\r\nh", "i\rj", "#k", '""', "null"]
