log_page_replay: drop events that no cue can show before the shuffle

Symptom: Every event was shuffled with its JSON text, including mouse moves and everything after a recording's last annotation.
Evidence: At 10 times sf0.1, 106 MB were shuffled for 0.03 GB of input. The filter sat above the window that finds a recording's start, which needed all events.
Fix: The scan reports each upload's start and validity in one closing row, so only events that alter the screen up to the last cue are shuffled. The player reuses its window's order instead of sorting them again. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 788 s, shuffle 1.06 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 141 -> 103 MB; at 6 GB of input CPU 4172 -> 3221 s, shuffle 6.38 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.06 GB, longest task 59 -> 40 s, peak JVM execution memory of a task 302 -> 109 MB; with hot keys, at 1 GB of input CPU 953 -> 597 s, shuffle 1.06 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 141 -> 103 MB.

@@ -38,6 +38,19 @@ _READERS = [
     (name, as_text if kind == "string" else as_integer) for name, kind in DATA_MEMBERS.items()
 ]
 _EVENTS_AT_A_TIME = 2_000
+_END_OF_TIME = 2**63 - 1
+
+
+class Excerpt(list[str]):
+    """The ``details`` for a job that needs only some events, so that a scan may drop the others.
+
+    Those events meet the ``condition``, on their type and details, and happen up to ``until_ms``.
+    That is a column of the recordings; where it is null, no event is needed.
+    """
+
+    def __init__(self, details: Collection[str], condition: Column, until_ms: Column):
+        super().__init__(details)
+        self.condition, self.until_ms = condition, until_ms
 
 
 def whole_recording() -> WindowSpec:
@@ -53,7 +66,7 @@ def up_to_here(*order: Column | str) -> WindowSpec:
 
 def or_end_of_time(milliseconds: Column) -> Column:
     """Stand in the greatest time for one that overflowed, so one absurd value stops no job."""
-    return F.coalesce(milliseconds, F.lit(2**63 - 1))
+    return F.coalesce(milliseconds, F.lit(_END_OF_TIME))
 
 
 def is_change(*sources: int) -> Column:
@@ -103,10 +116,13 @@ def scan_events(recordings: DataFrame, details: Collection[str] = DETAILS) -> Da
     """The events of each recording, once. Malformed recordings give no rows.
 
     Copies are dropped after parsing, so only the wanted ``details`` are shuffled, and windows over
-    the events need no shuffle of their own.
+    the events need no shuffle of their own. With an ``Excerpt``, ``t_ms`` still counts from the
+    earliest of all events.
     """
+    if isinstance(details, Excerpt):
+        return _scan_in_batches(recordings, list(details), details.condition, details.until_ms)
     if "event_json" in details:
-        return _scan_in_batches(recordings, details)
+        return _scan_in_batches(recordings, details, F.lit(True), F.lit(_END_OF_TIME))
     parsed = parse(recordings.select("recording_id", "events_json"), details)
     return events_of(distinct_recordings(parsed))
 
@@ -174,27 +190,35 @@ def _event_struct(details: Collection[str]) -> str:
     return f"struct<{members}>"
 
 
-def _scan_in_batches(recordings: DataFrame, details: Collection[str]) -> DataFrame:
+def _scan_in_batches(
+    recordings: DataFrame, details: Collection[str], condition: Column, until_ms: Column
+) -> DataFrame:
     """``scan_events`` without an array per recording, which with the texts outgrows the recording.
 
-    Events leave Python as they are read. Spark then finds what is known only at a recording's end:
-    when it starts, and whether it is well-formed.
+    Events leave Python as they are read. A closing row tells what is known only at an upload's end:
+    when it starts, and whether it is well-formed. So events can be dropped before the shuffle.
     """
     limit_arrow_batches(recordings.sparkSession)
-    uploads = recordings.select(
+    uploads = recordings.where(until_ms.isNotNull()).select(
         "recording_id",
         F.monotonically_increasing_id().alias("upload"),
+        until_ms.alias("until_ms"),
         F.make_valid_utf8("events_json").alias("events_json"),
     )
     schema = StructType([*uploads.schema[:2], *DataType.fromDDL(_event_struct(details))])
     split = partial(_split, Reader(), details, to_arrow_schema(schema))
-    # Nulls come first, so a malformed upload has no start.
-    first = F.min(F.struct("upload", "timestamp_ms")).over(whole_recording())
+    # Nulls come first, so a recording opens with the closing row of its first upload.
+    by_upload = up_to_here("upload", "pos")
     return (
         uploads.mapInArrow(split, schema)
-        .withColumn("first", first)
-        .withColumn("start_ms", F.col("first.timestamp_ms"))
-        .where("upload = first.upload AND start_ms IS NOT NULL")
+        .where(F.col("pos").isNull() | condition)
+        .withColumns(
+            {
+                "first_upload": F.first("upload").over(by_upload),
+                "start_ms": F.first("timestamp_ms").over(by_upload),
+            }
+        )
+        .where("upload = first_upload AND start_ms IS NOT NULL AND pos IS NOT NULL")
         .select("recording_id", "start_ms", *schema.names[2:])
         .transform(_with_offsets)
     )
@@ -208,14 +232,24 @@ def _with_offsets(events: DataFrame) -> DataFrame:
 def _split(
     reader: Reader, details: Collection[str], schema: pa.Schema, uploads: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per event, and one without a timestamp where an upload turns out to be malformed."""
+    """A row per event that is not known to lie after ``until_ms``, and a closing row per upload.
+
+    That row has no ``pos``. Its timestamp is the earliest of all, or null for a malformed upload.
+    """
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
         keys = batch.drop_columns("events_json").to_pylist()
         for key, utf8 in zip(keys, _bytes_of(batch["events_json"])):
+            until_ms, start_ms = key.pop("until_ms"), None
             try:
                 for event in filter(None, _elements(reader, details, utf8)):
-                    yield key | event
+                    if start_ms is None or event["timestamp_ms"] < start_ms:
+                        start_ms = event["timestamp_ms"]
+                    # The start can only move back, so what is too late now stays too late.
+                    if min(event["timestamp_ms"] - start_ms, _END_OF_TIME) <= until_ms:
+                        yield key | event
+                if start_ms is not None:
+                    yield key | {"timestamp_ms": start_ms}
             except ValueError:
                 yield key
 

@@ -4,7 +4,7 @@ Spark picks the events that matter, mixes in the moments that are asked about, a
 recording and time. A task then streams through its rows and holds only the current page.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -18,11 +18,13 @@ from studwork.functions.json_text import Reader, as_integer, as_object, as_text
 from studwork.operators.frames import union_all
 from studwork.operators.recordings.annotations import cues
 from studwork.operators.recordings.events import (
+    DETAILS,
     INPUT,
     PAGE_CHANGE,
     PAGE_LOAD,
     SCROLL,
     SNAPSHOT,
+    Excerpt,
     is_change,
     is_click,
     up_to_here,
@@ -56,7 +58,7 @@ def alters_screen() -> Column:
 
 def play(
     rows: DataFrame,
-    order: Iterable[Column | str],
+    order: Sequence[Column | str],
     report: Callable[[Playback], Iterable[dict]],
     columns: str,
 ) -> DataFrame:
@@ -82,11 +84,16 @@ def play(
         rows.withColumn("event_json", F.when(alters_screen(), F.col("event_json")))
         .drop("data")
         .withColumn("turn", F.row_number().over(up_to_here(*order)))
-        .sortWithinPartitions("recording_id", "turn")
+        .sortWithinPartitions("recording_id", *order)
         .mapInArrow(play_partition, schema)
     )
 
 
+def needed_at_cues() -> Excerpt:
+    """What ``pages_at_cues`` needs of a scan: all that alters the screen up to the last cue."""
+    return Excerpt(DETAILS, alters_screen(), until_ms=F.array_max("annotations.t_ms"))
+
+
 def pages_at_cues(events: DataFrame, recordings: DataFrame) -> DataFrame:
     """One row per annotation with a time, and node on the page after all events up to that time."""
     moments = cues(recordings).select("recording_id", "t_ms", "mark.annotation_pos")

@@ -91,7 +91,7 @@ def bookmark_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_page_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The page on screen at every annotation, node by node, to check cues without a player."""
-    return _over_both_tables(spark, folder, player.pages_at_cues)
+    return _over_both_tables(spark, folder, player.pages_at_cues, player.needed_at_cues())
 
 
 def log_test_steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,10 +100,13 @@ def log_test_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _over_both_tables(
-    spark: SparkSession, folder: str, operator: Callable[[DataFrame, DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    operator: Callable[[DataFrame, DataFrame], DataFrame],
+    details: Collection[str] = events.DETAILS,
 ) -> DataFrame:
     def for_table(table: str) -> DataFrame:
-        rows = operator(*_events_and_recordings(spark, folder, events.DETAILS, table))
+        rows = operator(*_events_and_recordings(spark, folder, details, table))
         return rows.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(for_table, RECORDING_TABLES))

@@ -26,6 +26,8 @@ from studwork.queries import (
 from studwork.session import session_settings
 from studwork.sources.catalog import Catalog
 from studwork.sources.parquet import read_table
+from tests.awkward_tables import cue, event, recording
+from tests.helpers import write_tables
 
 # At these settings a few megabytes are planned the way terabytes would be.
 AS_IF_LARGE = {
@@ -111,6 +113,19 @@ def test_recordings_are_shuffled_and_parsed_once(spark, sample_folder, final_pla
     assert operator_tree(plan).count("ArrowEvalPython") == 1
 
 
+def test_page_replay_shuffles_only_what_alters_the_screen_up_to_a_cue(spark, tmp_path, final_plan):
+    # A made-up session: a snapshot, mouse moves before the cue and inputs after it.
+    moves = [event(3, t_ms, source=1, id=1, x=t_ms, y=0) for t_ms in range(1, 500)]
+    inputs = [event(3, t_ms, source=5, id=1, text="late") for t_ms in range(501, 999)]
+    steps = [event(2, 0, node={"id": 1}), *moves, *inputs]
+    uploads = [recording(1, steps, [cue("Here", 500)]), recording(2, steps, [])]
+    folder = write_tables(tmp_path, {"recordings": uploads, "nested_recordings": uploads})
+    plan = operator_tree(final_plan(recordings.log_page_replay(spark, folder)))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)
+    assert 0 < sum(map(float, shuffled)) < 10
+    assert not re.search(r"Sort \(\d+\)\n.*Window", plan)
+
+
 def test_publishing_reads_and_parses_the_raw_json_once(spark, sample_folder, all_plans):
     plans = all_plans(lambda: recordings.recording_edit_publish(spark, sample_folder))
     readers = re.findall(r"(FileScan|ArrowEvalPython) .*events_json", plans)

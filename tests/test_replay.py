@@ -202,6 +202,33 @@ def test_what_is_on_screen_equals_playing_by_hand(spark, played, empty_folder, q
     assert query(spark, empty_folder).isEmpty()
 
 
+def test_events_that_no_cue_shows_still_set_the_start_and_the_validity(spark, tmp_path):
+    def typed(t_ms):
+        return event(3, t_ms, source=5, id=1, text=str(t_ms))
+
+    # Made-up sessions. Number 3 is cut off on purpose, after its last cue.
+    steps = [event(2, 10, node=node(1)), typed(40), typed(20), typed(30)]
+    absurd = [steps[0] | {"timestamp": -(2**63)}, typed(0) | {"timestamp": 2**63 - 1}]
+    uploads = [
+        recording(1, steps, [cue("", 20), cue("", None), None, cue("", -1), cue("", 0)]),
+        recording(2, [*steps, event(3, 0, source=1, id=1)], [cue("", 20)]),
+        recording(3, json.dumps(steps)[:-1], [cue("", 0)]),
+        recording(4, absurd, [cue("", 2**63 - 1), cue("", 2**63 - 2)]),
+        recording(5, steps, [cue("", None)]),
+        recording(6, steps, []),
+        recording(7, steps, None),
+        recording(8, "[]", [cue("", 0)]),
+        recording(9, None, [cue("", 0)]),
+        (None, *recording(0, steps, [cue("", 99)])[1:]),
+    ]
+    folder = write_tables(tmp_path, {"recordings": uploads * 2})
+    nodes = recordings.log_page_replay(spark, folder)
+    assert_same_rows(
+        nodes.select("recording_id", "annotation_pos", "input_text"),
+        [(1, 0, "30"), (1, 4, None), (2, 0, "20"), (4, 0, "0"), (4, 1, None), (None, 0, "40")],
+    )
+
+
 def test_cues_meet_their_events_however_partitions_are_merged(spark, sample_folder):
     unevenly_merged = {
         "spark.sql.shuffle.partitions": "64",
